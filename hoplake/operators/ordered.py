@@ -1,0 +1,93 @@
+"""Order-dependent results per group that never sort a whole group in one task."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from hoplake.functions.columns import ColumnOrName
+
+BLOCK_LENGTH = 1 << 16
+
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str
+) -> DataFrame:
+    """The first ``count`` rows of each group, numbered from 1 in column ``rank``.
+
+    For counts up to 1,000 Spark applies the limit in every task before the shuffle, so a large
+    group sends no more than ``count`` rows per task.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(rank, place).where(F.col(rank) <= count)
+
+
+def first_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrame:
+    return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
+
+
+def aggregate_preceding(
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    value: str,
+    combine: Callable[[str], Column],
+    name: str,
+    block_length: int = BLOCK_LENGTH,
+) -> DataFrame:
+    """Add ``name``: ``value`` combined over the group's rows at lower positions, null if none.
+
+    ``position`` is an integer that is unique within a group, and ``combine`` an aggregate that
+    can be applied to its own results, such as ``sum`` or ``max``. Positions are cut into blocks;
+    one window runs over the blocks' totals and another within each block. For 32-bit positions
+    neither sees more than about 65,536 rows, however long the group.
+    """
+
+    def preceding(partition: Sequence[str], order: str) -> Column:
+        window = Window.partitionBy(*partition).orderBy(F.asc_nulls_first(order))
+        return combine(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    block = [*keys, "_block"]
+    blocked = rows.withColumns(
+        {"_block": F.floor(F.col(position) / block_length), name: F.col(value)}
+    )
+    totals = blocked.groupBy(block).agg(combine(name).alias(name))
+    # What a block inherits enters its window as an extra first row, the one without a position.
+    inherited = totals.withColumn(name, preceding(keys, "_block"))
+    return (
+        blocked.unionByName(inherited, allowMissingColumns=True)
+        .withColumn(name, preceding(block, position))
+        .where(F.col(position).isNotNull())
+        .drop("_block")
+    )
+
+
+def lower_medians(
+    rows: DataFrame, keys: Sequence[str], value: str, bin_widths: Sequence[float]
+) -> DataFrame:
+    """The exact ``median`` of each group, the lower middle value for an even ``size``.
+
+    Spark's own exact percentile holds all values of a group in one task. Here a histogram finds
+    the bin that holds the median, each further entry of ``bin_widths`` narrows that bin, and only
+    the distinct values of the last bin are sorted. Keys must not be null; wrap them in a struct.
+    """
+    keys = list(keys)
+    group = Window.partitionBy(*keys)
+
+    def middle_bin(counts: DataFrame) -> DataFrame:
+        below = F.col("below") + F.sum("count").over(group.orderBy("bin")) - F.col("count")
+        size = F.coalesce("size", F.sum("count").over(group))
+        place_in_bin = F.ceil(F.col("size") / 2) - F.col("below")
+        placed = counts.withColumns({"below": below, "size": size})
+        return placed.where(place_in_bin.between(1, F.col("count"))).drop("count")
+
+    candidates = rows.groupBy(*keys, F.col(value).alias("median")).agg(
+        F.count("*").alias("count"), F.lit(0).alias("below"), F.lit(None).cast("long").alias("size")
+    )
+    for width in bin_widths:
+        binned = candidates.withColumn("bin", F.floor(F.col("median") / width))
+        histogram = binned.groupBy(*keys, "below", "size", "bin").agg(F.sum("count").alias("count"))
+        candidates = binned.drop("below", "size").join(middle_bin(histogram), [*keys, "bin"])
+    return middle_bin(candidates.withColumn("bin", F.col("median"))).select(*keys, "median", "size")
