@@ -11,6 +11,7 @@ from pyspark.sql.types import IntegerType, LongType
 from hoplake import schemas
 from hoplake.functions.columns import total
 from hoplake.operators.conform import conform, stamp
+from hoplake.operators.joins import join_lookup
 from hoplake.operators.sampling import even_shards
 from hoplake.plans import fetches
 from hoplake.sources.layers import Layer, Overwrite, bronze_layer
@@ -20,10 +21,6 @@ log = logging.getLogger(__name__)
 
 DEFAULT_RECORD_CAP = 1000
 
-# The list of pages to load takes about 50 bytes per page. Up to this length it is broadcast,
-# and the bodies are parsed where they are read; beyond it they are shuffled to meet it.
-MAX_BROADCAST_PAGES = 2_000_000
-
 _TRACED = schemas.schema(schemas.BRONZE, run_id=LongType(), record_no=LongType(), page=IntegerType())
 _SHARDED = schemas.schema(schemas.BRONZE, shard_no=IntegerType())
 
@@ -76,9 +73,9 @@ def _load(
     if audit.failed or audit.malformed:
         log.warning("Unusable responses: %d failed, %d malformed", audit.failed, audit.malformed)
 
-    strategy = "broadcast" if audit.used <= MAX_BROADCAST_PAGES else "shuffle_hash"
-    pages = fetches.pages_to_load(ledger, runs, cap).hint(strategy)
-    records = fetches.records_of_pages(responses, pages, schemas.LISTING)
+    pages = fetches.pages_to_load(ledger, runs, cap)
+    with_bodies = join_lookup(responses, pages, ["fetch_id"], lookup_rows=audit.used)
+    records = fetches.records_of_pages(with_bodies, schemas.LISTING)
     loaded = layer.write(stamp(records, F.col("started_at")), overwrite, rebalance=False)
     log.info("Loaded %d records into %s", loaded, layer.path)
     return IngestReport(loaded, audit.failed, audit.malformed, audit.superseded)

@@ -5,14 +5,12 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hoplake.operators.joins import join_lookup
 from hoplake.sources.layers import Layer
-from hoplake.sources.scratch import materialize
+from hoplake.sources.scratch import materialize_and_count
 
 log = logging.getLogger(__name__)
 
-# A file's entry takes a few hundred bytes. Longer lists are joined by a shuffle instead.
-MAX_BROADCAST_FILES = 500_000
-
 
 def data_files(layer: Layer) -> DataFrame:
     """The layer's files that hold rows: their partition, ``file`` path and number of ``rows``."""
@@ -37,15 +35,13 @@ def compact(layer: Layer, rows_per_file: int) -> int:
     large partition is written by as many tasks as it gets files.
     """
     layer.prepare()
-    files = materialize(_files_to_rewrite(layer, rows_per_file))
-    file_count = files.count()
+    files, file_count = materialize_and_count(_files_to_rewrite(layer, rows_per_file))
     if not file_count:
         return 0
-    offsets = files.hint("broadcast" if file_count <= MAX_BROADCAST_FILES else "shuffle_hash")
+    rows = layer.read().select("*", F.col("_metadata.file_path").alias("file"), "_metadata.row_index")
+    offsets = files.select("file", "offset")
     numbered = (
-        layer.read()
-        .select("*", "_metadata.file_path", "_metadata.row_index")
-        .join(offsets, F.col("file_path") == F.col("file"))
+        join_lookup(layer.in_partitions(rows, files), offsets, ["file"], lookup_rows=file_count)
         .withColumn("file_no", F.floor((F.col("offset") + F.col("row_index")) / rows_per_file))
         .select(*layer.schema.names, "file_no")
     )
@@ -63,4 +59,4 @@ def _files_to_rewrite(layer: Layer, rows_per_file: int) -> DataFrame:
     too_large = F.max("rows").over(partition) > rows_per_file
     offset = F.sum("rows").over(partition.orderBy("file")) - F.col("rows")
     files = data_files(layer).withColumns({"offset": offset, "untidy": too_many | too_large})
-    return files.where("untidy").select("file", "offset")
+    return files.where("untidy").select(*layer.partition_by, "file", "offset")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoplake import schemas
+from hoplake.operators.groups import first_per_group
 from hoplake.plans.listings import clean_listings
 from hoplake.schemas import PLACE, TOWN
 from hoplake.sources.layers import Overwrite, silver_layer
@@ -25,10 +26,11 @@ def merge_loads(bronze: DataFrame, silver_path: str) -> DataFrame:
     """
     layer = silver_layer(bronze.sparkSession, silver_path)
     layer.prepare()
-    with layer.staged(_winners(layer.read(), clean_listings(bronze))) as staged:
-        actions = materialize(_actions(staged.rows))
-        places = materialize(_touched_places(staged.rows))
-        if places.where("remaining = 0").isEmpty():
+    stored = layer.read()
+    with layer.staged(_winners(stored, clean_listings(bronze))) as staged:
+        actions = materialize(_actions(stored, staged.rows))
+        places = materialize(_touched_places(stored, staged.rows))
+        if places.where("after = 0").isEmpty():
             written = staged.publish(layer.rebalanced(layer.in_partitions(staged.rows, places)))
         else:
             # A dynamic overwrite cannot empty a place, because it only replaces what it writes.
@@ -38,35 +40,28 @@ def merge_loads(bronze: DataFrame, silver_path: str) -> DataFrame:
 
 
 def _winners(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Each id's winning row, with how many rows it had stored and in which places."""
     rows = stored.withColumn("is_stored", F.lit(True)).unionByName(
         incoming.withColumn("is_stored", F.lit(False))
     )
+    # The remaining columns settle full ties, so that every attempt picks the same row.
     others = [name for name in schemas.SILVER.names if name not in ("id", *_PRECEDENCE)]
-    # The set of places is no larger than the layer's list of folders.
-    per_id = rows.groupBy("id").agg(
-        F.max(F.struct(*_PRECEDENCE, *others)).alias("winner"),
-        F.count_if("is_stored").alias("stored_rows"),
-        F.collect_set(F.when(F.col("is_stored"), F.struct(*PLACE))).alias("stored_in"),
-    )
-    return per_id.select("id", "winner.*", "stored_rows", "stored_in")
+    return first_per_group(rows, ["id"], [F.desc(name) for name in (*_PRECEDENCE, *others)])
 
 
-def _actions(winners: DataFrame) -> DataFrame:
-    action = F.when(F.col("stored_rows") == 0, "inserted").otherwise("updated")
-    return winners.where("NOT is_stored").select("id", action.alias("merge_action"))
+def _actions(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    known = stored.select("id").distinct().withColumn("merge_action", F.lit("updated"))
+    new_rows = winners.where("NOT is_stored").select("id")
+    return new_rows.join(known, "id", "left").fillna("inserted", "merge_action")
 
 
-def _touched_places(winners: DataFrame) -> DataFrame:
-    """The places whose rows change, with the number of rows ``remaining`` in each."""
-    home = F.struct(*PLACE)
-    visits = winners.withColumn("place", F.explode(F.array_union("stored_in", F.array(home))))
-    return (
-        visits.groupBy("place")
-        .agg(
-            F.bool_or(~F.col("is_stored") | (F.col("stored_rows") > 1)).alias("touched"),
-            F.count_if(F.col("place") == home).alias("remaining"),
-        )
-        .where("touched")
-        .select("place.*", "remaining")
+def _touched_places(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """The places that gain or lose a row, with the number of rows in each ``after`` the merge."""
+    rows = winners.select(*PLACE, "is_stored").unionByName(
+        stored.select(*PLACE), allowMissingColumns=True
+    )
+    counts = rows.groupBy(*PLACE).agg(
+        F.count_if(F.isnull("is_stored")).alias("before"),
+        F.count_if("is_stored").alias("kept"),
+        F.count("is_stored").alias("after"),
     )
+    return counts.where("kept < before OR kept < after")

@@ -55,6 +55,7 @@ def gate_loads(
     published, quarantine = bronze_layer(spark, published_path), bronze_layer(spark, quarantine_path)
     verdicts = materialize(load_verdicts(bronze, max_pct))
     for layer, condition in ((published, "published"), (quarantine, "NOT published")):
-        layer.write(layer.in_partitions(bronze, verdicts.where(condition)), Overwrite.DYNAMIC)
+        rows = layer.in_partitions(bronze, verdicts.where(condition))
+        layer.write(rows, Overwrite.DYNAMIC, rebalance=False)
     found = published.read().groupBy("ingestion_date").agg(F.count("*").alias("published_rows"))
     return verdicts.join(found, "ingestion_date", "left").fillna(0, "published_rows")

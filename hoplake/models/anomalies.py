@@ -13,18 +13,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoplake.functions.text import character_shape, is_filled, web_host
-from hoplake.operators.joins import join_salted
-from hoplake.operators.ordered import top_per_group
+from hoplake.operators.joins import join_lookup
+from hoplake.operators.groups import top_per_group
 from hoplake.plans.listings import LISTING_CHECKS, UNKNOWN
 from hoplake.plans.maps import COORDINATES, is_located
-from hoplake.sources.scratch import materialize
+from hoplake.sources.scratch import materialize, materialize_and_count
 
 TILE_DEGREES = 10
 
 # The values of one trait that a country's model lists. Rarer ones are scored as if seen once.
 VALUES_PER_TRAIT = 1_000
 
-_VALUE = ("country", "trait", "value")
+_LISTING = ("country", "id", "name")
+_JUDGEMENT = "struct<surprise: double, trait: string, value: string>"
 
 
 def _traits() -> dict[str, Column]:
@@ -49,49 +50,65 @@ def _traits() -> dict[str, Column]:
 
 
 def passing_listings(silver: DataFrame) -> DataFrame:
-    """The rows of a known country that the standard null and duplicate checks find no fault with."""
-    repeated = silver.groupBy("id").count().where("count > 1").select("id")
+    """The rows of a known country in which the standard null and duplicate checks find no fault."""
+    repeated, count = materialize_and_count(silver.groupBy("id").count().where("count > 1"))
     complete = reduce(and_, map(F.isnotnull, LISTING_CHECKS.not_null))
     candidates = silver.where(complete & (F.col("country") != UNKNOWN))
-    return join_salted(candidates, repeated, ["id"], "left_anti")
+    return join_lookup(candidates, repeated, ["id"], "left_anti", lookup_rows=count)
 
 
 def describe(listings: DataFrame) -> DataFrame:
-    """Each listing's ``id``, ``name``, ``country`` and a map of its ``traits``."""
-    traits = _traits()
-    values = [F.coalesce(value.cast("string"), F.lit("missing")) for value in traits.values()]
-    described = F.map_from_arrays(F.lit(list(traits)), F.array(*values))
-    return listings.select("id", "name", "country", described.alias("traits"))
+    """Each listing's ``country``, ``id`` and ``name``, and one text column per trait."""
+    traits = [
+        F.coalesce(value.cast("string"), F.lit("missing")).alias(trait)
+        for trait, value in _traits().items()
+    ]
+    return listings.select(*_LISTING, *traits)
 
 
-def _trait_rows(described: DataFrame) -> DataFrame:
-    return described.select("id", "name", "country", F.explode("traits").alias("trait", "value"))
+def _trait_names(described: DataFrame) -> list[str]:
+    return described.drop(*_LISTING).columns
 
 
 def learn_habits(described: DataFrame) -> DataFrame:
-    """The model: per country and trait its values' ``listings``, and those of the ``commonest``."""
+    """The model: per country and trait the ``surprise`` of each value, and of any ``unlisted``."""
     trait = ["country", "trait"]
-    counts = _trait_rows(described).groupBy(*_VALUE).agg(F.count("*").alias("listings"))
-    usual = top_per_group(counts, trait, [F.desc("listings"), "value"], VALUES_PER_TRAIT, "rank")
-    return usual.withColumn("commonest", F.max("listings").over(Window.partitionBy(trait)))
+    values = described.unpivot("country", _trait_names(described), "trait", "value")
+    counts = values.groupBy(*trait, "value").count()
+    usual = top_per_group(counts, trait, [F.desc("count"), "value"], VALUES_PER_TRAIT, "rank")
+    commonest = F.max("count").over(Window.partitionBy(trait))
+    return usual.withColumns(
+        {"surprise": F.log2(commonest / F.col("count")), "unlisted": F.log2(commonest)}
+    )
 
 
 def score(described: DataFrame, habits: DataFrame) -> DataFrame:
-    """Each listing's ``anomaly_score``, with the trait and value that add most to it."""
-    peaks = habits.where("rank = 1").select("country", "trait", "commonest")
-    surprise = F.log2(F.col("commonest") / F.coalesce("listings", F.lit(1))).cast("decimal(9, 3)")
-    return (
-        _trait_rows(described)
-        .join(peaks, ["country", "trait"])
-        .join(habits.select(*_VALUE, "listings"), list(_VALUE), "left")
-        .withColumn("surprise", surprise)
-        .groupBy("country", "id", "name")
-        .agg(
-            F.sum("surprise").cast("double").alias("anomaly_score"),
-            F.max(F.struct("surprise", "trait", "value")).alias("oddest"),
-        )
-        .withColumns({"oddest_trait": F.col("oddest.trait"), "oddest_value": F.col("oddest.value")})
-        .drop("oddest")
+    """Each listing's ``anomaly_score``, with the trait and value that add most to it.
+
+    A country's habits are packed into one row, so that listings are scored without being unpivoted.
+    """
+
+    def judged(trait: str) -> Column:
+        habit = F.col("habits")[trait]
+        surprise = F.coalesce(habit["surprises"][F.col(trait)], habit["unlisted"])
+        return F.struct(surprise, F.lit(trait), trait).cast(_JUDGEMENT)
+
+    # Maps are searched from the front, so the common values go first.
+    entry = F.struct("value", "surprise").alias("entry")
+    by_rank = F.sort_array(F.collect_list(F.struct("rank", entry)))
+    surprises = F.map_from_entries(by_rank["entry"]).alias("surprises")
+    per_trait = habits.groupBy("country", "trait", "unlisted").agg(surprises)
+    entries = F.collect_list(F.struct("trait", F.struct("surprises", "unlisted")))
+    per_country = per_trait.groupBy("country").agg(F.map_from_entries(entries).alias("habits"))
+
+    traits = _trait_names(described)
+    with_habits = join_lookup(described, per_country, ["country"], lookup_rows=habits.count())
+    oddest = F.greatest(*traits)
+    return with_habits.withColumns({trait: judged(trait) for trait in traits}).select(
+        *_LISTING,
+        F.round(sum(F.col(trait)["surprise"] for trait in traits), 3).alias("anomaly_score"),
+        oddest["trait"].alias("oddest_trait"),
+        oddest["value"].alias("oddest_value"),
     )
 
 

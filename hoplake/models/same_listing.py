@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from hoplake.functions.geo import great_circle_km
 from hoplake.functions.text import empty_to_null, phone_digits, plain_form, web_host, words
 from hoplake.operators.addresses import split_address
+from hoplake.operators.hot_keys import find_hot_keys
 from hoplake.operators.joins import join_salted
-from hoplake.operators.ordered import first_per_group
+from hoplake.operators.groups import first_per_group
 from hoplake.plans.maps import COORDINATES, is_located
 from hoplake.sources.scratch import materialize
 
@@ -69,7 +70,8 @@ def describe_pairs(pairs: DataFrame, silver: DataFrame) -> DataFrame:
     described = pairs
     for side in ("left", "right"):
         key = f"{side}_id"
-        described = join_salted(described, profiles.toDF(key, side), [key], "left", like=pairs)
+        hot = find_hot_keys(pairs, [key])
+        described = join_salted(described, profiles.toDF(key, side), [key], "left", hot)
     left, right = F.col("left"), F.col("right")
     agreement = F.when(left.isNotNull() & right.isNotNull(), _agreement(left, right))
     return described.select(*pairs.columns, agreement.alias("agreement"))

@@ -11,8 +11,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoplake.operators.groups import with_group_aggregates
+from hoplake.operators.hot_keys import find_hot_keys
 from hoplake.operators.joins import join_salted
-from hoplake.sources.scratch import materialize
+from hoplake.sources.scratch import materialize, materialize_and_count
 
 EDGES_PER_TASK = 100_000
 
@@ -23,28 +25,25 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     ``edges`` has two columns of the same type. Direction, repeats and loops do not matter.
     Contraction stops once at most ``edges_per_task`` edges are left, which one task finishes.
     """
-    graph = _simple_graph(edges)
+    graph, edge_count = materialize_and_count(_simple_graph(edges))
     contractions = []
-    while graph.count() > edges_per_task:
+    while edge_count > edges_per_task:
         parents = _choose_parents(graph, seed=len(contractions))
         contractions.append(parents)
-        graph = _contract(graph, parents)
+        graph, edge_count = materialize_and_count(_contract(graph, parents))
 
     roots = materialize(_roots_of_small_graph(graph))
     for parents in reversed(contractions):
         inherited = join_salted(parents, roots.toDF("parent", "root"), ["parent"], "left")
         roots = materialize(inherited.select("node", F.coalesce("root", "parent").alias("root")))
 
-    summaries = roots.groupBy("root").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
-    return join_salted(roots, summaries, ["root"]).drop("root")
+    summary = {"component": F.min("node"), "size": F.count("*")}
+    return with_group_aggregates(roots, ["root"], summary).drop("root")
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
     links = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
-    ordered = links.select(F.least("a", "b"), F.greatest("a", "b")).toDF("node", "neighbour")
-    return materialize(ordered.distinct())
+    return links.select(F.least("a", "b"), F.greatest("a", "b")).toDF("node", "neighbour").distinct()
 
 
 def _choose_parents(graph: DataFrame, seed: int) -> DataFrame:
@@ -60,11 +59,12 @@ def _choose_parents(graph: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(graph: DataFrame, parents: DataFrame) -> DataFrame:
-    def rename_and_flip(edges: DataFrame) -> DataFrame:
-        renamed = join_salted(edges, parents, ["node"])
-        return renamed.select("neighbour", "parent").toDF("node", "neighbour")
-
-    return _simple_graph(rename_and_flip(materialize(rename_and_flip(graph))))
+    """The graph between the parents."""
+    edges = graph
+    for end in graph.columns:
+        hot = find_hot_keys(graph, [end])
+        edges = join_salted(edges, parents.toDF(end, f"{end}_parent"), [end], hot=hot)
+    return _simple_graph(edges.select("node_parent", "neighbour_parent"))
 
 
 def _roots_of_small_graph(graph: DataFrame) -> DataFrame:

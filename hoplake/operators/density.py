@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from hoplake.functions.geo import AXES, cartesian, chord_km, straight_line_km, vector_length
 from hoplake.operators.components import connected_components
-from hoplake.operators.joins import join_salted
-from hoplake.operators.proximity import POSITION, TOLERANCE_KM, cell_of, pairs_within_reach
-from hoplake.sources.scratch import materialize
+from hoplake.operators.groups import with_group_aggregates
+from hoplake.operators.joins import join_lookup, join_salted
+from hoplake.operators.proximity import CELL, POSITION, TOLERANCE_KM, cell_of, pairs_within_reach
+from hoplake.sources.scratch import materialize, materialize_and_count
 
 PACKED_CELL_POINTS = 16
 
+_SEARCH_SIDE_IN_REACHES = 4
 _SUBDIVISION = 4
 
 
@@ -36,72 +38,82 @@ def density_clusters(
     reach = chord_km(radius_km)
     cell_side = reach / math.sqrt(3)
     points = _assign_units(points, cell_side, min_points, max(packed_points, min_points))
-    sites = materialize(points.groupBy("unit", "packed", *AXES).agg(F.count("*").alias("points")))
+    units = materialize(_units(points, reach, min_points))
 
-    contacts = materialize(_contacts(sites, reach))
-    links = contacts.select("unit", "other").unionByName(_packed_links(sites, reach, cell_side))
-    cores = _cluster_cores(_core_units(sites, contacts, min_points), links)
+    cores = _cluster_cores(units.where("is_core"), _packed_links(points, reach, cell_side))
     edges = (
-        contacts.join(cores, "unit", "left_anti")
+        units.where("NOT is_core")
+        .select("unit", F.inline("touches"))
         .join(cores.withColumnRenamed("unit", "other"), "other")
         .groupBy("unit")
         .agg(F.min("cluster").alias("cluster"), F.lit("edge").alias("role"))
     )
     roles = cores.withColumn("role", F.lit("core")).unionByName(edges)
-    return _with_sizes(join_salted(points.select("id", "unit"), roles, ["unit"], "left"))
+    labelled = join_salted(points.select("id", "unit"), roles, ["unit"], "left")
+    labelled = materialize(labelled.select("id", "role", "cluster").fillna("alone", "role"))
+    sized = with_group_aggregates(labelled, ["cluster"], {"size": F.count("cluster")})
+    return sized.withColumn("size", F.nullifzero("size"))
 
 
 def _assign_units(
     points: DataFrame, cell_side: float, min_points: int, packed_points: int
 ) -> DataFrame:
     placed = points.withColumns(cartesian(*POSITION)).select("id", *AXES)
-    placed = materialize(placed.withColumn("cell", F.struct(*cell_of(F.struct(*AXES), cell_side))))
-    full_cells = (
-        placed.groupBy("cell")
-        .agg(F.count("*").alias("points"), F.min("id").alias("least"))
-        .where(F.col("points") >= min_points)
-    )
-    unit = F.coalesce("least", "id").alias("unit")
-    packed = (F.zeroifnull("points") > packed_points).alias("packed")
-    return materialize(
-        join_salted(placed, full_cells, ["cell"], "left").select("id", *AXES, unit, packed)
-    )
+    placed = materialize(placed.select("*", *cell_of(F.struct(*AXES), cell_side)))
+    in_cells = with_group_aggregates(placed, CELL, {"points": F.count("*"), "least": F.min("id")})
+    unit = F.when(F.col("points") >= min_points, F.col("least")).otherwise(F.col("id"))
+    packed = F.col("points") > packed_points
+    return materialize(in_cells.select("id", *AXES, unit.alias("unit"), packed.alias("packed")))
 
 
-def _contacts(sites: DataFrame, reach: float) -> DataFrame:
-    """For each ``unit`` that is not packed, the ``other`` units it touches, itself included.
+def _units(points: DataFrame, reach: float, min_points: int) -> DataFrame:
+    """Every ``unit``, whether it ``is_core`` and, unless it is packed, the others it ``touches``.
 
-    For a unit of one point, ``points`` says how many points of the other unit are close to it.
+    Only points of cells that are not packed search, so each point is met by a bounded number.
     """
-    probes = sites.where("NOT packed").select("unit", *AXES)
-    probes = probes.withColumns({"reach": F.lit(reach), "side": F.lit(2 * reach)})
-    pairs = pairs_within_reach(probes, sites.drop("packed"), [2 * reach])
-    return pairs.groupBy(F.col("probe.unit").alias("unit"), F.col("target.unit").alias("other")).agg(
-        F.sum("target.points").alias("points")
+    searching = points.where("NOT packed").drop("id")
+    packed = points.where("packed").groupBy("unit", "packed", *AXES).agg(F.count("*").alias("points"))
+    side = _SEARCH_SIDE_IN_REACHES * reach
+    probes = searching.drop("packed").withColumns({"reach": F.lit(reach), "side": F.lit(side)})
+    targets = searching.withColumn("points", F.lit(1)).unionByName(packed)
+    contacts = (
+        pairs_within_reach(probes, targets, [side])
+        .groupBy("probe.unit", "target.unit", "target.packed")
+        .agg(F.sum("target.points"))
+        .toDF("unit", "other", "other_packed", "points")
     )
+    other = F.when(F.col("other") != F.col("unit"), F.struct("other", "other_packed"))
+    # A full cell comes out as a core too, through the contact with itself.
+    searched = contacts.groupBy("unit").agg(
+        (F.sum("points") >= min_points).alias("is_core"), F.collect_list(other).alias("touches")
+    )
+    packed_units = points.where("packed AND id = unit").select("unit", F.lit(True).alias("is_core"))
+    return searched.unionByName(packed_units, allowMissingColumns=True)
 
 
-def _core_units(sites: DataFrame, contacts: DataFrame, min_points: int) -> DataFrame:
-    # A full cell passes this test too, through the contact with itself.
-    surrounded = contacts.groupBy("unit").agg(F.sum("points").alias("points"))
-    packed = sites.where("packed").select("unit").distinct()
-    return surrounded.where(F.col("points") >= min_points).select("unit").union(packed)
+def _cluster_cores(cores: DataFrame, packed_links: DataFrame) -> DataFrame:
+    # Two units that both searched have found each other; one direction is enough.
+    contacts = cores.select("unit", F.inline("touches")).where("unit < other OR other_packed")
+    links = contacts.join(cores.select(F.col("unit").alias("other")), "other", "left_semi")
+    components = connected_components(links.select("unit", "other").union(packed_links))
+    clustered = cores.join(components.withColumnRenamed("node", "unit"), "unit", "left")
+    return materialize(clustered.select("unit", F.coalesce("component", "unit").alias("cluster")))
 
 
-def _packed_links(sites: DataFrame, reach: float, cell_side: float) -> DataFrame:
+def _packed_links(points: DataFrame, reach: float, cell_side: float) -> DataFrame:
     """The pairs of packed units that touch.
 
     Two boxes are dismissed if the gap between them is out of reach, and link their units if one
     point of each is within reach. Only the pairs in between are cut into smaller boxes.
     """
     units = ["unit", "other"]
-    sites = sites.where("packed")
-    found = [sites.select("unit", F.col("unit").alias("other")).limit(0)]
-    if sites.isEmpty():
+    points = points.where("packed")
+    found = [points.select("unit", F.col("unit").alias("other")).limit(0)]
+    if points.isEmpty():
         return found[0]
 
     side = cell_side
-    boxes = materialize(_boxes(sites, side))
+    boxes = materialize(_boxes(points, side))
     # Two cells touch only if any two of their points are within one reach plus two diameters.
     probes = boxes.withColumns({"reach": F.lit(3 * reach), "side": F.lit(6 * reach)})
     pairs = pairs_within_reach(probes, boxes, [6 * reach]).where("probe.unit < target.unit")
@@ -114,22 +126,24 @@ def _packed_links(sites: DataFrame, reach: float, cell_side: float) -> DataFrame
             )
         )
         found.append(pairs.where("touches").select(units).distinct())
-        pairs = materialize(pairs.join(found[-1], units, "left_anti"))
-        if pairs.isEmpty():
+        pairs, open_pairs = materialize_and_count(pairs.join(found[-1], units, "left_anti"))
+        if not open_pairs:
             return reduce(DataFrame.union, found)
 
         undecided = pairs.select(F.explode(F.array(*units)).alias("unit")).distinct()
-        sites = materialize(join_salted(sites, undecided, ["unit"], "left_semi"))
+        points = materialize(
+            join_lookup(points, undecided, ["unit"], "left_semi", lookup_rows=2 * open_pairs)
+        )
         side /= _SUBDIVISION
-        pairs = _pairs_of_parts(pairs, _boxes(sites, side))
+        pairs = _pairs_of_parts(pairs, _boxes(points, side))
 
 
-def _boxes(sites: DataFrame, side: float) -> DataFrame:
+def _boxes(points: DataFrame, side: float) -> DataFrame:
     """Per cube of the given side: its key, its parent's key, its bounding box and one point."""
     point = F.struct(*AXES)
     cube = F.struct(*cell_of(point, side)).alias("cube")
     parent = F.struct(*cell_of(point, side * _SUBDIVISION)).alias("parent")
-    boxes = sites.groupBy("unit", parent, cube).agg(
+    boxes = points.groupBy("unit", parent, cube).agg(
         F.struct(*[F.min(axis).alias(axis) for axis in AXES]).alias("low"),
         F.struct(*[F.max(axis).alias(axis) for axis in AXES]).alias("high"),
         F.min(point).alias("point"),
@@ -155,23 +169,3 @@ def _pairs_of_parts(pairs: DataFrame, smaller_boxes: DataFrame) -> DataFrame:
         .join(parts.toDF("target_cube", "target"), "target_cube")
         .select("probe", "target")
     )
-
-
-def _cluster_cores(cores: DataFrame, links: DataFrame) -> DataFrame:
-    cores = materialize(cores)
-    core_links = links.join(cores, "unit", "left_semi").join(
-        cores.toDF("other"), "other", "left_semi"
-    )
-    components = connected_components(core_links).withColumnRenamed("node", "unit")
-    cluster = F.coalesce("component", "unit").alias("cluster")
-    return materialize(cores.join(components, "unit", "left").select("unit", cluster))
-
-
-def _with_sizes(labelled: DataFrame) -> DataFrame:
-    role = F.coalesce("role", F.lit("alone")).alias("role")
-    labelled = materialize(labelled.select("id", role, "cluster"))
-    members = labelled.where("cluster IS NOT NULL")
-    sizes = members.groupBy("cluster").agg(F.count("*").alias("size"))
-    return labelled.where("cluster IS NULL").unionByName(
-        join_salted(members, sizes, ["cluster"]), allowMissingColumns=True
-    )

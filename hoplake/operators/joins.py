@@ -1,15 +1,13 @@
-"""Equi-joins for nullable keys and for hot keys."""
+"""Equi-joins for nullable keys, for lookups of a known size and for hot keys."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_LANE = 50_000
-MAX_HOT_KEYS = 1_000
+from hoplake.operators.hot_keys import HotKeys, find_hot_keys
 
-_PROBES_PER_LANE = 50
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def join_null_safe(
@@ -21,47 +19,38 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, lookup_rows: int
+) -> DataFrame:
+    """Join a narrow table of at most ``lookup_rows`` rows.
+
+    A short one is broadcast, so that ``rows`` stay where they are. A long one is joined by a
+    salted shuffle.
+    """
+    if lookup_rows <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_salted(rows, lookup, keys, how)
+
+
 def join_salted(
     many: DataFrame,
     few: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    *,
-    like: DataFrame | None = None,
-    rows_per_lane: int = ROWS_PER_LANE,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """An inner or left-sided join in which one key may hold a large share of ``many``.
 
-    The rows of a hot key are dealt into lanes by their content, so a repeated task deals them
-    the same way, and their partners in ``few`` are copied to every lane. Without hot keys this
-    is a plain join. Finding them reads the keys of ``many`` once more, or those of ``like``, a
-    table that is cheaper to read and has the same hot keys.
+    The rows of a hot key are dealt into lanes by their content, so a repeated task deals them the
+    same way, and their partners in ``few`` are copied to every lane. Without hot keys this is a
+    plain join. Unless they are given, finding them reads the keys of ``many`` once more.
     """
-    hot_sizes = _hot_key_sizes(many if like is None else like, keys, rows_per_lane)
-    if not hot_sizes:
+    hot = find_hot_keys(many, keys) if hot is None else hot
+    if not hot:
         return many.join(few, list(keys), how)
     # More lanes than a few per shuffle partition would copy partners without evening the load.
     useful_lanes = 4 * int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_lanes = min(math.ceil(max(hot_sizes.values()) / rows_per_lane), useful_lanes)
-    lanes = F.when(F.xxhash64(*keys).isin(list(hot_sizes)), hot_lanes).otherwise(1)
+    lanes = F.when(hot.match(), min(4 * max(hot.tasks.values()), useful_lanes)).otherwise(1)
     dealt = many.withColumn("_lane", F.pmod(F.xxhash64(*many.columns), lanes).cast("int"))
     copied = few.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
-
-
-def _hot_key_sizes(rows: DataFrame, keys: Sequence[str], rows_per_lane: int) -> dict[int, float]:
-    """Estimated rows of the largest keys that overfill a lane, by the hash of the key.
-
-    The estimate only decides which keys are salted; a key it misses is joined as usual.
-    """
-    fraction = min(1.0, _PROBES_PER_LANE / rows_per_lane)
-    largest = (
-        rows.select(F.xxhash64(*keys).alias("key"))
-        .sample(fraction, seed=0)
-        .groupBy("key")
-        .agg((F.count("*") / fraction).alias("size"))
-        .where(F.col("size") > rows_per_lane)
-        .orderBy(F.desc("size"))
-        .limit(MAX_HOT_KEYS)
-    )
-    return dict(largest.collect())

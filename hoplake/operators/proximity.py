@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from hoplake.functions.geo import AXES, cartesian, great_circle_km, straight_line_km
+from hoplake.operators.groups import with_group_aggregates
 from hoplake.operators.joins import join_salted
 from hoplake.schemas import schema
 from hoplake.sources.scratch import materialize
 
 POSITION = ("latitude", "longitude")
+CELL = ("cell_x", "cell_y", "cell_z")
 
 # Distances that agree to a micrometre are equal: anything finer is floating-point noise.
 DISTANCE_DECIMALS = 9
@@ -22,9 +24,18 @@ TOLERANCE_KM = 10.0**-DISTANCE_DECIMALS
 _GRID_LEVELS = 10
 _GRID_RATIO = 8
 
+# The shifts and masks that put two zero bits before each bit of a 21-bit number.
+_EVERY_THIRD_BIT = (
+    (32, 0x001F00000000FFFF),
+    (16, 0x001F0000FF0000FF),
+    (8, 0x100F00F00F00F00F),
+    (4, 0x10C30C30C30C30C3),
+    (2, 0x1249249249249249),
+)
+
 
 def cell_of(point: Column, side: Column | float) -> list[Column]:
-    """The three indexes of the cube of the given side that holds the point."""
+    """The ``CELL`` indexes of the cube of the given side that holds the point."""
     return [F.floor(point[axis] / side).alias(f"cell_{axis}") for axis in AXES]
 
 
@@ -36,12 +47,11 @@ def pairs_within_reach(probes: DataFrame, targets: DataFrame, sides: Sequence[fl
     if the side is twice the reach. The work is linear as long as few probes visit any one cell,
     which callers see to; a cell may hold any number of targets.
     """
-    indexes = [f"cell_{axis}" for axis in AXES]
-    cell = F.xxhash64("side", *indexes).alias("cell")
+    cell = F.xxhash64("side", *CELL).alias("cell")
     probe, target = F.col("probe"), F.col("target")
 
     visits = probes.select(F.struct("*").alias("probe"), "side")
-    for axis, index in zip(AXES, indexes, strict=True):
+    for axis, index in zip(AXES, CELL, strict=True):
         first = F.floor((probe[axis] - probe["reach"]) / F.col("side"))
         last = F.floor((probe[axis] + probe["reach"]) / F.col("side"))
         visits = visits.withColumn(index, F.explode(F.sequence(first, last)))
@@ -63,15 +73,16 @@ def nearest_neighbours(points: DataFrame, within_km: float) -> DataFrame:
     per site does not grow with the density around it.
     """
     points = materialize(points.select("id", *POSITION))
-    sites = materialize(
-        points.groupBy(*POSITION).agg(F.min("id").alias("site"), F.count("*").alias("ids"))
+    points = materialize(
+        with_group_aggregates(points, POSITION, {"site": F.min("id"), "ids": F.count("*")})
     )
-    return _neighbours_on_site(points, sites).unionByName(_neighbours_off_site(sites, within_km))
+    sites = points.where("id = site").drop("id")
+    return _neighbours_on_site(points).unionByName(_neighbours_off_site(sites, within_km))
 
 
-def _neighbours_on_site(points: DataFrame, sites: DataFrame) -> DataFrame:
+def _neighbours_on_site(points: DataFrame) -> DataFrame:
     """Where ids share a position, the least is the others' neighbour and the second is its own."""
-    others = join_salted(points, sites.where("ids > 1"), POSITION).where("id != site")
+    others = points.where("id != site")
     least = others.groupBy("site").agg(F.min("id"))
     neighbours = others.select("id", "site").union(least).toDF("id", "neighbour_id")
     return neighbours.withColumn("distance_km", F.lit(0.0))
@@ -118,22 +129,23 @@ def _with_reach(sites: DataFrame, within_km: float) -> DataFrame:
                 reach[:-step] = np.minimum(reach[:-step], gaps)
             yield batch.append_column("reach", pa.array(reach + TOLERANCE_KM))
 
-    keyed = sites.withColumns({"coarse": _z_order(word=1), "fine": _z_order(word=0)})
-    ordered = keyed.repartitionByRange("coarse", "fine").sortWithinPartitions("coarse", "fine")
-    return ordered.select(sites.columns).mapInArrow(
-        add_reach, schema(sites.schema, reach=DoubleType())
-    )
+    return _in_z_order(sites).mapInArrow(add_reach, schema(sites.schema, reach=DoubleType()))
 
 
-def _z_order(word: int) -> Column:
-    """The high (1) or low (0) word of a Z-order key with 42 bits per axis, steps of 4 µm."""
+def _in_z_order(sites: DataFrame) -> DataFrame:
+    """Sort by the interleaved bits of the coordinates: two words of 21 per axis, steps of 4 µm."""
     bits, half_extent_km = 21, 8192
-
-    def every_third_bit(axis: str) -> Column:
-        steps = F.floor((F.col(axis) + half_extent_km) * (4**bits / (2 * half_extent_km)))
-        digits = F.bin(F.shiftright(steps, bits * word).bitwiseAND(2**bits - 1))
-        # Reading binary digits as octal puts two zero bits before each of them.
-        return F.conv(digits, 8, 10).cast("long")
-
-    x, y, z = map(every_third_bit, AXES)
-    return 4 * x + 2 * y + z
+    steps_per_km = 4**bits // (2 * half_extent_km)
+    steps = {axis: f"floor(({axis} + {half_extent_km}) * {steps_per_km})" for axis in AXES}
+    words = {
+        f"{axis}_{word}": f"({steps[axis]} >> {shift}) % {2**bits}"
+        for word, shift in (("high", bits), ("low", 0))
+        for axis in AXES
+    }
+    keyed = sites.withColumns({name: F.expr(word) for name, word in words.items()})
+    for shift, mask in _EVERY_THIRD_BIT:
+        keyed = keyed.withColumns(
+            {name: F.expr(f"({name} | ({name} << {shift})) & {mask}") for name in words}
+        )
+    order = [F.expr(f"4 * x_{word} + 2 * y_{word} + z_{word}") for word in ("high", "low")]
+    return keyed.orderBy(order).select(sites.columns)

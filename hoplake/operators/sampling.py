@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.operators.joins import join_null_safe
-from hoplake.operators.ordered import top_per_group
+from hoplake.operators.groups import top_per_group
 
 
 def stratified_sample(

@@ -1,13 +1,13 @@
 """An exact self-join on edit distance that does not compare all pairs.
 
-Cut a text into k + 1 segments, and k edits leave at least one of them intact and nearly in
-place (Li, Deng, Wang and Feng, "Pass-Join", 2011). So texts only meet in *blocks* that share a
-segment. A block's *anchors* are the texts that were cut; its other members are texts of the same
-or a slightly shorter length that hold the segment.
-
-Names share much ("... Brewing Company"), so some blocks come out crowded. Taking the shared
-segment out of two similar texts leaves similar rests, hence a crowded block is cut again on the
-rests, until it is small or its members differ in no more characters than may be edited.
+Texts are only compared within *blocks*. A block's *anchors* are texts of one length; its other
+members are as long or slightly shorter. A block with many anchors is never compared but cut up:
+cut an anchor into k + 1 segments, and k edits leave at least one of them intact and nearly in
+place (Li, Deng, Wang and Feng, "Pass-Join", 2011), so texts that share no segment can part ways.
+
+Names share much ("... Brewing Company"), so some of the new blocks are still crowded. Taking the
+shared segment out of two similar texts leaves similar rests, hence those blocks are cut again on
+the rests, until they are small or their members differ in no more characters than may be edited.
 """
 
 from collections.abc import Sequence
@@ -16,8 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.operators.joins import join_salted
-from hoplake.sources.scratch import materialize
+from hoplake.operators.joins import join_lookup
+from hoplake.sources.scratch import materialize, materialize_and_count
 
 ANCHORS_PER_BLOCK = 64
 
@@ -31,21 +31,19 @@ def similar_pairs(
 ) -> DataFrame:
     """Every pair of different texts with the same keys that are at most ``max_edits`` apart.
 
-    ``rows`` holds each combination of keys and text once, without nulls. The result has the keys,
-    ``left`` before ``right`` in code point order, and their ``distance``. ``anchors_per_block``
-    decides when a block is cut again; it changes the cost, never the result.
+    ``rows`` holds each combination of keys and text once, without nulls, and is read several times.
+    The result has the keys, ``left`` before ``right`` in code point order, and their ``distance``.
+    ``anchors_per_block`` decides when a block is cut; it changes the cost, never the result.
     """
     members = _first_blocks(rows, keys, text, max_edits)
-    found = []
+    settled = []
     while True:
-        members = materialize(_cut(members, max_edits))
-        blocks = materialize(_shared_blocks(members, max_edits, anchors_per_block))
-        small = members.join(blocks.where(~F.col("crowded")), "block", "left_semi")
-        found.append(_compare(small, keys, max_edits))
-        crowded = blocks.where("crowded").select("block")
-        if crowded.isEmpty():
-            return reduce(DataFrame.unionByName, found).distinct()
-        members = _drop_shared_ends(join_salted(members, crowded, ["block"], "left_semi"))
+        crowded, count = materialize_and_count(_crowded(members, max_edits, anchors_per_block))
+        if not count:
+            return _compare(reduce(DataFrame.unionByName, settled, members), keys, max_edits)
+        settled.append(join_lookup(members, crowded, ["block"], "left_anti", lookup_rows=count))
+        members = join_lookup(members, crowded, ["block"], "left_semi", lookup_rows=count)
+        members = _cut(materialize(_drop_shared_ends(members, count)), max_edits)
 
 
 def _first_blocks(rows: DataFrame, keys: Sequence[str], text: str, max_edits: int) -> DataFrame:
@@ -103,18 +101,13 @@ def _cut(members: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def _shared_blocks(members: DataFrame, max_edits: int, anchors_per_block: int) -> DataFrame:
-    """The blocks in which an anchor meets another member, and whether they are ``crowded``."""
-    sizes = members.groupBy("block").agg(
-        F.count("*").alias("members"),
-        F.count_if("is_anchor").alias("anchors"),
-        F.max(F.length("rest")).alias("length"),
-    )
-    crowded = (F.col("anchors") > anchors_per_block) & (F.col("length") > max_edits)
-    return sizes.where("anchors > 0 AND members > 1").select("block", crowded.alias("crowded"))
+def _crowded(members: DataFrame, max_edits: int, anchors_per_block: int) -> DataFrame:
+    """The blocks with too many anchors, unless these are so alike that all of them match."""
+    anchors = members.where(F.col("is_anchor") & (F.length("rest") > max_edits))
+    return anchors.groupBy("block").count().where(F.col("count") > anchors_per_block).drop("count")
 
 
-def _drop_shared_ends(members: DataFrame) -> DataFrame:
+def _drop_shared_ends(members: DataFrame, blocks: int) -> DataFrame:
     """Remove the start and the end that a whole block shares: cutting there would only copy it."""
 
     def shared_start(text: Column) -> Column:
@@ -125,7 +118,7 @@ def _drop_shared_ends(members: DataFrame) -> DataFrame:
         return F.array_position(F.array_append(agrees, False), False).cast("int") - 1
 
     rest = F.col("rest")
-    members = materialize(members.distinct())
+    members = members.distinct()
     ends = members.groupBy("block").agg(
         shared_start(rest).alias("head"),
         shared_start(F.reverse(rest)).alias("tail"),
@@ -133,7 +126,8 @@ def _drop_shared_ends(members: DataFrame) -> DataFrame:
     )
     shared = F.least(F.col("head") + F.col("tail"), F.col("shortest"))
     middle = F.substr(rest, F.col("head") + 1, F.length(rest) - shared)
-    return join_salted(members, ends, ["block"]).withColumn("rest", middle).select(members.columns)
+    with_ends = join_lookup(members, ends, ["block"], lookup_rows=blocks)
+    return with_ends.withColumn("rest", middle).select(members.columns)
 
 
 def _compare(members: DataFrame, keys: Sequence[str], max_edits: int) -> DataFrame:
@@ -143,9 +137,10 @@ def _compare(members: DataFrame, keys: Sequence[str], max_edits: int) -> DataFra
         F.col("text") != F.col("anchor")
     )
     compared = members.join(anchors, ["block", *keys]).where(is_new)
-    return compared.select(
+    measured = compared.select(
         *keys,
         F.least("text", "anchor").alias("left"),
         F.greatest("text", "anchor").alias("right"),
         F.levenshtein("text", "anchor", max_edits).alias("distance"),
-    ).where(F.col("distance") >= 0)
+    )
+    return measured.where(F.col("distance") >= 0).distinct()

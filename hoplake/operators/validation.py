@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from hoplake import schemas
 from hoplake.functions.columns import percent, total
@@ -17,18 +18,13 @@ class Checks:
     unique_keys: Sequence[str] = ()
     not_null: Sequence[str] = ()
 
-    def counters(self, covered: Column | None = None) -> dict[str, Column]:
-        """The aggregates that add up across groups: rows, and nulls per checked column."""
-        covered = F.lit(True) if covered is None else covered
-        nulls = {
-            _null_counter(name): F.count_if(covered & F.col(name).isNull())
-            for name in self.not_null
-        }
-        return {"total_count": F.count_if(covered), **nulls}
+    @property
+    def tallied_keys(self) -> list[str]:
+        return [f"key_{place}" for place in range(len(self.unique_keys))]
 
-
-def _null_counter(column: str) -> str:
-    return f"nulls_{column}".replace("`", "").replace(".", "/")
+    @property
+    def null_counters(self) -> list[str]:
+        return [f"nulls_{place}" for place in range(len(self.not_null))]
 
 
 def validate(
@@ -42,28 +38,43 @@ def validate(
 
     Only keys and counters are shuffled, already summed per task, so a hot key costs nothing.
     """
-    counters = checks.counters(covered)
-    counts = [count.alias(name) for name, count in counters.items()]
-    if not checks.unique_keys:
-        return metric_rows(rows.groupBy(*by).agg(*counts), checks, by)
-    keys = [F.col(name).alias(f"key_{place}") for place, name in enumerate(checks.unique_keys)]
-    per_key = rows.groupBy(*by, *keys).agg(*counts)
-    totals = per_key.groupBy(*by).agg(
-        F.count_if(F.col("total_count") > 1).alias("duplicates"),
-        *[total(name).alias(name) for name in counters],
+    return metrics_of_tallies(tally_keys(rows, checks, by, covered), checks, by)
+
+
+def tally_keys(
+    rows: DataFrame, checks: Checks, by: Sequence[str] = (), covered: Column | None = None
+) -> DataFrame:
+    """Per group and key value, the number of rows and of nulls in each checked column."""
+    covered = F.lit(True) if covered is None else covered
+    nulls = [F.count_if(covered & F.isnull(name)) for name in checks.not_null]
+    return (
+        rows.groupBy(*by, *checks.unique_keys)
+        .agg(F.count_if(covered), *nulls)
+        .toDF(*by, *checks.tallied_keys, "total_count", *checks.null_counters)
     )
-    return metric_rows(totals, checks, by)
 
 
-def metric_rows(totals: DataFrame, checks: Checks, by: Sequence[str] = ()) -> DataFrame:
-    """Turn each row of summed ``Checks.counters`` and ``duplicates`` into one row per check."""
+def merge_tallies(tallies: DataFrame, checks: Checks, by: Sequence[str] = ()) -> DataFrame:
+    """Add up the ``tally_keys`` of several parts of a table."""
+    return tallies.groupBy(*by, *checks.tallied_keys).agg(*_sums(checks))
+
+
+def metrics_of_tallies(tallies: DataFrame, checks: Checks, by: Sequence[str] = ()) -> DataFrame:
+    """The metric rows for the ``tally_keys`` of a whole table."""
 
     def metric(name: str, subject: str, counter: str) -> Column:
         share = F.coalesce(percent(counter, "total_count"), F.lit(0.0))
-        return F.struct(F.lit(name), F.lit(subject), counter, "total_count", share)
+        values = F.struct(F.lit(name), F.lit(subject), counter, "total_count", share)
+        return values.cast(schemas.METRICS)
 
-    metrics = [metric("NULLs", name, _null_counter(name)) for name in checks.not_null]
+    nulls = zip(checks.not_null, checks.null_counters, strict=True)
+    metrics = [metric("NULLs", name, counter) for name, counter in nulls]
     if checks.unique_keys:
         metrics.insert(0, metric("duplicates", ",".join(checks.unique_keys), "duplicates"))
-    declared = F.array(*[row.cast(schemas.METRICS) for row in metrics])
-    return totals.select(*by, F.inline(declared.cast(f"array<{schemas.METRICS.simpleString()}>")))
+    duplicates = F.count_if(F.col("total_count") > 1).alias("duplicates")
+    totals = tallies.groupBy(*by).agg(duplicates, *_sums(checks))
+    return totals.select(*by, F.inline(F.array(*metrics).cast(ArrayType(schemas.METRICS))))
+
+
+def _sums(checks: Checks) -> list[Column]:
+    return [total(name).alias(name) for name in ("total_count", *checks.null_counters)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hoplake.functions.columns import percent, total
 from hoplake.functions.text import is_filled, is_present
 from hoplake.operators.joins import join_null_safe
-from hoplake.operators.ordered import top_per_group
+from hoplake.operators.groups import top_per_group, with_group_aggregates
 from hoplake.schemas import PLACE, TOWN
 
 GROUP = ("brewery_type", *TOWN)
@@ -44,15 +44,24 @@ def largest_groups(counts: DataFrame, limit: int) -> DataFrame:
 
 
 def place_rollup(silver: DataFrame) -> DataFrame:
-    """Rows and distinct ids per city, state, country and world, by type and over all types."""
+    """Rows and distinct ids per city, state, country and world, by type and over all types.
+
+    An id with a single row counts once at every level, so those are summed before the eight
+    groupings multiply the rows. Only repeated ids are carried through them.
+    """
+    rows = with_group_aggregates(silver.select("id", *GROUP), ["id"], {"copies": F.count("*")})
+    repeated_id = F.when(F.col("copies") > 1, F.col("id")).alias("repeated_id")
+    finest = rows.groupBy(*GROUP, repeated_id).agg(
+        F.count("*").alias("rows"), F.count_if(F.col("copies") == 1).alias("single_ids")
+    )
     places = [TOWN[:depth] for depth in range(len(TOWN) + 1)]
     groupings = [[*place, *kind] for place in places for kind in (["brewery_type"], [])]
     left_out = F.grouping("country") + F.grouping("state") + F.grouping("city")
-    subtotals = silver.groupingSets(groupings, *GROUP).agg(
+    subtotals = finest.groupingSets(groupings, *GROUP).agg(
         F.lit(["city", "state", "country", "world"])[left_out].alias("place_level"),
         (F.grouping("brewery_type") == 1).alias("all_types"),
-        F.count("*").alias("breweries_qty"),
-        F.count_distinct("id").alias("listings"),
+        F.sum("rows").alias("breweries_qty"),
+        (F.sum("single_ids") + F.count_distinct("repeated_id")).alias("listings"),
     )
     return subtotals.select(
         "place_level", "all_types", *TOWN, "brewery_type", "breweries_qty", "listings"

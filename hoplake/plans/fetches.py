@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from hoplake import schemas
 from hoplake.functions.json_pages import json_type, page_layouts, page_records, record_count
 from hoplake.functions.text import is_present
-from hoplake.operators.ordered import aggregate_preceding
+from hoplake.operators.groups import aggregate_preceding
 
 HTTP_OK = 200
 HTTP_THROTTLED = 429
@@ -75,18 +75,15 @@ def pages_to_load(ledger: DataFrame, runs: DataFrame, cap: Column | None = None)
     )
 
 
-def records_of_pages(responses: DataFrame, pages: DataFrame, schema: StructType) -> DataFrame:
-    """The wanted records of ``pages_to_load``; no other body is parsed.
+def records_of_pages(pages: DataFrame, schema: StructType) -> DataFrame:
+    """The wanted records of ``pages_to_load`` that were joined to their responses.
 
     Under a cap, ``record_no`` is the record's rank in its run, from 1.
     """
     records = F.slice(page_records("body", schema), 1, F.col("wanted"))
     rank = (F.col("before") + F.col("position") + 1).alias("record_no")
-    return (
-        responses.join(pages, "fetch_id")
-        .select("*", F.posexplode(records).alias("position", "record"))
-        .select("run_id", rank, "page", "started_at", "record.*")
-    )
+    exploded = pages.select("*", F.posexplode(records).alias("position", "record"))
+    return exploded.select("run_id", rank, "page", "started_at", "record.*")
 
 
 def records_of_responses(responses: DataFrame, schema: StructType) -> DataFrame:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from hoplake.functions.columns import commonest
 from hoplake.functions.geo import canonical_longitude, great_circle_km, in_range, is_zero
 from hoplake.functions.text import empty_to_null, is_present
-from hoplake.operators.joins import join_salted
-from hoplake.operators.ordered import first_per_group, lower_medians
+from hoplake.operators.groups import first_per_group, with_lower_medians
 from hoplake.schemas import PLACE, TOWN
 from hoplake.sources.scratch import materialize
 
@@ -21,7 +20,7 @@ CELL_DEGREES = (4.0, 1.0, 0.25)
 EXTENT_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 _QUANTILE_ACCURACY = 1_000
-_MEDIAN_BIN_DEGREES = (1e-4,)
+_MEDIAN_BIN_DEGREES = (1e-3, 1e-9)
 
 
 def is_located() -> Column:
@@ -92,23 +91,12 @@ def far_from_town(silver: DataFrame, max_km: float, min_points: int) -> DataFram
     Towns with fewer than ``min_points`` distinct points have no centre to speak of and are skipped.
     """
     points = materialize(
-        silver.where(is_located() & is_present("city"))
-        .select("id", F.struct(*TOWN).alias("town"), *COORDINATES)
-        .distinct()
+        silver.where(is_located() & is_present("city")).select("id", *TOWN, *COORDINATES).distinct()
     )
-    values = points.select("town", F.posexplode(F.array(*COORDINATES)).alias("axis", "degrees"))
-    medians = lower_medians(values, ["town", "axis"], "degrees", _MEDIAN_BIN_DEGREES)
-    centre = ("centre_latitude", "centre_longitude")
-    centres = (
-        medians.where(F.col("size") >= min_points)
-        .groupBy("town")
-        .agg(
-            F.min_by("median", "axis").alias(centre[0]), F.max_by("median", "axis").alias(centre[1])
-        )
-    )
-    distance = great_circle_km(*COORDINATES, *centre).alias("distance_km")
+    distance = great_circle_km(*COORDINATES, *[f"median_{name}" for name in COORDINATES])
     return (
-        join_salted(points, centres, ["town"])
-        .select("id", "town.*", *COORDINATES, distance)
+        with_lower_medians(points, TOWN, COORDINATES, _MEDIAN_BIN_DEGREES)
+        .where(F.col("group_size") >= min_points)
+        .select(*points.columns, distance.alias("distance_km"))
         .where(F.col("distance_km") > max_km)
     )

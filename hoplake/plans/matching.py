@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from hoplake.functions.text import folded, is_filled, is_present, phone_digits, web_host
 from hoplake.operators.components import connected_components
+from hoplake.operators.groups import with_group_aggregates
+from hoplake.operators.hot_keys import find_hot_keys
 from hoplake.operators.joins import join_salted
 from hoplake.operators.similar_text import similar_pairs
 from hoplake.schemas import PLACE
 from hoplake.sources.scratch import materialize
 
 # The ids of one name are paired with each other, so a name counts as hot much sooner than a key.
-_IDS_PER_LANE = 500
+_HOT_NAME_IDS = 500
 
 
 def _names_a_town() -> Column:
@@ -29,14 +31,16 @@ def near_duplicates(silver: DataFrame, max_edits: int) -> DataFrame:
         .select(town, folded("name").alias("name"), "id")
         .distinct()
     )
-    names = bearers.groupBy("town", "name").agg(F.count("*").alias("ids"))
+    names = materialize(bearers.groupBy("town", "name").agg(F.count("*").alias("ids")))
     shared = names.where("ids > 1").select(
         "town", F.col("name").alias("left"), F.col("name").alias("right"), F.lit(0).alias("distance")
     )
     pairs = similar_pairs(names, ["town"], "name", max_edits).unionByName(shared)
+    common_names = find_hot_keys(bearers, ["town", "name"], _HOT_NAME_IDS)
     for side in ("left", "right"):
-        ids = bearers.toDF("town", side, f"{side}_bearer")
-        pairs = join_salted(ids, pairs, ["town", side], rows_per_lane=_IDS_PER_LANE)
+        ids = bearers.withColumnRenamed("id", f"{side}_bearer")
+        named = pairs.withColumnRenamed(side, "name")
+        pairs = join_salted(ids, named, ["town", "name"], hot=common_names).drop("name")
     both = ("left_bearer", "right_bearer")
     return (
         pairs.where("left_bearer < right_bearer OR (left_bearer > right_bearer AND distance > 0)")
@@ -57,13 +61,7 @@ def linked_clusters(silver: DataFrame) -> DataFrame:
         F.when(_names_a_town() & is_filled("valid_address"), address),
     )
     keyed = materialize(silver.select("id", F.explode(keys).alias("key")).where("key[0] IS NOT NULL"))
-    shared_keys = (
-        keyed.groupBy("key")
-        .agg(F.min("id").alias("least"), F.max("id").alias("greatest"))
-        .where("least != greatest")
-        .drop("greatest")
-    )
-    links = join_salted(keyed, shared_keys, ["key"]).select("id", "least")
+    links = with_group_aggregates(keyed, ["key"], {"least": F.min("id")}).select("id", "least")
     clusters = connected_components(links).withColumnRenamed("node", "id")
     return (
         silver.select("id")

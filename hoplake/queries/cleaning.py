@@ -30,7 +30,7 @@ def silver_clean(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
     """Clean the raw layer from the run date on and return the stored rows."""
     bronze = bronze_layer(spark, new_path(spark, "bronze"))
     silver = silver_layer(spark, new_path(spark, "silver"))
-    bronze.write(BRONZE_LISTINGS.read(spark, data_dir))
+    bronze.write(BRONZE_LISTINGS.read(spark, data_dir), rebalance=False)
     clean_layer(spark, bronze.path, silver.path, run_date)
     return silver.read()
 

@@ -43,7 +43,7 @@ def bronze_ingest_capped(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_replace_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the pages over an existing raw layer, date by date, and count each load in it."""
     layer = bronze_layer(spark, new_path(spark, "bronze"))
-    layer.write(BRONZE_LISTINGS.read(spark, data_dir))
+    layer.write(BRONZE_LISTINGS.read(spark, data_dir), rebalance=False)
     bronze.ingest(*_landed(spark, data_dir), layer.path, overwrite=Overwrite.DYNAMIC)
     loads = layer.read().groupBy("ingestion_date", "ingestion_timestamp")
     return loads.agg(F.count("*").alias("row_count"), F.count_distinct("id").alias("id_count"))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoplake import schemas
-from hoplake.operators.joins import join_null_safe
 from hoplake.sources.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -67,10 +66,15 @@ class Layer:
         return rows.hint("rebalance", *self.partition_by)
 
     def in_partitions(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
-        """The ``rows`` that belong in the same partitions as some row of ``wanted``."""
-        # One short row per folder: less than the listing Spark keeps to read the layer at all.
-        partitions = F.broadcast(wanted.select(*self.partition_by).distinct())
-        return join_null_safe(rows, partitions, self.partition_by, "left_semi")
+        """The ``rows`` that belong in the same partitions as some row of ``wanted``.
+
+        The partitions become a literal filter, so a scan skips the folders of all others. Their
+        list is never longer than the folder listing that Spark keeps to read the layer at all.
+        """
+        values = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in self.partition_by]
+        partition = F.concat_ws("\0", *values)
+        names = wanted.select(*self.partition_by).distinct().select(partition).collect()
+        return rows.where(partition.isin([name for (name,) in names]))
 
     def declared_columns(self, rows: DataFrame) -> DataFrame:
         """The layer's columns of ``rows``; a type that could not be read back is an error."""
@@ -90,17 +94,16 @@ class Layer:
         again, so a rewrite that stops loses no row. It must hold whole partitions.
         """
         with self._staging().temporary_child() as folder:
-            copy = folder.child("rows").path
-            rows.write.parquet(copy)
-            yield Staged(self, folder, self.spark.read.schema(rows.schema).parquet(copy))
+            staged = Staged(self, folder, rows.schema)
+            staged.add(rows)
+            yield staged
 
     def prepare(self) -> None:
         """Create the folder if it is new, and finish a rewrite that an earlier job left undone."""
         Folder(self.spark, self.path).create()
         for folder, overwrite in self._unfinished_rewrites():
             log.warning("Finishing an interrupted rewrite of %s from %s", self.path, folder.path)
-            rows = self.spark.read.schema(self.schema).parquet(folder.child("rows").path)
-            self._write(self.rebalanced(rows), overwrite)
+            self._write(self.rebalanced(Staged(self, folder, self.schema).rows), overwrite)
             folder.mark(_RECOVERED)
 
     def _write(self, rows: DataFrame, overwrite: Overwrite, **options: int) -> int:
@@ -133,7 +136,14 @@ class Staged:
 
     layer: Layer
     folder: Folder
-    rows: DataFrame
+    schema: StructType
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.layer.spark.read.schema(self.schema).parquet(f"{self.folder.path}/rows")
+
+    def add(self, rows: DataFrame) -> None:
+        rows.write.parquet(f"{self.folder.path}/rows", mode="append")
 
     def publish(
         self, arranged: DataFrame, overwrite: Overwrite = Overwrite.DYNAMIC, **options: int

@@ -40,17 +40,17 @@ def scan_page_files(
     """Read every page file under ``folder`` into the all-text ``schema``.
 
     Each record keeps its ``run_id``, ``page`` and ``record_no``, its place on the page from 1.
-    A malformed file gives no records and is logged; with ``strict`` it fails the scan.
+    A malformed file gives no records and is logged; with ``strict`` it fails the scan. Spark does
+    not list files of zero length.
     """
-    files = spark.read.text(
-        folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="page-*.json"
+    files = spark.read.load(
+        folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="page-*.json"
     )
-    path = F.col("_metadata.file_path")
     pages = files.select(
-        path.alias("path"),
-        F.regexp_extract(path, _PAGE_PATH, 1).try_cast("long").alias("run_id"),
-        F.regexp_extract(path, _PAGE_PATH, 2).try_cast("int").alias("page"),
-        F.col("value").alias("body"),
+        "path",
+        F.regexp_extract("path", _PAGE_PATH, 1).try_cast("long").alias("run_id"),
+        F.regexp_extract("path", _PAGE_PATH, 2).try_cast("int").alias("page"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
     )
     malformed = pages.where(record_count("body").isNull()).drop("body")
     _report(malformed, strict)

@@ -3,7 +3,8 @@
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -31,3 +32,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return rows.checkpoint()
+
+
+def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, counting the rows in the same pass."""
+    counted = Observation()
+    stored = materialize(rows.observe(counted, F.count("*").alias("rows")))
+    return stored, counted.get["rows"]

@@ -9,7 +9,7 @@ from hoplake import schemas
 from hoplake.plans.history import TRACKED
 from hoplake.plans.listings import clean_listings
 from hoplake.sources.layers import Layer
-from hoplake.streaming.sinks import upsert_into
+from hoplake.streaming.sinks import summarize_into, upsert_into
 
 # Part of the stored layout: a table that exists must keep its number of buckets.
 ID_BUCKETS = 16
@@ -37,15 +37,15 @@ def keep_daily_counts(
     bronze: DataFrame, path: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Count the distinct ids per load date, type and place, also across batches."""
-    counts = (
-        clean_listings(bronze)
-        .select(*_DAILY_GROUP, "id")
-        .dropDuplicates()
-        .groupBy(*_DAILY_GROUP)
-        .agg(F.count("*").alias("breweries_qty"))
-    )
+
+    def members(batch: DataFrame) -> DataFrame:
+        return clean_listings(batch).select(*_DAILY_GROUP, "id").distinct()
+
+    def counts(tallies: DataFrame) -> DataFrame:
+        return tallies.groupBy(*_DAILY_GROUP).agg(F.count_distinct("id").alias("breweries_qty"))
+
     layer = daily_counts_layer(bronze.sparkSession, path)
-    return upsert_into(counts, layer, _DAILY_GROUP, checkpoint, interval)
+    return summarize_into(bronze, layer, members, counts, checkpoint, interval)
 
 
 def keep_latest_listings(
@@ -55,7 +55,10 @@ def keep_latest_listings(
     interval: str | None = None,
     buckets: int = ID_BUCKETS,
 ) -> StreamingQuery:
-    """Keep one row per id: its latest tracked values, and when and how often it was seen."""
+    """Keep one row per id: its latest tracked values, and when and how often it was seen.
+
+    The stream's state holds one entry per id, so it grows with the table and not with the input.
+    """
     per_id = (
         clean_listings(bronze)
         .withColumnRenamed("ingestion_timestamp", "last_seen")

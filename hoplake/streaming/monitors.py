@@ -1,11 +1,4 @@
-"""Health figures that streams keep current.
-
-Both monitors count in two stages, per key and then over keys, but a stream that emits updates can
-only aggregate once. So the stream keeps the first stage in a table of tallies beside the result,
-and each batch sums the tallies of the dates it touched.
-"""
-
-from collections.abc import Callable, Sequence
+"""Health figures of loads and fetches that streams keep current."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +7,11 @@ from pyspark.sql.types import DateType, LongType, TimestampType
 
 from hoplake import schemas
 from hoplake.functions.columns import utc_date
-from hoplake.operators.validation import Checks, metric_rows
+from hoplake.operators.validation import Checks, merge_tallies, metrics_of_tallies, tally_keys
 from hoplake.plans.fetches import HTTP_THROTTLED, is_answered
 from hoplake.plans.listings import LISTING_CHECKS
-from hoplake.sources.layers import Layer, Overwrite
-from hoplake.streaming.sinks import upsert_into
+from hoplake.sources.layers import Layer
+from hoplake.streaming.sinks import summarize_into
 
 HEALTH_WINDOW = "10 minutes"
 
@@ -49,70 +42,45 @@ def keep_load_metrics(
     checks: Checks = LISTING_CHECKS,
 ) -> StreamingQuery:
     """Keep the duplicate and null metrics of every load."""
-    load = "ingestion_timestamp"
-    keys = [load, *checks.unique_keys]
-    counters = checks.counters()
-    # Only each load's totals and its repeated keys leave the stream's state.
-    tallies = (
-        bronze.groupingSets([keys, [load]], *keys)
-        .agg(
-            (F.grouping_id() > 0).alias("is_total"),
-            *[count.alias(name) for name, count in counters.items()],
-        )
-        .where("is_total OR total_count > 1")
-    )
+    load = ["day", "ingestion_timestamp"]
 
-    def metrics(stored: DataFrame) -> DataFrame:
-        totals = stored.groupBy("day", load).agg(
-            F.count_if(~F.col("is_total")).alias("duplicates"),
-            *[F.max_by(name, "is_total").alias(name) for name in counters],
-        )
-        return metric_rows(totals, checks, ["day", load])
+    def tally(batch: DataFrame) -> DataFrame:
+        return tally_keys(batch.withColumn("day", utc_date("ingestion_timestamp")), checks, load)
+
+    def metrics(tallies: DataFrame) -> DataFrame:
+        return metrics_of_tallies(merge_tallies(tallies, checks, load), checks, load)
 
     layer = load_metrics_layer(bronze.sparkSession, path)
-    dated = tallies.withColumn("day", utc_date(load))
-    return _keep_summary(dated, [*keys, "is_total"], metrics, layer, checkpoint, interval)
+    return summarize_into(bronze, layer, tally, metrics, checkpoint, interval)
 
 
 def keep_fetch_health(
     responses: DataFrame, path: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each run's responses, failures, throttling and retries per ``HEALTH_WINDOW``."""
+    window = ["day", "run_id", "window_start"]
     counters = {
         "responses": F.count("*"),
         "failures": F.count_if(~is_answered()),
         "throttled": F.count_if(F.col("http_status") == HTTP_THROTTLED),
     }
-    tallies = (
-        responses.groupBy("run_id", F.window("fetched_at", HEALTH_WINDOW), "page")
-        .agg(*[count.alias(name) for name, count in counters.items()])
-        .withColumns({"window_start": F.col("window.start"), "day": utc_date("window.start")})
-        .drop("window")
-    )
-
-    def windows(stored: DataFrame) -> DataFrame:
-        return stored.groupBy("day", "run_id", "window_start").agg(
-            *[F.sum(name).alias(name) for name in counters],
-            F.count("*").alias("pages"),
-            F.max("responses").alias("max_attempts"),
+
+    def attempts(batch: DataFrame) -> DataFrame:
+        dated = batch.withColumns(
+            {
+                "day": utc_date("fetched_at"),
+                "window_start": F.window("fetched_at", HEALTH_WINDOW)["start"],
+            }
+        )
+        counts = [count.alias(name) for name, count in counters.items()]
+        return dated.groupBy(*window, "page").agg(*counts)
+
+    def health(tallies: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in counters]
+        per_page = tallies.groupBy(*window, "page").agg(*sums)
+        return per_page.groupBy(*window).agg(
+            *sums, F.count("*").alias("pages"), F.max("responses").alias("max_attempts")
         )
 
     layer = fetch_health_layer(responses.sparkSession, path)
-    keys = ["run_id", "window_start", "page"]
-    return _keep_summary(tallies, keys, windows, layer, checkpoint, interval)
-
-
-def _keep_summary(
-    tallies: DataFrame,
-    keys: Sequence[str],
-    summarize: Callable[[DataFrame], DataFrame],
-    summary: Layer,
-    checkpoint: str,
-    interval: str | None,
-) -> StreamingQuery:
-    def refresh(touched_days: DataFrame) -> None:
-        summary.write(summarize(touched_days), Overwrite.DYNAMIC, rebalance=False)
-
-    summary.prepare()
-    stored = Layer(summary.spark, f"{summary.path}_tallies", tallies.schema, summary.partition_by)
-    return upsert_into(tallies, stored, keys, checkpoint, interval, then=refresh)
+    return summarize_into(responses, layer, attempts, health, checkpoint, interval)

@@ -8,13 +8,13 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hoplake.operators.joins import join_null_safe
-from hoplake.sources.layers import Layer
+from hoplake.sources.layers import Layer, Overwrite
 
-# Rows count however late they come, so no watermark ever drops state. It is therefore kept on
-# disk, and only its changes are uploaded with each batch.
+# State is kept on disk, not on the heap, and only its changes are uploaded with each batch.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,38 +37,57 @@ def upsert_into(
     keys: Sequence[str],
     checkpoint: str,
     interval: str | None = None,
-    then: Callable[[DataFrame], object] | None = None,
 ) -> StreamingQuery:
-    """Keep the layer equal to a streaming aggregation by upserting the rows each batch changes."""
+    """Keep the layer equal to a streaming aggregation by upserting the rows each batch changes.
 
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        # The upsert reads the changes several times, but the stream's state may advance only once.
-        with layer.staged(batch) as changes:
-            upsert(changes.rows, layer, keys, then)
+    The keys must determine the partition. Only partitions with changes are rewritten, and a batch
+    that is delivered again leaves the same rows.
+    """
+
+    def upsert(batch: DataFrame, _batch_no: int) -> None:
+        layer.prepare()
+        # The changes are read several times, but the stream's state may advance only once.
+        with layer.staged(layer.declared_columns(batch)) as changes:
+            touched = layer.in_partitions(layer.read(), changes.rows)
+            changes.add(join_null_safe(touched, changes.rows, keys, "left_anti"))
+            changes.publish(layer.rebalanced(changes.rows))
 
     layer.prepare()
+    writer = _writer(updates, checkpoint, interval).outputMode("update").foreachBatch(upsert)
     with _defaults(updates.sparkSession, _STATE_ON_DISK):
-        return _writer(updates, checkpoint, interval).outputMode("update").foreachBatch(store).start()
+        return writer.start()
 
 
-def upsert(
-    changes: DataFrame,
+def summarize_into(
+    rows: DataFrame,
     layer: Layer,
-    keys: Sequence[str],
-    then: Callable[[DataFrame], object] | None = None,
-) -> None:
-    """Replace or add rows by key, rewriting only the partitions that ``changes`` fall in.
+    tally: Callable[[DataFrame], DataFrame],
+    summarize: Callable[[DataFrame], DataFrame],
+    checkpoint: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Keep a layer that is partitioned by one date current, however late its rows arrive.
 
-    The keys must determine the partition. ``then`` is given all rows of those partitions, to
-    refresh what is derived from them. Applying the same changes again leaves the same rows.
+    Exact distinct counts must remember every key, and without a watermark Spark's state store
+    would hold them for ever. So each batch is reduced by ``tally`` and stored in the checkpoint
+    under its date and batch number; then ``summarize`` runs on all tallies of the dates it touched.
+    Dates at rest cost nothing, and a batch that is delivered again only replaces its own tallies.
     """
+    (day,) = layer.partition_by
+    path = f"{checkpoint}/tallies"
+
+    def refresh(batch: DataFrame, batch_no: int) -> None:
+        tallies = tally(batch).withColumn("batch_no", F.lit(batch_no))
+        folders = [f"{path}/{day}={row[0]}" for row in tallies.select(day).distinct().collect()]
+        if not folders:
+            return
+        store = Layer(layer.spark, path, tallies.schema, (day, "batch_no"))
+        store.write(tallies, Overwrite.DYNAMIC, rebalance=False)
+        touched = layer.spark.read.schema(store.schema).option("basePath", path).parquet(*folders)
+        layer.write(summarize(touched), Overwrite.DYNAMIC, rebalance=False)
+
     layer.prepare()
-    changes = layer.declared_columns(changes)
-    unchanged = join_null_safe(layer.in_partitions(layer.read(), changes), changes, keys, "left_anti")
-    with layer.staged(changes.unionByName(unchanged)) as staged:
-        staged.publish(layer.rebalanced(staged.rows))
-        if then:
-            then(staged.rows)
+    return _writer(rows, checkpoint, interval).foreachBatch(refresh).start()
 
 
 def finish(*streams: StreamingQuery) -> None:
