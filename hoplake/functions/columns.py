@@ -1,15 +1,24 @@
 """Small expressions shared by many reports."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+SECONDS_PER_DAY = 86_400
+
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under its key."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part`` as a percentage of ``whole``; null where ``whole`` is null or zero."""
     return F.try_divide(part, whole) * 100
@@ -32,4 +41,9 @@ def commonest(value: ColumnOrName, count: ColumnOrName) -> Column:
 
 def utc_date(instant: ColumnOrName) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+
+
+def utc_midnight(day: ColumnOrName) -> Column:
+    """The instant at which a date begins in UTC."""
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY)

@@ -52,7 +52,8 @@ def _quote_small_decimals(body: Column, schema: StructType) -> Column:
     keys = "|".join(re.escape(name) for name in schema.names)
     small_decimal = rf'("(?:{keys})"\s*+:\s*+)(-?0\.000[0-9]++)(?![eE])'
     quoted = F.regexp_replace(body, small_decimal, '$1"$2"')
-    return F.when(body.contains("0.000"), quoted).otherwise(body)
+    # A search that starts with a literal is quick, and spares almost every page the rewrite.
+    return F.when(body.rlike(r"0\.000(?<=[-:\s]0\.000)"), quoted).otherwise(body)
 
 
 def page_layouts(body: ColumnOrName) -> Column:

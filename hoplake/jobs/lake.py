@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
@@ -18,11 +18,15 @@ from hoplake.sources.scratch import new_path
 
 log = logging.getLogger(__name__)
 
+STEPS = ("ingest", "clean", "count", "check")
+
 _RUN_DATE_MARKER = "run-date-"
 
 
 @dataclass(frozen=True)
 class LakePaths:
+    """The folders of the four layers."""
+
     bronze: str
     silver: str
     gold: str
@@ -51,6 +55,7 @@ def run_lake(
     max_records: int | None = None,
     overwrite: Overwrite = Overwrite.STATIC,
     progress_path: str | None = None,
+    steps: Collection[str] = STEPS,
     retries: int = 1,
     retry_delay_seconds: float = 0,
 ) -> dict[str, object]:
@@ -59,14 +64,17 @@ def run_lake(
     The run notes its date (by default today, in UTC) and its finished steps in ``progress_path``.
     Called again with that folder, it keeps the date and resumes at the first unfinished step.
     Every step overwrites its own output, so repeating one leaves nothing partial or doubled.
+    A scheduler that gives each step a task of its own names it in ``steps``.
 
     Returns the reports of the steps that ran in this call.
     """
+    if unknown := set(steps) - set(STEPS):
+        raise ValueError(f"Unknown steps {sorted(unknown)}; a run has {STEPS}")
     spark = responses.sparkSession
     progress = Folder(spark, progress_path or new_path(spark, "progress"))
     run_date = _pin_run_date(progress, run_date)
     silver = silver_layer(spark, paths.silver)
-    steps = {
+    jobs = {
         "ingest": lambda: ingest(responses, runs, paths.bronze, max_records, overwrite),
         "clean": lambda: clean_layer(spark, paths.bronze, paths.silver, run_date, overwrite),
         "count": lambda: count_listings(silver.read(), paths.gold, run_date, overwrite),
@@ -74,12 +82,12 @@ def run_lake(
     }
     finished = progress.names()
     reports = {}
-    for name, step in steps.items():
+    for name in sorted(steps, key=STEPS.index):
         if name in finished:
             log.info("Step %r of the run for %s is finished already", name, run_date)
             continue
         try:
-            reports[name] = _with_retries(step, retries, retry_delay_seconds)
+            reports[name] = _with_retries(jobs[name], retries, retry_delay_seconds)
         except Exception as error:
             raise StepFailed(name, progress.path) from error
         progress.mark(name)

@@ -91,13 +91,18 @@ def predict(model: PipelineModel | None, listings: DataFrame) -> DataFrame:
 
 
 def learn_types(silver: DataFrame, model_path: str) -> TypeProposals:
-    """Train on the train ids, store the model for ``PipelineModel.load`` and score every id."""
+    """Train on the train ids, store the model in the new folder ``model_path``, score every id."""
     listings = materialize(examples(silver))
     model = train(listings.where("data_split = 'train'"))
     if model is not None:
-        model.write().overwrite().save(model_path)
+        model.save(model_path)
     predictions = predict(model, listings)
     is_right = (F.col("predicted_type") == F.col("known_type")).cast("int")
     accuracy = predictions.where("data_split = 'test'").agg(F.avg(is_right)).first()[0]
     log.info("Accuracy of the type model on the test ids: %s", accuracy)
     return TypeProposals(predictions, accuracy)
+
+
+def propose_types(silver: DataFrame, model_path: str) -> DataFrame:
+    """Score the ids of a later load with the model that ``learn_types`` stored."""
+    return predict(PipelineModel.load(model_path), examples(silver))

@@ -46,7 +46,7 @@ class MatchModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         values = [F.lit(value).alias(name) for name, value in vars(self).items()]
-        spark.range(1, numPartitions=1).select(values).write.parquet(path, mode="overwrite")
+        spark.range(1, numPartitions=1).select(values).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "MatchModel":
@@ -135,7 +135,7 @@ def predict(model: MatchModel | None, pairs: DataFrame) -> DataFrame:
 
 
 def learn_matches(reviews: DataFrame, silver: DataFrame, model_path: str) -> MatchScores:
-    """Train on the train verdicts, store the model and score every review."""
+    """Train on the train verdicts, store the model in a new folder and score every review."""
     split = (
         F.when(F.isnull("agreement"), "unmatched")
         .when(F.isnull("is_same"), "open")
@@ -154,3 +154,9 @@ def learn_matches(reviews: DataFrame, silver: DataFrame, model_path: str) -> Mat
     log.info("The match model on the test reviews: precision %s, recall %s", precision, recall)
     predictions = scored.select("review_id", "data_split", "same_probability", "predicted_same")
     return MatchScores(predictions, precision, recall)
+
+
+def score_pairs(pairs: DataFrame, silver: DataFrame, model_path: str) -> DataFrame:
+    """Score later pairs of ``left_id`` and ``right_id`` with the model from ``learn_matches``."""
+    model = MatchModel.load(pairs.sparkSession, model_path)
+    return predict(model, describe_pairs(pairs, silver)).drop("agreement")

@@ -1,6 +1,6 @@
-"""Uniqueness and null checks on any table, in a single scan."""
+"""Uniqueness, null and value checks on any table, in a single scan."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,23 +8,54 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from hoplake import schemas
-from hoplake.functions.columns import percent, total
+from hoplake.functions.columns import named, percent, total
+
+
+@dataclass(frozen=True)
+class Rule:
+    """A test of one column's values. ``metric`` counts the rows for which ``is_broken`` is true."""
+
+    metric: str
+    column: str
+    is_broken: Callable[[Column], Column]
+
+
+def one_of(column: str, accepted: Sequence[str]) -> Rule:
+    """Every value that is not null is one of ``accepted``."""
+    return Rule("unaccepted", column, lambda value: ~value.isin(*accepted))
+
+
+def matches(column: str, pattern: str) -> Rule:
+    """Every value that is not null matches ``pattern`` as a whole."""
+    return Rule("malformed", column, lambda value: ~value.rlike(rf"\A(?:{pattern})\z"))
+
+
+def within(column: str, low: float, high: float) -> Rule:
+    """Every value that is not null lies from ``low`` to ``high``. NaN does not."""
+    return Rule("out_of_range", column, lambda value: ~value.between(low, high))
 
 
 @dataclass(frozen=True)
 class Checks:
-    """The columns that together should be unique, and those that should never be null."""
+    """The columns that together should be unique, those that should not be null, and more rules."""
 
     unique_keys: Sequence[str] = ()
     not_null: Sequence[str] = ()
+    values: Sequence[Rule] = ()
 
     @property
-    def tallied_keys(self) -> list[str]:
-        return [f"key_{place}" for place in range(len(self.unique_keys))]
+    def rules(self) -> dict[str, Rule]:
+        """The tests of single rows, by the name of their counter."""
+        rules = [*(Rule("NULLs", name, F.isnull) for name in self.not_null), *self.values]
+        return {f"broken_{place}": rule for place, rule in enumerate(rules)}
 
-    @property
-    def null_counters(self) -> list[str]:
-        return [f"nulls_{place}" for place in range(len(self.not_null))]
+    def counters(self, covered: Column | None = None) -> dict[str, Column]:
+        """Aggregates over the ``covered`` rows: their ``total_count`` and one count per rule."""
+        covered = F.lit(True) if covered is None else covered
+        return {"total_count": F.count_if(covered)} | {
+            counter: F.count_if(covered & rule.is_broken(F.col(rule.column)))
+            for counter, rule in self.rules.items()
+        }
 
 
 def validate(
@@ -38,43 +69,25 @@ def validate(
 
     Only keys and counters are shuffled, already summed per task, so a hot key costs nothing.
     """
-    return metrics_of_tallies(tally_keys(rows, checks, by, covered), checks, by)
-
-
-def tally_keys(
-    rows: DataFrame, checks: Checks, by: Sequence[str] = (), covered: Column | None = None
-) -> DataFrame:
-    """Per group and key value, the number of rows and of nulls in each checked column."""
-    covered = F.lit(True) if covered is None else covered
-    nulls = [F.count_if(covered & F.isnull(name)) for name in checks.not_null]
-    return (
-        rows.groupBy(*by, *checks.unique_keys)
-        .agg(F.count_if(covered), *nulls)
-        .toDF(*by, *checks.tallied_keys, "total_count", *checks.null_counters)
+    counters = checks.counters(covered)
+    keys = {f"key_{place}": F.col(name) for place, name in enumerate(checks.unique_keys)}
+    per_key = rows.groupBy(*by, *named(keys)).agg(*named(counters))
+    totals = per_key.groupBy(*by).agg(
+        F.count_if(F.col("total_count") > 1).alias("duplicates"),
+        *[total(counter).alias(counter) for counter in counters],
     )
+    return metric_rows(totals, checks, by)
 
 
-def merge_tallies(tallies: DataFrame, checks: Checks, by: Sequence[str] = ()) -> DataFrame:
-    """Add up the ``tally_keys`` of several parts of a table."""
-    return tallies.groupBy(*by, *checks.tallied_keys).agg(*_sums(checks))
-
-
-def metrics_of_tallies(tallies: DataFrame, checks: Checks, by: Sequence[str] = ()) -> DataFrame:
-    """The metric rows for the ``tally_keys`` of a whole table."""
+def metric_rows(totals: DataFrame, checks: Checks, by: Sequence[str] = ()) -> DataFrame:
+    """Turn each group's ``duplicates`` and ``Checks.counters`` into one row per check."""
 
     def metric(name: str, subject: str, counter: str) -> Column:
         share = F.coalesce(percent(counter, "total_count"), F.lit(0.0))
         values = F.struct(F.lit(name), F.lit(subject), counter, "total_count", share)
         return values.cast(schemas.METRICS)
 
-    nulls = zip(checks.not_null, checks.null_counters, strict=True)
-    metrics = [metric("NULLs", name, counter) for name, counter in nulls]
+    metrics = [metric(rule.metric, rule.column, counter) for counter, rule in checks.rules.items()]
     if checks.unique_keys:
         metrics.insert(0, metric("duplicates", ",".join(checks.unique_keys), "duplicates"))
-    duplicates = F.count_if(F.col("total_count") > 1).alias("duplicates")
-    totals = tallies.groupBy(*by).agg(duplicates, *_sums(checks))
     return totals.select(*by, F.inline(F.array(*metrics).cast(ArrayType(schemas.METRICS))))
-
-
-def _sums(checks: Checks) -> list[Column]:
-    return [total(name).alias(name) for name in ("total_count", *checks.null_counters)]

@@ -10,6 +10,8 @@ from hoplake import schemas
 
 @dataclass(frozen=True)
 class Table:
+    """An input table: its name within a directory and the schema it is read with."""
+
     name: str
     schema: StructType
 
@@ -23,6 +25,10 @@ class Table:
         # A file stream refuses the path of a single file but takes a pattern that matches one.
         return spark.readStream.schema(self.schema).parquet(f"{data_dir}/{{{self.name}}}.parquet")
 
+    def append(self, rows: DataFrame, data_dir: str) -> None:
+        """Add the table's columns of ``rows`` to a table that is a folder, or does not exist."""
+        rows.to(self.schema).write.parquet(self.path(data_dir), mode="append")
+
 
 FETCH_RUNS = Table("fetch_runs", schemas.FETCH_RUNS)
 LISTING_PAGES = Table("listing_pages", schemas.RESPONSES)

@@ -6,10 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType, TimestampType
 
 from hoplake import schemas
+from hoplake.functions.columns import utc_midnight
 from hoplake.plans.history import TRACKED
 from hoplake.plans.listings import clean_listings
 from hoplake.sources.layers import Layer
 from hoplake.streaming.sinks import summarize_into, upsert_into
+from hoplake.streaming.state import is_new_key, with_batch_time, with_lateness
 
 # Part of the stored layout: a table that exists must keep its number of buckets.
 ID_BUCKETS = 16
@@ -34,18 +36,32 @@ def latest_listings_layer(spark: SparkSession, path: str) -> Layer:
 
 
 def keep_daily_counts(
-    bronze: DataFrame, path: str, checkpoint: str, interval: str | None = None
+    bronze: DataFrame,
+    path: str,
+    checkpoint: str,
+    interval: str | None = None,
+    max_lateness: str | None = None,
 ) -> StreamingQuery:
-    """Count the distinct ids per load date, type and place, also across batches."""
+    """Count the distinct ids per load date, type and place, also across batches.
+
+    The state tells which ids of a batch are new to their group, and only their number is noted.
+    """
+    dated = clean_listings(bronze).withColumn("midnight", utc_midnight("ingestion_date"))
+    members = (
+        with_lateness(dated, "midnight", max_lateness)
+        .transform(with_batch_time)
+        .groupBy("midnight", *_DAILY_GROUP, "id")
+        .agg(is_new_key().alias("is_new"))
+    )
 
-    def members(batch: DataFrame) -> DataFrame:
-        return clean_listings(batch).select(*_DAILY_GROUP, "id").distinct()
+    def newcomers(changed: DataFrame) -> DataFrame:
+        return changed.where("is_new").groupBy(*_DAILY_GROUP).count()
 
-    def counts(tallies: DataFrame) -> DataFrame:
-        return tallies.groupBy(*_DAILY_GROUP).agg(F.count_distinct("id").alias("breweries_qty"))
+    def counts(notes: DataFrame) -> DataFrame:
+        return notes.groupBy(*_DAILY_GROUP).agg(F.sum("count").alias("breweries_qty"))
 
     layer = daily_counts_layer(bronze.sparkSession, path)
-    return summarize_into(bronze, layer, members, counts, checkpoint, interval)
+    return summarize_into(members, layer, newcomers, counts, checkpoint, interval)
 
 
 def keep_latest_listings(

@@ -1,17 +1,22 @@
-"""Health figures of loads and fetches that streams keep current."""
+"""Health figures of loads and fetches that streams keep current.
 
-from pyspark.sql import DataFrame, SparkSession
+Both streams count every row twice, under its own key and under a null key that stands for the
+whole load or window. Counts only grow, so the greatest one that any batch noted is the current.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, TimestampType
 
 from hoplake import schemas
-from hoplake.functions.columns import utc_date
-from hoplake.operators.validation import Checks, merge_tallies, metrics_of_tallies, tally_keys
+from hoplake.functions.columns import named, utc_date
+from hoplake.operators.validation import metric_rows
 from hoplake.plans.fetches import HTTP_THROTTLED, is_answered
 from hoplake.plans.listings import LISTING_CHECKS
 from hoplake.sources.layers import Layer
 from hoplake.streaming.sinks import summarize_into
+from hoplake.streaming.state import is_new_key, with_batch_time, with_lateness
 
 HEALTH_WINDOW = "10 minutes"
 
@@ -27,10 +32,12 @@ _FETCH_HEALTH = schemas.schema(
 
 
 def load_metrics_layer(spark: SparkSession, path: str) -> Layer:
+    """The quality metrics of each load, by its UTC day."""
     return Layer(spark, path, _LOAD_METRICS, ("day",))
 
 
 def fetch_health_layer(spark: SparkSession, path: str) -> Layer:
+    """The figures of each run and window, by the window's UTC day."""
     return Layer(spark, path, _FETCH_HEALTH, ("day",))
 
 
@@ -39,23 +46,37 @@ def keep_load_metrics(
     path: str,
     checkpoint: str,
     interval: str | None = None,
-    checks: Checks = LISTING_CHECKS,
+    max_lateness: str | None = None,
 ) -> StreamingQuery:
-    """Keep the duplicate and null metrics of every load."""
+    """Keep the standard duplicate and null metrics of every load."""
     load = ["day", "ingestion_timestamp"]
-
-    def tally(batch: DataFrame) -> DataFrame:
-        return tally_keys(batch.withColumn("day", utc_date("ingestion_timestamp")), checks, load)
-
-    def metrics(tallies: DataFrame) -> DataFrame:
-        return metrics_of_tallies(merge_tallies(tallies, checks, load), checks, load)
+    counters = LISTING_CHECKS.counters()
+    per_key = (
+        with_lateness(bronze, "ingestion_timestamp", max_lateness)
+        .withColumn("day", utc_date("ingestion_timestamp"))
+        .withColumn("key", _own_and_null(F.struct(*LISTING_CHECKS.unique_keys)))
+        .groupBy(*load, "key")
+        .agg(*named(counters))
+    )
+
+    def totals_and_repeats(changed: DataFrame) -> DataFrame:
+        return changed.where("key IS NULL OR total_count > 1").hint("rebalance")
+
+    def metrics(notes: DataFrame) -> DataFrame:
+        duplicates = F.count_distinct("key").alias("duplicates")
+        totals = notes.groupBy(load).agg(duplicates, *map(_greatest, counters))
+        return metric_rows(totals, LISTING_CHECKS, load)
 
     layer = load_metrics_layer(bronze.sparkSession, path)
-    return summarize_into(bronze, layer, tally, metrics, checkpoint, interval)
+    return summarize_into(per_key, layer, totals_and_repeats, metrics, checkpoint, interval)
 
 
 def keep_fetch_health(
-    responses: DataFrame, path: str, checkpoint: str, interval: str | None = None
+    responses: DataFrame,
+    path: str,
+    checkpoint: str,
+    interval: str | None = None,
+    max_lateness: str | None = None,
 ) -> StreamingQuery:
     """Keep each run's responses, failures, throttling and retries per ``HEALTH_WINDOW``."""
     window = ["day", "run_id", "window_start"]
@@ -64,23 +85,34 @@ def keep_fetch_health(
         "failures": F.count_if(~is_answered()),
         "throttled": F.count_if(F.col("http_status") == HTTP_THROTTLED),
     }
-
-    def attempts(batch: DataFrame) -> DataFrame:
-        dated = batch.withColumns(
-            {
-                "day": utc_date("fetched_at"),
-                "window_start": F.window("fetched_at", HEALTH_WINDOW)["start"],
-            }
-        )
-        counts = [count.alias(name) for name, count in counters.items()]
-        return dated.groupBy(*window, "page").agg(*counts)
-
-    def health(tallies: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in counters]
-        per_page = tallies.groupBy(*window, "page").agg(*sums)
-        return per_page.groupBy(*window).agg(
-            *sums, F.count("*").alias("pages"), F.max("responses").alias("max_attempts")
+    per_page = (
+        with_lateness(responses, "fetched_at", max_lateness)
+        .transform(with_batch_time)
+        .withColumn("page", _own_and_null(F.col("page")))
+        .groupBy(F.window("fetched_at", HEALTH_WINDOW), "run_id", "page")
+        .agg(*named(counters), is_new_key().alias("is_new"))
+        .withColumns({"window_start": F.col("window.start"), "day": utc_date("window.start")})
+    )
+
+    def progress(changed: DataFrame) -> DataFrame:
+        is_page = F.isnotnull("page")
+        return changed.groupBy(window).agg(
+            *map(_greatest, counters),
+            F.count_if(is_page & F.col("is_new")).alias("new_pages"),
+            F.max(F.when(is_page, F.col("responses"))).alias("max_attempts"),
         )
 
+    def health(notes: DataFrame) -> DataFrame:
+        pages = F.sum("new_pages").alias("pages")
+        return notes.groupBy(window).agg(pages, *map(_greatest, [*counters, "max_attempts"]))
+
     layer = fetch_health_layer(responses.sparkSession, path)
-    return summarize_into(responses, layer, attempts, health, checkpoint, interval)
+    return summarize_into(per_page, layer, progress, health, checkpoint, interval)
+
+
+def _own_and_null(key: Column) -> Column:
+    return F.explode(F.array(key, F.lit(None)))
+
+
+def _greatest(name: str) -> Column:
+    return F.max(name).alias(name)

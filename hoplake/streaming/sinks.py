@@ -4,23 +4,17 @@ Without an ``interval`` a stream works through the input that is there and stops
 again from its checkpoint later. With one, such as ``"1 minute"``, it keeps running.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hoplake.operators.joins import join_null_safe
 from hoplake.sources.layers import Layer, Overwrite
+from hoplake.streaming.state import state_on_disk
 
-# State is kept on disk, not on the heap, and only its changes are uploaded with each batch.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+Transform = Callable[[DataFrame], DataFrame]
 
 
 def append_to(
@@ -32,7 +26,7 @@ def append_to(
 
 
 def upsert_into(
-    updates: DataFrame,
+    aggregation: DataFrame,
     layer: Layer,
     keys: Sequence[str],
     checkpoint: str,
@@ -44,50 +38,48 @@ def upsert_into(
     that is delivered again leaves the same rows.
     """
 
-    def upsert(batch: DataFrame, _batch_no: int) -> None:
+    def upsert(changed: DataFrame, _batch_no: int) -> None:
         layer.prepare()
         # The changes are read several times, but the stream's state may advance only once.
-        with layer.staged(layer.declared_columns(batch)) as changes:
-            touched = layer.in_partitions(layer.read(), changes.rows)
-            changes.add(join_null_safe(touched, changes.rows, keys, "left_anti"))
-            changes.publish(layer.rebalanced(changes.rows))
+        with layer.staged(layer.declared_columns(changed)) as staged:
+            touched = layer.in_partitions(layer.read(), staged.rows)
+            staged.add(join_null_safe(touched, staged.rows, keys, "left_anti"))
+            staged.publish(layer.rebalanced(staged.rows))
 
     layer.prepare()
-    writer = _writer(updates, checkpoint, interval).outputMode("update").foreachBatch(upsert)
-    with _defaults(updates.sparkSession, _STATE_ON_DISK):
-        return writer.start()
+    return _on_changes(aggregation, upsert, checkpoint, interval)
 
 
 def summarize_into(
-    rows: DataFrame,
+    aggregation: DataFrame,
     layer: Layer,
-    tally: Callable[[DataFrame], DataFrame],
-    summarize: Callable[[DataFrame], DataFrame],
+    note: Transform,
+    summarize: Transform,
     checkpoint: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep a layer that is partitioned by one date current, however late its rows arrive.
+    """Keep a summary of a streaming aggregation in a layer that is partitioned by one date.
 
-    Exact distinct counts must remember every key, and without a watermark Spark's state store
-    would hold them for ever. So each batch is reduced by ``tally`` and stored in the checkpoint
-    under its date and batch number; then ``summarize`` runs on all tallies of the dates it touched.
-    Dates at rest cost nothing, and a batch that is delivered again only replaces its own tallies.
+    Spark cannot aggregate an aggregation that is still changing. So ``note`` boils the rows that a
+    batch changed down to what the summary needs of them, the notes are kept in the checkpoint by
+    date and batch, and ``summarize`` runs on the notes of the dates that the batch touched. A
+    batch that is delivered again only replaces its own notes.
     """
     (day,) = layer.partition_by
-    path = f"{checkpoint}/tallies"
-
-    def refresh(batch: DataFrame, batch_no: int) -> None:
-        tallies = tally(batch).withColumn("batch_no", F.lit(batch_no))
-        folders = [f"{path}/{day}={row[0]}" for row in tallies.select(day).distinct().collect()]
-        if not folders:
-            return
-        store = Layer(layer.spark, path, tallies.schema, (day, "batch_no"))
-        store.write(tallies, Overwrite.DYNAMIC, rebalance=False)
-        touched = layer.spark.read.schema(store.schema).option("basePath", path).parquet(*folders)
-        layer.write(summarize(touched), Overwrite.DYNAMIC, rebalance=False)
+    path = f"{checkpoint}/notes"
+
+    def refresh(changed: DataFrame, batch_no: int) -> None:
+        touched = Observation()
+        notes = note(changed).withColumn("batch_no", F.lit(batch_no))
+        store = Layer(layer.spark, path, notes.schema, (day, "batch_no"))
+        observed = notes.observe(touched, F.collect_set(day).alias("days"))
+        if store.write(observed, Overwrite.DYNAMIC, rebalance=False):
+            folders = [f"{path}/{day}={value}" for value in touched.get["days"]]
+            reader = layer.spark.read.schema(store.schema).option("basePath", path)
+            layer.write(summarize(reader.parquet(*folders)), Overwrite.DYNAMIC, rebalance=False)
 
     layer.prepare()
-    return _writer(rows, checkpoint, interval).foreachBatch(refresh).start()
+    return _on_changes(aggregation, refresh, checkpoint, interval)
 
 
 def finish(*streams: StreamingQuery) -> None:
@@ -100,19 +92,17 @@ def finish(*streams: StreamingQuery) -> None:
             stream.stop()
 
 
-def _writer(rows: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
-    writer = rows.writeStream.option("checkpointLocation", checkpoint)
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+def _on_changes(
+    aggregation: DataFrame,
+    store: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    interval: str | None,
+) -> StreamingQuery:
+    writer = _writer(aggregation, checkpoint, interval).outputMode("update").foreachBatch(store)
+    with state_on_disk(aggregation.sparkSession):
+        return writer.start()
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for a stream to copy as it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _writer(rows: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
