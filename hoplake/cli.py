@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +29,17 @@ _LAYERS = {
     "quality": layers.quality_layer,
 }
 # How the text of a query's parameter is read, by the parameter's type. Any other is a list.
-_READERS = {str: str, int: int, float: float, date: date.fromisoformat}
+_READERS = {
+    str: str,
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that ``arguments`` give, by default those of the process."""
     options = _parser().parse_args(arguments)
     if options.command == "queries":
         for name, query in catalog().items():

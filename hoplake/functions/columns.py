@@ -11,6 +11,7 @@ SECONDS_PER_DAY = 86_400
 
 
 def as_column(value: ColumnOrName) -> Column:
+    """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
 
 

@@ -14,8 +14,17 @@ from hoplake.functions.columns import ColumnOrName, as_column
 EARTH_RADIUS_KM = 6371.0
 AXES = ("x", "y", "z")
 
+_LOOSE_DEGREES = r"^\s*([-+]?[0-9]+(?:[.,][0-9]*)?)\s*°?\s*\z"
+
+
+def loose_degrees(text: ColumnOrName) -> Column:
+    """The number in text such as ``+1.5``, ``1,5``, ``12`` or `` 7.25°``; null if there is none."""
+    number = F.regexp_extract(text, _LOOSE_DEGREES, 1)
+    return F.translate(number, ",", ".").try_cast("double")
+
 
 def in_range(latitude: ColumnOrName, longitude: ColumnOrName) -> Column:
+    """The two numbers can be a latitude and a longitude, ends included."""
     return as_column(latitude).between(-90, 90) & as_column(longitude).between(-180, 180)
 
 
@@ -62,6 +71,7 @@ def straight_line_km(point: Column, other: Column) -> Column:
 
 
 def vector_length(components: list[Column]) -> Column:
+    """The Euclidean length of a vector of three components."""
     x, y, z = components
     return F.sqrt(x * x + y * y + z * z)
 

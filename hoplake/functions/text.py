@@ -23,6 +23,7 @@ def is_filled(text: ColumnOrName) -> Column:
 
 
 def empty_to_null(text: ColumnOrName) -> Column:
+    """Null for empty text; text of only spaces stays."""
     return F.nullif(text, F.lit(""))
 
 

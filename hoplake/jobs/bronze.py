@@ -21,7 +21,9 @@ log = logging.getLogger(__name__)
 
 DEFAULT_RECORD_CAP = 1000
 
-_TRACED = schemas.schema(schemas.BRONZE, run_id=LongType(), record_no=LongType(), page=IntegerType())
+_TRACED = schemas.schema(
+    schemas.BRONZE, run_id=LongType(), record_no=LongType(), page=IntegerType()
+)
 _SHARDED = schemas.schema(schemas.BRONZE, shard_no=IntegerType())
 
 

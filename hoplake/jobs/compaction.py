@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoplake.operators.joins import join_lookup
@@ -14,8 +14,7 @@ log = logging.getLogger(__name__)
 
 def data_files(layer: Layer) -> DataFrame:
     """The layer's files that hold rows: their partition, ``file`` path and number of ``rows``."""
-    file = F.col("_metadata.file_path").alias("file")
-    return layer.read().groupBy(*layer.partition_by, file).agg(F.count("*").alias("rows"))
+    return layer.read().groupBy(*layer.partition_by, _file()).agg(F.count("*").alias("rows"))
 
 
 def partition_sizes(layer: Layer) -> DataFrame:
@@ -38,7 +37,7 @@ def compact(layer: Layer, rows_per_file: int) -> int:
     files, file_count = materialize_and_count(_files_to_rewrite(layer, rows_per_file))
     if not file_count:
         return 0
-    rows = layer.read().select("*", F.col("_metadata.file_path").alias("file"), "_metadata.row_index")
+    rows = layer.read().select("*", _file(), "_metadata.row_index")
     offsets = files.select("file", "offset")
     numbered = (
         join_lookup(layer.in_partitions(rows, files), offsets, ["file"], lookup_rows=file_count)
@@ -52,6 +51,10 @@ def compact(layer: Layer, rows_per_file: int) -> int:
     return rewritten
 
 
+def _file() -> Column:
+    return F.col("_metadata.file_path").alias("file")
+
+
 def _files_to_rewrite(layer: Layer, rows_per_file: int) -> DataFrame:
     """The files of partitions that are not compact, each with the rows before it as ``offset``."""
     partition = Window.partitionBy(*layer.partition_by)

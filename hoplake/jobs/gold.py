@@ -20,6 +20,8 @@ LARGEST_GROUPS = 5
 
 @dataclass(frozen=True)
 class CountReport:
+    """The number of groups that were stored, the largest of them, and the headline figures."""
+
     groups: int
     largest: list[Row]
     total_breweries: int
@@ -30,12 +32,14 @@ class CountReport:
 def count_listings(
     silver: DataFrame, gold_path: str, run_date: date, overwrite: Overwrite = Overwrite.STATIC
 ) -> CountReport:
-    """Store the counts per type and town under ``run_date``.
+    """Store the counts per type and town under ``run_date``, each file's largest first.
 
     The cleaned rows are scanned once; the report's figures all come from the counts.
     """
     counts = materialize(group_counts(silver))
-    dated = counts.withColumn("ingestion_date", F.lit(run_date))
+    dated = counts.withColumn("ingestion_date", F.lit(run_date)).sortWithinPartitions(
+        "ingestion_date", F.desc("breweries_qty")
+    )
     report = CountReport(
         groups=gold_layer(silver.sparkSession, gold_path).write(dated, overwrite, rebalance=False),
         largest=largest_groups(counts, LARGEST_GROUPS).collect(),

@@ -52,7 +52,8 @@ def gate_loads(
     the published folder holds for it afterwards.
     """
     spark = bronze.sparkSession
-    published, quarantine = bronze_layer(spark, published_path), bronze_layer(spark, quarantine_path)
+    published = bronze_layer(spark, published_path)
+    quarantine = bronze_layer(spark, quarantine_path)
     verdicts = materialize(load_verdicts(bronze, max_pct))
     for layer, condition in ((published, "published"), (quarantine, "NOT published")):
         rows = layer.in_partitions(bronze, verdicts.where(condition))

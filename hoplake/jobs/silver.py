@@ -21,6 +21,8 @@ _REJECTED = schemas.schema(schemas.BRONZE, reason=StringType())
 
 @dataclass(frozen=True)
 class CleaningReport:
+    """The raw rows that were due for cleaning, and those of them that were stored."""
+
     rows_read: int
     rows_kept: int
 

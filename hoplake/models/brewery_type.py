@@ -40,7 +40,7 @@ class TypeProposals:
 
 
 def examples(silver: DataFrame) -> DataFrame:
-    """One row per id: its ``known_type``, its ``data_split`` and the ``terms`` of its latest row."""
+    """Per id its ``known_type``, its ``data_split`` and the ``terms`` of its latest row."""
     gaps = sum((~is_filled(name)).cast("int") for name in _CONTACT_FIELDS).alias("gaps")
     per_id = silver.groupBy("id").agg(
         F.min(empty_to_null("brewery_type")).alias("known_type"),

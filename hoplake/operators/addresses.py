@@ -150,6 +150,7 @@ def _street_kind(parts: DataFrame) -> DataFrame:
         return F.when(F.col("_rest").rlike(pattern), F.array(kind, name))
 
     street = F.col("_street")
-    return parts.withColumn("_street", F.coalesce(*[reading(*form) for form in _KINDS])).withColumns(
+    first_reading = F.coalesce(*[reading(*form) for form in _KINDS])
+    return parts.withColumn("_street", first_reading).withColumns(
         {"street_kind": street[0], "street_name": empty_to_null(F.coalesce(street[1], "_rest"))}
     )

@@ -79,6 +79,7 @@ class CleaningRules:
 
 
 def plain_decimal(text: Column) -> Column:
+    """The number if the whole text is a ``PLAIN_DECIMAL``, else null."""
     return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
 
 

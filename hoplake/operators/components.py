@@ -43,7 +43,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
     links = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
-    return links.select(F.least("a", "b"), F.greatest("a", "b")).toDF("node", "neighbour").distinct()
+    ends = F.least("a", "b").alias("node"), F.greatest("a", "b").alias("neighbour")
+    return links.select(*ends).distinct()
 
 
 def _choose_parents(graph: DataFrame, seed: int) -> DataFrame:

@@ -72,7 +72,8 @@ def _units(points: DataFrame, reach: float, min_points: int) -> DataFrame:
     Only points of cells that are not packed search, so each point is met by a bounded number.
     """
     searching = points.where("NOT packed").drop("id")
-    packed = points.where("packed").groupBy("unit", "packed", *AXES).agg(F.count("*").alias("points"))
+    packed_sites = points.where("packed").groupBy("unit", "packed", *AXES)
+    packed = packed_sites.agg(F.count("*").alias("points"))
     side = _SEARCH_SIDE_IN_REACHES * reach
     probes = searching.drop("packed").withColumns({"reach": F.lit(reach), "side": F.lit(side)})
     targets = searching.withColumn("points", F.lit(1)).unionByName(packed)
@@ -155,7 +156,8 @@ def _gap(box: Column, other: Column) -> Column:
     """The least distance between two bounding boxes."""
 
     def along(axis: str) -> Column:
-        ahead, behind = other["low"][axis] - box["high"][axis], box["low"][axis] - other["high"][axis]
+        ahead = other["low"][axis] - box["high"][axis]
+        behind = box["low"][axis] - other["high"][axis]
         return F.greatest(ahead, behind, F.lit(0.0))
 
     return vector_length([along(axis) for axis in AXES])

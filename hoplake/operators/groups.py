@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoplake.functions.columns import ColumnOrName
+from hoplake.functions.columns import ColumnOrName, named
 from hoplake.operators.hot_keys import find_hot_keys
 from hoplake.operators.joins import join_null_safe
 from hoplake.sources.scratch import materialize
@@ -33,8 +33,10 @@ def with_group_aggregates(
     if not hot:
         return ordinary
     hot_rows = rows.where(hot.match())
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    results = aggregate_hot(hot_rows) if aggregate_hot else hot_rows.groupBy(*keys).agg(*named)
+    if aggregate_hot:
+        results = aggregate_hot(hot_rows)
+    else:
+        results = hot_rows.groupBy(*keys).agg(*named(aggregates))
     return ordinary.unionByName(join_null_safe(hot_rows, F.broadcast(results), keys))
 
 
@@ -53,6 +55,7 @@ def top_per_group(
 def first_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
 ) -> DataFrame:
+    """The first row of each group; every task sends on at most one row per group."""
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
 
 
@@ -126,7 +129,8 @@ def _narrow_to_median(values: DataFrame, keys: list[str], bin_widths: Sequence[f
     holds_median = (F.ceil(F.col("group_size") / 2) - F.col("below")).between(1, F.col("count"))
 
     values = values.withColumns({"below": F.lit(0), "group_size": F.lit(None).cast("long")})
-    for bin_of_value in [*[F.floor(F.col("value") / width) for width in bin_widths], F.col("value")]:
+    bins = [F.floor(F.col("value") / width) for width in bin_widths]
+    for bin_of_value in [*bins, F.col("value")]:
         binned = values.withColumn("bin", bin_of_value)
         histogram = binned.groupBy(*keys, "below", "group_size", "bin").count()
         placed = histogram.withColumns({"below": below, "group_size": size})

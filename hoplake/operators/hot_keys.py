@@ -19,17 +19,17 @@ _PROBES_PER_HOT_KEY = 50
 class HotKeys:
     """At most ``MAX_HOT_KEYS`` keys, by their hash, with the number of tasks each would fill."""
 
-    keys: Sequence[str]
+    key_types: Mapping[str, str]
     tasks: Mapping[int, int]
 
     def __bool__(self) -> bool:
         return bool(self.tasks)
 
     def match(self) -> Column:
-        """Whether a row has one of the keys."""
+        """Whether a row has one of the keys, also in a table that stores them in another type."""
         if not self.tasks:
             return F.lit(False)
-        keys = ", ".join(f"`{key}`" for key in self.keys)
+        keys = ", ".join(f"try_cast(`{key}` AS {kind})" for key, kind in self.key_types.items())
         return F.expr(f"xxhash64({keys}) IN ({', '.join(f'{key}L' for key in self.tasks)})")
 
 
@@ -50,4 +50,4 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = N
         .orderBy(F.desc("tasks"))
         .limit(MAX_HOT_KEYS)
     )
-    return HotKeys(keys, dict(largest.collect()))
+    return HotKeys(dict(rows.select(*keys).dtypes), dict(largest.collect()))

@@ -7,8 +7,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from hoplake.functions.geo import AXES, cartesian, great_circle_km, vector_length
-from hoplake.operators.proximity import POSITION
+from hoplake.functions.geo import AXES, EARTH_RADIUS_KM, cartesian, great_circle_km
+from hoplake.operators.proximity import POSITION, TOLERANCE_KM
 from hoplake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -80,6 +80,12 @@ def _direction(x: float, y: float, z: float) -> Position:
     return math.degrees(math.atan2(z, math.hypot(x, y))), math.degrees(math.atan2(y, x))
 
 
+def _location(latitude: float, longitude: float) -> tuple[float, float, float]:
+    north, east = math.radians(latitude), math.radians(longitude)
+    from_axis = EARTH_RADIUS_KM * math.cos(north)
+    return from_axis * math.cos(east), from_axis * math.sin(east), EARTH_RADIUS_KM * math.sin(north)
+
+
 def _settle(points: DataFrame, hubs: list[Position]) -> list[Position]:
     previous_hubs, previous_cost = hubs, math.inf
     while True:
@@ -88,9 +94,8 @@ def _settle(points: DataFrame, hubs: list[Position]) -> list[Position]:
         log.info("%d hubs in use, total of squared distances %.1f", len(regions), cost)
         serving = [hubs[region.hub_no - 1] for region in regions]
         if len(serving) < len(hubs):
-            farthest = _assign(points, serving).orderBy(F.desc("chord"), *POSITION).first()
-            spare = [(farthest.latitude, farthest.longitude)] if farthest.chord > 0 else []
-            hubs, previous_cost = serving + spare * (len(hubs) - len(serving)), math.inf
+            hubs = serving + _worst_served(points, serving) * (len(hubs) - len(serving))
+            previous_cost = math.inf
         elif cost >= previous_cost * (1 - SETTLED_GAIN):
             return previous_hubs
         else:
@@ -98,6 +103,13 @@ def _settle(points: DataFrame, hubs: list[Position]) -> list[Position]:
             hubs = [_centre(region) for region in regions]
 
 
+def _worst_served(points: DataFrame, hubs: list[Position]) -> list[Position]:
+    """A new place for a hub that serves nobody: the farthest position, unless all have a hub."""
+    away = _assign(points, hubs).where(F.col("distance_km") > TOLERANCE_KM)
+    farthest = away.orderBy(F.desc("distance_km"), *POSITION).select(*POSITION).take(1)
+    return [tuple(position) for position in farthest]
+
+
 def _regions(points: DataFrame, hubs: list[Position]) -> list[Row]:
     """One row for each hub that serves someone, in hub order."""
     sole = [F.when(F.min(name) == F.max(name), F.min(name)).alias(name) for name in POSITION]
@@ -116,17 +128,18 @@ def _centre(region: Row) -> Position:
 
 
 def _assign(points: DataFrame, hubs: list[Position]) -> DataFrame:
-    def chord_to(hub: Position) -> Column:
-        location = cartesian(*map(F.lit, hub))
-        return vector_length([F.col(axis) - location[axis] for axis in AXES])
+    axes = [F.col(axis) for axis in AXES]
+
+    def squared_chord(hub: Position) -> Column:
+        x, y, z = ((axis - value) ** 2 for axis, value in zip(axes, _location(*hub), strict=True))
+        return x + y + z
 
     def of_nearest(values: list[float]) -> Column:
         return F.element_at(F.lit(values).cast("array<double>"), F.col("hub_no"))
 
     return (
-        points.withColumn("chords", F.array(*map(chord_to, hubs)).cast("array<double>"))
-        .withColumn("chord", F.array_min("chords"))
-        .withColumn("hub_no", F.array_position("chords", F.col("chord")).cast("int"))
+        points.withColumn("chords", F.array(*map(squared_chord, hubs)).cast("array<double>"))
+        .withColumn("hub_no", F.array_position("chords", F.array_min("chords")).cast("int"))
         .withColumn("hub_latitude", of_nearest([latitude for latitude, _ in hubs]))
         .withColumn("hub_longitude", of_nearest([longitude for _, longitude in hubs]))
         .withColumn("distance_km", great_circle_km(*POSITION, "hub_latitude", "hub_longitude"))

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.functions.columns import commonest, total
@@ -48,7 +48,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -
     # A sketch that tracks n values miscounts by at most 3.5 / n of the rows.
     tracked = F.lit(math.ceil(3.5 * 8 / min_share))
 
-    def sketch(function: str, column: str):
+    def sketch(function: str, column: str) -> Column:
         return F.call_function(f"approx_top_k_{function}", F.col(column), tracked).alias(column)
 
     per_lane = rows.groupBy(F.spark_partition_id() % _MERGE_LANES).agg(
@@ -58,9 +58,10 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -
         total("total_rows").alias("total_rows"), *[sketch("combine", name) for name in columns]
     )
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_reported))
+    estimates = F.inline(top).alias("frequent_value", "estimated_rows")
     return (
         merged.unpivot("total_rows", list(columns), "column_name", "sketch")
-        .select("column_name", F.inline(top).alias("frequent_value", "estimated_rows"), "total_rows")
+        .select("column_name", estimates, "total_rows")
         .where(F.col("frequent_value").isNotNull())
         .where(F.col("estimated_rows") >= F.col("total_rows") * reported_share)
     )

@@ -4,13 +4,13 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoplake.functions.columns import percent, total
 from hoplake.functions.text import is_filled, is_present
-from hoplake.operators.joins import join_null_safe
 from hoplake.operators.groups import top_per_group, with_group_aggregates
+from hoplake.operators.joins import join_null_safe
 from hoplake.schemas import PLACE, TOWN
 
 GROUP = ("brewery_type", *TOWN)
@@ -38,9 +38,13 @@ def headline_figures(counts: DataFrame) -> DataFrame:
 
 def largest_groups(counts: DataFrame, limit: int) -> DataFrame:
     """The largest of ``group_counts`` with their ``group_rank``; ties go by the keys."""
-    order = [F.desc("breweries_qty"), *GROUP]
-    rank = F.row_number().over(Window.orderBy(*order)).alias("group_rank")
-    return counts.orderBy(*order).limit(limit).select(rank, *GROUP, "breweries_qty")
+    entry = F.struct(-F.col("breweries_qty"), *GROUP, "breweries_qty")
+    leaders = counts.orderBy(F.desc("breweries_qty"), *GROUP).limit(limit)
+    in_order = leaders.agg(F.sort_array(F.collect_list(entry)).alias("leaders"))
+    return in_order.select(F.posexplode("leaders").alias("place", "leader")).select(
+        (F.col("place") + 1).alias("group_rank"),
+        *[f"leader.{name}" for name in (*GROUP, "breweries_qty")],
+    )
 
 
 def place_rollup(silver: DataFrame) -> DataFrame:
@@ -71,7 +75,7 @@ def place_rollup(silver: DataFrame) -> DataFrame:
 def type_mix(silver: DataFrame) -> DataFrame:
     """Each type's share of its state and of its country, and the ratio of the two."""
 
-    def rows_in(*keys: str):
+    def rows_in(*keys: str) -> Column:
         return F.sum("breweries_qty").over(Window.partitionBy(*keys))
 
     counts = silver.groupBy(*PLACE, "brewery_type").agg(F.count("*").alias("breweries_qty"))
@@ -85,9 +89,8 @@ def type_mix(silver: DataFrame) -> DataFrame:
 
 def top_cities(silver: DataFrame, per_state: int) -> DataFrame:
     """Each state's cities with the most distinct ids, and their share of the state."""
-    cities = (
-        silver.where(is_present("city")).groupBy(*TOWN).agg(F.count_distinct("id").alias("listings"))
-    )
+    in_cities = silver.where(is_present("city"))
+    cities = in_cities.groupBy(*TOWN).agg(F.count_distinct("id").alias("listings"))
     leaders = top_per_group(cities, PLACE, [F.desc("listings"), "city"], per_state, "city_rank")
     states = cities.groupBy(*PLACE).agg(F.sum("listings").alias("in_state"))
     share = percent("listings", "in_state").alias("pct_of_state")

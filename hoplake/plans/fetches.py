@@ -20,6 +20,7 @@ OUTCOMES = ("responses", "failed", "malformed", "superseded", "used", "empty_pag
 
 
 def is_answered() -> Column:
+    """The response has status 200. Never null itself."""
     return F.col("http_status").eqNullSafe(HTTP_OK)
 
 
@@ -138,10 +139,65 @@ def schema_drift(responses: DataFrame, schema: StructType = schemas.LISTING) ->
     )
     fields = layouts.withColumn("field_name", F.explode(F.array_union("keys", F.lit(schema.names))))
     from_end = F.array_position(F.reverse("keys"), F.col("field_name")).cast("int")
-    kind = F.when(from_end == 0, "missing").otherwise(json_type(F.element_at("initials", -from_end)))
+    given = json_type(F.element_at("initials", -from_end))
+    kind = F.when(from_end == 0, "missing").otherwise(given)
     return fields.groupBy(
         "run_id",
         "field_name",
         kind.alias("json_type"),
         F.col("field_name").isin(schema.names).alias("in_schema"),
     ).agg(F.sum("records").alias("record_count"))
+
+
+def outages(responses: DataFrame, max_gap_seconds: int, min_failures: int) -> DataFrame:
+    """Each run's bursts of failed requests, with their span, their causes and the pages they hit.
+
+    A burst lasts while the next failure comes at most ``max_gap_seconds`` later, in whole seconds
+    of the clock. Failures are summed per second first, so a run's length bounds what is sorted.
+    """
+    status = F.col("http_status")
+    per_second = (
+        responses.where(~is_answered())
+        .groupBy("run_id", F.timestamp_seconds(F.unix_seconds("fetched_at")).alias("second"))
+        .agg(
+            F.min("fetched_at").alias("first_failure"),
+            F.max("fetched_at").alias("last_failure"),
+            F.count("*").alias("failures"),
+            F.count_if(status == HTTP_THROTTLED).alias("throttled"),
+            F.count_if(status.isNull()).alias("unanswered"),
+            F.min("page").alias("first_page"),
+            F.max("page").alias("last_page"),
+        )
+    )
+    burst = F.session_window("second", f"{max_gap_seconds} seconds")
+    bursts = per_second.groupBy("run_id", burst).agg(
+        F.min("first_failure").alias("first_failure"),
+        F.max("last_failure").alias("last_failure"),
+        *[F.sum(name).alias(name) for name in ("failures", "throttled", "unanswered")],
+        F.min("first_page").alias("first_page"),
+        F.max("last_page").alias("last_page"),
+    )
+    return bursts.where(F.col("failures") >= min_failures).drop("session_window")
+
+
+def ids_on_several_pages(responses: DataFrame) -> DataFrame:
+    """The ids that the used responses of one run deliver on more than one page.
+
+    A listing that shifts while it is paged through repeats some records and skips as many others.
+    The bodies are parsed once, and only their ids are shuffled.
+    """
+    only_id = StructType([schemas.LISTING["id"]])
+    parsed = responses.where(is_answered()).withColumn("ids", page_records("body", only_id)["id"])
+    usable_fetch = F.when(F.isnotnull("ids"), F.col("fetch_id"))
+    used = parsed.groupBy("run_id", "page").agg(F.max_by("ids", usable_fetch).alias("ids"))
+    return (
+        used.select("run_id", "page", F.explode(F.array_distinct("ids")).alias("id"))
+        .where(is_present("id"))
+        .groupBy("run_id", "id")
+        .agg(
+            F.count("*").alias("pages"),
+            F.min("page").alias("first_page"),
+            F.max("page").alias("last_page"),
+        )
+        .where("pages > 1")
+    )

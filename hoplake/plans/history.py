@@ -4,12 +4,14 @@ Every window here runs over an id's rows after they were reduced to one per load
 holds a large share of the table weighs no more than any other.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hoplake.functions.columns import percent
+from hoplake.functions.geo import great_circle_km
 from hoplake.functions.text import is_filled, is_present
 from hoplake.plans.listings import LISTING_RULES, clean_listings, load_calendar
+from hoplake.plans.maps import COORDINATES, is_located
 from hoplake.schemas import PLACE, SOURCE_FIELDS
 
 # The fields whose changes make a new version, in the order that settles conflicting rows.
@@ -30,7 +32,7 @@ BEST_KNOWN = (
 _DATES_PER_MASK = 62
 
 
-def _in_time_order():
+def _in_time_order() -> WindowSpec:
     return Window.partitionBy("id").orderBy("ingestion_timestamp")
 
 
@@ -71,6 +73,31 @@ def type_transitions(bronze: DataFrame) -> DataFrame:
     )
 
 
+def moves(bronze: DataFrame, min_km: float) -> DataFrame:
+    """Each time that a listing's position is more than ``min_km`` from the last one it had.
+
+    Of conflicting rows in one load, the least by latitude, longitude and city counts.
+    """
+    per_load = (
+        clean_listings(bronze)
+        .where(is_located())
+        .groupBy("id", "ingestion_timestamp")
+        .agg(F.min(F.struct(*COORDINATES, "city")).alias("new"))
+    )
+    ends = [f"{end}.{name}" for end in ("old", "new") for name in COORDINATES]
+    return (
+        per_load.withColumn("old", F.lag("new").over(_in_time_order()))
+        .select(
+            "id",
+            F.col("ingestion_timestamp").alias("moved_at"),
+            F.col("old.city").alias("from_city"),
+            F.col("new.city").alias("to_city"),
+            great_circle_km(*ends).alias("distance_km"),
+        )
+        .where(F.col("distance_km") > min_km)
+    )
+
+
 def presence_spans(bronze: DataFrame) -> DataFrame:
     """Each id's unbroken runs of load dates, and how many dates it missed after each."""
     sightings = (

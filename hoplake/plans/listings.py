@@ -4,13 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.operators.cleaning import CleaningRules, clean
-from hoplake.operators.validation import Checks
+from hoplake.operators.validation import Checks, matches, one_of, within
 
 UNKNOWN = "UNKNOWN"
 
 # The long form of a postal code: five digits, a hyphen and four digits.
 LONG_POSTAL_CODE = "[0-9]{5}-[0-9]{4}"
 
+# The kinds of brewery that the directory documents, as cleaning spells them.
+BREWERY_TYPES = (
+    "BAR",
+    "BREWPUB",
+    "CLOSED",
+    "CONTRACT",
+    "LARGE",
+    "MICRO",
+    "NANO",
+    "PLANNING",
+    "PROPRIETOR",
+    "REGIONAL",
+    "TAPROOM",
+)
+
 # How a raw listing becomes a cleaned one.
 LISTING_RULES = CleaningRules(
     required=("id", "name"),
@@ -38,6 +53,18 @@ LISTING_CHECKS = Checks(
     unique_keys=("id",), not_null=("id", "name", "country", "state", "brewery_type")
 )
 
+# Checks on the values that cleaning lets through unexamined.
+VALUE_CHECKS = Checks(
+    values=(
+        one_of("brewery_type", BREWERY_TYPES),
+        matches("id", r"[!-~]+"),
+        matches("phone", r"[-+(). ]*(?:[0-9][-(). ]*){7,15}"),
+        matches("website_url", r"(?i)https?://[!-~]+"),
+        within("valid_latitude", -90, 90),
+        within("valid_longitude", -180, 180),
+    )
+)
+
 
 def clean_listings(bronze: DataFrame) -> DataFrame:
     """Raw listings as the cleaned layer stores them. Columns that go unused cost nothing."""

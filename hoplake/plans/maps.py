@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.functions.columns import commonest
+from hoplake.functions.columns import commonest, named
 from hoplake.functions.geo import canonical_longitude, great_circle_km, in_range, is_zero
 from hoplake.functions.text import empty_to_null, is_present
 from hoplake.operators.groups import first_per_group, with_lower_medians
@@ -13,6 +13,7 @@ from hoplake.schemas import PLACE, TOWN
 from hoplake.sources.scratch import materialize
 
 COORDINATES = ("valid_latitude", "valid_longitude")
+TOWN_CENTRE = tuple(f"median_{name}" for name in COORDINATES)
 
 # Cell sizes by zoom level. Each is a whole multiple of the last, whose cells it is summed from.
 CELL_DEGREES = (4.0, 1.0, 0.25)
@@ -33,9 +34,8 @@ def positions(silver: DataFrame) -> DataFrame:
     located = silver.where(is_located())
     latest = first_per_group(located, ["id"], [F.desc("ingestion_timestamp"), *COORDINATES])
     latitude, longitude = map(F.col, COORDINATES)
-    return latest.select(
-        "id", latitude.alias("latitude"), canonical_longitude(latitude, longitude).alias("longitude")
-    )
+    position = {"latitude": latitude, "longitude": canonical_longitude(latitude, longitude)}
+    return latest.select("id", *named(position))
 
 
 def grid_density(silver: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def place_extents(
         F.percentile_approx(column, list(quantiles.values()), _QUANTILE_ACCURACY).alias(axis)
         for axis, column in axes.items()
     ]
-    named = [
+    columns = [
         F.col(axis)[index].alias(f"{axis}_{name}")
         for axis in axes
         for index, name in enumerate(quantiles)
@@ -81,22 +81,23 @@ def place_extents(
         silver.where(is_located())
         .groupBy(*PLACE)
         .agg(F.count("*").alias("located_rows"), *estimates)
-        .select(*PLACE, "located_rows", *named)
+        .select(*PLACE, "located_rows", *columns)
     )
 
 
-def far_from_town(silver: DataFrame, max_km: float, min_points: int) -> DataFrame:
-    """The positions more than ``max_km`` from the median position of the town they name.
+def points_in_towns(silver: DataFrame, min_points: int) -> DataFrame:
+    """The distinct located points of each id and town, with the median ``TOWN_CENTRE``.
 
-    Towns with fewer than ``min_points`` distinct points have no centre to speak of and are skipped.
+    Towns with fewer than ``min_points`` points have no centre to speak of and are left out.
     """
-    points = materialize(
-        silver.where(is_located() & is_present("city")).select("id", *TOWN, *COORDINATES).distinct()
-    )
-    distance = great_circle_km(*COORDINATES, *[f"median_{name}" for name in COORDINATES])
-    return (
-        with_lower_medians(points, TOWN, COORDINATES, _MEDIAN_BIN_DEGREES)
-        .where(F.col("group_size") >= min_points)
-        .select(*points.columns, distance.alias("distance_km"))
-        .where(F.col("distance_km") > max_km)
-    )
+    located = silver.where(is_located() & is_present("city"))
+    points = materialize(located.select("id", *TOWN, *COORDINATES).distinct())
+    with_centres = with_lower_medians(points, TOWN, COORDINATES, _MEDIAN_BIN_DEGREES)
+    return with_centres.where(F.col("group_size") >= min_points).drop("group_size")
+
+
+def far_from_town(silver: DataFrame, max_km: float, min_points: int) -> DataFrame:
+    """The positions more than ``max_km`` from the centre of the town they name."""
+    distance = great_circle_km(*COORDINATES, *TOWN_CENTRE).alias("distance_km")
+    measured = points_in_towns(silver, min_points).select("id", *TOWN, *COORDINATES, distance)
+    return measured.where(F.col("distance_km") > max_km)

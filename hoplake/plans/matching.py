@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoplake.functions.columns import named
 from hoplake.functions.text import folded, is_filled, is_present, phone_digits, web_host
 from hoplake.operators.components import connected_components
 from hoplake.operators.groups import with_group_aggregates
@@ -32,15 +33,14 @@ def near_duplicates(silver: DataFrame, max_edits: int) -> DataFrame:
         .distinct()
     )
     names = materialize(bearers.groupBy("town", "name").agg(F.count("*").alias("ids")))
-    shared = names.where("ids > 1").select(
-        "town", F.col("name").alias("left"), F.col("name").alias("right"), F.lit(0).alias("distance")
-    )
+    with_itself = {"left": F.col("name"), "right": F.col("name"), "distance": F.lit(0)}
+    shared = names.where("ids > 1").select("town", *named(with_itself))
     pairs = similar_pairs(names, ["town"], "name", max_edits).unionByName(shared)
     common_names = find_hot_keys(bearers, ["town", "name"], _HOT_NAME_IDS)
     for side in ("left", "right"):
         ids = bearers.withColumnRenamed("id", f"{side}_bearer")
-        named = pairs.withColumnRenamed(side, "name")
-        pairs = join_salted(ids, named, ["town", "name"], hot=common_names).drop("name")
+        by_name = pairs.withColumnRenamed(side, "name")
+        pairs = join_salted(ids, by_name, ["town", "name"], hot=common_names).drop("name")
     both = ("left_bearer", "right_bearer")
     return (
         pairs.where("left_bearer < right_bearer OR (left_bearer > right_bearer AND distance > 0)")
@@ -60,7 +60,8 @@ def linked_clusters(silver: DataFrame) -> DataFrame:
         F.array(phone_digits("phone")),
         F.when(_names_a_town() & is_filled("valid_address"), address),
     )
-    keyed = materialize(silver.select("id", F.explode(keys).alias("key")).where("key[0] IS NOT NULL"))
+    keyed = silver.select("id", F.explode(keys).alias("key"))
+    keyed = materialize(keyed.where("key[0] IS NOT NULL"))
     links = with_group_aggregates(keyed, ["key"], {"least": F.min("id")}).select("id", "least")
     clusters = connected_components(links).withColumnRenamed("node", "id")
     return (
@@ -86,3 +87,20 @@ def shared_hosts(silver: DataFrame) -> DataFrame:
         )
         .where("host IS NOT NULL AND listings > 1 AND cities > 1")
     )
+
+
+def conflicting_verdicts(reviews: DataFrame) -> DataFrame:
+    """The verdicts "different" on two ids that a chain of verdicts "same" joins into one cluster.
+
+    At least one verdict of each such loop is wrong, and would mislead a model trained on it.
+    """
+    clusters = connected_components(reviews.where("is_same").select("left_id", "right_id"))
+    clusters = materialize(clusters)
+    denials = reviews.where("NOT is_same AND left_id != right_id").drop("is_same")
+    left = clusters.toDF("left_id", "cluster_id", "cluster_size")
+    right = clusters.select("node", "component").toDF("right_id", "right_cluster")
+    in_clusters = join_salted(denials, left, ["left_id"], hot=find_hot_keys(denials, ["left_id"]))
+    both = join_salted(in_clusters, right, ["right_id"], hot=find_hot_keys(denials, ["right_id"]))
+    return both.where("cluster_id = right_cluster").select(
+        *denials.columns, "cluster_id", "cluster_size"
+    )

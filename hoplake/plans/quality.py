@@ -7,11 +7,12 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoplake.functions.columns import percent
+from hoplake.functions.columns import named, percent, total
 from hoplake.functions.geo import in_range, is_zero
 from hoplake.functions.text import character_shape, fingerprint, is_filled, is_present
+from hoplake.operators.joins import join_null_safe
 from hoplake.operators.validation import validate
-from hoplake.plans.listings import LISTING_CHECKS, LISTING_RULES, clean_listings
+from hoplake.plans.listings import LISTING_CHECKS, LISTING_RULES, clean_listings, load_calendar
 from hoplake.schemas import PLACE, SOURCE_FIELDS, TOWN
 
 
@@ -38,7 +39,8 @@ def metrics_history(bronze: DataFrame) -> DataFrame:
     raw = view("bronze", F.lit(True), [F.col(name) for name in checked])
     standard_values = [LISTING_RULES.standard_value(name).alias(name) for name in checked]
     cleaned = view("silver", LISTING_RULES.is_kept(), standard_values)
-    both = bronze.select(F.col("ingestion_date").alias("created_at"), F.inline(F.array(raw, cleaned)))
+    day = F.col("ingestion_date").alias("created_at")
+    both = bronze.select(day, F.inline(F.array(raw, cleaned)))
     return validate(both, LISTING_CHECKS, ["datalake_layer", "created_at"], F.col("covered"))
 
 
@@ -57,7 +59,7 @@ def load_verdicts(bronze: DataFrame, max_pct: int) -> DataFrame:
     tolerable = [count * 100 <= F.sum("rows") * max_pct for count in faults.values()]
     return per_id.groupBy("ingestion_date").agg(
         F.sum("rows").alias("row_count"),
-        *[count.alias(name) for name, count in faults.items()],
+        *named(faults),
         reduce(and_, tolerable).alias("published"),
     )
 
@@ -68,19 +70,19 @@ def missing_value_alarms(bronze: DataFrame, baseline_dates: int, max_rise_pct: i
         F.count("*").alias("rows"),
         *[F.count_if(~is_filled(name)).alias(name) for name in SOURCE_FIELDS],
     )
-    per_field = per_date.unpivot(["ingestion_date", "rows"], SOURCE_FIELDS, "column_name", "missing")
-    earlier = (
-        Window.partitionBy("column_name").orderBy("ingestion_date").rowsBetween(-baseline_dates, -1)
-    )
-    pooled = per_field.withColumns(
-        {"missing_before": F.sum("missing").over(earlier), "rows_before": F.sum("rows").over(earlier)}
+    fields = per_date.unpivot(["ingestion_date", "rows"], SOURCE_FIELDS, "column_name", "missing")
+    by_date = Window.partitionBy("column_name").orderBy("ingestion_date")
+    earlier = by_date.rowsBetween(-baseline_dates, -1)
+    pooled = fields.withColumns(
+        {f"{name}_before": F.sum(name).over(earlier) for name in ("missing", "rows")}
     )
     # Compared in whole numbers, because doubles misjudge a rise of exactly the limit.
     missing, rows, missing_before, rows_before = (
         F.col(name).cast("decimal(19, 0)")
         for name in ("missing", "rows", "missing_before", "rows_before")
     )
-    alarm = 100 * (missing * rows_before - missing_before * rows) > max_rise_pct * rows * rows_before
+    rise = missing * rows_before - missing_before * rows
+    alarm = 100 * rise > max_rise_pct * rows * rows_before
     return pooled.select(
         "ingestion_date",
         "column_name",
@@ -90,9 +92,35 @@ def missing_value_alarms(bronze: DataFrame, baseline_dates: int, max_rise_pct: i
     )
 
 
+def volume_alarms(bronze: DataFrame, baseline_dates: int, max_change_pct: int) -> DataFrame:
+    """Per load date and country, its rows against their mean over the load dates before.
+
+    A country that a load lost altogether is reported with no rows. The first date has no baseline.
+    """
+    calendar = F.broadcast(load_calendar(bronze).select("ingestion_date", "load_no"))
+    country = LISTING_RULES.standard_value("country").alias("country")
+    counts = bronze.groupBy("ingestion_date", country).count().join(calendar, "ingestion_date")
+    # A count is entered under its own load and, as their past, under the next ones.
+    age, count = F.col("age"), F.col("count")
+    entries = counts.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(baseline_dates))))
+    sums = entries.groupBy((F.col("load_no") + age).alias("load_no"), "country").agg(
+        total(F.when(age == 0, count)).alias("row_count"),
+        total(F.when(age > 0, count)).alias("rows_before"),
+    )
+    dates_before, rows_before = F.least("load_no", F.lit(baseline_dates)), F.col("rows_before")
+    change = F.col("row_count") * dates_before - rows_before
+    return sums.where("load_no > 0").join(calendar, "load_no").select(
+        "ingestion_date",
+        "country",
+        "row_count",
+        (rows_before / dates_before).alias("baseline_rows"),
+        percent(change, rows_before).alias("change_pct"),
+        (100 * F.abs(change) > max_change_pct * rows_before).alias("alarm"),
+    )
+
+
 def duplicate_ids(silver: DataFrame) -> DataFrame:
     """The ids with several rows, and whether those rows repeat or contradict each other."""
-    seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
     versions = silver.groupBy("id", *PLACE, fingerprint(*SOURCE_FIELDS)).agg(
         F.count("*").alias("rows"),
         F.min("ingestion_timestamp").alias("first_seen"),
@@ -102,7 +130,8 @@ def duplicate_ids(silver: DataFrame) -> DataFrame:
         F.sum("rows").alias("row_count"),
         F.count("*").alias("version_count"),
         F.count_distinct(F.struct(*PLACE)).alias("place_count"),
-        *seen,
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
     )
     return per_id.where("row_count > 1")
 
@@ -129,20 +158,19 @@ def faults_by_place(silver: DataFrame) -> DataFrame:
     )
 
 
-def _pct_of_country() -> Column:
-    """In an aggregation by country and more: the group's share of its country's rows."""
-    in_country = F.sum(F.count("*")).over(Window.partitionBy("country"))
-    return percent(F.count("*"), in_country).alias("pct_of_country")
-
-
 def postal_code_shapes(silver: DataFrame) -> DataFrame:
     """The forms of postal code in each country, and how many of each are flagged valid."""
-    return silver.groupBy("country", character_shape("postal_code").alias("shape")).agg(
+    shapes = silver.groupBy("country", character_shape("postal_code").alias("shape")).agg(
         F.count("*").alias("row_count"),
         F.count_if("fl_valid_postal_code").alias("flagged_valid"),
-        _pct_of_country(),
         F.min("postal_code").alias("example_code"),
     )
+    # Junk gives a country any number of shapes, so its total comes by a join and not a window.
+    countries = silver.groupBy("country").agg(F.count("*").alias("in_country"))
+    share = percent("row_count", "in_country").alias("pct_of_country")
+    return join_null_safe(shapes, countries, ["country"]).select(
+        "country", "shape", "row_count", "flagged_valid", share, "example_code"
+    )
 
 
 def coordinate_statuses(silver: DataFrame) -> DataFrame:
@@ -156,9 +184,9 @@ def coordinate_statuses(silver: DataFrame) -> DataFrame:
         .when(in_range(longitude, latitude), "swapped")
         .otherwise("out_of_range")
     )
-    return silver.groupBy("country", status.alias("status")).agg(
-        F.count("*").alias("row_count"), _pct_of_country()
-    )
+    counts = silver.groupBy("country", status.alias("status")).agg(F.count("*").alias("row_count"))
+    in_country = F.sum("row_count").over(Window.partitionBy("country"))
+    return counts.withColumn("pct_of_country", percent("row_count", in_country))
 
 
 def reconcile(silver: DataFrame, bronze: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
-"""Proposals for what cleaning leaves untidy: unknown states, city spellings and addresses."""
+"""Proposals for what cleaning leaves untidy: states, spellings, coordinates and addresses."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoplake.functions.columns import commonest
+from hoplake.functions.geo import great_circle_km, in_range, loose_degrees
 from hoplake.functions.text import is_present, plain_form
 from hoplake.operators.addresses import ADDRESS_PARTS, split_address
 from hoplake.operators.joins import join_salted
-from hoplake.plans.listings import UNKNOWN
+from hoplake.plans.listings import BREWERY_TYPES, UNKNOWN
+from hoplake.plans.maps import COORDINATES, TOWN_CENTRE, is_located, points_in_towns
 from hoplake.schemas import PLACE, TOWN
 
 
@@ -53,14 +55,75 @@ def city_spellings(silver: DataFrame) -> DataFrame:
         .where("plain != ''")
     )
     same_city = Window.partitionBy(*PLACE, "plain")
+    commonest_first = same_city.orderBy(F.desc("row_count"), "city")
     return spellings.select(
         *TOWN,
         "row_count",
-        F.first("city").over(same_city.orderBy(F.desc("row_count"), "city")).alias("canonical_city"),
+        F.first("city").over(commonest_first).alias("canonical_city"),
         F.sum("row_count").over(same_city).alias("canonical_count"),
     )
 
 
+def type_spellings(silver: DataFrame, max_edits: int) -> DataFrame:
+    """The stored types that the directory does not document, each with the one it may mean.
+
+    That is the nearest type at most ``max_edits`` from the spelling's plain form, if there is one.
+    """
+    strays = (
+        silver.where(is_present("brewery_type") & ~F.col("brewery_type").isin(*BREWERY_TYPES))
+        .groupBy("brewery_type")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("plain", plain_form("brewery_type"))
+    )
+
+    def candidate(known: Column) -> Column:
+        edits = F.levenshtein("plain", F.lower(known), max_edits)
+        return F.when(edits >= 0, F.struct(edits.alias("edits"), known.alias("type")))
+
+    nearest = F.array_min(F.transform(F.lit(list(BREWERY_TYPES)), candidate))
+    return strays.select("brewery_type", "row_count", nearest["type"].alias("proposed_type"))
+
+
+def proposed_coordinates(silver: DataFrame, max_km: float, min_points: int) -> DataFrame:
+    """Repairs for positions that are unusable or more than ``max_km`` from their town's centre.
+
+    The coordinates' text is read leniently, then with signs restored, then swapped.
+    The first reading that lands within ``max_km`` of the centre is proposed.
+    """
+    town = F.struct(*TOWN).alias("town")
+    centres = points_in_towns(silver, min_points).select(town, *TOWN_CENTRE).distinct()
+    written = silver.where(is_present("city") & is_present("latitude") & is_present("longitude"))
+    points = written.select("id", town, "latitude", "longitude", *COORDINATES)
+    is_sound = is_located() & (great_circle_km(*COORDINATES, *TOWN_CENTRE) <= max_km)
+    suspects = join_salted(points, centres, ["town"]).where(~is_sound.eqNullSafe(True))
+
+    def if_near(repair: str, north: Column, east: Column) -> Column:
+        distance = great_circle_km(north, east, *TOWN_CENTRE)
+        proposal = F.struct(
+            F.lit(repair).alias("repair"),
+            north.alias("proposed_latitude"),
+            east.alias("proposed_longitude"),
+            distance.alias("distance_km"),
+        )
+        return F.when(in_range(north, east) & (distance <= max_km), proposal)
+
+    north, east = F.col("north"), F.col("east")
+    proposal = F.coalesce(
+        if_near("format", north, east),
+        if_near("longitude_sign", north, -east),
+        if_near("latitude_sign", -north, east),
+        if_near("both_signs", -north, -east),
+        if_near("swapped", east, north),
+    )
+    numbers = {"north": loose_degrees("latitude"), "east": loose_degrees("longitude")}
+    return (
+        suspects.withColumns(numbers)
+        .select("id", "town.*", "latitude", "longitude", F.inline(F.array(proposal)))
+        .where(F.isnotnull("repair"))
+        .distinct()
+    )
+
+
 def address_components(silver: DataFrame) -> DataFrame:
     """Every row's standard address in parts; a missing unit is looked for on the further lines."""
     parts = split_address(silver, "valid_address", further_lines=("address_2", "address_3"))

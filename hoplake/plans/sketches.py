@@ -13,7 +13,7 @@ _LOG2_REGISTERS = 14
 
 
 def id_summaries(bronze: DataFrame) -> DataFrame:
-    """Per load date and country, the exact ``row_count`` and a HyperLogLog sketch of the ``ids``."""
+    """Per load date and country, the exact ``row_count`` and a HyperLogLog sketch of ``ids``."""
     return (
         bronze.where(is_present("id"))
         .groupBy("ingestion_date", LISTING_RULES.standard_value("country").alias("country"))

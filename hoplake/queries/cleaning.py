@@ -53,7 +53,9 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.join(actions, "id", "left").fillna("kept", "merge_action")
 
 
-def silver_country_scan(spark: SparkSession, data_dir: str, country: str = "OSTMARROW") -> DataFrame:
+def silver_country_scan(
+    spark: SparkSession, data_dir: str, country: str = "OSTMARROW"
+) -> DataFrame:
     """Read one country's listings from the stored layer, opening no other country's files."""
     return _stored_by_place(spark, data_dir).read().where(F.col("country") == country)
 
@@ -84,6 +86,18 @@ def city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.city_spellings(SILVER_LISTINGS.read(spark, data_dir))
 
 
+def type_spellings(spark: SparkSession, data_dir: str, max_edits: int = 1) -> DataFrame:
+    """Map every stray spelling of a brewery type to the documented type it may mean."""
+    return repairs.type_spellings(SILVER_LISTINGS.read(spark, data_dir), max_edits)
+
+
+def coordinate_repairs(
+    spark: SparkSession, data_dir: str, max_km: float = 50.0, min_points: int = 5
+) -> DataFrame:
+    """Propose the position that misformatted, unsigned or swapped coordinates were meant to be."""
+    return repairs.proposed_coordinates(SILVER_LISTINGS.read(spark, data_dir), max_km, min_points)
+
+
 def address_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each address into house number, street name, street kind and unit."""
     return repairs.address_components(SILVER_LISTINGS.read(spark, data_dir))

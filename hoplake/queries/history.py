@@ -23,6 +23,11 @@ def type_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.type_transitions(BRONZE_LISTINGS.read(spark, data_dir))
 
 
+def listing_moves(spark: SparkSession, data_dir: str, min_km: float = 1.0) -> DataFrame:
+    """List the loads in which a listing's position jumped, and how far."""
+    return history.moves(BRONZE_LISTINGS.read(spark, data_dir), min_km)
+
+
 def listing_presence_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the runs of load dates on which each id was listed."""
     return history.presence_spans(BRONZE_LISTINGS.read(spark, data_dir))

@@ -1,6 +1,6 @@
 """Queries on landed pages and on loading them."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +40,18 @@ def bronze_ingest_capped(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("run_id", "record_no", "page", "id", "name", "ingestion_date")
 
 
+def bronze_ingest_table(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "silver_listings",
+    loaded_at: datetime = datetime(2024, 1, 31, 12, tzinfo=UTC),
+) -> DataFrame:
+    """Load a dump of listings with whatever columns it has as one raw load, and return its rows."""
+    path = new_path(spark, "bronze")
+    bronze.ingest_table(spark.read.parquet(f"{data_dir}/{table}.parquet"), path, loaded_at)
+    return bronze_layer(spark, path).read()
+
+
 def bronze_replace_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the pages over an existing raw layer, date by date, and count each load in it."""
     layer = bronze_layer(spark, new_path(spark, "bronze"))
@@ -76,3 +88,15 @@ def missing_page_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the keys and JSON types that each run delivered, declared or not."""
     return fetches.schema_drift(LISTING_PAGES.read(spark, data_dir))
+
+
+def fetch_outages(
+    spark: SparkSession, data_dir: str, max_gap_seconds: int = 60, min_failures: int = 2
+) -> DataFrame:
+    """Find the bursts of failed requests in each run."""
+    return fetches.outages(LISTING_PAGES.read(spark, data_dir), max_gap_seconds, min_failures)
+
+
+def page_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ids that one run got on several pages, a sign that paging skipped others."""
+    return fetches.ids_on_several_pages(LISTING_PAGES.read(spark, data_dir))

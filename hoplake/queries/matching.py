@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hoplake.plans import matching
-from hoplake.sources.tables import SILVER_LISTINGS
+from hoplake.sources.tables import MATCH_REVIEWS, SILVER_LISTINGS
 
 
 def near_duplicate_listings(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
@@ -19,3 +19,8 @@ def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def website_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the web hosts that listings in several towns share."""
     return matching.shared_hosts(SILVER_LISTINGS.read(spark, data_dir))
+
+
+def verdict_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the verdicts "different" that a chain of verdicts "same" contradicts."""
+    return matching.conflicting_verdicts(MATCH_REVIEWS.read(spark, data_dir))

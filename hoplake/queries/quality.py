@@ -10,6 +10,7 @@ from hoplake.operators.profiling import column_profile, frequent_values
 from hoplake.operators.sampling import stratified_sample
 from hoplake.operators.validation import Checks, validate
 from hoplake.plans import quality
+from hoplake.plans.listings import VALUE_CHECKS
 from hoplake.schemas import PLACE, SOURCE_FIELDS
 from hoplake.sources.layers import quality_layer
 from hoplake.sources.scratch import new_path
@@ -35,12 +36,19 @@ def validate_composite_key(
     not_null: Sequence[str] = ("l_partkey", "l_quantity", "l_returnflag", "l_shipdate"),
 ) -> DataFrame:
     """Run the uniqueness and null checks on any table of the directory."""
-    return validate(spark.read.parquet(f"{data_dir}/{table}.parquet"), Checks(unique_keys, not_null))
+    rows = spark.read.parquet(f"{data_dir}/{table}.parquet")
+    return validate(rows, Checks(unique_keys, not_null))
+
+
+def quality_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the cleaned rows with an unknown type, a malformed field or an impossible position."""
+    return validate(SILVER_LISTINGS.read(spark, data_dir), VALUE_CHECKS)
 
 
 def quality_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the metrics of every load date, before and after cleaning, and return them."""
-    return backfill_metrics(BRONZE_LISTINGS.read(spark, data_dir), new_path(spark, "quality")).read()
+    bronze = BRONZE_LISTINGS.read(spark, data_dir)
+    return backfill_metrics(bronze, new_path(spark, "quality")).read()
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +70,14 @@ def quality_regressions(
     return quality.missing_value_alarms(bronze, baseline_dates, max_rise_pct)
 
 
+def load_volume_alarms(
+    spark: SparkSession, data_dir: str, baseline_dates: int = 3, max_change_pct: int = 50
+) -> DataFrame:
+    """Raise an alarm where a load date brings far fewer or more rows of a country than usual."""
+    bronze = BRONZE_LISTINGS.read(spark, data_dir)
+    return quality.volume_alarms(bronze, baseline_dates, max_change_pct)
+
+
 def duplicate_id_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the repeated ids and tell plain repeats from conflicting rows."""
     return quality.duplicate_ids(SILVER_LISTINGS.read(spark, data_dir))
@@ -88,7 +104,9 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profile(BRONZE_LISTINGS.read(spark, data_dir), SOURCE_FIELDS)
 
 
-def approx_frequent_values(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
+def approx_frequent_values(
+    spark: SparkSession, data_dir: str, min_share: float = 0.005
+) -> DataFrame:
     """Spot placeholders and hot keys in the raw fields that should be nearly unique."""
     return frequent_values(BRONZE_LISTINGS.read(spark, data_dir), NEARLY_UNIQUE, min_share)
 

@@ -11,6 +11,7 @@ _FOLDER = files(__name__)
 
 
 def names() -> list[str]:
+    """The queries that have a statement."""
     entries = (entry.name for entry in _FOLDER.iterdir())
     return sorted(name.removesuffix(".sql") for name in entries if name.endswith(".sql"))
 

@@ -6,7 +6,9 @@ WITH latest AS (
         PARTITION BY row_id, column_name ORDER BY ingestion_timestamp DESC, known DESC
     ) = 1
 ),
-records AS (SELECT id, map_from_entries(list((column_name, known))) AS known FROM latest GROUP BY id),
+records AS (
+    SELECT id, map_from_entries(list((column_name, known))) AS known FROM latest GROUP BY id
+),
 seen AS (
     SELECT id, max(ingestion_timestamp) AS last_seen FROM bronze_listings WHERE id <> '' GROUP BY id
 )

@@ -9,7 +9,8 @@ WITH per_load AS (
 ),
 starts AS (
     SELECT * FROM per_load
-    QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY id ORDER BY ingestion_timestamp)
+    QUALIFY tracked
+        IS DISTINCT FROM lag(tracked) OVER (PARTITION BY id ORDER BY ingestion_timestamp)
 )
 SELECT id, (row_number() OVER in_time)::INTEGER AS version_no,
        name, brewery_type, city, phone, website_url, ingestion_timestamp AS valid_from,

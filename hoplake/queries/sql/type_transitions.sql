@@ -1,5 +1,6 @@
 WITH per_load AS (
-    SELECT id, ingestion_timestamp, max(upper(replace(trim(brewery_type, ' '), 'ß', 'ss'))) AS to_type
+    SELECT id, ingestion_timestamp,
+           max(upper(replace(trim(brewery_type, ' '), 'ß', 'ss'))) AS to_type
     FROM bronze_listings
     WHERE id <> '' AND trim(brewery_type, ' ') <> ''
     GROUP BY ALL

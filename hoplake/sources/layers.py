@@ -35,6 +35,8 @@ class UnfinishedRewrite(RuntimeError):
 
 @dataclass(frozen=True)
 class Layer:
+    """A Parquet folder, the schema it is written and read with, and its partition columns."""
+
     spark: SparkSession
     path: str
     schema: StructType

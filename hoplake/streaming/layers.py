@@ -36,7 +36,8 @@ def ingest(
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Append each usable response's records, stamped with its time, and set the others aside."""
     spark = responses.sparkSession
-    bronze, unusable = streamed_bronze_layer(spark, bronze_path), unusable_layer(spark, unusable_path)
+    bronze = streamed_bronze_layer(spark, bronze_path)
+    unusable = unusable_layer(spark, unusable_path)
     records = stamp(records_of_responses(responses, schemas.LISTING), F.col("fetched_at"))
     return (
         append_to(records, bronze, f"{checkpoint}/records", interval),

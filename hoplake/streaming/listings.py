@@ -28,10 +28,12 @@ _LATEST = schemas.schema(
 
 
 def daily_counts_layer(spark: SparkSession, path: str) -> Layer:
+    """Distinct listings per type and place, by load date."""
     return Layer(spark, path, _DAILY_COUNTS, ("ingestion_date",))
 
 
 def latest_listings_layer(spark: SparkSession, path: str) -> Layer:
+    """One row per id, in folders by a hash of the id."""
     return Layer(spark, path, _LATEST, ("id_bucket",))
 
 

@@ -19,7 +19,7 @@ _STATE_ON_DISK = {
 
 
 def with_batch_time(rows: DataFrame) -> DataFrame:
-    """Add the ``batch_time`` that ``is_new_key`` needs. A batch that is run again keeps its time."""
+    """Add the ``batch_time`` that ``is_new_key`` needs. A batch keeps it when run again."""
     return rows.withColumn("batch_time", F.current_timestamp())
 
 

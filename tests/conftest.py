@@ -2,30 +2,45 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from hoplake.operators.hot_keys import HOT_KEY_ROWS
+from hoplake.session import local_settings, start_session
+from hoplake.sources.scratch import CHECKPOINT_DIR
 from tests import awkward_tables
+from tests.support import settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        # Far from UTC and off the hour, so that no result can depend on the zone unnoticed.
-        .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        .getOrCreate()
+    session = start_session(
+        local_settings(8)
+        | {
+            "spark.driver.memory": "4g",
+            "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parent.parent),
+            # Far from UTC and off the hour, so that no result can depend on the zone unnoticed.
+            "spark.sql.session.timeZone": "Asia/Kathmandu",
+        }
     )
     session.sparkContext.setLogLevel("OFF")
-    if not session.conf.get("spark.checkpoint.dir", None):
+    if not session.conf.get(CHECKPOINT_DIR, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     return session
 
 
+@pytest.fixture
+def hot_keys(spark):
+    """Let a handful of rows make a key hot, so that small tables take the routes for skew."""
+    with settings(spark, {HOT_KEY_ROWS: "4"}):
+        yield
+
+
+@pytest.fixture(params=["plain", "hot"])
+def either_route(request):
+    """Run the test once with the usual threshold for hot keys and once with a very low one."""
+    if request.param == "hot":
+        request.getfixturevalue("hot_keys")
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

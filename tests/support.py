@@ -1,17 +1,26 @@
 """Helpers to build small inputs and to compare results."""
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hoplake.sources.layers import Layer
+
+
+class Interrupted(Exception):
+    """A failure that a test brings about."""
+
 
 def frame(spark: SparkSession, schema: StructType | str, rows: list) -> DataFrame:
     """A DataFrame from tuples, or from dicts in which missing columns are null."""
@@ -33,6 +42,11 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows.select(*columns or "*").collect()), key=_sort_key)
 
 
+def table(data_dir: str, name: str) -> list[dict]:
+    """The rows of an input table, read without Spark."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
 def parquet_files(folder: Path | str) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
@@ -52,6 +66,22 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def interrupted_publishing() -> Iterator[None]:
+    """Stop a layer's write at the worst moment: its old files are gone and the new not there."""
+    write = Layer._write
+
+    def lose_the_files(layer: Layer, *arguments, **options) -> None:
+        before = parquet_files(layer.path)
+        write(layer, *arguments, **options)
+        for file in parquet_files(layer.path) - before:
+            file.unlink()
+        raise Interrupted
+
+    with mock.patch.object(Layer, "_write", lose_the_files):
+        yield
+
+
 def executed_plan(rows: DataFrame) -> str:
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString()
@@ -80,6 +110,39 @@ def great_circle_km(a: tuple[float, float], b: tuple[float, float]) -> float:
     return 2 * 6371 * math.asin(math.sqrt(min(1.0, share)))
 
 
+def edit_distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, left in enumerate(a, 1):
+        above, row = row, [i]
+        for j, right in enumerate(b, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (left != right)))
+    return row[-1]
+
+
+def components(links: Iterable[tuple]) -> dict:
+    """The least node of each linked node's component, by a plain graph search."""
+    neighbours = defaultdict(set)
+    for a, b in links:
+        neighbours[a].add(b)
+        neighbours[b].add(a)
+    least = {}
+    for start in sorted(neighbours):
+        pending = [start]
+        while pending:
+            node = pending.pop()
+            if node not in least:
+                least[node] = start
+                pending += neighbours[node]
+    return least
+
+
+def is_located(row: dict) -> bool:
+    latitude, longitude = row["valid_latitude"], row["valid_longitude"]
+    if latitude is None or longitude is None:
+        return False
+    return abs(latitude) <= 90 and abs(longitude) <= 180 and (latitude, longitude) != (0, 0)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition(", tz=")[0]) for field in table.schema]
 

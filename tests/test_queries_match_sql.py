@@ -11,3 +11,21 @@ def test_query_equals_its_sql(spark, data_dir, name):
     result = catalog()[name](spark, data_dir)
 
     assert_same_table(result.toArrow(), run_sql(data_dir, sql.statement(name)))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "brewery_districts",
+        "coordinate_outliers",
+        "duplicate_clusters",
+        "fill_unknown_state",
+        "gold_rollup",
+        "nearest_breweries",
+        "verdict_conflicts",
+    ],
+)
+def test_routes_for_hot_keys_give_the_same_result(spark, awkward_dir, hot_keys, name):
+    result = catalog()[name](spark, awkward_dir)
+
+    assert_same_table(result.toArrow(), run_sql(awkward_dir, sql.statement(name)))
