@@ -52,16 +52,17 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -
         return F.call_function(f"approx_top_k_{function}", F.col(column), tracked).alias(column)
 
     per_lane = rows.groupBy(F.spark_partition_id() % _MERGE_LANES).agg(
-        F.count("*").alias("total_rows"), *[sketch("accumulate", name) for name in columns]
+        F.count("*").alias("rows"), *[sketch("accumulate", name) for name in columns]
     )
-    merged = per_lane.agg(
-        total("total_rows").alias("total_rows"), *[sketch("combine", name) for name in columns]
+    merged = (
+        per_lane.unpivot("rows", list(columns), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("total_rows"), sketch("combine", "sketch"))
     )
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_reported))
     estimates = F.inline(top).alias("frequent_value", "estimated_rows")
     return (
-        merged.unpivot("total_rows", list(columns), "column_name", "sketch")
-        .select("column_name", estimates, "total_rows")
+        merged.select("column_name", estimates, "total_rows")
         .where(F.col("frequent_value").isNotNull())
         .where(F.col("estimated_rows") >= F.col("total_rows") * reported_share)
     )

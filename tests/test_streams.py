@@ -94,7 +94,7 @@ def test_shuffled_batches_and_a_repeated_one_give_the_whole_result(
 def test_unusable_responses_are_set_aside(spark, tmp_path):
     feed = Feed(spark, tmp_path, "stream_bronze_ingest")
     # The answers are made up; one is cut off on purpose.
-    answers = [(200, '[{"id": "a"}]'), (200, '[{"id": "cut'), (500, "[]"), (None, None), (200, "[]")]
+    answers = [(200, '[{"id": "a"}]'), (200, '[{"id": "'), (500, "[]"), (None, None), (200, "[]")]
     usual = {"run_id": 1, "page": 1, "fetched_at": datetime(2024, 2, 1, tzinfo=UTC)}
     feed.arrive(
         [
@@ -106,7 +106,8 @@ def test_unusable_responses_are_set_aside(spark, tmp_path):
     feed.run()
 
     unusable = layers.unusable_layer(spark, f"{feed.layer.path}_unusable").read()
-    assert tuples(unusable, "fetch_id", "reason") == [(1, "malformed"), (2, "failed"), (3, "failed")]
+    reasons = dict(tuples(unusable, "fetch_id", "reason"))
+    assert reasons == {1: "malformed", 2: "failed", 3: "failed"}
     assert tuples(feed.layer.read(), "fetch_id", "id") == [(0, "a")]
 
 
