@@ -1,49 +1,25 @@
 """The command line: fetch pages, run the lake, maintain its layers and run queries."""
 
-import argparse
 import inspect
 import logging
+from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
-
-from hoplake.functions.columns import utc_date
-from hoplake.jobs.compaction import compact
-from hoplake.jobs.fetch import fetch_run, refetch_missing
-from hoplake.jobs.lake import STEPS, LakePaths, run_lake
-from hoplake.jobs.merge import merge_loads
-from hoplake.queries import Query, catalog
+from hoplake import commands
+from hoplake.jobs.lake import STEPS
+from hoplake.jobs.quality import MAX_FAULT_PCT
+from hoplake.queries import catalog, parameters
 from hoplake.session import local_settings, start_session
-from hoplake.sources import layers
 from hoplake.sources.directory import Directory
-from hoplake.sources.tables import FETCH_RUNS, LISTING_PAGES
-
-Command = Callable[[SparkSession, argparse.Namespace], None]
-
-_LAYERS = {
-    "bronze": layers.bronze_layer,
-    "silver": layers.silver_layer,
-    "gold": layers.gold_layer,
-    "quality": layers.quality_layer,
-}
-# How the text of a query's parameter is read, by the parameter's type. Any other is a list.
-_READERS = {
-    str: str,
-    int: int,
-    float: float,
-    date: date.fromisoformat,
-    datetime: datetime.fromisoformat,
-}
+from hoplake.sources.layers import Overwrite
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments`` give, by default those of the process."""
     options = _parser().parse_args(arguments)
     if options.command == "queries":
-        for name, query in catalog().items():
-            print(f"{name:26}{_summary(query)}")
+        _describe_queries(options.name)
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("hoplake").setLevel(logging.INFO)
@@ -51,136 +27,152 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.action(start_session(settings | dict(options.conf)), options)
 
 
-def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Request the directory's pages and land the responses."""
-    directory = Directory(options.url, options.connections, options.attempts)
-    if options.complete_run is None:
-        print(fetch_run(spark, directory, options.data, options.max_records))
-    else:
-        refetch_missing(spark, directory, options.data, options.complete_run)
-
-
-def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Take the landed pages through the raw, cleaned, count and quality layers."""
-    runs = FETCH_RUNS.read(spark, options.data)
-    if options.runs_since:
-        runs = runs.where(utc_date("started_at") >= options.runs_since)
-    usual = vars(LakePaths.under(options.lake))
-    run_lake(
-        LISTING_PAGES.read(spark, options.data),
-        runs,
-        LakePaths(**{layer: getattr(options, layer) or path for layer, path in usual.items()}),
-        options.run_date,
-        max_records=options.max_records,
-        overwrite=options.overwrite,
-        progress_path=options.progress,
-        steps=options.steps,
-        retries=options.retries,
-        retry_delay_seconds=options.retry_delay,
-    )
-
-
-def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge raw loads into the cleaned layer by id."""
-    bronze = layers.bronze_layer(spark, options.bronze).read()
-    if options.since:
-        bronze = bronze.where(F.col("ingestion_date") >= options.since)
-    merge_loads(bronze, options.silver).groupBy("merge_action").count().show()
-
-
-def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite a layer's small files into few of bounded size."""
-    compact(_LAYERS[options.layer](spark, options.path), options.rows_per_file)
-
-
-def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a query on the input tables, and show or store its result."""
-    query = catalog()[options.name]
-    result = query(spark, options.data, **_typed_parameters(query, dict(options.param)))
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.rows, truncate=40)
-
-
-def _typed_parameters(query: Query, given: dict[str, str]) -> dict[str, object]:
-    optional = {
-        name: parameter.annotation
-        for name, parameter in inspect.signature(query).parameters.items()
-        if parameter.default is not parameter.empty
-    }
-    if unknown := given.keys() - optional.keys():
-        raise SystemExit(f"{query.__name__} takes {sorted(optional)}, not {sorted(unknown)}")
-    return {name: _READERS.get(optional[name], _items)(text) for name, text in given.items()}
-
-
-def _items(text: str) -> list[str]:
-    return [item for item in text.split(",") if item]
+def _describe_queries(chosen: str | None) -> None:
+    if chosen is None:
+        for name, query in catalog().items():
+            print(f"{name:26}{_summary(query)}")
+        return
+    print(inspect.getdoc(catalog()[chosen]))
+    for parameter in parameters(catalog()[chosen]):
+        default = parameter.default
+        text = ",".join(default) if isinstance(default, tuple) else default
+        print(f"  --param {parameter.name}={text}")
+
+
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
 
 
 def _key_and_value(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
     if not separator:
-        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+        raise ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
     return key, value
 
 
-def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0]
-
+_PAIRS = {"type": _key_and_value, "action": "append", "default": [], "metavar": "KEY=VALUE"}
+_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+_PATH = {"required": True, "metavar": "PATH"}
+_SCOPE = {"choices": list(Overwrite), "help": "replace the whole layer, or only folders with rows"}
 
-def _parser() -> argparse.ArgumentParser:
-    pairs = {"type": _key_and_value, "action": "append", "default": [], "metavar": "KEY=VALUE"}
-    day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
-    parser = argparse.ArgumentParser(prog="hoplake", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="hoplake", description=__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
-    parser.add_argument("--conf", **pairs, help="a Spark setting; may be repeated")
-    commands = parser.add_subparsers(dest="command", required=True)
+    parser.add_argument("--conf", **_PAIRS, help="a Spark setting; may be repeated")
+    subparsers = parser.add_subparsers(dest="command", required=True)
+    for action, add_options in {
+        commands.fetch: _fetch_options,
+        commands.run: _run_options,
+        commands.load: _load_options,
+        commands.gate: _gate_options,
+        commands.merge: _merge_options,
+        commands.backfill: _backfill_options,
+        commands.history: _history_options,
+        commands.compact: _compact_options,
+        commands.stream: _stream_options,
+        commands.query: _query_options,
+    }.items():
+        summary = _summary(action)
+        command = subparsers.add_parser(action.__name__, help=summary, description=summary)
+        command.set_defaults(action=action)
+        add_options(command)
+    listing = subparsers.add_parser("queries", help="List the queries, or describe one.")
+    listing.add_argument("name", nargs="?", choices=catalog(), metavar="NAME")
+    return parser
 
-    def command(name: str, action: Command) -> Callable[..., argparse.Action]:
-        subparser = commands.add_parser(name, help=_summary(action), description=_summary(action))
-        subparser.set_defaults(action=action)
-        return subparser.add_argument
 
-    add = command("fetch", _fetch)
+def _fetch_options(command: ArgumentParser) -> None:
+    add = command.add_argument
     add("url", help="the address of the paged listing")
-    add("--data", required=True, help="the directory of fetch_runs and listing_pages")
+    add("--data", **_PATH, help="the directory of fetch_runs and listing_pages")
     add("--max-records", type=int, help="request only the pages that hold so many records")
     add("--connections", type=int, default=Directory.connections, help="requests at a time")
     add("--attempts", type=int, default=Directory.attempts, help="requests per page at most")
     add("--complete-run", type=int, metavar="RUN_ID", help="request only what that run lacks")
 
-    add = command("run", _run)
-    add("--data", required=True, help="the directory of fetch_runs and listing_pages")
-    add("--lake", required=True, help="the folder that holds the four layers")
-    for layer in _LAYERS:
+
+def _run_options(command: ArgumentParser) -> None:
+    add = command.add_argument
+    add("--data", **_PATH, help="the directory of fetch_runs and listing_pages")
+    add("--lake", **_PATH, help="the folder that holds the four layers")
+    for layer in commands.LAYERS:
         add(f"--{layer}", metavar="PATH", help=f"another place for the {layer} layer")
-    add("--run-date", **day, help="clean the loads from this date on (default: today in UTC)")
-    add("--runs-since", **day, help="ingest only the runs started from this date on")
+    add("--run-date", **_DAY, help="clean the loads from this date on (default: today in UTC)")
+    add("--runs-since", **_DAY, help="ingest only the runs started from this date on")
     add("--max-records", type=int, help="keep only each run's first records")
-    add("--overwrite", choices=list(layers.Overwrite), default=layers.Overwrite.STATIC.value)
+    add("--overwrite", **_SCOPE, default=Overwrite.STATIC.value)
     add("--progress", metavar="PATH", help="note finished steps here, and resume from them")
     add("--steps", nargs="+", choices=STEPS, default=STEPS, help="run only these steps")
     add("--retries", type=int, default=1, help="further attempts for a step that fails")
     add("--retry-delay", type=float, default=120, metavar="SECONDS", help="the wait before each")
 
-    add = command("merge", _merge)
-    add("--bronze", required=True, metavar="PATH")
-    add("--silver", required=True, metavar="PATH")
-    add("--since", **day, help="merge only the loads from this date on")
 
-    add = command("compact", _compact)
-    add("layer", choices=_LAYERS)
+def _load_options(command: ArgumentParser) -> None:
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--pages", metavar="PATH", help="a folder of files page-NUMBER.json")
+    source.add_argument("--dump", metavar="PATH", help="a Parquet table of listings")
+    add = command.add_argument
+    add("--bronze", **_PATH, help="the raw layer")
+    add("--loaded-at", type=datetime.fromisoformat, help="the load's stamp (default: now)")
+    add("--overwrite", **_SCOPE, default=Overwrite.DYNAMIC.value)
+    add("--strict", action="store_true", help="load nothing if a page file is malformed")
+
+
+def _raw_load_options(command: ArgumentParser) -> None:
+    add = command.add_argument
+    add("--bronze", **_PATH, help="the raw layer")
+    add("--since", **_DAY, help="take only the loads from this date on")
+    add("--until", **_DAY, help="take only the loads up to and including this date")
+
+
+def _gate_options(command: ArgumentParser) -> None:
+    _raw_load_options(command)
+    add = command.add_argument
+    add("--published", **_PATH, help="where the dates that pass go")
+    add("--quarantine", **_PATH, help="where the dates that fail go")
+    add("--max-fault-pct", type=int, default=MAX_FAULT_PCT, help="the tolerable share of a fault")
+
+
+def _merge_options(command: ArgumentParser) -> None:
+    _raw_load_options(command)
+    command.add_argument("--silver", **_PATH, help="the cleaned layer")
+
+
+def _backfill_options(command: ArgumentParser) -> None:
+    command.add_argument("table", choices=commands.BACKFILLS)
+    _raw_load_options(command)
+    command.add_argument("--output", **_PATH, help="the table; its other dates stay")
+
+
+def _history_options(command: ArgumentParser) -> None:
+    add = command.add_argument
+    add("--bronze", **_PATH, help="the raw layer")
+    add("--output", **_PATH, help="the table of versions")
+    add("--rebuild", action="store_true", help="start over, to take in rows that came late")
+
+
+def _compact_options(command: ArgumentParser) -> None:
+    add = command.add_argument
+    add("layer", choices=commands.LAYERS)
     add("path")
     add("--rows-per-file", type=int, default=1_000_000)
 
-    add = command("query", _query)
+
+def _stream_options(command: ArgumentParser) -> None:
+    add = command.add_argument
+    add("job", choices=commands.STREAMS, help="the first three read responses, the rest raw rows")
+    add("--input", **_PATH, help="the folder in which Parquet files arrive")
+    add("--output", **_PATH, help="the table to keep current")
+    add("--checkpoint", **_PATH, help="where the stream notes its progress and state")
+    add("--interval", help="such as '1 minute'; without it the stream stops when it has caught up")
+    add("--files-per-batch", type=int, default=1_000)
+
+
+def _query_options(command: ArgumentParser) -> None:
+    add = command.add_argument
     add("name", choices=catalog(), metavar="NAME", help="see the command 'queries'")
-    add("--data", required=True, help="the directory of the input tables")
-    add("--param", **pairs, help="a parameter of the query; may be repeated")
+    add("--data", **_PATH, help="the directory of the input tables")
+    add("--param", **_PAIRS, help="a parameter of the query; may be repeated")
     add("--output", metavar="PATH", help="a new folder for the result, as Parquet")
     add("--rows", type=int, default=20, help="how many rows to show without --output")
-
-    commands.add_parser("queries", help="List the queries.")
-    return parser

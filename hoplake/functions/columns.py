@@ -25,19 +25,27 @@ def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.try_divide(part, whole) * 100
 
 
+def exact_integer(value: ColumnOrName) -> Column:
+    """A whole number in a type in which a product of two cannot overflow."""
+    return as_column(value).cast("decimal(19, 0)")
+
+
 def total(value: ColumnOrName) -> Column:
     """A sum that is zero, not null, over no rows."""
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def commonest_first(value: ColumnOrName, count: ColumnOrName) -> Column:
+    """A sort key for counted values: their ``rank``, which is minus the count, and ``value``."""
+    return F.struct((-as_column(count)).alias("rank"), as_column(value).alias("value"))
+
+
 def commonest(value: ColumnOrName, count: ColumnOrName) -> Column:
     """Aggregate over counted values: the one with the highest count, the least among equals.
 
     Nulls are left out. Unlike ``mode`` it keeps one candidate per group in memory.
     """
-    value = as_column(value)
-    ranked = F.struct((-as_column(count)).alias("rank"), value.alias("value"))
-    return F.min(F.when(value.isNotNull(), ranked))["value"]
+    return F.min(F.when(F.isnotnull(value), commonest_first(value, count)))["value"]
 
 
 def utc_date(instant: ColumnOrName) -> Column:

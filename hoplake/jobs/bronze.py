@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from hoplake import schemas
-from hoplake.functions.columns import total
 from hoplake.operators.conform import conform, stamp
 from hoplake.operators.joins import join_lookup
 from hoplake.operators.sampling import even_shards
 from hoplake.plans import fetches
 from hoplake.sources.layers import Layer, Overwrite, bronze_layer
-from hoplake.sources.scratch import materialize
+from hoplake.sources.scratch import materialize_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -69,9 +68,8 @@ def ingest_within_run_caps(
 def _load(
     responses: DataFrame, runs: DataFrame, layer: Layer, cap: Column | None, overwrite: Overwrite
 ) -> IngestReport:
-    ledger = materialize(fetches.page_ledger(responses.join(runs, "run_id", "left_semi")))
-    sums = [total(name).alias(name) for name in fetches.OUTCOMES]
-    audit = fetches.run_audit(ledger, runs).agg(*sums).first()
+    ledger = fetches.page_ledger(responses.join(runs, "run_id", "left_semi"))
+    ledger, audit = materialize_and_measure(ledger, **fetches.outcome_counts())
     if audit.failed or audit.malformed:
         log.warning("Unusable responses: %d failed, %d malformed", audit.failed, audit.malformed)
 

@@ -5,6 +5,7 @@ import time
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from functools import cache
 
 from pyspark.sql import DataFrame
 
@@ -73,12 +74,13 @@ def run_lake(
     spark = responses.sparkSession
     progress = Folder(spark, progress_path or new_path(spark, "progress"))
     run_date = _pin_run_date(progress, run_date)
-    silver = silver_layer(spark, paths.silver)
+    # The last two steps share one listing of the cleaned layer's files.
+    read_silver = cache(silver_layer(spark, paths.silver).read)
     jobs = {
         "ingest": lambda: ingest(responses, runs, paths.bronze, max_records, overwrite),
         "clean": lambda: clean_layer(spark, paths.bronze, paths.silver, run_date, overwrite),
-        "count": lambda: count_listings(silver.read(), paths.gold, run_date, overwrite),
-        "check": lambda: record_metrics(silver.read(), paths.quality, run_date, overwrite),
+        "count": lambda: count_listings(read_silver(), paths.gold, run_date, overwrite),
+        "check": lambda: record_metrics(read_silver(), paths.quality, run_date, overwrite),
     }
     finished = progress.names()
     reports = {}

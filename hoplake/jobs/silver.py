@@ -10,7 +10,6 @@ from pyspark.sql.types import StringType
 
 from hoplake import schemas
 from hoplake.operators.cleaning import CleaningRules, clean, rejects
-from hoplake.plans.history import versions
 from hoplake.plans.listings import LISTING_RULES
 from hoplake.sources.layers import Layer, Overwrite, bronze_layer, silver_layer
 
@@ -56,12 +55,3 @@ def quarantine_rejects(
     rejected = quarantine.write(rejects(bronze, LISTING_RULES), overwrite)
     log.info("Put %d rejected rows in %s", rejected, path)
     return quarantine
-
-
-def store_history(bronze: DataFrame, path: str) -> Layer:
-    """Rebuild the table of listing versions; the current ones get a folder of their own."""
-    history = versions(bronze)
-    layer = Layer(bronze.sparkSession, path, history.schema, ("is_current",))
-    stored = layer.write(history, rebalance=False)
-    log.info("Stored %d listing versions in %s", stored, path)
-    return layer

@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoplake.functions.text import character_shape, is_filled, web_host
-from hoplake.operators.groups import top_per_group
+from hoplake.operators.groups import repeated_keys, top_per_group
 from hoplake.operators.joins import join_lookup
 from hoplake.plans.listings import LISTING_CHECKS, UNKNOWN
 from hoplake.plans.maps import COORDINATES, is_located
-from hoplake.sources.scratch import materialize, materialize_and_count
+from hoplake.sources.scratch import materialize
 
 TILE_DEGREES = 10
 
@@ -51,7 +51,7 @@ def _traits() -> dict[str, Column]:
 
 def passing_listings(silver: DataFrame) -> DataFrame:
     """The rows of a known country in which the standard null and duplicate checks find no fault."""
-    repeated, count = materialize_and_count(silver.groupBy("id").count().where("count > 1"))
+    repeated, count = repeated_keys(silver, ["id"])
     complete = reduce(and_, map(F.isnotnull, LISTING_CHECKS.not_null))
     candidates = silver.where(complete & (F.col("country") != UNKNOWN))
     return join_lookup(candidates, repeated, ["id"], "left_anti", lookup_rows=count)

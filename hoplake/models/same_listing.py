@@ -20,6 +20,7 @@ from hoplake.operators.groups import first_per_group
 from hoplake.operators.hot_keys import find_hot_keys
 from hoplake.operators.joins import join_salted
 from hoplake.plans.maps import COORDINATES, is_located
+from hoplake.plans.matching import near_duplicates, unreviewed
 from hoplake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -55,8 +56,9 @@ class MatchModel:
 
 @dataclass(frozen=True)
 class MatchScores:
-    """A score for every review, and how the model did on the held-out ones."""
+    """The model, if there was anything to learn from, its scores and its held-out quality."""
 
+    model: MatchModel | None
     predictions: DataFrame
     precision: float | None
     recall: float | None
@@ -153,10 +155,21 @@ def learn_matches(reviews: DataFrame, silver: DataFrame, model_path: str) -> Mat
     precision, recall = scored.where("data_split = 'test'").agg(*shares).first()
     log.info("The match model on the test reviews: precision %s, recall %s", precision, recall)
     predictions = scored.select("review_id", "data_split", "same_probability", "predicted_same")
-    return MatchScores(predictions, precision, recall)
+    return MatchScores(model, predictions, precision, recall)
 
 
 def score_pairs(pairs: DataFrame, silver: DataFrame, model_path: str) -> DataFrame:
     """Score later pairs of ``left_id`` and ``right_id`` with the model from ``learn_matches``."""
-    model = MatchModel.load(pairs.sparkSession, model_path)
+    return _score(MatchModel.load(pairs.sparkSession, model_path), pairs, silver)
+
+
+def propose_duplicates(
+    model: MatchModel | None, reviews: DataFrame, silver: DataFrame, max_edits: int
+) -> DataFrame:
+    """Score the pairs with almost the same name in the same town that have no review yet."""
+    candidates = materialize(unreviewed(near_duplicates(silver, max_edits), reviews))
+    return _score(model, candidates, silver)
+
+
+def _score(model: MatchModel | None, pairs: DataFrame, silver: DataFrame) -> DataFrame:
     return predict(model, describe_pairs(pairs, silver)).drop("agreement")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hoplake.functions.columns import ColumnOrName, named
 from hoplake.operators.hot_keys import find_hot_keys
 from hoplake.operators.joins import join_null_safe
-from hoplake.sources.scratch import materialize
+from hoplake.sources.scratch import materialize, materialize_and_count
 
 BLOCK_LENGTH = 1 << 16
 
@@ -40,6 +40,11 @@ def with_group_aggregates(
     return ordinary.unionByName(join_null_safe(hot_rows, F.broadcast(results), keys))
 
 
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
+    """The keys that occur in more than one row, and how many they are, for ``join_lookup``."""
+    return materialize_and_count(rows.groupBy(*keys).count().where("count > 1").drop("count"))
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str
 ) -> DataFrame:

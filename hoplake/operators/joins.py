@@ -10,6 +10,15 @@ from hoplake.operators.hot_keys import HotKeys, find_hot_keys
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join's side as one to be shuffled and sorted.
+
+    Spark estimates an exploded table at the size it had before, and might broadcast far more than
+    its threshold allows.
+    """
+    return rows.hint("merge")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Profiles of text columns: exact statistics, and frequent values from sketches."""
+"""Profiles of text columns: exact statistics, frequent values and broken dependencies."""
 
 import math
 from collections.abc import Sequence
@@ -6,8 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.functions.columns import commonest, total
+from hoplake.functions.columns import commonest, commonest_first, total
 from hoplake.functions.text import is_filled
+from hoplake.operators.groups import with_group_aggregates
+from hoplake.sources.scratch import materialize
 
 _MERGE_LANES = 64
 
@@ -66,3 +68,19 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -
         .where(F.col("frequent_value").isNotNull())
         .where(F.col("estimated_rows") >= F.col("total_rows") * reported_share)
     )
+
+
+def minority_values(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Where ``keys`` should determine the non-null ``column``: the values that disagree.
+
+    One row per key and value other than the key's commonest, with its ``row_count``, that
+    ``usual_value`` and its ``usual_count``.
+    """
+    counts = materialize(rows.groupBy(*keys, column).agg(F.count("*").alias("row_count")))
+    usual = {"usual": F.min(commonest_first(column, "row_count"))}
+    return (
+        with_group_aggregates(counts, keys, usual)
+        .where(F.col(column) != F.col("usual.value"))
+        .withColumns({"usual_value": F.col("usual.value"), "usual_count": -F.col("usual.rank")})
+        .drop("usual")
+    )

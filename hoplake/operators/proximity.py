@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType
 
 from hoplake.functions.geo import AXES, cartesian, great_circle_km, straight_line_km
 from hoplake.operators.groups import with_group_aggregates
-from hoplake.operators.joins import join_salted
+from hoplake.operators.joins import join_salted, never_broadcast
 from hoplake.schemas import schema
 from hoplake.sources.scratch import materialize
 
@@ -60,7 +60,8 @@ def pairs_within_reach(probes: DataFrame, targets: DataFrame, sides: Sequence[fl
     filed = targets.select(F.struct("*").alias("target"), grids)
     filed = filed.select("*", *cell_of(target, F.col("side")))
 
-    met = join_salted(filed.select("target", cell), visits.select("probe", cell), ["cell"])
+    visits = never_broadcast(visits.select("probe", cell))
+    met = join_salted(filed.select("target", cell), visits, ["cell"])
     return met.where(straight_line_km(probe, target) <= probe["reach"]).drop("cell")
 
 

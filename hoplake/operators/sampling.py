@@ -1,6 +1,5 @@
 """Dealing rows out: repeatable stratified samples and even shards."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,6 +8,9 @@ from pyspark.sql import functions as F
 from hoplake.operators.groups import top_per_group
 from hoplake.operators.joins import join_null_safe
 
+# ``monotonically_increasing_id`` counts a task's rows in its lower 33 bits.
+_IDS_PER_TASK = 2**33
+
 
 def stratified_sample(
     rows: DataFrame, strata: Sequence[str], key: str, per_stratum: int, seed: int
@@ -29,9 +31,8 @@ def stratified_sample(
 def even_shards(rows: DataFrame, shards: int) -> DataFrame:
     """Add ``shard_no``, dealing the rows out in turn so that not even identical rows pile up.
 
-    There are at least as many partitions as a shuffle has, each within one shard, so the number
-    of shards does not limit how many tasks write them.
+    Nothing is shuffled: every task deals its own rows, each starting at another shard. The numbers
+    depend on the order of the rows, so they are meant to be written by the same task.
     """
-    shuffle_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = shards * math.ceil(shuffle_partitions / shards)
-    return rows.repartition(partitions).withColumn("shard_no", F.spark_partition_id() % shards)
+    row_no = F.monotonically_increasing_id() % _IDS_PER_TASK
+    return rows.withColumn("shard_no", ((F.spark_partition_id() + row_no) % shards).cast("int"))

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.operators.joins import join_lookup
+from hoplake.operators.joins import join_lookup, never_broadcast
 from hoplake.sources.scratch import materialize, materialize_and_count
 
 ANCHORS_PER_BLOCK = 64
@@ -49,7 +49,8 @@ def similar_pairs(
 def _first_blocks(rows: DataFrame, keys: Sequence[str], text: str, max_edits: int) -> DataFrame:
     """Put each text in the blocks for anchors of its own length and up to ``max_edits`` more."""
     shortfalls = F.explode(F.sequence(F.lit(0), F.lit(max_edits))).alias("shortfall")
-    return rows.select(*keys, F.col(text).alias("text"), shortfalls).withColumns(
+    texts = rows.select(*keys, F.col(text).alias("text"), _alphabet(text).alias("alphabet"))
+    return texts.select("*", shortfalls).withColumns(
         {
             "block": F.xxhash64(*keys, F.length("text") + F.col("shortfall")),
             "rest": F.col("text"),
@@ -58,6 +59,11 @@ def _first_blocks(rows: DataFrame, keys: Sequence[str], text: str, max_edits: in
     )
 
 
+def _alphabet(text: str) -> Column:
+    """The characters of the text as a 64-bit set. An edit adds and removes at most one bit each."""
+    return F.expr(f"aggregate(split(`{text}`, ''), 0L, (bits, c) -> bits | 1L << ascii(c) % 64)")
+
+
 def _placements(max_edits: int) -> Column:
     """By shortfall in length, the segments to look for and how far each may have shifted.
 
@@ -131,12 +137,22 @@ def _drop_shared_ends(members: DataFrame, blocks: int) -> DataFrame:
 
 
 def _compare(members: DataFrame, keys: Sequence[str], max_edits: int) -> DataFrame:
-    anchors = members.where("is_anchor").select("block", *keys, F.col("text").alias("anchor"))
+    """Measure the members of each block against its anchors, if their alphabets leave a chance."""
+
+    def few_extra(alphabet: str, other: str) -> Column:
+        return F.bit_count(F.col(alphabet).bitwiseAND(F.bitwise_not(other))) <= max_edits
+
+    anchors = (
+        members.where("is_anchor")
+        .select("block", *keys, "text", "alphabet")
+        .withColumnsRenamed({"text": "anchor", "alphabet": "anchor_alphabet"})
+    )
+    may_match = few_extra("alphabet", "anchor_alphabet") & few_extra("anchor_alphabet", "alphabet")
     # Two anchors meet from both sides; one of the two comparisons is enough.
     is_new = F.when(F.col("is_anchor"), F.col("text") < F.col("anchor")).otherwise(
         F.col("text") != F.col("anchor")
     )
-    compared = members.join(anchors, ["block", *keys]).where(is_new)
+    compared = members.join(never_broadcast(anchors), ["block", *keys]).where(may_match & is_new)
     measured = compared.select(
         *keys,
         F.least("text", "anchor").alias("left"),

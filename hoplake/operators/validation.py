@@ -49,11 +49,13 @@ class Checks:
         rules = [*(Rule("NULLs", name, F.isnull) for name in self.not_null), *self.values]
         return {f"broken_{place}": rule for place, rule in enumerate(rules)}
 
-    def counters(self, covered: Column | None = None) -> dict[str, Column]:
+    def counters(
+        self, covered: Column | None = None, value_of: Callable[[str], Column] = F.col
+    ) -> dict[str, Column]:
         """Aggregates over the ``covered`` rows: their ``total_count`` and one count per rule."""
         covered = F.lit(True) if covered is None else covered
         return {"total_count": F.count_if(covered)} | {
-            counter: F.count_if(covered & rule.is_broken(F.col(rule.column)))
+            counter: F.count_if(covered & rule.is_broken(value_of(rule.column)))
             for counter, rule in self.rules.items()
         }
 
@@ -69,12 +71,16 @@ def validate(
 
     Only keys and counters are shuffled, already summed per task, so a hot key costs nothing.
     """
-    counters = checks.counters(covered)
     keys = {f"key_{place}": F.col(name) for place, name in enumerate(checks.unique_keys)}
-    per_key = rows.groupBy(*by, *named(keys)).agg(*named(counters))
+    per_key = rows.groupBy(*by, *named(keys)).agg(*named(checks.counters(covered)))
+    return metrics_of_keys(per_key, checks, by)
+
+
+def metrics_of_keys(per_key: DataFrame, checks: Checks, by: Sequence[str] = ()) -> DataFrame:
+    """The metric rows of each group, from the ``Checks.counters`` of each key value in it."""
     totals = per_key.groupBy(*by).agg(
         F.count_if(F.col("total_count") > 1).alias("duplicates"),
-        *[total(counter).alias(counter) for counter in counters],
+        *[total(counter).alias(counter) for counter in ("total_count", *checks.rules)],
     )
     return metric_rows(totals, checks, by)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoplake import schemas
+from hoplake.functions.columns import named, total
 from hoplake.functions.json_pages import json_type, page_layouts, page_records, record_count
 from hoplake.functions.text import is_present
 from hoplake.operators.groups import aggregate_preceding
@@ -16,8 +17,6 @@ from hoplake.operators.groups import aggregate_preceding
 HTTP_OK = 200
 HTTP_THROTTLED = 429
 
-OUTCOMES = ("responses", "failed", "malformed", "superseded", "used", "empty_pages", "records")
-
 
 def is_answered() -> Column:
     """The response has status 200. Never null itself."""
@@ -41,18 +40,24 @@ def page_ledger(responses: DataFrame) -> DataFrame:
     )
 
 
+def outcome_counts() -> dict[str, Column]:
+    """Aggregates over a ``page_ledger``: the responses by outcome and the used ones' records."""
+    return {
+        "responses": total("responses"),
+        "failed": total("responses") - total("answered"),
+        "malformed": total("answered") - total("usable"),
+        "superseded": total("usable") - F.count("fetch_id"),
+        "used": F.count("fetch_id"),
+        "empty_pages": F.count_if(F.col("records") == 0),
+        "records": total("records"),
+    }
+
+
 def run_audit(ledger: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per run, its responses by outcome and the records in the used ones."""
-    per_run = ledger.groupBy("run_id").agg(
-        F.sum("responses").alias("responses"),
-        F.sum(F.col("responses") - F.col("answered")).alias("failed"),
-        F.sum(F.col("answered") - F.col("usable")).alias("malformed"),
-        (F.sum("usable") - F.count("fetch_id")).alias("superseded"),
-        F.count("fetch_id").alias("used"),
-        F.count_if(F.col("records") == 0).alias("empty_pages"),
-        F.sum("records").alias("records"),
-    )
-    return runs.select("run_id").join(per_run, "run_id", "left").fillna(0, OUTCOMES)
+    """The ``outcome_counts`` of every run; zeros for one without responses."""
+    counts = outcome_counts()
+    per_run = ledger.groupBy("run_id").agg(*named(counts))
+    return runs.select("run_id").join(per_run, "run_id", "left").fillna(0, list(counts))
 
 
 def pages_to_load(ledger: DataFrame, runs: DataFrame, cap: Column | None = None) -> DataFrame:

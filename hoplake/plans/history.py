@@ -4,12 +4,15 @@ Every window here runs over an id's rows after they were reduced to one per load
 holds a large share of the table weighs no more than any other.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hoplake.functions.columns import percent
+from hoplake.functions.columns import exact_integer, percent
 from hoplake.functions.geo import great_circle_km
 from hoplake.functions.text import is_filled, is_present
+from hoplake.operators.cleaning import standardize
 from hoplake.plans.listings import LISTING_RULES, clean_listings, load_calendar
 from hoplake.plans.maps import COORDINATES, is_located
 from hoplake.schemas import PLACE, SOURCE_FIELDS
@@ -36,18 +39,27 @@ def _in_time_order() -> WindowSpec:
     return Window.partitionBy("id").orderBy("ingestion_timestamp")
 
 
-def versions(bronze: DataFrame) -> DataFrame:
-    """Every version of each listing, with the span from ``valid_from`` to ``valid_to``."""
+def versions(bronze: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """Every version of each listing, with the span from ``valid_from`` to ``valid_to``.
+
+    Given the ``current`` versions of a history that ends before ``bronze`` begins, the result
+    holds these and continues them.
+    """
+    tracked = F.struct(*TRACKED)
     per_load = (
         clean_listings(bronze)
         .groupBy("id", "ingestion_timestamp")
-        .agg(F.max(F.struct(*TRACKED)).alias("tracked"))
+        .agg(F.max(tracked).alias("tracked"), F.lit(0).alias("earlier_versions"))
     )
+    if current is not None:
+        ongoing = current.select("id", "valid_from", tracked, F.col("version_no") - 1)
+        per_load = per_load.union(ongoing)
     unchanged = F.col("tracked").eqNullSafe(F.lag("tracked").over(_in_time_order()))
     starts = per_load.withColumn("unchanged", unchanged).where("NOT unchanged")
+    earlier_versions = F.first("earlier_versions").over(_in_time_order())
     return starts.select(
         "id",
-        F.row_number().over(_in_time_order()).alias("version_no"),
+        (earlier_versions + F.row_number().over(_in_time_order())).alias("version_no"),
         "tracked.*",
         F.col("ingestion_timestamp").alias("valid_from"),
         F.lead("ingestion_timestamp").over(_in_time_order()).alias("valid_to"),
@@ -199,27 +211,59 @@ def _changes_by_bit(values: DataFrame) -> DataFrame:
 
 def state_growth(bronze: DataFrame) -> DataFrame:
     """Each state's distinct ids on a load date, against the load date before."""
-    counts = (
-        clean_listings(bronze)
-        .groupBy("ingestion_date", *PLACE)
-        .agg(F.count_distinct("id").alias("ids"))
-        .join(F.broadcast(load_calendar(bronze)), "ingestion_date")
+    per_place = clean_listings(bronze).groupBy("ingestion_date", *PLACE)
+    counts = per_place.agg(F.count_distinct("id").alias("count"))
+    return (
+        _beside_previous_date(counts, PLACE, load_calendar(bronze))
+        .withColumnsRenamed({"now": "listings", "before": "previous_listings"})
+        .withColumn("growth", F.col("listings") - F.col("previous_listings"))
+        .withColumn("growth_pct", percent("growth", "previous_listings"))
     )
 
-    def entry(day: Column, listings: Column, previous: Column) -> Column:
-        return F.struct(day.alias("day"), listings.alias("now"), previous.alias("before"))
 
-    # A count is entered under its own date, unless that is the first, and under the next.
-    ids, zero = F.col("ids"), F.lit(0).cast("long")
+def value_drift(bronze: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per load date and column, how far the mix of cleaned values moved since the date before.
+
+    ``drift_pct`` is the share of rows that would need another value to restore the earlier mix
+    (the total variation distance). ``top_value`` is the value whose share changed most.
+    """
+    calendar = load_calendar(bronze)
+    values = standardize(bronze, LISTING_RULES).unpivot(
+        "ingestion_date", list(columns), "column_name", "value"
+    )
+    counts = values.groupBy(values.columns).count()
+    paired = _beside_previous_date(counts, ["column_name", "value"], calendar)
+
+    # Shares are compared over a common denominator, so that equal changes tie exactly.
+    rows, previous_rows = exact_integer("row_count"), exact_integer("previous_row_count")
+    change = exact_integer("now") * previous_rows - exact_integer("before") * rows
+    changes = paired.join(F.broadcast(calendar), "ingestion_date").withColumns(
+        {"change": change, "whole": (rows * previous_rows).cast("double")}
+    )
+    top = F.min(F.struct(-F.abs("change"), "value", "change"))
+    return changes.groupBy("ingestion_date", "column_name").agg(
+        percent(F.sum(F.abs("change")), 2 * F.max("whole")).alias("drift_pct"),
+        top["value"].alias("top_value"),
+        percent(top["change"], F.max("whole")).alias("top_change_pct"),
+    )
+
+
+def _beside_previous_date(counts: DataFrame, keys: Sequence[str], calendar: DataFrame) -> DataFrame:
+    """Per load date but the first, each key's ``count`` ``now`` and on the load date ``before``."""
+
+    def entry(day: Column, now: Column, before: Column) -> Column:
+        return F.struct(day.alias("day"), now.alias("now"), before.alias("before"))
+
+    # A count is entered under its own date and under the next, so a key may be absent on either.
+    count, zero = F.col("count"), F.lit(0).cast("long")
     own_date = F.when(F.col("load_no") > 0, F.col("ingestion_date"))
-    entries = F.array(entry(own_date, ids, zero), entry(F.col("next_date"), zero, ids))
+    entries = F.array(entry(own_date, count, zero), entry(F.col("next_date"), zero, count))
     return (
-        counts.select(*PLACE, F.inline(entries))
+        counts.join(F.broadcast(calendar), "ingestion_date")
+        .select(*keys, F.inline(entries))
         .where("day IS NOT NULL")
-        .groupBy(F.col("day").alias("ingestion_date"), *PLACE)
-        .agg(F.sum("now").alias("listings"), F.sum("before").alias("previous_listings"))
-        .withColumn("growth", F.col("listings") - F.col("previous_listings"))
-        .withColumn("growth_pct", percent("growth", "previous_listings"))
+        .groupBy(F.col("day").alias("ingestion_date"), *keys)
+        .agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
     )
 
 

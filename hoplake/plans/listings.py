@@ -1,8 +1,10 @@
 """The rules for brewery listings that every job and report shares."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoplake.functions.columns import ColumnOrName, as_column
+from hoplake.functions.text import is_present
 from hoplake.operators.cleaning import CleaningRules, clean
 from hoplake.operators.validation import Checks, matches, one_of, within
 
@@ -71,18 +73,25 @@ def clean_listings(bronze: DataFrame) -> DataFrame:
     return clean(bronze, LISTING_RULES)
 
 
+def is_known(place: ColumnOrName) -> Column:
+    """A cleaned country or state names a place: it is neither missing nor ``UNKNOWN``."""
+    return is_present(place) & (as_column(place) != UNKNOWN)
+
+
 def load_calendar(bronze: DataFrame) -> DataFrame:
-    """One row per ``ingestion_date`` with its place among the load dates.
+    """One row per ``ingestion_date`` with its ``row_count`` and its place among the load dates.
 
-    ``load_no`` counts from 0 up to ``loads`` - 1; ``previous_date`` and ``next_date`` are the
-    neighbouring load dates. With at most one row per calendar day it is always safe to broadcast.
+    ``load_no`` counts from 0 up to ``loads`` - 1; the other columns describe the neighbouring load
+    dates. With at most one row per calendar day it is always safe to broadcast.
     """
-    dates = bronze.select("ingestion_date").distinct()
-    ordered = dates.agg(F.sort_array(F.collect_list("ingestion_date")).alias("dates"))
-    return ordered.select("dates", F.posexplode("dates").alias("load_no", "ingestion_date")).select(
-        "ingestion_date",
+    per_date = bronze.groupBy("ingestion_date").agg(F.count("*").alias("row_count"))
+    ordered = per_date.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("dates"))
+    previous, following = (F.get("dates", F.col("load_no") + step) for step in (-1, 1))
+    return ordered.select("dates", F.posexplode("dates").alias("load_no", "load")).select(
+        "load.*",
         "load_no",
         F.size("dates").alias("loads"),
-        F.get("dates", F.col("load_no") - 1).alias("previous_date"),
-        F.get("dates", F.col("load_no") + 1).alias("next_date"),
+        previous["ingestion_date"].alias("previous_date"),
+        previous["row_count"].alias("previous_row_count"),
+        following["ingestion_date"].alias("next_date"),
     )

@@ -49,6 +49,13 @@ def near_duplicates(silver: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
+def unreviewed(pairs: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The ``pairs``, lesser id first, that no review covers in either order."""
+    both = ["left_id", "right_id"]
+    reviewed = reviews.select(F.least(*both), F.greatest(*both)).toDF(*both).distinct()
+    return pairs.join(reviewed, both, "left_anti")
+
+
 def linked_clusters(silver: DataFrame) -> DataFrame:
     """Each id's cluster: the ids it is linked to by chains of shared phones and addresses.
 

@@ -7,12 +7,20 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoplake.functions.columns import named, percent, total
+from hoplake.functions.columns import exact_integer, named, percent, total
 from hoplake.functions.geo import in_range, is_zero
 from hoplake.functions.text import character_shape, fingerprint, is_filled, is_present
-from hoplake.operators.joins import join_null_safe
-from hoplake.operators.validation import validate
-from hoplake.plans.listings import LISTING_CHECKS, LISTING_RULES, clean_listings, load_calendar
+from hoplake.operators.groups import repeated_keys
+from hoplake.operators.joins import join_lookup, join_null_safe
+from hoplake.operators.profiling import minority_values
+from hoplake.operators.validation import metrics_of_keys
+from hoplake.plans.listings import (
+    LISTING_CHECKS,
+    LISTING_RULES,
+    clean_listings,
+    is_known,
+    load_calendar,
+)
 from hoplake.schemas import PLACE, SOURCE_FIELDS, TOWN
 
 
@@ -30,18 +38,24 @@ def cleaning_counters(bronze: DataFrame, run_date: date) -> DataFrame:
 
 
 def metrics_history(bronze: DataFrame) -> DataFrame:
-    """The standard checks for every load date, before and after cleaning, from one scan."""
-    checked = dict.fromkeys([*LISTING_CHECKS.unique_keys, *LISTING_CHECKS.not_null])
+    """The standard checks for every load date, before and after cleaning.
 
-    def view(layer: str, covered: Column, values: list[Column]) -> Column:
-        return F.struct(F.lit(layer).alias("datalake_layer"), covered.alias("covered"), *values)
-
-    raw = view("bronze", F.lit(True), [F.col(name) for name in checked])
-    standard_values = [LISTING_RULES.standard_value(name).alias(name) for name in checked]
-    cleaned = view("silver", LISTING_RULES.is_kept(), standard_values)
-    day = F.col("ingestion_date").alias("created_at")
-    both = bronze.select(day, F.inline(F.array(raw, cleaned)))
-    return validate(both, LISTING_CHECKS, ["datalake_layer", "created_at"], F.col("covered"))
+    Cleaning leaves the ids as they are, so both layers share one scan and one shuffle of them.
+    """
+    counters = {
+        "bronze": LISTING_CHECKS.counters(),
+        "silver": LISTING_CHECKS.counters(LISTING_RULES.is_kept(), LISTING_RULES.standard_value),
+    }
+    layers = [
+        F.struct(F.lit(layer).alias("datalake_layer"), *named(counted))
+        for layer, counted in counters.items()
+    ]
+    per_id = (
+        bronze.groupBy(F.col("ingestion_date").alias("created_at"), *LISTING_CHECKS.unique_keys)
+        .agg(F.array(*layers).alias("layers"))
+        .select("created_at", F.inline("layers"))
+    )
+    return metrics_of_keys(per_id, LISTING_CHECKS, ["datalake_layer", "created_at"])
 
 
 def load_verdicts(bronze: DataFrame, max_pct: int) -> DataFrame:
@@ -77,10 +91,8 @@ def missing_value_alarms(bronze: DataFrame, baseline_dates: int, max_rise_pct: i
         {f"{name}_before": F.sum(name).over(earlier) for name in ("missing", "rows")}
     )
     # Compared in whole numbers, because doubles misjudge a rise of exactly the limit.
-    missing, rows, missing_before, rows_before = (
-        F.col(name).cast("decimal(19, 0)")
-        for name in ("missing", "rows", "missing_before", "rows_before")
-    )
+    missing, missing_before = exact_integer("missing"), exact_integer("missing_before")
+    rows, rows_before = exact_integer("rows"), exact_integer("rows_before")
     rise = missing * rows_before - missing_before * rows
     alarm = 100 * rise > max_rise_pct * rows * rows_before
     return pooled.select(
@@ -120,20 +132,26 @@ def volume_alarms(bronze: DataFrame, baseline_dates: int, max_change_pct: int) -
 
 
 def duplicate_ids(silver: DataFrame) -> DataFrame:
-    """The ids with several rows, and whether those rows repeat or contradict each other."""
-    versions = silver.groupBy("id", *PLACE, fingerprint(*SOURCE_FIELDS)).agg(
+    """The ids with several rows, and whether those rows repeat or contradict each other.
+
+    The repeated ids are found from their column alone, so only their rows are compared.
+    """
+    repeated, count = repeated_keys(silver, ["id"])
+    digest = fingerprint(*SOURCE_FIELDS).alias("digest")
+    rows = silver.select("id", *PLACE, "ingestion_timestamp", digest)
+    repeats = join_lookup(rows, repeated, ["id"], "left_semi", lookup_rows=count)
+    versions = repeats.groupBy("id", *PLACE, "digest").agg(
         F.count("*").alias("rows"),
         F.min("ingestion_timestamp").alias("first_seen"),
         F.max("ingestion_timestamp").alias("last_seen"),
     )
-    per_id = versions.groupBy("id").agg(
+    return versions.groupBy("id").agg(
         F.sum("rows").alias("row_count"),
         F.count("*").alias("version_count"),
         F.count_distinct(F.struct(*PLACE)).alias("place_count"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
     )
-    return per_id.where("row_count > 1")
 
 
 def faults_by_place(silver: DataFrame) -> DataFrame:
@@ -173,6 +191,17 @@ def postal_code_shapes(silver: DataFrame) -> DataFrame:
     )
 
 
+def postal_code_conflicts(silver: DataFrame) -> DataFrame:
+    """The states that a postal code is filed under besides its usual one.
+
+    Unknown places and placeholders such as ``00000`` are left out.
+    """
+    is_a_code = F.col("postal_code").rlike(r"[\p{L}\p{Nd}&&[^0]]")
+    placed = silver.where(is_known("country") & is_known("state") & is_a_code)
+    conflicts = minority_values(placed, ["country", "postal_code"], "state")
+    return conflicts.withColumnRenamed("usual_value", "usual_state")
+
+
 def coordinate_statuses(silver: DataFrame) -> DataFrame:
     """Per country, how many rows have a usable position, and why the others have none."""
     latitude, longitude = F.col("valid_latitude"), F.col("valid_longitude")

@@ -1,32 +1,34 @@
 """Proposals for what cleaning leaves untidy: states, spellings, coordinates and addresses."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoplake.functions.columns import commonest
 from hoplake.functions.geo import great_circle_km, in_range, loose_degrees
-from hoplake.functions.text import is_present, plain_form
+from hoplake.functions.text import empty_to_null, is_present, plain_form
 from hoplake.operators.addresses import ADDRESS_PARTS, split_address
-from hoplake.operators.joins import join_salted
-from hoplake.plans.listings import BREWERY_TYPES, UNKNOWN
+from hoplake.operators.joins import join_lookup, join_salted
+from hoplake.plans.listings import BREWERY_TYPES, is_known
 from hoplake.plans.maps import COORDINATES, TOWN_CENTRE, is_located, points_in_towns
 from hoplake.schemas import PLACE, TOWN
+from hoplake.sources.scratch import materialize_and_count
 
 
-def _is_known(place: Column) -> Column:
-    return is_present(place) & (place != UNKNOWN)
+def _province() -> Column:
+    """The province as cleaning would spell a state; null unless it names one."""
+    province = F.upper(F.trim("state_province"))
+    return F.when(is_known(province), province)
 
 
 def proposed_states(silver: DataFrame) -> DataFrame:
     """For every row without a known state: its province, or else its city's commonest state."""
     city = ["country", "city"]
-    has_state = _is_known(F.col("state"))
-    province = F.upper(F.trim("state_province"))
-    stateless = silver.where(~has_state).select(
-        "id", *city, F.when(_is_known(province), province).alias("by_province")
-    )
+    has_state = is_known("state")
+    stateless = silver.where(~has_state).select("id", *city, _province().alias("by_province"))
     usual_states = (
-        silver.where(has_state & _is_known(F.col("country")) & is_present("city"))
+        silver.where(has_state & is_known("country") & is_present("city"))
         .groupBy(*TOWN)
         .agg(F.count("*").alias("rows"))
         .groupBy(city)
@@ -124,6 +126,44 @@ def proposed_coordinates(silver: DataFrame, max_km: float, min_points: int) -> D
     )
 
 
+def repaired(silver: DataFrame, max_edits: int, max_km: float, min_points: int) -> DataFrame:
+    """Every row with the proposed type, city, state and position in place of its own.
+
+    ``repaired_fields`` names the columns that changed, and is null if none did. The coordinates'
+    text stays as delivered. Only faulty values are looked up, so the lookups tend to be short.
+    """
+    by_city = proposed_states(silver).where("filled_from = 'city'")
+    respelled = city_spellings(silver).where("city != canonical_city")
+    moved = proposed_coordinates(silver, max_km, min_points)
+    position = ["proposed_latitude", "proposed_longitude"]
+    rows = _look_up(silver, type_spellings(silver, max_edits), ["brewery_type"], ["proposed_type"])
+    rows = _look_up(rows, respelled, TOWN, ["canonical_city"])
+    rows = _look_up(rows, by_city, ["country", "city"], ["filled_state"])
+    rows = _look_up(rows, moved, ["id", *TOWN, "latitude", "longitude"], position)
+
+    proposals = {
+        "brewery_type": F.col("proposed_type"),
+        "city": F.col("canonical_city"),
+        "state": F.when(~is_known("state"), F.coalesce(_province(), "filled_state")),
+        "valid_longitude": F.col("proposed_longitude"),
+        "valid_latitude": F.col("proposed_latitude"),
+    }
+    values = {name: F.coalesce(proposal, name) for name, proposal in proposals.items()}
+    changed = [F.when(~value.eqNullSafe(F.col(name)), name) for name, value in values.items()]
+    values["repaired_fields"] = empty_to_null(F.concat_ws(",", *changed))
+    return rows.withColumns(values).select(*silver.columns, "repaired_fields")
+
+
+def _look_up(
+    rows: DataFrame, proposals: DataFrame, keys: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Add the ``columns`` that the ``keys`` determine in ``proposals``. Null matches null."""
+    key = F.struct(*keys).alias("_key")
+    lookup, count = materialize_and_count(proposals.select(key, *columns).distinct())
+    keyed = rows.select("*", key)
+    return join_lookup(keyed, lookup, ["_key"], "left", lookup_rows=count).drop("_key")
+
+
 def address_components(silver: DataFrame) -> DataFrame:
     """Every row's standard address in parts; a missing unit is looked for on the further lines."""
     parts = split_address(silver, "valid_address", further_lines=("address_2", "address_3"))

@@ -34,3 +34,9 @@ def catalog() -> dict[str, Query]:
         for name, function in inspect.getmembers(topic, inspect.isfunction)
         if function.__module__ == topic.__name__ and not name.startswith("_")
     }
+
+
+def parameters(query: Query) -> list[inspect.Parameter]:
+    """What a caller may set besides the session and the directory."""
+    declared = inspect.signature(query).parameters.values()
+    return [parameter for parameter in declared if parameter.default is not parameter.empty]

@@ -27,7 +27,11 @@ def _stored_by_place(spark: SparkSession, data_dir: str) -> Layer:
 
 
 def silver_clean(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Clean the raw layer from the run date on and return the stored rows."""
+    """Clean the raw layer from the run date on and return the stored rows.
+
+    Consumers get one spelling of types and places, checked coordinates and one address. Rows
+    without an id or a name are dropped, repeats stay, and earlier dates are not read.
+    """
     bronze = bronze_layer(spark, new_path(spark, "bronze"))
     silver = silver_layer(spark, new_path(spark, "silver"))
     bronze.write(BRONZE_LISTINGS.read(spark, data_dir), rebalance=False)
@@ -38,7 +42,11 @@ def silver_clean(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
 def silver_replace_places(
     spark: SparkSession, data_dir: str, run_date: date = date(2024, 1, 31)
 ) -> DataFrame:
-    """Write a cleaned load over the places it touches and count each place's rows by date."""
+    """Write a cleaned load over the places it touches and count each place's rows by date.
+
+    A load that covers a few states need not rewrite the others. A listing that moved can then stand
+    in both places; ``silver_upsert`` avoids that.
+    """
     layer = _stored_by_place(spark, data_dir)
     due = BRONZE_LISTINGS.read(spark, data_dir).where(F.col("ingestion_date") >= run_date)
     layer.write(clean_listings(due), Overwrite.DYNAMIC)
@@ -46,7 +54,11 @@ def silver_replace_places(
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the raw loads into the cleaned layer by id and tell what became of each listing."""
+    """Merge the raw loads into the cleaned layer by id and tell what became of each listing.
+
+    The layer then holds each listing once, in its latest state, and a late old row never wins. One
+    row per id, marked as inserted, updated or kept.
+    """
     layer = _stored_by_place(spark, data_dir)
     actions = merge_loads(BRONZE_LISTINGS.read(spark, data_dir), layer.path)
     merged = layer.read().select("id", "name", "brewery_type", *TOWN, "ingestion_timestamp")
@@ -56,48 +68,99 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_country_scan(
     spark: SparkSession, data_dir: str, country: str = "OSTMARROW"
 ) -> DataFrame:
-    """Read one country's listings from the stored layer, opening no other country's files."""
+    """Read one country's listings from the stored layer, opening no other country's files.
+
+    This is what the folders by country and state are for. State names that look like numbers come
+    back as the text they were.
+    """
     return _stored_by_place(spark, data_dir).read().where(F.col("country") == country)
 
 
 def silver_run_counters(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Account for each load date's rows in a cleaning run: too old, incomplete or kept."""
+    """Account for each load date's rows in a cleaning run: too old, incomplete or kept.
+
+    It answers where the rows went between the raw and the cleaned layer. One row per load date,
+    whose four classes add up to ``rows_in``.
+    """
     return cleaning_counters(BRONZE_LISTINGS.read(spark, data_dir), run_date)
 
 
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the raw rows that cleaning drops and return them with the reason."""
+    """Quarantine the raw rows that cleaning drops and return them with the reason.
+
+    They can then be fixed at the source instead of vanishing. The rows are unchanged; the reason
+    tells whether the id or the name was null or empty.
+    """
     bronze = BRONZE_LISTINGS.read(spark, data_dir)
     return quarantine_rejects(bronze, new_path(spark, "rejects")).read()
 
 
 def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the values that each cleaning rule changes in each column."""
+    """Count the values that each cleaning rule changes in each column.
+
+    A rule that suddenly changes many values shows that the source has changed. One row per cleaned
+    column, counted over the rows that cleaning keeps.
+    """
     return impact(BRONZE_LISTINGS.read(spark, data_dir), LISTING_RULES)
 
 
 def fill_unknown_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a state for every listing that has none."""
+    """Propose a state for every listing that has none.
+
+    Such listings drop out of every report by state. The proposal is the row's own province, or else
+    the commonest state of its city; ``filled_from`` tells which.
+    """
     return repairs.proposed_states(SILVER_LISTINGS.read(spark, data_dir))
 
 
 def city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map every spelling of a city to its commonest one."""
+    """Map every spelling of a city to its commonest one.
+
+    Case, accents and punctuation otherwise split a city's counts. One row per spelling in a state;
+    typos count as other cities.
+    """
     return repairs.city_spellings(SILVER_LISTINGS.read(spark, data_dir))
 
 
 def type_spellings(spark: SparkSession, data_dir: str, max_edits: int = 1) -> DataFrame:
-    """Map every stray spelling of a brewery type to the documented type it may mean."""
+    """Map every stray spelling of a brewery type to the documented type it may mean.
+
+    Each stray spelling is a group of its own in the counts. One row per stored type that is not
+    documented; the proposal is null if no type is within ``max_edits``.
+    """
     return repairs.type_spellings(SILVER_LISTINGS.read(spark, data_dir), max_edits)
 
 
 def coordinate_repairs(
     spark: SparkSession, data_dir: str, max_km: float = 50.0, min_points: int = 5
 ) -> DataFrame:
-    """Propose the position that misformatted, unsigned or swapped coordinates were meant to be."""
+    """Propose the position that misformatted, unsigned or swapped coordinates were meant to be.
+
+    Most unusable positions are sound ones written badly. A reading is proposed only if it lands
+    within ``max_km`` of the centre of the listing's town.
+    """
     return repairs.proposed_coordinates(SILVER_LISTINGS.read(spark, data_dir), max_km, min_points)
 
 
+def silver_repaired(
+    spark: SparkSession,
+    data_dir: str,
+    max_edits: int = 1,
+    max_km: float = 50.0,
+    min_points: int = 5,
+) -> DataFrame:
+    """Apply the proposed types, city spellings, states and positions to the cleaned rows.
+
+    Counts and maps built on the result no longer lose or split the faulty listings. Every row is
+    kept, and ``repaired_fields`` names what was changed in it.
+    """
+    return repairs.repaired(SILVER_LISTINGS.read(spark, data_dir), max_edits, max_km, min_points)
+
+
 def address_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each address into house number, street name, street kind and unit."""
+    """Split each address into house number, street name, street kind and unit.
+
+    Parts with their abbreviations spelled out can be compared where whole lines cannot. One row per
+    cleaned row; a part that the address lacks is null.
+    """
     return repairs.address_components(SILVER_LISTINGS.read(spark, data_dir))

@@ -17,14 +17,22 @@ from hoplake.sources.tables import BRONZE_LISTINGS, SILVER_LISTINGS
 def gold_aggregate(
     spark: SparkSession, data_dir: str, run_date: date = date(2024, 1, 31)
 ) -> DataFrame:
-    """Store the counts per type and town under the run date and return them."""
+    """Store the counts per type and town under the run date and return them.
+
+    This is the table that dashboards read. It counts rows as stored, so repeats count and null is a
+    value. The job also logs the largest groups and the headline figures.
+    """
     path = new_path(spark, "gold")
     gold.count_listings(SILVER_LISTINGS.read(spark, data_dir), path, run_date)
     return gold_layer(spark, path).read()
 
 
 def gold_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the number of breweries, of brewery types and of breweries with a website."""
+    """Give the number of breweries, of brewery types and of breweries with a website.
+
+    They show at a glance whether a run looks like the last one. Always one row; a null type counts
+    as a type.
+    """
     per_type = counts.group_counts(SILVER_LISTINGS.read(spark, data_dir), ["brewery_type"])
     return counts.headline_figures(per_type)
 
@@ -32,18 +40,30 @@ def gold_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_top_groups(
     spark: SparkSession, data_dir: str, limit: int = gold.LARGEST_GROUPS
 ) -> DataFrame:
-    """Rank the largest groups of breweries by type and town."""
+    """Rank the largest groups of breweries by type and town.
+
+    They show where the directory is concentrated. Ties go by type and place, so the same data
+    always gives the same ranking.
+    """
     return counts.largest_groups(counts.group_counts(SILVER_LISTINGS.read(spark, data_dir)), limit)
 
 
 def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the counts of every load date in the raw history and return them."""
+    """Store the counts of every load date in the raw history and return them.
+
+    The daily run counts only its own date; this fills in the past, or redoes it after a rule
+    changed. Each date is cleaned and counted alone, and replaces only its own folder.
+    """
     bronze = BRONZE_LISTINGS.read(spark, data_dir)
     return gold.backfill_counts(bronze, new_path(spark, "gold")).read()
 
 
 def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update stored counts of current listings from the raw loads; show them before and after."""
+    """Update stored counts of current listings from the raw loads; show them before and after.
+
+    Each id counts once, in the group of its latest row, and only listings that are new or moved
+    change the counts. One row per type and state that has listings afterwards.
+    """
     running = RunningCounts(spark, new_path(spark, "running-counts"))
     running.apply(SILVER_LISTINGS.read(spark, data_dir))
     before = running.read().withColumnRenamed("breweries_qty", "qty_before")
@@ -53,26 +73,46 @@ def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count breweries with subtotals for city, state, country and world."""
+    """Count breweries with subtotals for city, state, country and world.
+
+    Distinct listings cannot be summed, so a report that drills down needs every level computed.
+    ``place_level`` and ``all_types`` tell a subtotal's nulls from stored ones.
+    """
     return counts.place_rollup(SILVER_LISTINGS.read(spark, data_dir))
 
 
 def type_mix_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each state's mix of brewery types with its country's."""
+    """Compare each state's mix of brewery types with its country's.
+
+    It shows what is typical of a state, whatever its size. One row per state and type; a
+    ``concentration`` above 1 means that the type is commoner there than nationwide.
+    """
     return counts.type_mix(SILVER_LISTINGS.read(spark, data_dir))
 
 
 def top_cities_per_state(spark: SparkSession, data_dir: str, per_state: int = 3) -> DataFrame:
-    """Name the cities with the most listings in every state."""
+    """Name the cities with the most listings in every state.
+
+    They show how far a state's breweries gather in a few places. Listings are distinct ids, so
+    repeated rows cannot lift a city.
+    """
     return counts.top_cities(SILVER_LISTINGS.read(spark, data_dir), per_state)
 
 
 def contact_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per country and type the breweries with a website, phone, address and position."""
+    """Count per country and type the breweries with a website, phone, address and position.
+
+    It tells whether the directory is complete enough for a mailing, a call or a map. Only presence
+    is tested, not form.
+    """
     return counts.contact_coverage(SILVER_LISTINGS.read(spark, data_dir))
 
 
 def approx_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of the ids per load date and country, and estimate distinct ids from them."""
+    """Store a sketch of the ids per load date and country, and estimate distinct ids from them.
+
+    Sketches can be merged, so any span of dates is answered without the raw rows. One row per date
+    and country, with the ids on that date and up to it.
+    """
     bronze = BRONZE_LISTINGS.read(spark, data_dir)
     return sketches.ids_by_date(gold.summarize_ids(bronze, new_path(spark, "id-summaries")).read())

@@ -1,43 +1,114 @@
 """Queries on how the directory changes from load to load."""
 
+from collections.abc import Sequence
+from datetime import UTC, date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hoplake.jobs.silver import store_history
+from hoplake.jobs.history import as_of, extend_history, rebuild_history
 from hoplake.plans import history
 from hoplake.sources.scratch import new_path
 from hoplake.sources.tables import BRONZE_LISTINGS
 
 
 def load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ids added, removed or changed on each load date."""
+    """List the ids added, removed or changed on each load date.
+
+    The source serves only full copies; this turns them into a feed that consumers can apply. One
+    row per date and id that differs, naming the fields that changed.
+    """
     return history.change_feed(BRONZE_LISTINGS.read(spark, data_dir))
 
 
 def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every version of each listing with its time span and return them."""
-    return store_history(BRONZE_LISTINGS.read(spark, data_dir), new_path(spark, "history")).read()
+    """Store every version of each listing with its time span and return them.
+
+    The cleaned layer knows only the present. A version starts when the name, type, city, phone or
+    website changes; absence from a load ends none.
+    """
+    layer = rebuild_history(BRONZE_LISTINGS.read(spark, data_dir), new_path(spark, "history"))
+    return layer.read().drop("closed_on")
+
+
+def history_incremental(
+    spark: SparkSession, data_dir: str, run_date: date = date(2024, 1, 15)
+) -> DataFrame:
+    """Extend the stored versions by the loads from the run date on, and return them all.
+
+    A daily run then reads only the new loads and the current versions, however long the history is.
+    The result equals that of ``listing_history``.
+    """
+    bronze, path = BRONZE_LISTINGS.read(spark, data_dir), new_path(spark, "history")
+    rebuild_history(bronze.where(F.col("ingestion_date") < run_date), path)
+    return extend_history(bronze, path).read().drop("closed_on")
+
+
+def listings_as_of(
+    spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 1, 15, 12, tzinfo=UTC)
+) -> DataFrame:
+    """Give each listing as it was known at a moment in the past.
+
+    An earlier report can be reproduced from it. One row per id that had been seen by ``moment``,
+    with the version that held then.
+    """
+    layer = rebuild_history(BRONZE_LISTINGS.read(spark, data_dir), new_path(spark, "history"))
+    return as_of(layer, moment).drop("closed_on")
 
 
 def type_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the moves of listings from one brewery type to another."""
+    """Count the moves of listings from one brewery type to another.
+
+    They show planned breweries opening and open ones closing. One row per pair of types; a load
+    that lacks the type is skipped, not counted as a move.
+    """
     return history.type_transitions(BRONZE_LISTINGS.read(spark, data_dir))
 
 
 def listing_moves(spark: SparkSession, data_dir: str, min_km: float = 1.0) -> DataFrame:
-    """List the loads in which a listing's position jumped, and how far."""
+    """List the loads in which a listing's position jumped, and how far.
+
+    A jump is either a move or a slip in the coordinates; the cities before and after tell which.
+    One row per jump of more than ``min_km``.
+    """
     return history.moves(BRONZE_LISTINGS.read(spark, data_dir), min_km)
 
 
 def listing_presence_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the runs of load dates on which each id was listed."""
+    """Give the runs of load dates on which each id was listed.
+
+    An id that comes back after a short gap was skipped by paging; one that stays away was delisted.
+    One row per id and unbroken run.
+    """
     return history.presence_spans(BRONZE_LISTINGS.read(spark, data_dir))
 
 
 def gold_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each state's number of listings changes between load dates."""
+    """Show how each state's number of listings changes between load dates.
+
+    It is the trend behind the daily counts. One row per date and state with listings on that date
+    or the one before, so a state that vanished shows too.
+    """
     return history.state_growth(BRONZE_LISTINGS.read(spark, data_dir))
 
 
+def load_drift(
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str] = ("brewery_type", "country", "state"),
+) -> DataFrame:
+    """Measure how far the mix of types, countries and states moves from load date to load date.
+
+    A load can have the usual size and no gaps, and still be a different mix. One row per date and
+    column, with the value whose share changed most.
+    """
+    return history.value_drift(BRONZE_LISTINGS.read(spark, data_dir), columns)
+
+
 def best_known_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Piece together the fullest record of each listing from all loads."""
+    """Piece together the fullest record of each listing from all loads.
+
+    A load that lost a field then erases nothing. One row per id, in which each field has its latest
+    value that is not blank.
+    """
     return history.best_known_records(BRONZE_LISTINGS.read(spark, data_dir))

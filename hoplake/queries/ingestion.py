@@ -19,21 +19,33 @@ def _landed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def lake_run(spark: SparkSession, data_dir: str, run_date: date = date(2024, 2, 1)) -> DataFrame:
-    """Take the landed pages through all four layers and return the stored counts."""
+    """Take the landed pages through all four layers and return the stored counts.
+
+    This is the daily job. Each step reads what the one before stored, so any of them can be run
+    again alone. One row per type and town, counting the runs started from ``run_date`` on.
+    """
     paths = LakePaths.under(new_path(spark, "lake"))
     run_lake(*_landed(spark, data_dir), paths, run_date)
     return gold_layer(spark, paths.gold).read()
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all landed pages into a raw layer and return its rows."""
+    """Load all landed pages into a raw layer and return its rows.
+
+    The raw layer keeps records as delivered, so that cleaning can be redone without fetching again.
+    One row per record of each page's last usable response, stamped with its run's start.
+    """
     path = new_path(spark, "bronze")
     bronze.ingest(*_landed(spark, data_dir), path)
     return bronze_layer(spark, path).read()
 
 
 def bronze_ingest_capped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each run up to its record cap and list the records that were kept."""
+    """Load each run up to its record cap and list the records that were kept.
+
+    A cap keeps trial runs small. Records count in page order, so the cut may fall inside a page;
+    ``record_no`` is a record's rank in its run.
+    """
     path = new_path(spark, "bronze")
     bronze.ingest_within_run_caps(*_landed(spark, data_dir), path)
     kept = bronze.traced_bronze_layer(spark, path).read()
@@ -46,14 +58,22 @@ def bronze_ingest_table(
     table: str = "silver_listings",
     loaded_at: datetime = datetime(2024, 1, 31, 12, tzinfo=UTC),
 ) -> DataFrame:
-    """Load a dump of listings with whatever columns it has as one raw load, and return its rows."""
+    """Load a dump of listings with whatever columns it has as one raw load, and return its rows.
+
+    This seeds a lake from an export instead of a fetch. Columns are matched by name: missing ones
+    become null, extra ones are dropped and all others turn into text.
+    """
     path = new_path(spark, "bronze")
     bronze.ingest_table(spark.read.parquet(f"{data_dir}/{table}.parquet"), path, loaded_at)
     return bronze_layer(spark, path).read()
 
 
 def bronze_replace_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the pages over an existing raw layer, date by date, and count each load in it."""
+    """Load the pages over an existing raw layer, date by date, and count each load in it.
+
+    Fetching a date again must not cost the rest of the history: only dates that get new rows lose
+    their old ones. One row per load stamp, with its rows and distinct ids.
+    """
     layer = bronze_layer(spark, new_path(spark, "bronze"))
     layer.write(BRONZE_LISTINGS.read(spark, data_dir), rebalance=False)
     bronze.ingest(*_landed(spark, data_dir), layer.path, overwrite=Overwrite.DYNAMIC)
@@ -62,41 +82,69 @@ def bronze_replace_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_even_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
-    """Store the raw rows in shards of equal size and count each shard."""
+    """Store the raw rows in shards of equal size and count each shard.
+
+    Dates and states differ widely in size, so work that is divided by them ends unevenly; work that
+    is divided by shard does not. One row per shard, empty ones included.
+    """
     raw = BRONZE_LISTINGS.read(spark, data_dir)
     return bronze.write_shards(raw, new_path(spark, "shards"), shards)
 
 
 def page_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export each page's last answer as a file and read the folder back as records."""
+    """Export each page's last answer as a file and read the folder back as records.
+
+    Pages that other tools saved can be read this way. One row per record, with the run and page
+    from its file's path; malformed files are reported and give none.
+    """
     folder = new_path(spark, "pages")
     write_page_files(fetches.latest_bodies(LISTING_PAGES.read(spark, data_dir)), folder)
     return scan_page_files(spark, folder).records
 
 
 def fetch_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each run's responses as failed, malformed, superseded or used."""
+    """Count each run's responses as failed, malformed, superseded or used.
+
+    A run's records can be trusted only once every response is accounted for. One row per run, in
+    which the four outcomes add up to the responses.
+    """
     responses, runs = _landed(spark, data_dir)
     return fetches.run_audit(fetches.page_ledger(responses), runs)
 
 
 def missing_page_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ranges of pages that each run has to fetch again."""
+    """List the ranges of pages that each run has to fetch again.
+
+    A page that failed or never landed leaves a silent hole in the load. One row per run and
+    unbroken range of such pages, up to the highest page that the run asked for.
+    """
     return fetches.missing_page_ranges(fetches.page_ledger(LISTING_PAGES.read(spark, data_dir)))
 
 
 def page_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the keys and JSON types that each run delivered, declared or not."""
+    """Count the keys and JSON types that each run delivered, declared or not.
+
+    The fixed all-text schema hides new keys, missing keys and changed types; this shows them before
+    they cost data. One row per run, key and type.
+    """
     return fetches.schema_drift(LISTING_PAGES.read(spark, data_dir))
 
 
 def fetch_outages(
     spark: SparkSession, data_dir: str, max_gap_seconds: int = 60, min_failures: int = 2
 ) -> DataFrame:
-    """Find the bursts of failed requests in each run."""
+    """Find the bursts of failed requests in each run.
+
+    Failures that come together point to an outage or a rate limit, not to a bad page. One row per
+    burst, which ends after ``max_gap_seconds`` without a failure.
+    """
     return fetches.outages(LISTING_PAGES.read(spark, data_dir), max_gap_seconds, min_failures)
 
 
 def page_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ids that one run got on several pages, a sign that paging skipped others."""
+    """List the ids that one run got on several pages, a sign that paging skipped others.
+
+    A listing that shifts while it is read repeats some records and skips as many others. One row
+    per run and id, with the span of pages it was on.
+    """
     return fetches.ids_on_several_pages(LISTING_PAGES.read(spark, data_dir))

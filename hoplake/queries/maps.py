@@ -10,36 +10,60 @@ from hoplake.sources.tables import SILVER_LISTINGS
 
 
 def map_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count breweries per map cell at three zoom levels."""
+    """Count breweries per map cell at three zoom levels.
+
+    A map can draw these cells instead of every listing. One row per zoom level and cell that has
+    located rows, with its commonest type.
+    """
     return maps.grid_density(SILVER_LISTINGS.read(spark, data_dir))
 
 
 def approx_place_extents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each state's centre and extent from quantiles of its coordinates."""
+    """Estimate each state's centre and extent from quantiles of its coordinates.
+
+    One stray position would ruin a frame drawn from the extremes. One row per state, with the 5th,
+    50th and 95th percentile of each axis.
+    """
     return maps.place_extents(SILVER_LISTINGS.read(spark, data_dir))
 
 
 def coordinate_outliers(
     spark: SparkSession, data_dir: str, max_km: float = 50.0, min_points: int = 5
 ) -> DataFrame:
-    """Flag the positions that lie far from the town they name."""
+    """Flag the positions that lie far from the town they name.
+
+    Swapped or unsigned coordinates pass every range check. A town's centre is the median of its
+    points, and towns with fewer than ``min_points`` are not judged.
+    """
     return maps.far_from_town(SILVER_LISTINGS.read(spark, data_dir), max_km, min_points)
 
 
 def nearest_breweries(spark: SparkSession, data_dir: str, within_km: float = 10.0) -> DataFrame:
-    """Find each brewery's nearest other brewery."""
+    """Find each brewery's nearest other brewery.
+
+    It suggests the next stop, and a distance of zero hints at a duplicate. One row per located id;
+    the neighbour is null if there is none ``within_km``.
+    """
     return nearest_neighbours(maps.positions(SILVER_LISTINGS.read(spark, data_dir)), within_km)
 
 
 def brewery_districts(
     spark: SparkSession, data_dir: str, radius_km: float = 0.5, min_breweries: int = 4
 ) -> DataFrame:
-    """Find the districts in which breweries stand within walking distance of each other."""
+    """Find the districts in which breweries stand within walking distance of each other.
+
+    Districts follow the breweries, not city borders. One row per located id: a core of a district,
+    an edge that is close to a core, or alone.
+    """
     positions = maps.positions(SILVER_LISTINGS.read(spark, data_dir))
     clusters = density_clusters(positions, radius_km, min_breweries)
     return clusters.withColumnsRenamed({"cluster": "district_id", "size": "district_size"})
 
 
 def service_hubs(spark: SparkSession, data_dir: str, hubs: int = 20) -> DataFrame:
-    """Divide the breweries into regions around hubs."""
+    """Divide the breweries into regions around hubs.
+
+    Visits and deliveries can be planned by region. One row per located id, with its nearest hub and
+    the distance to it.
+    """
     return place_hubs(maps.positions(SILVER_LISTINGS.read(spark, data_dir)), hubs)

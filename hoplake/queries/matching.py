@@ -7,20 +7,36 @@ from hoplake.sources.tables import MATCH_REVIEWS, SILVER_LISTINGS
 
 
 def near_duplicate_listings(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
-    """Pair the ids that have almost the same name in the same town."""
+    """Pair the ids that have almost the same name in the same town.
+
+    A business that was entered twice has two ids, so the duplicates metric misses it. Every pair
+    within ``max_edits`` is found, however large the town.
+    """
     return matching.near_duplicates(SILVER_LISTINGS.read(spark, data_dir), max_edits)
 
 
 def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the ids that are linked by shared phone numbers and addresses."""
+    """Cluster the ids that are linked by shared phone numbers and addresses.
+
+    This finds one business under unlike names. One row per id; a cluster is named after its least
+    id, and an id without links is a cluster of one.
+    """
     return matching.linked_clusters(SILVER_LISTINGS.read(spark, data_dir))
 
 
 def website_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the web hosts that listings in several towns share."""
+    """List the web hosts that listings in several towns share.
+
+    Such a host belongs to a chain or a platform, so it is weak evidence that two listings are the
+    same. One row per host.
+    """
     return matching.shared_hosts(SILVER_LISTINGS.read(spark, data_dir))
 
 
 def verdict_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the verdicts "different" that a chain of verdicts "same" contradicts."""
+    """List the verdicts "different" that a chain of verdicts "same" contradicts.
+
+    One verdict of each such loop is wrong and would mislead the match model. One row per
+    contradicted review.
+    """
     return matching.conflicting_verdicts(MATCH_REVIEWS.read(spark, data_dir))

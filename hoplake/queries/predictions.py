@@ -4,23 +4,46 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoplake.models.anomalies import oddest_listings
 from hoplake.models.brewery_type import learn_types
-from hoplake.models.same_listing import learn_matches
+from hoplake.models.same_listing import learn_matches, propose_duplicates
 from hoplake.sources.scratch import new_path
 from hoplake.sources.tables import MATCH_REVIEWS, SILVER_LISTINGS
 
 
 def predict_brewery_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn brewery types and propose one for every id."""
+    """Learn brewery types and propose one for every id.
+
+    Listings without a type are missing from every count by type. The model is stored for later
+    loads, and its accuracy on held-out ids is logged.
+    """
     silver = SILVER_LISTINGS.read(spark, data_dir)
     return learn_types(silver, new_path(spark, "type-model")).predictions
 
 
 def predict_same_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from manual verdicts which pairs are the same business, and score every pair."""
+    """Learn from manual verdicts which pairs are the same business, and score every pair.
+
+    Open reviews can then be settled or ordered by doubt. The model is stored for later pairs, and
+    its precision and recall on held-out verdicts are logged.
+    """
     reviews, silver = MATCH_REVIEWS.read(spark, data_dir), SILVER_LISTINGS.read(spark, data_dir)
     return learn_matches(reviews, silver, new_path(spark, "match-model")).predictions
 
 
+def duplicate_proposals(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
+    """Score the pairs of similar names that have no review yet with the learned match model.
+
+    Similar names alone also pair a chain's branches. A high ``same_probability`` marks a pair to
+    merge, and one near 0.5 the pair most worth a verdict.
+    """
+    reviews, silver = MATCH_REVIEWS.read(spark, data_dir), SILVER_LISTINGS.read(spark, data_dir)
+    learned = learn_matches(reviews, silver, new_path(spark, "match-model"))
+    return propose_duplicates(learned.model, reviews, silver, max_edits)
+
+
 def listing_anomaly_scores(spark: SparkSession, data_dir: str, per_country: int = 100) -> DataFrame:
-    """Rank each country's oddest listings among those that pass the fixed checks."""
+    """Rank each country's oddest listings among those that pass the fixed checks.
+
+    Fixed checks find only the faults that someone foresaw. The score sums how rare a listing's
+    traits are in its country, and each row names the trait that adds most.
+    """
     return oddest_listings(SILVER_LISTINGS.read(spark, data_dir), per_country)

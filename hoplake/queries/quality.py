@@ -22,7 +22,11 @@ NEARLY_UNIQUE = ("id", "name", "postal_code", "phone", "website_url")
 def quality_report(
     spark: SparkSession, data_dir: str, run_date: date = date(2024, 1, 31)
 ) -> DataFrame:
-    """Store the cleaned layer's duplicate and null metrics and return them."""
+    """Store the cleaned layer's duplicate and null metrics and return them.
+
+    They are the record by which runs are compared, and never stop one. Always six rows: the ids
+    that occur more than once, and the nulls in five columns.
+    """
     path = new_path(spark, "quality")
     record_metrics(SILVER_LISTINGS.read(spark, data_dir), path, run_date)
     return quality_layer(spark, path).read()
@@ -35,37 +39,61 @@ def validate_composite_key(
     unique_keys: Sequence[str] = ("l_orderkey", "l_linenumber"),
     not_null: Sequence[str] = ("l_partkey", "l_quantity", "l_returnflag", "l_shipdate"),
 ) -> DataFrame:
-    """Run the uniqueness and null checks on any table of the directory."""
+    """Run the uniqueness and null checks on any table of the directory.
+
+    The checks know nothing of listings, so other tables can be held to the same standard. One row
+    per check; an empty list skips its check.
+    """
     rows = spark.read.parquet(f"{data_dir}/{table}.parquet")
     return validate(rows, Checks(unique_keys, not_null))
 
 
 def quality_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the cleaned rows with an unknown type, a malformed field or an impossible position."""
+    """Count the cleaned rows with an unknown type, a malformed field or an impossible position.
+
+    Cleaning and the null checks let all of these through. One row per rule, in the form of the
+    standard metrics.
+    """
     return validate(SILVER_LISTINGS.read(spark, data_dir), VALUE_CHECKS)
 
 
 def quality_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the metrics of every load date, before and after cleaning, and return them."""
+    """Store the metrics of every load date, before and after cleaning, and return them.
+
+    Side by side they show which faults cleaning removes and since when a fault exists. Six rows per
+    layer and date; a date that is run again replaces only itself.
+    """
     bronze = BRONZE_LISTINGS.read(spark, data_dir)
     return backfill_metrics(bronze, new_path(spark, "quality")).read()
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the load dates that pass the checks, quarantine the rest and give the verdicts."""
+    """Publish the load dates that pass the checks, quarantine the rest and give the verdicts.
+
+    Consumers then never see a broken load. A date passes if incomplete rows, repeated ids and null
+    types each stay within a tenth of its rows, and it moves as a whole.
+    """
     bronze = BRONZE_LISTINGS.read(spark, data_dir)
     return gate_loads(bronze, new_path(spark, "published"), new_path(spark, "quarantine"))
 
 
 def quality_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break the quality checks down by country and state."""
+    """Break the quality checks down by country and state.
+
+    Totals hide a single bad or oversized folder. One row per place, with its share of the layer and
+    the ids that it repeats or shares with other places.
+    """
     return quality.faults_by_place(SILVER_LISTINGS.read(spark, data_dir))
 
 
 def quality_regressions(
     spark: SparkSession, data_dir: str, baseline_dates: int = 3, max_rise_pct: int = 5
 ) -> DataFrame:
-    """Raise an alarm where a load date lacks a field far more often than the dates before."""
+    """Raise an alarm where a load date lacks a field far more often than the dates before.
+
+    A field that the source stops sending breaks no fixed check. One row per date and field,
+    compared with the pooled ``baseline_dates`` before it.
+    """
     bronze = BRONZE_LISTINGS.read(spark, data_dir)
     return quality.missing_value_alarms(bronze, baseline_dates, max_rise_pct)
 
@@ -73,46 +101,87 @@ def quality_regressions(
 def load_volume_alarms(
     spark: SparkSession, data_dir: str, baseline_dates: int = 3, max_change_pct: int = 50
 ) -> DataFrame:
-    """Raise an alarm where a load date brings far fewer or more rows of a country than usual."""
+    """Raise an alarm where a load date brings far fewer or more rows of a country than usual.
+
+    A fetch that ends early looks sound row by row. One row per date and country, compared with the
+    mean of the ``baseline_dates`` before it.
+    """
     bronze = BRONZE_LISTINGS.read(spark, data_dir)
     return quality.volume_alarms(bronze, baseline_dates, max_change_pct)
 
 
 def duplicate_id_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the repeated ids and tell plain repeats from conflicting rows."""
+    """List the repeated ids and tell plain repeats from conflicting rows.
+
+    The duplicates metric gives only their number. A ``version_count`` of 1 means that the rows are
+    alike and any of them may be kept.
+    """
     return quality.duplicate_ids(SILVER_LISTINGS.read(spark, data_dir))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the cleaned layer with the newest raw load, id by id."""
+    """Compare the cleaned layer with the newest raw load, id by id.
+
+    It shows which stored listings are stale, gone from the source or not stored yet. One row per id
+    on either side.
+    """
     silver, bronze = SILVER_LISTINGS.read(spark, data_dir), BRONZE_LISTINGS.read(spark, data_dir)
     return quality.reconcile(silver, bronze)
 
 
 def postal_code_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the forms of postal code that each country uses."""
+    """Show the forms of postal code that each country uses.
+
+    The validity flag knows one country's form, so it rejects most sound codes elsewhere. One row
+    per country and form, written with 9 for a digit and A for a letter.
+    """
     return quality.postal_code_shapes(SILVER_LISTINGS.read(spark, data_dir))
 
 
+def postal_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the postal codes that are filed under more than one state.
+
+    A code belongs to one state, so either the code or the state of these rows is wrong. One row per
+    code and state other than its usual one.
+    """
+    return quality.postal_code_conflicts(SILVER_LISTINGS.read(spark, data_dir))
+
+
 def coordinate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell per country why listings have no usable position."""
+    """Tell per country why listings have no usable position.
+
+    Missing, unreadable, zero, swapped and impossible coordinates each need another fix. One row per
+    country and status.
+    """
     return quality.coordinate_statuses(SILVER_LISTINGS.read(spark, data_dir))
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every source field of the raw layer."""
+    """Profile every source field of the raw layer.
+
+    It is the first look at a new source, before rules are written for it. One row per field, with
+    its gaps, exact distinct values, greatest length and commonest value.
+    """
     return column_profile(BRONZE_LISTINGS.read(spark, data_dir), SOURCE_FIELDS)
 
 
 def approx_frequent_values(
     spark: SparkSession, data_dir: str, min_share: float = 0.005
 ) -> DataFrame:
-    """Spot placeholders and hot keys in the raw fields that should be nearly unique."""
+    """Spot placeholders and hot keys in the raw fields that should be nearly unique.
+
+    Such values make false matches and uneven joins. Every value that at least ``min_share`` of the
+    rows hold is listed, with an estimate of its rows.
+    """
     return frequent_values(BRONZE_LISTINGS.read(spark, data_dir), NEARLY_UNIQUE, min_share)
 
 
 def review_sample(
     spark: SparkSession, data_dir: str, per_state: int = 20, seed: int = 42
 ) -> DataFrame:
-    """Draw a repeatable, weighted sample of ids from every state, to be checked by hand."""
+    """Draw a repeatable, weighted sample of ids from every state, to be checked by hand.
+
+    Small states get as many picks as large ones, and ``sample_weight`` scales the findings back up.
+    The same seed gives the same ids.
+    """
     return stratified_sample(SILVER_LISTINGS.read(spark, data_dir), PLACE, "id", per_state, seed)

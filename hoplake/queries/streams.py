@@ -15,7 +15,11 @@ def _output_and_checkpoint(spark: SparkSession) -> tuple[str, str]:
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each landed response to a raw layer exactly once."""
+    """Append each landed response to a raw layer exactly once.
+
+    Records are then there before their run has ended. One row per record of every usable response;
+    the other responses are kept in a folder beside the layer.
+    """
     path, checkpoint = _output_and_checkpoint(spark)
     responses = LISTING_PAGES.stream(spark, data_dir)
     finish(*layers.ingest(responses, path, f"{path}_unusable", checkpoint))
@@ -23,35 +27,55 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean raw rows as they arrive and append them to a cleaned layer."""
+    """Clean raw rows as they arrive and append them to a cleaned layer.
+
+    The rules are those of ``silver_clean``, without the wait for a daily run. Rows count however
+    late they are, and a restart neither loses nor doubles any.
+    """
     path, checkpoint = _output_and_checkpoint(spark)
     finish(layers.clean(BRONZE_LISTINGS.stream(spark, data_dir), path, checkpoint))
     return silver_layer(spark, path).read()
 
 
 def stream_gold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the distinct listings per load date, type and state current."""
+    """Keep the distinct listings per load date, type and state current.
+
+    Dashboards can follow a load while it arrives. An id counts once per group, even if its repeats
+    come in different batches.
+    """
     path, checkpoint = _output_and_checkpoint(spark)
     finish(listings.keep_daily_counts(BRONZE_LISTINGS.stream(spark, data_dir), path, checkpoint))
     return listings.daily_counts_layer(spark, path).read()
 
 
 def stream_latest_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table of each listing's latest state current."""
+    """Keep a table of each listing's latest state current.
+
+    Applications can look a listing up without searching the loads. One row per id, with when and
+    how often it was seen; a late older row changes only these figures.
+    """
     path, checkpoint = _output_and_checkpoint(spark)
     finish(listings.keep_latest_listings(BRONZE_LISTINGS.stream(spark, data_dir), path, checkpoint))
     return listings.latest_listings_layer(spark, path).read().drop("id_bucket")
 
 
 def stream_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the duplicate and null metrics of each load current."""
+    """Keep the duplicate and null metrics of each load current.
+
+    A bad load shows while it still arrives. Six rows per load stamp; repeated ids are found across
+    batches.
+    """
     path, checkpoint = _output_and_checkpoint(spark)
     finish(monitors.keep_load_metrics(BRONZE_LISTINGS.stream(spark, data_dir), path, checkpoint))
     return monitors.load_metrics_layer(spark, path).read().drop("day")
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each run's failures, throttling and retries per ten minutes current."""
+    """Keep each run's failures, throttling and retries per ten minutes current.
+
+    A fetch that is throttled or stuck on one page can be stopped early. One row per run and window;
+    late responses count in their own window.
+    """
     path, checkpoint = _output_and_checkpoint(spark)
     finish(monitors.keep_fetch_health(LISTING_PAGES.stream(spark, data_dir), path, checkpoint))
     return monitors.fetch_health_layer(spark, path).read().drop("day")

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,7 @@ from hoplake.sources.folders import Folder
 log = logging.getLogger(__name__)
 
 _RECOVERED = "recovered"
+_STREAM_LOG = "_spark_metadata"
 
 
 class Overwrite(StrEnum):
@@ -33,6 +34,10 @@ class UnfinishedRewrite(RuntimeError):
     """The layer is being rewritten, or a rewrite stopped, so it may lack rows."""
 
 
+class OwnedByStream(RuntimeError):
+    """A stream appends to the layer, and a rewrite would break the log that lists its files."""
+
+
 @dataclass(frozen=True)
 class Layer:
     """A Parquet folder, the schema it is written and read with, and its partition columns."""
@@ -48,6 +53,10 @@ class Layer:
             raise UnfinishedRewrite(f"{self.path}: let the job that rewrites it finish first")
         return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
 
+    def is_empty(self) -> bool:
+        """Whether the folder holds nothing that a scan would read. No file is opened."""
+        return all(name.startswith(("_", ".")) for name in Folder(self.spark, self.path).names())
+
     def write(
         self,
         rows: DataFrame,
@@ -73,10 +82,10 @@ class Layer:
         The partitions become a literal filter, so a scan skips the folders of all others. Their
         list is never longer than the folder listing that Spark keeps to read the layer at all.
         """
-        values = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in self.partition_by]
-        partition = F.concat_ws("\0", *values)
-        names = wanted.select(*self.partition_by).distinct().select(partition).collect()
-        return rows.where(partition.isin([name for (name,) in names]))
+        partition = self._partition_key()
+        keys = wanted.select(*self.partition_by).distinct().select(partition).collect()
+        is_wanted = partition.isin([key for (key,) in keys if key is not None])
+        return rows.where(is_wanted | partition.isNull() if (None,) in keys else is_wanted)
 
     def declared_columns(self, rows: DataFrame) -> DataFrame:
         """The layer's columns of ``rows``; a type that could not be read back is an error."""
@@ -102,7 +111,10 @@ class Layer:
 
     def prepare(self) -> None:
         """Create the folder if it is new, and finish a rewrite that an earlier job left undone."""
-        Folder(self.spark, self.path).create()
+        root = Folder(self.spark, self.path)
+        root.create()
+        if root.child(_STREAM_LOG).exists():
+            raise OwnedByStream(f"{self.path}: read it and write the rows to another layer instead")
         for folder, overwrite in self._unfinished_rewrites():
             log.warning("Finishing an interrupted rewrite of %s from %s", self.path, folder.path)
             self._write(self.rebalanced(Staged(self, folder, self.schema).rows), overwrite)
@@ -118,6 +130,13 @@ class Layer:
         )
         return written.get["rows"]
 
+    def _partition_key(self) -> Column:
+        """One value per partition. A filter on a bare column also skips Parquet row groups."""
+        if len(self.partition_by) == 1:
+            return F.col(*self.partition_by)
+        values = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in self.partition_by]
+        return F.concat_ws("\0", *values)
+
     def _staging(self) -> Folder:
         # Beside the layer, because a static overwrite clears everything inside it.
         return Folder(self.spark, f"{self.path.rstrip('/')}_staging")

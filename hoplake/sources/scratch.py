@@ -3,9 +3,11 @@
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
+from hoplake.functions.columns import named
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -34,8 +36,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
+    """``materialize``, computing the ``aggregates`` over all rows in the same pass."""
+    measured = Observation()
+    stored = materialize(rows.observe(measured, *named(aggregates)))
+    return stored, Row(**measured.get)
+
+
 def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     """``materialize``, counting the rows in the same pass."""
-    counted = Observation()
-    stored = materialize(rows.observe(counted, F.count("*").alias("rows")))
-    return stored, counted.get["rows"]
+    stored, measured = materialize_and_measure(rows, row_count=F.count("*"))
+    return stored, measured.row_count

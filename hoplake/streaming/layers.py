@@ -34,17 +34,30 @@ def ingest(
     checkpoint: str,
     interval: str | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Append each usable response's records, stamped with its time, and set the others aside."""
-    spark = responses.sparkSession
-    bronze = streamed_bronze_layer(spark, bronze_path)
-    unusable = unusable_layer(spark, unusable_path)
-    records = stamp(records_of_responses(responses, schemas.LISTING), F.col("fetched_at"))
+    """Start ``ingest_records`` and ``set_unusable_aside``; each response goes to one of them."""
     return (
-        append_to(records, bronze, f"{checkpoint}/records", interval),
-        append_to(unusable_responses(responses), unusable, f"{checkpoint}/unusable", interval),
+        ingest_records(responses, bronze_path, f"{checkpoint}/records", interval),
+        set_unusable_aside(responses, unusable_path, f"{checkpoint}/unusable", interval),
     )
 
 
+def ingest_records(
+    responses: DataFrame, bronze_path: str, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
+    """Append each usable response's records to a raw layer, stamped with the request's time."""
+    records = stamp(records_of_responses(responses, schemas.LISTING), F.col("fetched_at"))
+    layer = streamed_bronze_layer(responses.sparkSession, bronze_path)
+    return append_to(records, layer, checkpoint, interval)
+
+
+def set_unusable_aside(
+    responses: DataFrame, path: str, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep the failed and malformed responses, so that none is lost unnoticed."""
+    layer = unusable_layer(responses.sparkSession, path)
+    return append_to(unusable_responses(responses), layer, checkpoint, interval)
+
+
 def clean(
     bronze: DataFrame, silver_path: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:

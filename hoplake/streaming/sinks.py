@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hoplake.operators.joins import join_null_safe
+from hoplake.jobs.merge import upsert
 from hoplake.sources.layers import Layer, Overwrite
 from hoplake.streaming.state import state_on_disk
 
@@ -38,16 +38,11 @@ def upsert_into(
     that is delivered again leaves the same rows.
     """
 
-    def upsert(changed: DataFrame, _batch_no: int) -> None:
-        layer.prepare()
-        # The changes are read several times, but the stream's state may advance only once.
-        with layer.staged(layer.declared_columns(changed)) as staged:
-            touched = layer.in_partitions(layer.read(), staged.rows)
-            staged.add(join_null_safe(touched, staged.rows, keys, "left_anti"))
-            staged.publish(layer.rebalanced(staged.rows))
+    def store(changed: DataFrame, _batch_no: int) -> None:
+        upsert(layer, changed, keys)
 
     layer.prepare()
-    return _on_changes(aggregation, upsert, checkpoint, interval)
+    return _on_changes(aggregation, store, checkpoint, interval)
 
 
 def summarize_into(

@@ -1,13 +1,17 @@
 """The command line, run against the tests' session."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 
-from hoplake import cli
+from hoplake import cli, schemas
+from hoplake.jobs.history import history_layer
 from hoplake.queries import catalog
-from hoplake.sources.layers import bronze_layer, quality_layer, silver_layer
-from tests.support import tuples
+from hoplake.sources.layers import bronze_layer, gold_layer, quality_layer, silver_layer
+from hoplake.sources.page_files import MalformedPages
+from hoplake.streaming.listings import daily_counts_layer
+from tests.support import frame, listing, tuples
 
 
 @pytest.fixture
@@ -35,6 +39,51 @@ def test_a_lake_is_built_step_by_step_and_maintained(spark, hoplake, awkward_dir
     assert tuples(duplicates, "invalid_count", "total_count") == [(0, ids)]
 
 
+@pytest.fixture
+def raw(spark, tmp_path) -> str:
+    """Three loads of one listing; the last has lost its type."""
+    rows = [listing("a", 1), listing("a", 2, name="Renamed"), listing("a", 3, brewery_type=None)]
+    layer = bronze_layer(spark, str(tmp_path / "bronze"))
+    layer.write(frame(spark, schemas.BRONZE, rows))
+    return layer.path
+
+
+def test_loads_that_pass_the_gate_are_counted_and_versioned(spark, hoplake, raw, tmp_path):
+    passed, held, gold, history = (f"{tmp_path}/{name}" for name in "abcd")
+
+    hoplake("gate", "--bronze", raw, "--published", passed, "--quarantine", held)
+    hoplake("backfill", "gold", "--bronze", passed, "--output", gold, "--until", "2024-01-01")
+    hoplake("history", "--bronze", passed, "--output", history)
+
+    assert tuples(gold_layer(spark, gold).read(), "ingestion_date") == [(date(2024, 1, 1),)]
+    versions = history_layer(spark, history).read()
+    assert tuples(versions, "version_no", "name") == [(1, "Elk Ales"), (2, "Renamed")]
+
+
+def test_a_stream_follows_the_raw_layer(spark, hoplake, raw, tmp_path):
+    output, checkpoint = f"{tmp_path}/counts", f"{tmp_path}/checkpoint"
+
+    hoplake("stream", "counts", "--input", raw, "--output", output, "--checkpoint", checkpoint)
+
+    counts = tuples(daily_counts_layer(spark, output).read(), "ingestion_date", "breweries_qty")
+    assert counts == [(date(2024, 1, day), 1) for day in (1, 2, 3)]
+
+
+def test_page_files_are_loaded_beside_the_other_dates(spark, hoplake, raw, tmp_path):
+    pages = tmp_path / "pages"
+    pages.mkdir()
+    (pages / "page-1.json").write_text('[{"id": "b"}]')
+    # Made up for the test, and cut off on purpose.
+    (pages / "page-2.json").write_text('[{"id": "c')
+    load = ["load", "--pages", pages, "--bronze", raw, "--loaded-at", "2024-01-04T00:00Z"]
+
+    with pytest.raises(MalformedPages):
+        hoplake(*load, "--strict")
+    hoplake(*load)
+
+    assert tuples(bronze_layer(spark, raw).read(), "id") == [("a",)] * 3 + [("b",)]
+
+
 def test_a_query_takes_parameters_and_stores_its_result(spark, hoplake, awkward_dir, tmp_path):
     output = tmp_path / "result"
     parameters = ["table=fetch_runs", "unique_keys=", "not_null=run_id,max_records"]
@@ -61,3 +110,9 @@ def test_every_query_is_listed_here_and_in_the_readme(hoplake, capsys):
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == catalog().keys()
     assert all(f"| `{name}` | {summary} |" in readme for name, summary in listed.items())
+
+
+def test_a_query_is_described_with_its_parameters(hoplake, capsys):
+    hoplake("queries", "load_drift")
+
+    assert "--param columns=brewery_type,country,state" in capsys.readouterr().out

@@ -1,13 +1,34 @@
-"""Histories far longer than the sample tables have."""
+"""Histories far longer than the sample tables have, and the table of versions."""
 
 import random
 from datetime import UTC, datetime, timedelta
 
 import pytest
 
+from hoplake import schemas
+from hoplake.jobs.history import as_of, extend_history, rebuild_history
 from hoplake.queries import catalog, sql
+from hoplake.sources.layers import bronze_layer
 from tests import awkward_tables
-from tests.support import assert_same_table, listing, run_sql
+from tests.support import (
+    Interrupted,
+    assert_same_table,
+    frame,
+    interrupted_publishing,
+    listing,
+    parquet_files,
+    run_sql,
+    tuples,
+)
+
+NOON = {"ingestion_timestamp": datetime(2024, 1, 3, 12, tzinfo=UTC)}
+LOADS = [
+    [listing("a", 1), listing("b", 1), listing("gone", 1)],
+    [listing("a", 2, name="Renamed"), listing("b", 2)],
+    [listing("a", 3), listing("b", 3), listing("new", 3)],
+    [listing("b", 3, city="Aby", **NOON), listing("b", 3, city="Bru", **NOON)],
+    [listing("a", 4)],
+]
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +56,7 @@ def long_history_dir(tmp_path_factory) -> str:
     [
         "gold_growth",
         "listing_history",
+        "load_drift",
         "listing_moves",
         "listing_presence_spans",
         "load_changes",
@@ -47,3 +69,60 @@ def test_query_equals_its_sql(spark, long_history_dir, name):
     result = catalog()[name](spark, long_history_dir)
 
     assert_same_table(result.toArrow(), run_sql(long_history_dir, sql.statement(name)))
+
+
+def bronze(spark, loads: list[list[dict]]):
+    return frame(spark, schemas.BRONZE, [row for load in loads for row in load])
+
+
+@pytest.fixture(scope="module")
+def whole_history(spark, tmp_path_factory):
+    return rebuild_history(bronze(spark, LOADS), str(tmp_path_factory.mktemp("history")))
+
+
+def test_a_history_extended_load_by_load_equals_a_rebuilt_one(spark, tmp_path, whole_history):
+    for load in LOADS:
+        layer = extend_history(bronze(spark, [load]), str(tmp_path / "history"))
+    files = parquet_files(layer.path)
+
+    extend_history(bronze(spark, LOADS), layer.path)
+
+    assert tuples(layer.read()) == tuples(whole_history.read())
+    assert parquet_files(layer.path) == files
+
+
+@pytest.mark.parametrize("covered", [0, 2])
+def test_an_extension_that_stops_can_be_run_again(spark, tmp_path, whole_history, covered):
+    layer = rebuild_history(bronze(spark, LOADS[:covered]), str(tmp_path / "history"))
+    with pytest.raises(Interrupted), interrupted_publishing():
+        extend_history(bronze(spark, LOADS), layer.path)
+
+    extend_history(bronze(spark, LOADS), layer.path)
+
+    assert tuples(layer.read()) == tuples(whole_history.read())
+
+
+def test_an_extension_opens_neither_old_loads_nor_closed_versions(spark, tmp_path, whole_history):
+    raw = bronze_layer(spark, str(tmp_path / "bronze"))
+    raw.write(bronze(spark, LOADS))
+    layer = rebuild_history(bronze(spark, LOADS[:2]), str(tmp_path / "history"))
+    for folder in (f"{raw.path}/ingestion_date=2024-01-01", f"{layer.path}/closed_on=2024-01-02"):
+        (file,) = parquet_files(folder)
+        file.write_text("Made unreadable for the test.")
+
+    extend_history(raw.read(), layer.path)
+
+    now = datetime(2024, 2, 1, tzinfo=UTC)
+    assert tuples(as_of(layer, now)) == tuples(whole_history.read().where("is_current"))
+
+
+@pytest.mark.parametrize(
+    ("moment", "expected"),
+    [
+        (datetime(2023, 12, 31, tzinfo=UTC), {}),
+        (datetime(2024, 1, 2, 23, tzinfo=UTC), {"a": 2, "b": 1, "gone": 1}),
+        (datetime(2024, 1, 3, tzinfo=UTC), {"a": 3, "b": 1, "gone": 1, "new": 1}),
+    ],
+)
+def test_a_version_holds_from_its_start_until_just_before_its_end(whole_history, moment, expected):
+    assert tuples(as_of(whole_history, moment), "id", "version_no") == list(expected.items())

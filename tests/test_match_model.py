@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoplake import schemas
-from hoplake.models.same_listing import learn_matches, score_pairs
-from hoplake.queries import predictions
+from hoplake.models.same_listing import learn_matches, propose_duplicates, score_pairs
+from hoplake.queries import matching, predictions
 from hoplake.sources.tables import MATCH_REVIEWS, SILVER_LISTINGS
 from tests.support import frame, listing, table, tuples
 
@@ -85,3 +85,37 @@ def test_verdicts_of_one_kind_or_none(spark, tmp_path, verdict):
     learned = learn_matches(pairs, listings, str(tmp_path / "model"))
 
     assert tuples(learned.predictions, "predicted_same") == [(verdict,)] * 2
+
+
+def test_proposals_are_the_similar_names_without_a_review(spark, data_dir):
+    reviewed = {
+        frozenset((pair["left_id"], pair["right_id"])) for pair in table(data_dir, "match_reviews")
+    }
+    similar = tuples(matching.near_duplicate_listings(spark, data_dir))
+
+    proposals = tuples(predictions.duplicate_proposals(spark, data_dir))
+
+    assert [row[:3] for row in proposals] == [p for p in similar if set(p[:2]) not in reviewed]
+    assert all(0 <= probability <= 1 for *_, probability, _ in proposals)
+
+
+def test_proposals_tell_a_second_entry_from_a_branch(spark, reviews, learned):
+    def site(number: int) -> dict:
+        return {
+            "city": "Aby",
+            "valid_address": f"{number} {'Mill' if number == 1 else 'Elm'} Road",
+            "postal_code": f"1234{number}",
+            "phone": f"555010{number}",
+            "valid_latitude": 40 + number / 10,
+            "valid_longitude": 12.0,
+        }
+
+    rows = [listing("a", **site(1)), listing("again", **site(1)), listing("branch", **site(2))]
+
+    proposals = propose_duplicates(learned.model, reviews, frame(spark, schemas.SILVER, rows), 2)
+
+    assert tuples(proposals, "left_id", "right_id", "predicted_same") == [
+        ("a", "again", True),
+        ("a", "branch", False),
+        ("again", "branch", False),
+    ]

@@ -8,8 +8,9 @@ import pytest
 from hoplake import schemas
 from hoplake.operators.addresses import ADDRESS_PARTS, split_address
 from hoplake.plans import repairs
-from hoplake.plans.listings import BREWERY_TYPES, clean_listings
+from hoplake.plans.listings import BREWERY_TYPES, clean_listings, is_known
 from hoplake.queries import cleaning
+from hoplake.sources.scratch import materialize
 from tests.support import edit_distance, frame, listing, table, tuples
 
 
@@ -120,3 +121,65 @@ def test_nearly_all_sample_addresses_are_understood(spark, sample_dir):
     found = tuples(parts, *ADDRESS_PARTS)
     understood = [bool(number and street or unit) for number, street, _, _, unit in found]
     assert sum(understood) / len(found) == pytest.approx(1, abs=0.02)
+
+
+def test_repaired_rows_are_the_stored_ones_with_every_proposal_applied(spark, data_dir):
+    def proposals(query, keys: str, values: str) -> dict[tuple, tuple]:
+        rows = tuples(query(spark, data_dir), *keys.split(), *values.split())
+        return {row[: len(keys.split())]: row[len(keys.split()) :] for row in rows}
+
+    position_key = "id country state city latitude longitude"
+    lookups = [
+        (cleaning.type_spellings, "brewery_type", "proposed_type", ["brewery_type"]),
+        (cleaning.city_spellings, "country state city", "canonical_city", ["city"]),
+        (
+            cleaning.coordinate_repairs,
+            position_key,
+            "proposed_latitude proposed_longitude",
+            ["valid_latitude", "valid_longitude"],
+        ),
+    ]
+    stored = table(data_dir, "silver_listings")
+    expected = [dict(row) for row in stored]
+    for query, keys, values, fields in lookups:
+        found = proposals(query, keys, values)
+        for old, new in zip(stored, expected, strict=True):
+            proposed = found.get(tuple(old[key] for key in keys.split()), ())
+            new |= {field: value for field, value in zip(fields, proposed) if value is not None}
+    known = [(r["id"], r["state"]) for r in stored if r["state"] not in (None, "", "UNKNOWN")]
+    filled = cleaning.fill_unknown_state(spark, data_dir).where("filled_from != 'none'")
+
+    repaired = materialize(cleaning.silver_repaired(spark, data_dir))
+
+    assert_same_rows(
+        repaired.drop("state", "repaired_fields"),
+        frame(spark, schemas.SILVER, expected).drop("state"),
+    )
+    assert tuples(repaired.where(is_known("state")), "id", "state") == sorted(
+        known + tuples(filled, "id", "filled_state")
+    )
+
+
+def assert_same_rows(actual, expected) -> None:
+    assert actual.count() == expected.count()
+    assert actual.exceptAll(expected).isEmpty()
+
+
+def test_repaired_rows_name_the_fields_that_changed(spark):
+    sound = {"city": "Aby", "latitude": "-33.2", "longitude": "-120.2"}
+    faults = {
+        "spelled": {"brewery_type": "brew pub", "city": "ABY"},
+        "stateless": {"state": None},
+        "unsigned": {"longitude": "120.2"},
+    }
+    rows = [listing(str(number), **sound) for number in range(5)]
+    rows += [listing(key, **sound | fields) for key, fields in faults.items()]
+    silver = clean_listings(frame(spark, schemas.BRONZE, rows))
+
+    repaired = repairs.repaired(silver, max_edits=1, max_km=50, min_points=5)
+
+    assert tuples(repaired.where("repaired_fields IS NOT NULL"), "id", "repaired_fields") == [
+        ("spelled", "brewery_type,city"),
+        ("stateless", "state"),
+        ("unsigned", "valid_longitude"),
+    ]

@@ -9,8 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hoplake.jobs.compaction import compact
 from hoplake.queries import sql
-from hoplake.sources.layers import silver_layer
+from hoplake.sources.layers import OwnedByStream, silver_layer
 from hoplake.sources.tables import BRONZE_LISTINGS, LISTING_PAGES
 from hoplake.streaming import layers, listings, monitors
 from hoplake.streaming.sinks import finish
@@ -144,3 +145,15 @@ def test_a_limit_on_lateness_ignores_only_rows_beyond_it(spark, tmp_path, name,
 
     counts = {date(2024, 1, 1): 1, date(2024, 1, 19): 2, date(2024, 1, 20): 1}
     assert set(tuples(feed.layer.read(), *columns)) == set(counts.items())
+
+
+def test_a_batch_job_refuses_to_rewrite_a_layer_that_a_stream_appends_to(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "stream_silver_clean")
+    feed.arrive([listing("a")])
+    feed.arrive([listing("b")])
+    feed.run()
+
+    with pytest.raises(OwnedByStream):
+        compact(feed.layer, rows_per_file=10)
+
+    assert tuples(feed.layer.read(), "id") == [("a",), ("b",)]
