@@ -13,6 +13,7 @@ from hoplake.queries import catalog, parameters
 from hoplake.session import local_settings, start_session
 from hoplake.sources.directory import Directory
 from hoplake.sources.layers import Overwrite
+from hoplake.sources.tables import FILES_PER_BATCH
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -166,7 +167,7 @@ def _stream_options(command: ArgumentParser) -> None:
     add("--output", **_PATH, help="the table to keep current")
     add("--checkpoint", **_PATH, help="where the stream notes its progress and state")
     add("--interval", help="such as '1 minute'; without it the stream stops when it has caught up")
-    add("--files-per-batch", type=int, default=1_000)
+    add("--files-per-batch", type=int, default=FILES_PER_BATCH)
 
 
 def _query_options(command: ArgumentParser) -> None:

@@ -56,23 +56,17 @@ def _quote_small_decimals(body: Column, schema: StructType) -> Column:
     return F.when(body.rlike(r"0\.000(?<=[-:\s]0\.000)"), quoted).otherwise(body)
 
 
-def page_layouts(body: ColumnOrName) -> Column:
-    """Per object on the page its ``keys`` and the ``initials`` that tell its values' types.
+def marked_objects(body: ColumnOrName) -> Column:
+    """The page's objects as maps of text, in which keys and strings start with an extra "s".
 
-    A key given twice is listed twice. ``json_type`` names the type behind an initial.
+    The first character of a value then tells its ``json_type``. A key given twice is there twice.
     """
     marked = F.regexp_replace(body, _STRING_TOKEN, '"s$1')
-
-    def layout(entries: Column) -> Column:
-        keys = F.transform(F.map_keys(entries), lambda key: F.substr(key, F.lit(2)))
-        initials = F.transform(F.map_values(entries), lambda value: F.substring(value, 1, 1))
-        return F.struct(keys.alias("keys"), initials.alias("initials"))
-
-    return F.transform(_parse_page(marked, MapType(StringType(), StringType())), layout)
+    return _parse_page(marked, MapType(StringType(), StringType()))
 
 
 def json_type(initial: Column) -> Column:
-    """The name of the JSON type that one of ``page_layouts``' initials stands for."""
+    """The JSON type of a value in ``marked_objects``, from its first character."""
     name = F.when(initial.isNull(), "null")
     for character, type_name in _TYPE_BY_INITIAL.items():
         name = name.when(initial == character, type_name)

@@ -40,7 +40,7 @@ def compact(layer: Layer, rows_per_file: int) -> int:
     rows = layer.read().select("*", _file(), "_metadata.row_index")
     offsets = files.select("file", "offset")
     numbered = (
-        join_lookup(layer.in_partitions(rows, files), offsets, ["file"], lookup_rows=file_count)
+        join_lookup(layer.in_partitions(rows, files), offsets, ["file"])
         .withColumn("file_no", F.floor((F.col("offset") + F.col("row_index")) / rows_per_file))
         .select(*layer.schema.names, "file_no")
     )

@@ -51,10 +51,9 @@ def _traits() -> dict[str, Column]:
 
 def passing_listings(silver: DataFrame) -> DataFrame:
     """The rows of a known country in which the standard null and duplicate checks find no fault."""
-    repeated, count = repeated_keys(silver, ["id"])
     complete = reduce(and_, map(F.isnotnull, LISTING_CHECKS.not_null))
     candidates = silver.where(complete & (F.col("country") != UNKNOWN))
-    return join_lookup(candidates, repeated, ["id"], "left_anti", lookup_rows=count)
+    return join_lookup(candidates, repeated_keys(silver, ["id"]), ["id"], "left_anti")
 
 
 def describe(listings: DataFrame) -> DataFrame:
@@ -102,7 +101,7 @@ def score(described: DataFrame, habits: DataFrame) -> DataFrame:
     per_country = per_trait.groupBy("country").agg(F.map_from_entries(entries).alias("habits"))
 
     traits = _trait_names(described)
-    with_habits = join_lookup(described, per_country, ["country"], lookup_rows=habits.count())
+    with_habits = join_lookup(described, per_country, ["country"])
     oddest = F.greatest(*traits)
     return with_habits.withColumns({trait: judged(trait) for trait in traits}).select(
         *_LISTING,
@@ -115,6 +114,6 @@ def score(described: DataFrame, habits: DataFrame) -> DataFrame:
 def oddest_listings(silver: DataFrame, per_country: int) -> DataFrame:
     """Score all passing listings and return each country's highest, ranked by ``anomaly_rank``."""
     described = materialize(describe(passing_listings(silver)))
-    scored = score(described, materialize(learn_habits(described)))
+    scored = score(described, learn_habits(described))
     order = [F.desc("anomaly_score"), "id"]
     return top_per_group(scored, ["country"], order, per_country, "anomaly_rank")

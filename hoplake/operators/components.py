@@ -48,15 +48,17 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
 
 
 def _choose_parents(graph: DataFrame, seed: int) -> DataFrame:
-    """Each node's ``parent``: the first of itself and its neighbours in a seeded order."""
+    """Each node's ``parent``: the first of itself and its neighbours in a seeded order.
 
-    def ranked(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
+    Seed 0 is the nodes' own order, in which a star around its least node contracts at once.
+    """
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node) if seed else F.col(node)
 
-    first = F.least(ranked("node"), ranked("neighbour")).alias("first")
-    offers = graph.select(first, F.explode(F.array("node", "neighbour")).alias("end"))
-    parents = offers.groupBy("end").agg(F.min("first")["node"])
-    return materialize(parents.toDF("node", "parent"))
+    first = F.when(rank("node") <= rank("neighbour"), F.col("node")).otherwise(F.col("neighbour"))
+    offers = graph.select(first, F.explode(F.array("node", "neighbour"))).toDF("first", "node")
+    return materialize(offers.groupBy("node").agg(F.min_by("first", rank("first")).alias("parent")))
 
 
 def _contract(graph: DataFrame, parents: DataFrame) -> DataFrame:

@@ -2,14 +2,15 @@
 
 After Gan and Tao, "DBSCAN Revisited" (2015). Space is cut into cells so small that all points of
 a cell are close to each other. A cell with enough points consists of cores and acts as one
-*unit*; every other point is a unit of its own. A unit is named after its least id. Clusters are
-the connected components of core units that touch.
+*unit*; every other point is a unit of its own. Clusters are the connected components of core
+units that touch. Points are numbered in the order of their ids, and a unit or a cluster goes by its
+least number, which keeps the joins narrow.
 """
 
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoplake.functions.geo import AXES, cartesian, chord_km, straight_line_km, vector_length
@@ -38,40 +39,42 @@ def density_clusters(
     reach = chord_km(radius_km)
     cell_side = reach / math.sqrt(3)
     points = _assign_units(points, cell_side, min_points, max(packed_points, min_points))
-    units = materialize(_units(points, reach, min_points))
+    contacts = materialize(_contacts(points, reach, min_points))
 
-    cores = _cluster_cores(units.where("is_core"), _packed_links(points, reach, cell_side))
+    cores = _cluster_cores(points, contacts, _packed_links(points, reach, cell_side))
     edges = (
-        units.where("NOT is_core")
-        .select("unit", F.inline("touches"))
+        contacts.where("NOT is_core AND unit != other")
         .join(cores.withColumnRenamed("unit", "other"), "other")
         .groupBy("unit")
-        .agg(F.min("cluster").alias("cluster"), F.lit("edge").alias("role"))
+        .agg(F.min("least").alias("least"), F.lit("edge").alias("role"))
     )
     roles = cores.withColumn("role", F.lit("core")).unionByName(edges)
-    labelled = join_salted(points.select("id", "unit"), roles, ["unit"], "left")
-    labelled = materialize(labelled.select("id", "role", "cluster").fillna("alone", "role"))
-    sized = with_group_aggregates(labelled, ["cluster"], {"size": F.count("cluster")})
-    return sized.withColumn("size", F.nullifzero("size"))
+    labelled = join_salted(points.select("id", "number", "unit"), roles, ["unit"], "left")
+    return _name_clusters(materialize(labelled.drop("unit")))
 
 
 def _assign_units(
     points: DataFrame, cell_side: float, min_points: int, packed_points: int
 ) -> DataFrame:
-    placed = points.withColumns(cartesian(*POSITION)).select("id", *AXES)
-    placed = materialize(placed.select("*", *cell_of(F.struct(*AXES), cell_side)))
-    in_cells = with_group_aggregates(placed, CELL, {"points": F.count("*"), "least": F.min("id")})
-    unit = F.when(F.col("points") >= min_points, F.col("least")).otherwise(F.col("id"))
-    packed = F.col("points") > packed_points
-    return materialize(in_cells.select("id", *AXES, unit.alias("unit"), packed.alias("packed")))
+    numbered = points.orderBy("id").withColumn("number", F.monotonically_increasing_id())
+    placed = numbered.withColumns(cartesian(*POSITION)).select("id", "number", *AXES)
+    placed = materialize(placed).select("*", *cell_of(F.struct(*AXES), cell_side))
+    cell = {"points": F.count("*"), "least": F.min("number")}
+    unit = F.when(F.col("points") >= min_points, F.col("least")).otherwise(F.col("number"))
+    return materialize(
+        with_group_aggregates(placed, CELL, cell)
+        .withColumns({"unit": unit, "packed": F.col("points") > packed_points})
+        .drop(*CELL, *cell)
+    )
 
 
-def _units(points: DataFrame, reach: float, min_points: int) -> DataFrame:
-    """Every ``unit``, whether it ``is_core`` and, unless it is packed, the others it ``touches``.
+def _contacts(points: DataFrame, reach: float, min_points: int) -> DataFrame:
+    """Each ``unit`` that is not packed, whether it ``is_core``, and every ``other`` it touches.
 
-    Only points of cells that are not packed search, so each point is met by a bounded number.
+    A unit also touches itself. Packed units are found but do not search, so each point is met by
+    a bounded number of others, and each unit has a bounded number of contacts.
     """
-    searching = points.where("NOT packed").drop("id")
+    searching = points.where("NOT packed").select("unit", "packed", *AXES)
     packed_sites = points.where("packed").groupBy("unit", "packed", *AXES)
     packed = packed_sites.agg(F.count("*").alias("points"))
     side = _SEARCH_SIDE_IN_REACHES * reach
@@ -83,22 +86,29 @@ def _units(points: DataFrame, reach: float, min_points: int) -> DataFrame:
         .agg(F.sum("target.points"))
         .toDF("unit", "other", "other_packed", "points")
     )
-    other = F.when(F.col("other") != F.col("unit"), F.struct("other", "other_packed"))
-    # A full cell comes out as a core too, through the contact with itself.
-    searched = contacts.groupBy("unit").agg(
-        (F.sum("points") >= min_points).alias("is_core"), F.collect_list(other).alias("touches")
-    )
-    packed_units = points.where("packed AND id = unit").select("unit", F.lit(True).alias("is_core"))
-    return searched.unionByName(packed_units, allowMissingColumns=True)
+    is_core = F.sum("points").over(Window.partitionBy("unit")) >= min_points
+    return contacts.withColumn("is_core", is_core).drop("points")
 
 
-def _cluster_cores(cores: DataFrame, packed_links: DataFrame) -> DataFrame:
+def _cluster_cores(points: DataFrame, contacts: DataFrame, packed_links: DataFrame) -> DataFrame:
+    """Each core ``unit`` with the ``least`` unit of its cluster."""
+    packed = points.where("packed AND number = unit").select("unit")
+    cores = contacts.where("is_core AND unit = other").select("unit").union(packed)
     # Two units that both searched have found each other; one direction is enough.
-    contacts = cores.select("unit", F.inline("touches")).where("unit < other OR other_packed")
-    links = contacts.join(cores.select(F.col("unit").alias("other")), "other", "left_semi")
-    components = connected_components(links.select("unit", "other").union(packed_links))
+    touching = contacts.where("is_core AND (unit < other OR other_packed)")
+    links = touching.join(cores.toDF("other"), "other", "left_semi").select("unit", "other")
+    components = connected_components(links.union(packed_links))
     clustered = cores.join(components.withColumnRenamed("node", "unit"), "unit", "left")
-    return materialize(clustered.select("unit", F.coalesce("component", "unit").alias("cluster")))
+    return materialize(clustered.select("unit", F.coalesce("component", "unit").alias("least")))
+
+
+def _name_clusters(labelled: DataFrame) -> DataFrame:
+    """Give each point's cluster the id behind its ``least`` number, and its size."""
+    least_id = F.max(F.when(F.col("number") == F.col("least"), F.col("id")))
+    summary = {"cluster": least_id, "size": F.count("*")}
+    members = with_group_aggregates(labelled.where(F.isnotnull("role")), ["least"], summary)
+    alone = labelled.where(F.isnull("role")).withColumn("role", F.lit("alone"))
+    return members.unionByName(alone, allowMissingColumns=True).select("id", "role", *summary)
 
 
 def _packed_links(points: DataFrame, reach: float, cell_side: float) -> DataFrame:

@@ -40,9 +40,9 @@ def with_group_aggregates(
     return ordinary.unionByName(join_null_safe(hot_rows, F.broadcast(results), keys))
 
 
-def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
-    """The keys that occur in more than one row, and how many they are, for ``join_lookup``."""
-    return materialize_and_count(rows.groupBy(*keys).count().where("count > 1").drop("count"))
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that occur in more than one row."""
+    return rows.groupBy(*keys).count().where("count > 1").drop("count")
 
 
 def top_per_group(

@@ -1,13 +1,18 @@
-"""Equi-joins for nullable keys, for lookups of a known size and for hot keys."""
+"""Equi-joins for nullable keys, for lookups of a checked size and for hot keys."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoplake.functions.columns import total
 from hoplake.operators.hot_keys import HotKeys, find_hot_keys
+from hoplake.sources.scratch import materialize_and_measure
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+_ROW_OVERHEAD_BYTES = 48
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
@@ -29,16 +34,27 @@ def join_null_safe(
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, lookup_rows: int
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    lookup_rows: int | None = None,
 ) -> DataFrame:
-    """Join a narrow table of at most ``lookup_rows`` rows.
+    """Broadcast a small ``lookup``, so that ``rows`` stay where they are; salt a large one.
 
-    A short one is broadcast, so that ``rows`` stay where they are. A long one is joined by a
-    salted shuffle.
+    The lookup is stored and its bytes are measured on the way. For a few columns of fixed width,
+    a known bound on its ``lookup_rows`` spares that pass.
     """
-    if lookup_rows <= MAX_BROADCAST_ROWS:
+    if lookup_rows is None:
+        row_bytes = F.octet_length(F.struct(*lookup.columns).cast("string")) + _ROW_OVERHEAD_BYTES
+        lookup, measured = materialize_and_measure(lookup, size=total(row_bytes))
+        is_small = measured.size <= MAX_BROADCAST_BYTES
+    else:
+        is_small = lookup_rows <= MAX_BROADCAST_ROWS
+    if is_small:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return join_salted(rows, lookup, keys, how)
+    return join_salted(rows, never_broadcast(lookup), keys, how)
 
 
 def join_salted(

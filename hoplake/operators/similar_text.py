@@ -31,7 +31,7 @@ def similar_pairs(
 ) -> DataFrame:
     """Every pair of different texts with the same keys that are at most ``max_edits`` apart.
 
-    ``rows`` holds each combination of keys and text once, without nulls, and is read several times.
+    ``rows`` holds each combination of keys and text once, without nulls.
     The result has the keys, ``left`` before ``right`` in code point order, and their ``distance``.
     ``anchors_per_block`` decides when a block is cut; it changes the cost, never the result.
     """
@@ -50,7 +50,7 @@ def _first_blocks(rows: DataFrame, keys: Sequence[str], text: str, max_edits: in
     """Put each text in the blocks for anchors of its own length and up to ``max_edits`` more."""
     shortfalls = F.explode(F.sequence(F.lit(0), F.lit(max_edits))).alias("shortfall")
     texts = rows.select(*keys, F.col(text).alias("text"), _alphabet(text).alias("alphabet"))
-    return texts.select("*", shortfalls).withColumns(
+    return materialize(texts).select("*", shortfalls).withColumns(
         {
             "block": F.xxhash64(*keys, F.length("text") + F.col("shortfall")),
             "rest": F.col("text"),
@@ -152,11 +152,11 @@ def _compare(members: DataFrame, keys: Sequence[str], max_edits: int) -> DataFra
     is_new = F.when(F.col("is_anchor"), F.col("text") < F.col("anchor")).otherwise(
         F.col("text") != F.col("anchor")
     )
-    compared = members.join(never_broadcast(anchors), ["block", *keys]).where(may_match & is_new)
-    measured = compared.select(
+    distance = F.when(may_match & is_new, F.levenshtein("text", "anchor", max_edits))
+    measured = members.join(never_broadcast(anchors), ["block", *keys]).select(
         *keys,
         F.least("text", "anchor").alias("left"),
         F.greatest("text", "anchor").alias("right"),
-        F.levenshtein("text", "anchor", max_edits).alias("distance"),
+        distance.alias("distance"),
     )
     return measured.where(F.col("distance") >= 0).distinct()

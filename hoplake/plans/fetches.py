@@ -10,9 +10,10 @@ from pyspark.sql.types import StructType
 
 from hoplake import schemas
 from hoplake.functions.columns import named, total
-from hoplake.functions.json_pages import json_type, page_layouts, page_records, record_count
+from hoplake.functions.json_pages import json_type, marked_objects, page_records, record_count
 from hoplake.functions.text import is_present
 from hoplake.operators.groups import aggregate_preceding
+from hoplake.operators.joins import join_lookup
 
 HTTP_OK = 200
 HTTP_THROTTLED = 429
@@ -111,7 +112,7 @@ def latest_bodies(responses: DataFrame) -> DataFrame:
     """Per run and page the last answer that has a body, whether well formed or not."""
     answers = responses.where(is_answered() & is_present("body"))
     latest = answers.groupBy("run_id", "page").agg(F.max("fetch_id").alias("fetch_id"))
-    return answers.join(latest, "fetch_id", "left_semi")
+    return join_lookup(answers, latest.select("fetch_id"), ["fetch_id"], "left_semi")
 
 
 def missing_page_ranges(ledger: DataFrame) -> DataFrame:
@@ -136,11 +137,13 @@ def schema_drift(responses: DataFrame, schema: StructType = schemas.LISTING) ->
     Most records look alike, so they are counted by layout first and only the layouts are taken
     apart. Of a key given twice, the last counts.
     """
+    initials = F.transform(F.map_values("record"), lambda value: F.substring(value, 1, 1))
     layouts = (
         responses.where(is_answered())
-        .select("run_id", F.inline(page_layouts("body")))
-        .groupBy("run_id", "keys", "initials")
+        .select("run_id", F.explode(marked_objects("body")).alias("record"))
+        .groupBy("run_id", F.map_keys("record").alias("keys"), initials.alias("initials"))
         .agg(F.count("*").alias("records"))
+        .withColumn("keys", F.transform("keys", lambda marked: F.substr(marked, F.lit(2))))
     )
     fields = layouts.withColumn("field_name", F.explode(F.array_union("keys", F.lit(schema.names))))
     from_end = F.array_position(F.reverse("keys"), F.col("field_name")).cast("int")

@@ -136,10 +136,9 @@ def duplicate_ids(silver: DataFrame) -> DataFrame:
 
     The repeated ids are found from their column alone, so only their rows are compared.
     """
-    repeated, count = repeated_keys(silver, ["id"])
     digest = fingerprint(*SOURCE_FIELDS).alias("digest")
     rows = silver.select("id", *PLACE, "ingestion_timestamp", digest)
-    repeats = join_lookup(rows, repeated, ["id"], "left_semi", lookup_rows=count)
+    repeats = join_lookup(rows, repeated_keys(silver, ["id"]), ["id"], "left_semi")
     versions = repeats.groupBy("id", *PLACE, "digest").agg(
         F.count("*").alias("rows"),
         F.min("ingestion_timestamp").alias("first_seen"),

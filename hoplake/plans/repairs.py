@@ -13,7 +13,6 @@ from hoplake.operators.joins import join_lookup, join_salted
 from hoplake.plans.listings import BREWERY_TYPES, is_known
 from hoplake.plans.maps import COORDINATES, TOWN_CENTRE, is_located, points_in_towns
 from hoplake.schemas import PLACE, TOWN
-from hoplake.sources.scratch import materialize_and_count
 
 
 def _province() -> Column:
@@ -159,9 +158,8 @@ def _look_up(
 ) -> DataFrame:
     """Add the ``columns`` that the ``keys`` determine in ``proposals``. Null matches null."""
     key = F.struct(*keys).alias("_key")
-    lookup, count = materialize_and_count(proposals.select(key, *columns).distinct())
-    keyed = rows.select("*", key)
-    return join_lookup(keyed, lookup, ["_key"], "left", lookup_rows=count).drop("_key")
+    lookup = proposals.select(key, *columns).distinct()
+    return join_lookup(rows.select("*", key), lookup, ["_key"], "left").drop("_key")
 
 
 def address_components(silver: DataFrame) -> DataFrame:

@@ -7,6 +7,9 @@ from pyspark.sql.types import StructType
 
 from hoplake import schemas
 
+# A stream works through a backlog in batches of this size, so that a restart repeats little.
+FILES_PER_BATCH = 1_000
+
 
 @dataclass(frozen=True)
 class Table:
@@ -22,8 +25,9 @@ class Table:
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
         # A file stream refuses the path of a single file but takes a pattern that matches one.
-        return spark.readStream.schema(self.schema).parquet(f"{data_dir}/{{{self.name}}}.parquet")
+        return reader.parquet(f"{data_dir}/{{{self.name}}}.parquet")
 
     def append(self, rows: DataFrame, data_dir: str) -> None:
         """Add the table's columns of ``rows`` to a table that is a folder, or does not exist."""

@@ -2,6 +2,7 @@
 
 import pytest
 
+from hoplake.operators import joins
 from hoplake.queries import catalog, sql
 from tests.support import assert_same_table, run_sql
 
@@ -22,6 +23,7 @@ def test_query_equals_its_sql(spark, data_dir, name):
         "fill_unknown_state",
         "gold_rollup",
         "nearest_breweries",
+        "postal_code_conflicts",
         "verdict_conflicts",
     ],
 )
@@ -29,3 +31,17 @@ def test_routes_for_hot_keys_give_the_same_result(spark, awkward_dir, hot_keys,
     result = catalog()[name](spark, awkward_dir)
 
     assert_same_table(result.toArrow(), run_sql(awkward_dir, sql.statement(name)))
+
+
+@pytest.mark.parametrize(
+    "name", ["bronze_ingest_capped", "duplicate_id_groups", "page_folder_scan"]
+)
+def test_lookups_too_large_to_broadcast_give_the_same_result(
+    spark, awkward_dir, hot_keys, monkeypatch, name
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+
+    result = catalog()[name](spark, awkward_dir)
+
+    assert_same_table(result.toArrow(), run_sql(awkward_dir, sql.statement(name)))

@@ -89,6 +89,17 @@ def test_a_lookup_is_broadcast_only_while_it_is_short(spark, rows):
         assert tuples(short) == tuples(long)
 
 
+def test_a_lookup_of_few_rows_but_many_bytes_is_not_broadcast(spark, rows):
+    def lookup(text_bytes: int):
+        text = F.repeat(F.col("id").cast("string"), text_bytes // 8).alias("text")
+        return spark.range(8).select(F.format_string("key %d", "id").alias("key"), text)
+
+    with settings(spark, NO_AUTOMATIC_BROADCAST):
+        assert "Broadcast" in executed_plan(join_lookup(rows, lookup(800), ["key"]))
+    large = join_lookup(rows, lookup(joins.MAX_BROADCAST_BYTES), ["key"])
+    assert "Broadcast" not in executed_plan(large)
+
+
 def test_null_safe_join_matches_null_keys(spark, rows, values):
     partners = frame(spark, "key string, partner int", [(None, 1)])
 
