@@ -12,6 +12,10 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
 
+# The point of a decimal that a double may spell differently: tiny, large or long. Looking for it is
+# quick, and spares most pages a rewrite.
+_RESPELLED_DECIMAL = r"\.(?=[0-9]++[\s,}])(?:000|(?<=[0-9]{8}\.)|[0-9]{9})"
+
 # JSON types by the first character of a value's text, once strings are marked with an "s".
 _TYPE_BY_INITIAL = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
@@ -44,16 +48,15 @@ def page_records(body: ColumnOrName, schema: StructType) -> Column:
 
     Keys match by exact name, missing keys give null, and other JSON values become text.
     """
-    return _parse_page(_quote_small_decimals(as_column(body), schema), schema)
+    return _parse_page(_quote_decimals(as_column(body), schema), schema)
 
 
-def _quote_small_decimals(body: Column, schema: StructType) -> Column:
-    """Keep a longitude of 0.0005 from becoming the text 5.0E-4, which cleaning rejects."""
+def _quote_decimals(body: Column, schema: StructType) -> Column:
+    """Keep decimals as they were written. Spark would turn a longitude of 0.0005 into 5.0E-4."""
     keys = "|".join(re.escape(name) for name in schema.names)
-    small_decimal = rf'("(?:{keys})"\s*+:\s*+)(-?0\.000[0-9]++)(?![eE])'
-    quoted = F.regexp_replace(body, small_decimal, '$1"$2"')
-    # A search that starts with a literal is quick, and spares almost every page the rewrite.
-    return F.when(body.rlike(r"0\.000(?<=[-:\s]0\.000)"), quoted).otherwise(body)
+    decimal = rf'("(?:{keys})"\s*+:\s*+)(-?(?:0|[1-9][0-9]*+)\.[0-9]++)(?![eE])'
+    quoted = F.regexp_replace(body, decimal, '$1"$2"')
+    return F.when(body.rlike(_RESPELLED_DECIMAL), quoted).otherwise(body)
 
 
 def marked_objects(body: ColumnOrName) -> Column:

@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 STEPS = ("ingest", "clean", "count", "check")
 
 _RUN_DATE_MARKER = "run-date-"
+_STARTED_MARKER = "started-"
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,7 @@ class LakePaths:
 
 
 class StepFailed(RuntimeError):
-    """A step failed on every attempt. Its cause is the last attempt's error."""
+    """A step failed on every attempt, in this call or an earlier one."""
 
     def __init__(self, step: str, progress_path: str):
         super().__init__(f"Step {step!r} failed; resume with the progress folder {progress_path}")
@@ -65,7 +66,8 @@ def run_lake(
     The run notes its date (by default today, in UTC) and its finished steps in ``progress_path``.
     Called again with that folder, it keeps the date and resumes at the first unfinished step.
     Every step overwrites its own output, so repeating one leaves nothing partial or doubled.
-    A scheduler that gives each step a task of its own names it in ``steps``.
+    A scheduler that gives each step a task of its own names it in ``steps``; even so, no step
+    starts while the folder tells of an earlier one that failed.
 
     Returns the reports of the steps that ran in this call.
     """
@@ -82,12 +84,12 @@ def run_lake(
         "count": lambda: count_listings(read_silver(), paths.gold, run_date, overwrite),
         "check": lambda: record_metrics(read_silver(), paths.quality, run_date, overwrite),
     }
-    finished = progress.names()
     reports = {}
     for name in sorted(steps, key=STEPS.index):
-        if name in finished:
+        if not _is_due(progress, name):
             log.info("Step %r of the run for %s is finished already", name, run_date)
             continue
+        progress.mark(f"{_STARTED_MARKER}{name}")
         try:
             reports[name] = _with_retries(jobs[name], retries, retry_delay_seconds)
         except Exception as error:
@@ -96,6 +98,15 @@ def run_lake(
     return reports
 
 
+def _is_due(progress: Folder, step: str) -> bool:
+    """Whether the step has yet to finish. An earlier one that began and did not is an error."""
+    markers = progress.names()
+    for earlier in STEPS[: STEPS.index(step)]:
+        if f"{_STARTED_MARKER}{earlier}" in markers and earlier not in markers:
+            raise StepFailed(earlier, progress.path)
+    return step not in markers
+
+
 def _pin_run_date(progress: Folder, requested: date | None) -> date:
     for marker in progress.names():
         if marker.startswith(_RUN_DATE_MARKER):

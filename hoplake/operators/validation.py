@@ -60,19 +60,16 @@ class Checks:
         }
 
 
-def validate(
-    rows: DataFrame, checks: Checks, by: Sequence[str] = (), covered: Column | None = None
-) -> DataFrame:
+def validate(rows: DataFrame, checks: Checks, by: Sequence[str] = ()) -> DataFrame:
     """One metric row per check, for the whole table or for each group of ``by``.
 
     ``duplicates`` counts the key values that occur more than once, null being a value, and
-    ``NULLs`` the nulls in a column. A check without columns is skipped. Rows for which
-    ``covered`` is false are not counted, but their group is still reported.
+    ``NULLs`` the nulls in a column. A check without columns is skipped.
 
     Only keys and counters are shuffled, already summed per task, so a hot key costs nothing.
     """
     keys = {f"key_{place}": F.col(name) for place, name in enumerate(checks.unique_keys)}
-    per_key = rows.groupBy(*by, *named(keys)).agg(*named(checks.counters(covered)))
+    per_key = rows.groupBy(*by, *named(keys)).agg(*named(checks.counters()))
     return metrics_of_keys(per_key, checks, by)
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Unlike Spark's legacy default, this type has statistics by which scans skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A write to many small folders costs per file, not per byte, so it should keep its tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Let Spark drop a checkpoint once no plan refers to it.

@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
     session = start_session(
         local_settings(8)
         | {
+            # As on a cluster, a task that fails is tried again.
+            "spark.master": "local[8,2]",
             "spark.driver.memory": "4g",
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parent.parent),
             # Far from UTC and off the hour, so that no result can depend on the zone unnoticed.

@@ -104,3 +104,15 @@ def test_great_circle_distance_wraps_around_the_globe(spark):
     distances = [row[0] for row in pairs.select(geo.great_circle_km(*"abcd")).collect()]
 
     assert distances == pytest.approx([111.195, 20015.087, 0.0], abs=1e-3)
+
+
+def test_decimals_on_a_page_keep_their_spelling(spark):
+    numbers = ["-97.5", "12", "-0.0005", "5550100123.5", "-97.123456789012345678"]
+    expected = {f'[{{"latitude": {number}\n}}]': number for number in numbers}
+    expected |= {f'[{{"latitude":{number},"id":1}}]': number for number in numbers}
+    expected['[{"latitude": 05550100123.5}]'] = None
+
+    def latitude(body):
+        return page_records(body, StructType().add("latitude", "string"))[0]["latitude"]
+
+    assert results(spark, latitude, list(expected)) == expected

@@ -138,6 +138,17 @@ def test_a_stopped_run_resumes_at_the_failed_step(spark, landed, paths, tmp_path
     assert contents(spark, paths) == contents(spark, unbroken)
 
 
+def test_a_step_run_alone_waits_for_an_earlier_one_that_failed(landed, paths, monkeypatch):
+    fail_counting(monkeypatch, times=1)
+    with pytest.raises(StepFailed) as stop:
+        run_lake(*landed, paths, RUN_DATE, retries=0)
+
+    with pytest.raises(StepFailed, match="'count'"):
+        run_lake(*landed, paths, progress_path=stop.value.progress_path, steps=["check"])
+
+    assert not parquet_files(paths.quality)
+
+
 def test_a_progress_folder_belongs_to_one_run_date(landed, paths, tmp_path):
     progress = str(tmp_path / "progress")
     reports = run_lake(*landed, paths, RUN_DATE, progress_path=progress, steps=["ingest"])
