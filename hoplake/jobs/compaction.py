@@ -1,6 +1,7 @@
 """Rewriting a layer's many small files into few of bounded size."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,15 +13,10 @@ from hoplake.sources.scratch import materialize_and_count
 log = logging.getLogger(__name__)
 
 
-def data_files(layer: Layer) -> DataFrame:
-    """The layer's files that hold rows: their partition, ``file`` path and number of ``rows``."""
-    return layer.read().groupBy(*layer.partition_by, _file()).agg(F.count("*").alias("rows"))
-
-
 def partition_sizes(layer: Layer) -> DataFrame:
     """The rows and files of each partition. No column is read, only the files' footers."""
     return (
-        data_files(layer)
+        _data_files(layer.read(), layer.partition_by)
         .groupBy(*layer.partition_by)
         .agg(F.sum("rows").alias("row_count"), F.count("*").alias("file_count"))
     )
@@ -34,10 +30,12 @@ def compact(layer: Layer, rows_per_file: int) -> int:
     large partition is written by as many tasks as it gets files.
     """
     layer.prepare()
-    files, file_count = materialize_and_count(_files_to_rewrite(layer, rows_per_file))
+    stored = layer.read()
+    untidy = _files_to_rewrite(stored, layer.partition_by, rows_per_file)
+    files, file_count = materialize_and_count(untidy)
     if not file_count:
         return 0
-    rows = layer.read().select("*", _file(), "_metadata.row_index")
+    rows = stored.select("*", _file(), "_metadata.row_index")
     offsets = files.select("file", "offset")
     numbered = (
         join_lookup(layer.in_partitions(rows, files), offsets, ["file"])
@@ -55,11 +53,17 @@ def _file() -> Column:
     return F.col("_metadata.file_path").alias("file")
 
 
-def _files_to_rewrite(layer: Layer, rows_per_file: int) -> DataFrame:
+def _data_files(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The files that hold rows: their partition's ``keys``, ``file`` path and ``rows``."""
+    return stored.groupBy(*keys, _file()).agg(F.count("*").alias("rows"))
+
+
+def _files_to_rewrite(stored: DataFrame, keys: Sequence[str], rows_per_file: int) -> DataFrame:
     """The files of partitions that are not compact, each with the rows before it as ``offset``."""
-    partition = Window.partitionBy(*layer.partition_by)
+    partition = Window.partitionBy(*keys)
     too_many = F.count("*").over(partition) > F.ceil(F.sum("rows").over(partition) / rows_per_file)
     too_large = F.max("rows").over(partition) > rows_per_file
     offset = F.sum("rows").over(partition.orderBy("file")) - F.col("rows")
-    files = data_files(layer).withColumns({"offset": offset, "untidy": too_many | too_large})
-    return files.where("untidy").select(*layer.partition_by, "file", "offset")
+    judged = {"offset": offset, "untidy": too_many | too_large}
+    files = _data_files(stored, keys).withColumns(judged)
+    return files.where("untidy").select(*keys, "file", "offset")

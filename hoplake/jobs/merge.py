@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoplake import schemas
@@ -39,37 +39,61 @@ def upsert(layer: Layer, changed: DataFrame, keys: Sequence[str]) -> int:
 def merge_loads(bronze: DataFrame, silver_path: str) -> DataFrame:
     """Clean the raw rows and merge them in, leaving each id once, in its latest state.
 
-    Only places that gain, lose or change a row are rewritten. A merge that stops can simply be run
-    again. Returns the ``id`` and ``merge_action`` of the listings it inserted or updated.
+    Of a place that has nothing to do with the loads only the ids are read, and only places that
+    gain or lose a row are rewritten. A merge that stops can simply be run again. Returns the ``id``
+    and ``merge_action`` of the listings it inserted or updated.
     """
     layer = silver_layer(bronze.sparkSession, silver_path)
     layer.prepare()
-    stored = layer.read()
-    with layer.staged(_winners(stored, clean_listings(bronze))) as staged:
-        actions = materialize(_actions(stored, staged.rows))
+    whole_layer, incoming = layer.read(), clean_listings(bronze)
+    contenders = materialize(_contenders(whole_layer, incoming))
+    is_concerned = layer.partition_filter(contenders)
+    stored = whole_layer.where(is_concerned)
+
+    with layer.staged(_winners(stored, incoming)) as staged:
+        actions = materialize(_actions(contenders, staged.rows))
         places = materialize(_touched_places(stored, staged.rows))
         if places.where("after = 0").isEmpty():
             written = staged.publish(layer.rebalanced(layer.in_partitions(staged.rows, places)))
         else:
             # A dynamic overwrite cannot empty a place, because it only replaces what it writes.
+            log.warning("A place loses its last listing, so all of %s is rewritten", silver_path)
+            staged.add(whole_layer.where(~is_concerned))
             written = staged.publish(layer.rebalanced(staged.rows), Overwrite.STATIC)
     log.info("Rewrote %d rows of %s", written, silver_path)
     return actions
 
 
-def _winners(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    rows = stored.withColumn("is_stored", F.lit(True)).unionByName(
+def _contenders(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The places of each id that arrives or is stored twice, with its ``stored_rows`` there."""
+    per_place = (
+        _stacked(stored, incoming)
+        .groupBy("id", *PLACE)
+        .agg(F.count_if("is_stored").alias("stored_rows"), F.every("is_stored").alias("is_old"))
+    )
+    of_id = Window.partitionBy("id")
+    is_settled = (F.sum("stored_rows").over(of_id) == 1) & F.every("is_old").over(of_id)
+    judged = per_place.withColumn("is_settled", is_settled)
+    return judged.where("NOT is_settled").select("id", *PLACE, "stored_rows")
+
+
+def _stacked(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    return stored.withColumn("is_stored", F.lit(True)).unionByName(
         incoming.withColumn("is_stored", F.lit(False))
     )
+
+
+def _winners(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     # The remaining columns settle full ties, so that every attempt picks the same row.
     others = [name for name in schemas.SILVER.names if name not in ("id", *_PRECEDENCE)]
-    return first_per_group(rows, ["id"], [F.desc(name) for name in (*_PRECEDENCE, *others)])
+    order = [F.desc(name) for name in (*_PRECEDENCE, *others)]
+    return first_per_group(_stacked(stored, incoming), ["id"], order)
 
 
-def _actions(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    known = stored.select("id").distinct().withColumn("merge_action", F.lit("updated"))
-    new_rows = winners.where("NOT is_stored").select("id")
-    return new_rows.join(known, "id", "left").fillna("inserted", "merge_action")
+def _actions(contenders: DataFrame, winners: DataFrame) -> DataFrame:
+    action = F.when(F.sum("stored_rows") > 0, "updated").otherwise("inserted")
+    if_new_row_wins = contenders.groupBy("id").agg(action.alias("merge_action"))
+    return if_new_row_wins.join(winners.where("NOT is_stored"), "id", "left_semi")
 
 
 def _touched_places(stored: DataFrame, winners: DataFrame) -> DataFrame:

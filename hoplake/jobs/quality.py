@@ -55,8 +55,10 @@ def gate_loads(
     published = bronze_layer(spark, published_path)
     quarantine = bronze_layer(spark, quarantine_path)
     verdicts = materialize(load_verdicts(bronze, max_pct))
-    for layer, condition in ((published, "published"), (quarantine, "NOT published")):
-        rows = layer.in_partitions(bronze, verdicts.where(condition))
-        layer.write(rows, Overwrite.DYNAMIC, rebalance=False)
+    has_passed = published.partition_filter(verdicts.where("published"))
+    published.write(bronze.where(has_passed), Overwrite.DYNAMIC, rebalance=False)
+    held_back = quarantine.write(bronze.where(~has_passed), Overwrite.DYNAMIC, rebalance=False)
+    if held_back:
+        log.warning("Held back %d rows in %s", held_back, quarantine_path)
     found = published.read().groupBy("ingestion_date").agg(F.count("*").alias("published_rows"))
     return verdicts.join(found, "ingestion_date", "left").fillna(0, "published_rows")

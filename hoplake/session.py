@@ -1,9 +1,10 @@
-"""A Spark session for the command line, and for scripts that bring none of their own.
+"""Spark settings, and a session for the command line and for scripts that bring none.
 
-Nothing in the library depends on these settings; every function takes any session.
+Every function of the library takes any session; no result depends on these settings.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,8 +12,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike Spark's legacy default, this type has statistics by which scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A write to many small folders costs per file, not per byte, so it should keep its tasks.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Let Spark drop a checkpoint once no plan refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression doubles the time to build a plan.
@@ -35,7 +34,34 @@ def local_settings(cores: int) -> dict[str, str]:
     }
 
 
-def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with ``DEFAULT_SETTINGS``, overridden by ``settings``."""
-    chosen = {**DEFAULT_SETTINGS, **(settings or {})}
+def start_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session with ``DEFAULT_SETTINGS``, changed by ``overrides``."""
+    chosen = {**DEFAULT_SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("hoplake").config(map=chosen).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def unless_set(spark: SparkSession, values: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Like ``settings``, but what the session sets itself takes precedence."""
+    unset = {key: value for key, value in values.items() if spark.conf.get(key, None) is None}
+    return settings(spark, unset)

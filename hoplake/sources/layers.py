@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoplake import schemas
+from hoplake.session import unless_set
 from hoplake.sources.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -18,6 +19,9 @@ log = logging.getLogger(__name__)
 _RECOVERED = "recovered"
 _STREAM_LOG = "_spark_metadata"
 
+# A write to many small folders costs per file, not per byte, so it should keep its tasks.
+_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+
 
 class Overwrite(StrEnum):
     """How much of a layer a write replaces: all of it, or the partitions that get rows."""
@@ -73,19 +77,31 @@ class Layer:
         self.prepare()
         return self._write(self.rebalanced(rows) if rebalance else rows, Overwrite(overwrite))
 
+    def append(self, rows: DataFrame) -> int:
+        """Add ``rows`` and return how many they were. Many appends call for a compaction."""
+        self.prepare()
+        return self._write(self.rebalanced(rows), overwrite=None)
+
     def rebalanced(self, rows: DataFrame) -> DataFrame:
+        """The rows gathered by partition, with large partitions split over several tasks."""
         return rows.hint("rebalance", *self.partition_by)
 
     def in_partitions(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
-        """The ``rows`` that belong in the same partitions as some row of ``wanted``.
+        """The ``rows`` that belong in the same partitions as some row of ``wanted``."""
+        return rows.where(self.partition_filter(wanted))
+
+    def partition_filter(self, wanted: DataFrame) -> Column:
+        """Whether a row is in one of the partitions of ``wanted``. Never null itself.
 
-        The partitions become a literal filter, so a scan skips the folders of all others. Their
-        list is never longer than the folder listing that Spark keeps to read the layer at all.
+        The partitions become literals, so a scan skips the folders of all others. Their list is
+        never longer than the folder listing that Spark keeps to read the layer at all.
         """
         partition = self._partition_key()
         keys = wanted.select(*self.partition_by).distinct().select(partition).collect()
-        is_wanted = partition.isin([key for (key,) in keys if key is not None])
-        return rows.where(is_wanted | partition.isNull() if (None,) in keys else is_wanted)
+        is_listed = partition.isin([key for (key,) in keys if key is not None])
+        if (None,) in keys:
+            return partition.isNull() | is_listed
+        return partition.isNotNull() & is_listed
 
     def declared_columns(self, rows: DataFrame) -> DataFrame:
         """The layer's columns of ``rows``; a type that could not be read back is an error."""
@@ -120,14 +136,14 @@ class Layer:
             self._write(self.rebalanced(Staged(self, folder, self.schema).rows), overwrite)
             folder.mark(_RECOVERED)
 
-    def _write(self, rows: DataFrame, overwrite: Overwrite, **options: int) -> int:
+    def _write(self, rows: DataFrame, overwrite: Overwrite | None, **options: int) -> int:
         written = Observation()
-        (
-            self.declared_columns(rows)
-            .observe(written, F.count("*").alias("rows"))
-            .write.options(partitionOverwriteMode=overwrite.value, **options)
-            .parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
-        )
+        counted = self.declared_columns(rows).observe(written, F.count("*").alias("rows"))
+        writer = counted.write.partitionBy(*self.partition_by).options(**options).mode("append")
+        if overwrite:
+            writer = writer.mode("overwrite").option("partitionOverwriteMode", overwrite.value)
+        with unless_set(self.spark, _WRITE_SETTINGS):
+            writer.parquet(self.path)
         return written.get["rows"]
 
     def _partition_key(self) -> Column:

@@ -60,7 +60,7 @@ def keep_load_metrics(
     )
 
     def totals_and_repeats(changed: DataFrame) -> DataFrame:
-        return changed.where("key IS NULL OR total_count > 1").hint("rebalance")
+        return changed.where("key IS NULL OR total_count > 1")
 
     def metrics(notes: DataFrame) -> DataFrame:
         duplicates = F.count_distinct("key").alias("duplicates")

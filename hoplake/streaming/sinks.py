@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hoplake.jobs.merge import upsert
+from hoplake.session import settings, unless_set
 from hoplake.sources.layers import Layer, Overwrite
-from hoplake.streaming.state import state_on_disk
+from hoplake.streaming.state import state_settings
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -67,11 +68,11 @@ def summarize_into(
         touched = Observation()
         notes = note(changed).withColumn("batch_no", F.lit(batch_no))
         store = Layer(layer.spark, path, notes.schema, (day, "batch_no"))
-        observed = notes.observe(touched, F.collect_set(day).alias("days"))
+        observed = store.rebalanced(notes).observe(touched, F.collect_set(day).alias("days"))
         if store.write(observed, Overwrite.DYNAMIC, rebalance=False):
             folders = [f"{path}/{day}={value}" for value in touched.get["days"]]
             reader = layer.spark.read.schema(store.schema).option("basePath", path)
-            layer.write(summarize(reader.parquet(*folders)), Overwrite.DYNAMIC, rebalance=False)
+            layer.write(summarize(reader.parquet(*folders)), Overwrite.DYNAMIC)
 
     layer.prepare()
     return _on_changes(aggregation, refresh, checkpoint, interval)
@@ -93,9 +94,16 @@ def _on_changes(
     checkpoint: str,
     interval: str | None,
 ) -> StreamingQuery:
-    writer = _writer(aggregation, checkpoint, interval).outputMode("update").foreachBatch(store)
-    with state_on_disk(aggregation.sparkSession):
-        return writer.start()
+    def store_adaptively(changed: DataFrame, batch_no: int) -> None:
+        # Spark turns adaptive execution off to plan a stateful batch. That is done by now, and
+        # without it a write is not rebalanced: every task would add a file to every folder.
+        with settings(changed.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            store(changed, batch_no)
+
+    spark = aggregation.sparkSession
+    writer = _writer(aggregation, checkpoint, interval).outputMode("update")
+    with unless_set(spark, state_settings(spark)):
+        return writer.foreachBatch(store_adaptively).start()
 
 
 def _writer(rows: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:

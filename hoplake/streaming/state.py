@@ -4,12 +4,13 @@ All state belongs to streaming aggregations. Unlike ``dropDuplicates`` they comb
 shuffle, so a key that is repeated in a third of the input still reaches its task once per task.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoplake.session import is_local
+
+_MIN_SHARES_ON_A_CLUSTER = 200
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,17 +39,11 @@ def with_lateness(rows: DataFrame, event_time: str, max_lateness: str | None) ->
     return rows.withWatermark(event_time, max_lateness) if max_lateness else rows
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in the block keep their state in RocksDB and upload only its changes.
+def state_settings(spark: SparkSession) -> dict[str, str]:
+    """Keep the state in RocksDB, upload only its changes, and give every core a share of it.
 
-    Settings that the session makes itself take precedence.
+    A checkpoint fixes the number of shares for good, so a cluster gets enough of them to grow.
     """
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    cores = spark.sparkContext.defaultParallelism
+    shares = cores if is_local(spark) else max(cores, _MIN_SHARES_ON_A_CLUSTER)
+    return _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(shares)}

@@ -4,10 +4,9 @@ from pathlib import Path
 import pytest
 
 from hoplake.operators.hot_keys import HOT_KEY_ROWS
-from hoplake.session import local_settings, start_session
+from hoplake.session import local_settings, settings, start_session
 from hoplake.sources.scratch import CHECKPOINT_DIR
 from tests import awkward_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")

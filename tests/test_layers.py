@@ -45,6 +45,13 @@ def test_a_static_overwrite_leaves_no_earlier_row(spark, layer):
     assert tuples(layer.read(), "id", "state") == [("new", "X")]
 
 
+def test_an_append_keeps_every_earlier_row(spark, layer):
+    for listing_id in ("old", "new"):
+        assert layer.append(silver(spark, listing(listing_id))) == 1
+
+    assert tuples(layer.read(), "id") == [("new",), ("old",)]
+
+
 def test_a_dynamic_overwrite_leaves_the_files_of_other_places_untouched(spark, layer):
     layer.write(silver(spark, *[listing("old", state=state) for state in ("X", "Y", None)]))
     untouched = parquet_files(f"{layer.path}/country=A/state=Y")

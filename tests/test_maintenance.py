@@ -78,6 +78,13 @@ class TestMerge:
             ("stays", "X"),
         ]
 
+    def test_only_the_places_that_a_load_concerns_are_copied(self, spark, layer):
+        with pytest.raises(Interrupted), interrupted_publishing():
+            merge_loads(bronze(spark, listing("moves", 11, state="W")), layer.path)
+
+        copied = spark.read.parquet(f"{layer.path}_staging/*/rows")
+        assert tuples(copied, "id", "state") == [("moves", "W"), ("stays", "X")]
+
     @pytest.mark.parametrize("mover", ["moves", "alone"])
     def test_a_merge_that_stops_can_be_run_again(self, spark, layer, mover):
         loads = bronze(spark, listing(mover, 11, state="Y"))

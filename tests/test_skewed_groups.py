@@ -16,7 +16,8 @@ from hoplake.operators.groups import (
 )
 from hoplake.operators.hot_keys import find_hot_keys
 from hoplake.operators.joins import join_lookup, join_null_safe, join_salted
-from tests.support import executed_plan, frame, settings, tuples
+from hoplake.session import settings
+from tests.support import executed_plan, frame, tuples
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 

@@ -16,7 +16,15 @@ from hoplake.sources.tables import BRONZE_LISTINGS, LISTING_PAGES
 from hoplake.streaming import layers, listings, monitors
 from hoplake.streaming.sinks import finish
 from tests.awkward_tables import SCHEMAS
-from tests.support import assert_same_table, interrupted_publishing, listing, run_sql, table, tuples
+from tests.support import (
+    assert_same_table,
+    interrupted_publishing,
+    listing,
+    parquet_files,
+    run_sql,
+    table,
+    tuples,
+)
 
 
 def ingest(responses, path, checkpoint):
@@ -157,3 +165,19 @@ def test_a_batch_job_refuses_to_rewrite_a_layer_that_a_stream_appends_to(spark,
         compact(feed.layer, rows_per_file=10)
 
     assert tuples(feed.layer.read(), "id") == [("a",), ("b",)]
+
+
+@pytest.mark.parametrize(
+    ("name", "options", "folder"),
+    [
+        ("stream_latest_listing", {"buckets": 1}, "output"),
+        ("stream_quality_report", {}, "checkpoint/notes"),
+    ],
+)
+def test_a_small_batch_writes_one_file_per_folder(spark, tmp_path, name, options, folder):
+    feed = Feed(spark, tmp_path, name)
+    feed.arrive([listing(str(number)) for number in range(100)] * 2)
+
+    feed.run(**options)
+
+    assert len(parquet_files(tmp_path / folder)) == 1
