@@ -1,6 +1,5 @@
 """What each command of the command line does with its options."""
 
-import inspect
 from argparse import Namespace
 from datetime import date, datetime
 

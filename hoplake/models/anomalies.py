@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoplake.functions.text import character_shape, is_filled, web_host
-from hoplake.operators.groups import repeated_keys, top_per_group
+from hoplake.operators.groups import rank_in_group, repeated_keys, top_per_group
 from hoplake.operators.joins import join_lookup
 from hoplake.plans.listings import LISTING_CHECKS, UNKNOWN
 from hoplake.plans.maps import COORDINATES, is_located
@@ -111,9 +111,14 @@ def score(described: DataFrame, habits: DataFrame) -> DataFrame:
     )
 
 
-def oddest_listings(silver: DataFrame, per_country: int) -> DataFrame:
-    """Score all passing listings and return each country's highest, ranked by ``anomaly_rank``."""
+def ranked_listings(silver: DataFrame, review_pct: float) -> DataFrame:
+    """Score all passing listings and give each its ``anomaly_rank`` in its country, oddest first.
+
+    The first ``review_pct`` percent of a country are ``for_review``, unless they score zero.
+    """
     described = materialize(describe(passing_listings(silver)))
     scored = score(described, learn_habits(described))
-    order = [F.desc("anomaly_score"), "id"]
-    return top_per_group(scored, ["country"], order, per_country, "anomaly_rank")
+    ranked = rank_in_group(scored, ["country"], [F.desc("anomaly_score"), "id"], "anomaly_rank")
+    is_leading = F.col("anomaly_rank") <= F.ceil(F.col("group_size") * review_pct / 100)
+    stands_out = F.col("anomaly_score") > 0
+    return ranked.withColumn("for_review", is_leading & stands_out).drop("group_size")

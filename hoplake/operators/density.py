@@ -131,12 +131,9 @@ def _packed_links(points: DataFrame, reach: float, cell_side: float) -> DataFram
     probe, target = F.col("probe"), F.col("target")
     while True:
         touches = (straight_line_km(probe, target) <= reach) | F.lit(side < TOLERANCE_KM)
-        pairs = materialize(
-            pairs.where(_gap(probe, target) <= reach).withColumns(
-                {"unit": probe["unit"], "other": target["unit"], "touches": touches}
-            )
-        )
-        found.append(pairs.where("touches").select(units).distinct())
+        pairs = pairs.where(_gap(probe, target) <= reach)
+        pairs = pairs.withColumns({"unit": probe["unit"], "other": target["unit"]})
+        found.append(materialize(pairs.where(touches).select(units).distinct()))
         pairs, open_pairs = materialize_and_count(pairs.join(found[-1], units, "left_anti"))
         if not open_pairs:
             return reduce(DataFrame.union, found)
@@ -146,7 +143,7 @@ def _packed_links(points: DataFrame, reach: float, cell_side: float) -> DataFram
             join_lookup(points, undecided, ["unit"], "left_semi", lookup_rows=2 * open_pairs)
         )
         side /= _SUBDIVISION
-        pairs = _pairs_of_parts(pairs, _boxes(points, side))
+        pairs = _pairs_of_parts(pairs, materialize(_boxes(points, side)))
 
 
 def _boxes(points: DataFrame, side: float) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hoplake.functions.columns import ColumnOrName, named
 from hoplake.operators.hot_keys import find_hot_keys
-from hoplake.operators.joins import join_null_safe
+from hoplake.operators.joins import join_lookup, join_null_safe
 from hoplake.sources.scratch import materialize
 
 BLOCK_LENGTH = 1 << 16
@@ -64,6 +64,31 @@ def first_per_group(
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def rank_in_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], rank: str
+) -> DataFrame:
+    """Number all rows of each group from 1 in column ``rank``, and add the ``group_size``.
+
+    A window would sort a group in one task. Here a sort by range cuts it into slices, one for each
+    task, and the window only adds up the lengths of the slices.
+    """
+    position = {"_task": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(rows.orderBy(*keys, *order).withColumns(position))
+    slices = placed.groupBy(*keys, "_task").agg(
+        F.min("_place").alias("start"), F.count("*").alias("length")
+    )
+    group, slice_key = Window.partitionBy(*keys), F.struct(*keys, "_task").alias("_slice")
+    rows_before = F.sum("length").over(group.orderBy("_task")) - F.col("length")
+    offsets = slices.select(
+        slice_key,
+        (rows_before - F.col("start")).alias("_offset"),
+        F.sum("length").over(group).alias("group_size"),
+    )
+    return join_lookup(placed.select("*", slice_key), offsets, ["_slice"]).select(
+        *rows.columns, (F.col("_place") + F.col("_offset") + 1).alias(rank), "group_size"
+    )
+
+
 def aggregate_preceding(
     rows: DataFrame,
     keys: Sequence[str],

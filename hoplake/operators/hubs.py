@@ -128,11 +128,9 @@ def _centre(region: Row) -> Position:
 
 
 def _assign(points: DataFrame, hubs: list[Position]) -> DataFrame:
-    axes = [F.col(axis) for axis in AXES]
-
     def squared_chord(hub: Position) -> Column:
-        x, y, z = ((axis - value) ** 2 for axis, value in zip(axes, _location(*hub), strict=True))
-        return x + y + z
+        offsets = zip(AXES, _location(*hub), strict=True)
+        return F.expr(" + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in offsets))
 
     def of_nearest(values: list[float]) -> Column:
         return F.element_at(F.lit(values).cast("array<double>"), F.col("hub_no"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoplake.models.anomalies import oddest_listings
+from hoplake.models.anomalies import ranked_listings
 from hoplake.models.brewery_type import learn_types
 from hoplake.models.same_listing import learn_matches, propose_duplicates
 from hoplake.sources.scratch import new_path
@@ -40,10 +40,13 @@ def duplicate_proposals(spark: SparkSession, data_dir: str, max_edits: int = 2)
     return propose_duplicates(learned.model, reviews, silver, max_edits)
 
 
-def listing_anomaly_scores(spark: SparkSession, data_dir: str, per_country: int = 100) -> DataFrame:
-    """Rank each country's oddest listings among those that pass the fixed checks.
+def listing_anomaly_scores(
+    spark: SparkSession, data_dir: str, review_pct: float = 1.0
+) -> DataFrame:
+    """Rank the listings that pass the fixed checks by how odd they are in their country.
 
-    Fixed checks find only the faults that someone foresaw. The score sums how rare a listing's
-    traits are in its country, and each row names the trait that adds most.
+    Fixed checks find only the faults that someone foresaw. One row per listing, with a score that
+    sums how rare its traits are and the trait that adds most. Each country's oddest ``review_pct``
+    percent are marked ``for_review``.
     """
-    return oddest_listings(SILVER_LISTINGS.read(spark, data_dir), per_country)
+    return ranked_listings(SILVER_LISTINGS.read(spark, data_dir), review_pct)

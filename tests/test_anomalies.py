@@ -1,7 +1,7 @@
 """Ranking odd listings."""
 
 from hoplake import schemas
-from hoplake.models.anomalies import oddest_listings
+from hoplake.models.anomalies import ranked_listings
 from hoplake.queries import predictions
 from tests.support import frame, listing, tuples
 
@@ -20,9 +20,11 @@ def test_planted_oddities_rank_first_by_their_countrys_habits(spark):
         *[made_up("repeated", "B", phone="1", postal_code="?")] * 2,
     ]
 
-    ranked = oddest_listings(frame(spark, schemas.SILVER, rows), per_country=1)
+    ranked = ranked_listings(frame(spark, schemas.SILVER, rows), review_pct=5)
 
-    assert tuples(ranked, "country", "id", "oddest_trait", "oddest_value") == [
+    assert ranked.count() == 82
+    assert tuples(ranked.where("anomaly_rank = 1")) == tuples(ranked.where("for_review"))
+    assert tuples(ranked.where("for_review"), "country", "id", "oddest_trait", "oddest_value") == [
         ("A", "foreign code", "postal_code_form", "AA9 9AA"),
         ("B", "far away", "map_tile", "40,-20"),
     ]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hoplake.operators import joins
 from hoplake.operators.groups import (
     aggregate_preceding,
+    rank_in_group,
     top_per_group,
     with_group_aggregates,
     with_lower_medians,
@@ -141,6 +142,18 @@ def test_top_rows_are_cut_before_the_shuffle(rows, values):
     assert "2, Partial" in executed_plan(top)
 
 
+def test_ranks_carry_on_over_the_tasks_that_share_a_group(spark, rows, values):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ranked = rank_in_group(rows, ["key"], [F.desc("value")], "place")
+
+    assert set(tuples(ranked)) == {
+        (key, value, place, len(group))
+        for key, group in values.items()
+        for place, value in enumerate(sorted(group, reverse=True), 1)
+    }
+    assert len(set(tuples(ranked.where("key = 'hot'").select(F.spark_partition_id())))) > 2
+
+
 def test_running_totals_carry_over_block_borders(spark):
     draw = random.Random(5)
     steps = [(key, at, draw.randrange(9)) for key in "ab" for at in draw.sample(range(-40, 90), 45)]
