@@ -5,9 +5,6 @@ component analysis" (2020). Every pass removes a constant share of the nodes on
 chain of any length needs a logarithmic number of passes over a shrinking graph.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,29 +13,26 @@ from hoplake.operators.hot_keys import find_hot_keys
 from hoplake.operators.joins import join_salted
 from hoplake.sources.scratch import materialize, materialize_and_count
 
-EDGES_PER_TASK = 100_000
-
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """One row per linked ``node`` with its ``component``, the least node in it, and its ``size``.
 
     ``edges`` has two columns of the same type. Direction, repeats and loops do not matter.
-    Contraction stops once at most ``edges_per_task`` edges are left, which one task finishes.
     """
     graph, edge_count = materialize_and_count(_simple_graph(edges))
     contractions = []
-    while edge_count > edges_per_task:
+    while edge_count:
         parents = _choose_parents(graph, seed=len(contractions))
-        contractions.append(parents)
-        graph, edge_count = materialize_and_count(_contract(graph, parents))
+        contractions.append((parents, find_hot_keys(parents, ["parent"], at_most=2 * edge_count)))
+        graph, edge_count = materialize_and_count(_contract(graph, edge_count, parents))
 
-    roots = materialize(_roots_of_small_graph(graph))
-    for parents in reversed(contractions):
-        inherited = join_salted(parents, roots.toDF("parent", "root"), ["parent"], "left")
-        roots = materialize(inherited.select("node", F.coalesce("root", "parent").alias("root")))
+    roots = graph.toDF("node", "root")
+    for parents, hot in reversed(contractions):
+        inherited = join_salted(parents, roots.toDF("parent", "root"), ["parent"], "left", hot)
+        roots = inherited.select("node", F.coalesce("root", "parent").alias("root"))
 
     summary = {"component": F.min("node"), "size": F.count("*")}
-    return with_group_aggregates(roots, ["root"], summary).drop("root")
+    return with_group_aggregates(materialize(roots), ["root"], summary).drop("root")
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
@@ -61,32 +55,10 @@ def _choose_parents(graph: DataFrame, seed: int) -> DataFrame:
     return materialize(offers.groupBy("node").agg(F.min_by("first", rank("first")).alias("parent")))
 
 
-def _contract(graph: DataFrame, parents: DataFrame) -> DataFrame:
+def _contract(graph: DataFrame, edge_count: int, parents: DataFrame) -> DataFrame:
     """The graph between the parents."""
     edges = graph
     for end in graph.columns:
-        hot = find_hot_keys(graph, [end])
+        hot = find_hot_keys(graph, [end], at_most=edge_count)
         edges = join_salted(edges, parents.toDF(end, f"{end}_parent"), [end], hot=hot)
     return _simple_graph(edges.select("node_parent", "neighbour_parent"))
-
-
-def _roots_of_small_graph(graph: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            node_type = batch["node"].type
-            for node, neighbour in zip(*batch.to_pydict().values(), strict=True):
-                parent[root(node)] = root(neighbour)
-        if parent:
-            nodes = list(parent)
-            columns = [pa.array(nodes, node_type), pa.array(map(root, nodes), node_type)]
-            yield pa.record_batch(columns, names=["node", "root"])
-
-    return graph.coalesce(1).mapInArrow(union_find, graph.toDF("node", "root").schema)

@@ -1,11 +1,14 @@
 """Finding the keys that hold too many rows for one task."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # A session setting: the number of rows from which a key counts as hot.
 HOT_KEY_ROWS = "spark.hoplake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -33,13 +36,19 @@ class HotKeys:
         return F.expr(f"xxhash64({keys}) IN ({', '.join(f'{key}L' for key in self.tasks)})")
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> HotKeys:
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], min_rows: int | None = None, at_most: int | None = None
+) -> HotKeys:
     """Estimate which keys hold more than ``min_rows`` rows, in a pass that shuffles almost nothing.
 
     The estimate only chooses the route that rows take. Whether a key is found or missed, all its
-    rows are processed and the result is the same.
+    rows are processed and the result is the same. A caller who knows that there are ``at_most``
+    so many rows spares the pass where no key can be hot.
     """
     min_rows = min_rows or int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+    key_types = dict(rows.select(*keys).dtypes)
+    if at_most is not None and at_most <= min_rows:
+        return HotKeys(key_types, {})
     fraction = min(1.0, _PROBES_PER_HOT_KEY / min_rows)
     largest = (
         rows.select(F.xxhash64(*keys).alias("key"))
@@ -50,4 +59,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = N
         .orderBy(F.desc("tasks"))
         .limit(MAX_HOT_KEYS)
     )
-    return HotKeys(dict(rows.select(*keys).dtypes), dict(largest.collect()))
+    tasks = dict(largest.collect())
+    if len(tasks) == MAX_HOT_KEYS:
+        log.warning("Splitting only the %d largest of %s; raise %s", len(tasks), keys, HOT_KEY_ROWS)
+    return HotKeys(key_types, tasks)

@@ -13,6 +13,7 @@ MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 _ROW_OVERHEAD_BYTES = 48
+_ROWS_PER_PARCEL = 4_096
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
@@ -67,7 +68,8 @@ def join_salted(
     """An inner or left-sided join in which one key may hold a large share of ``many``.
 
     The rows of a hot key are dealt into lanes by their content, so a repeated task deals them the
-    same way, and their partners in ``few`` are copied to every lane. Without hot keys this is a
+    same way, and their partners in ``few`` are copied to every lane. Identical rows travel as
+    parcels of one row and a count, and are unpacked after the join. Without hot keys this is a
     plain join. Unless they are given, finding them reads the keys of ``many`` once more.
     """
     hot = find_hot_keys(many, keys) if hot is None else hot
@@ -75,7 +77,23 @@ def join_salted(
         return many.join(few, list(keys), how)
     # More lanes than a few per shuffle partition would copy partners without evening the load.
     useful_lanes = 4 * int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lanes = F.when(hot.match(), min(4 * max(hot.tasks.values()), useful_lanes)).otherwise(1)
-    dealt = many.withColumn("_lane", F.pmod(F.xxhash64(*many.columns), lanes).cast("int"))
-    copied = few.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
+    lanes = min(4 * max(hot.tasks.values()), useful_lanes)
+    ordinary = many.where(~hot.match()).withColumns({"_lane": F.lit(0), "_repeats": F.lit(1)})
+    dealt = ordinary.unionByName(_parcels(many.where(hot.match()), lanes))
+    last_lane = F.when(hot.match(), lanes - 1).otherwise(0)
+    copied = few.withColumn("_lane", F.explode(F.sequence(F.lit(0), last_lane)))
+    joined = dealt.join(copied, [*keys, "_lane"], how)
+    unpacked = joined.withColumn("_lane", F.explode(F.array_repeat("_lane", "_repeats")))
+    return unpacked.drop("_lane", "_repeats")
+
+
+def _parcels(rows: DataFrame, lanes: int) -> DataFrame:
+    """Each distinct row, as often as its ``_repeats`` need parcels, each with its ``_lane``."""
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_repeats"))
+    left = F.explode(F.sequence("_repeats", F.lit(1), F.lit(-_ROWS_PER_PARCEL)))
+    return counted.withColumn("_repeats", left).withColumns(
+        {
+            "_lane": F.pmod(F.xxhash64(*rows.columns, "_repeats"), lanes).cast("int"),
+            "_repeats": F.least("_repeats", F.lit(_ROWS_PER_PARCEL)).cast("int"),
+        }
+    )

@@ -3,8 +3,6 @@
 import random
 from collections import Counter
 
-import pytest
-
 from hoplake.operators.components import connected_components
 from tests.support import components, frame, tuples
 
@@ -18,21 +16,20 @@ def chain_star_and_scatter() -> list[tuple[int, int]]:
     return chain + star + star[:20] + [(b, a) for a, b in chain[:20]] + scatter
 
 
-@pytest.mark.parametrize("edges_per_task", [100_000, 40], ids=["at once", "by contraction"])
-def test_components_equal_a_graph_search(spark, hot_keys, edges_per_task):
+def test_components_equal_a_graph_search(spark, either_route):
     edges = chain_star_and_scatter()
     least = components((a, b) for a, b in edges if a != b)
     sizes = Counter(least.values())
 
-    result = connected_components(frame(spark, "a int, b int", edges), edges_per_task)
+    result = connected_components(frame(spark, "a int, b int", edges))
 
     assert tuples(result) == sorted((node, root, sizes[root]) for node, root in least.items())
 
 
-def test_contraction_alone_finishes_a_graph(spark):
+def test_text_nodes_are_ordered_by_code_point(spark):
     edges = frame(spark, "a string, b string", [("é", "z"), ("z", "B"), ("x", "y")])
 
-    assert tuples(connected_components(edges, edges_per_task=0)) == [
+    assert tuples(connected_components(edges)) == [
         ("B", "B", 3),
         ("x", "x", 2),
         ("y", "x", 2),
