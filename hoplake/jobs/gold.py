@@ -50,10 +50,10 @@ def count_listings(
 
 
 def backfill_counts(bronze: DataFrame, gold_path: str) -> Layer:
-    """Store the counts of every load date in ``bronze``; other dates in the layer stay."""
+    """Replace the counts of every load date in ``bronze``, if need be by none; others stay."""
     layer = gold_layer(bronze.sparkSession, gold_path)
-    counts = group_counts(clean_listings(bronze), ["ingestion_date", *GROUP])
-    groups = layer.write(counts, Overwrite.DYNAMIC)
+    counts = materialize(group_counts(clean_listings(bronze), ["ingestion_date", *GROUP]))
+    groups = layer.replace_partitions(counts, bronze)
     log.info("Backfilled %d groups into %s", groups, gold_path)
     return layer
 

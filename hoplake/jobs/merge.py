@@ -1,18 +1,16 @@
 """Merging new rows into a layer by key."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoplake import schemas
 from hoplake.operators.groups import first_per_group
-from hoplake.operators.joins import join_null_safe
 from hoplake.plans.listings import clean_listings
 from hoplake.schemas import PLACE, TOWN
-from hoplake.sources.layers import Layer, Overwrite, silver_layer
-from hoplake.sources.scratch import materialize
+from hoplake.sources.layers import silver_layer
+from hoplake.sources.scratch import materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -20,22 +18,6 @@ log = logging.getLogger(__name__)
 _PRECEDENCE = ("ingestion_timestamp", "is_stored", "name", "brewery_type", *TOWN)
 
 
-def upsert(layer: Layer, changed: DataFrame, keys: Sequence[str]) -> int:
-    """Store ``changed`` in place of the rows with the same keys; return the rows written.
-
-    Only the partitions of the changed rows are searched and rewritten. ``changed`` is computed
-    once, as a stream's batch must be, and storing it a second time leaves the same rows.
-    """
-    layer.prepare()
-    if layer.is_empty():
-        # The first load is the largest, and has nothing to lose that would call for a copy.
-        return layer.write(changed, Overwrite.DYNAMIC)
-    with layer.staged(layer.declared_columns(changed)) as staged:
-        touched = layer.in_partitions(layer.read(), staged.rows)
-        staged.add(join_null_safe(touched, staged.rows, keys, "left_anti"))
-        return staged.publish(layer.rebalanced(staged.rows))
-
-
 def merge_loads(bronze: DataFrame, silver_path: str) -> DataFrame:
     """Clean the raw rows and merge them in, leaving each id once, in its latest state.
 
@@ -52,14 +34,13 @@ def merge_loads(bronze: DataFrame, silver_path: str) -> DataFrame:
 
     with layer.staged(_winners(stored, incoming)) as staged:
         actions = materialize(_actions(contenders, staged.rows))
-        places = materialize(_touched_places(stored, staged.rows))
-        if places.where("after = 0").isEmpty():
-            written = staged.publish(layer.rebalanced(layer.in_partitions(staged.rows, places)))
-        else:
-            # A dynamic overwrite cannot empty a place, because it only replaces what it writes.
-            log.warning("A place loses its last listing, so all of %s is rewritten", silver_path)
-            staged.add(whole_layer.where(~is_concerned))
-            written = staged.publish(layer.rebalanced(staged.rows), Overwrite.STATIC)
+        is_emptied = F.col("after") == 0
+        places, (emptied,) = materialize_and_measure(
+            _touched_places(stored, staged.rows), emptied=F.count_if(is_emptied)
+        )
+        if emptied:
+            staged.note_emptied(places.where(is_emptied))
+        written = staged.publish(layer.rebalanced(layer.in_partitions(staged.rows, places)))
     log.info("Rewrote %d rows of %s", written, silver_path)
     return actions
 

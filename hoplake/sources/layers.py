@@ -5,18 +5,20 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import StrEnum
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoplake import schemas
-from hoplake.session import unless_set
+from hoplake.session import settings, unless_set
 from hoplake.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
 _RECOVERED = "recovered"
+_EMPTIED = "emptied"
 _STREAM_LOG = "_spark_metadata"
 
 # A write to many small folders costs per file, not per byte, so it should keep its tasks.
@@ -82,6 +84,20 @@ class Layer:
         self.prepare()
         return self._write(self.rebalanced(rows), overwrite=None)
 
+    def replace_partitions(self, rows: DataFrame, named: DataFrame) -> int:
+        """Overwrite the partitions of ``rows``, and empty those that only ``named`` has rows in.
+
+        ``rows`` is computed twice. Returns how many they were.
+        """
+        written = self.write(rows, Overwrite.DYNAMIC)
+        self.clear_partitions(named.where(~self.partition_filter(rows)))
+        return written
+
+    def clear_partitions(self, named: DataFrame) -> None:
+        """Empty the partitions in which the rows of ``named`` belong, in ascending order."""
+        self.prepare()
+        self._clear(named)
+
     def rebalanced(self, rows: DataFrame) -> DataFrame:
         """The rows gathered by partition, with large partitions split over several tasks."""
         return rows.hint("rebalance", *self.partition_by)
@@ -133,9 +149,35 @@ class Layer:
             raise OwnedByStream(f"{self.path}: read it and write the rows to another layer instead")
         for folder, overwrite in self._unfinished_rewrites():
             log.warning("Finishing an interrupted rewrite of %s from %s", self.path, folder.path)
-            self._write(self.rebalanced(Staged(self, folder, self.schema).rows), overwrite)
+            staged = Staged(self, folder, self.schema)
+            staged.write_over_layer(self.rebalanced(staged.rows), overwrite)
             folder.mark(_RECOVERED)
 
+    def working_copies(self) -> list["Staged"]:
+        """The copies that stopped rewrites have left. After ``prepare`` they may be deleted."""
+        staging = self._staging()
+        folders = (staging.child(name) for name in staging.names())
+        return [Staged(self, folder, self.schema) for folder in folders if "rows" in folder.names()]
+
+    def _clear(self, named: DataFrame) -> None:
+        """A dynamic overwrite only replaces what it writes, so overwrite each one by name."""
+        if self.is_empty() or named.isEmpty():
+            return
+        stored = self.spark.read.schema(self.schema).parquet(self.path)
+        found = self.in_partitions(stored, named).select(*self.partition_by).distinct().collect()
+        found.sort(key=lambda values: [(value is not None, value) for value in values])
+        view = f"layer_{uuid4().hex}"
+        spec = ", ".join(f"`{name}` = ?" for name in self.partition_by)
+        nulls = ", ".join("NULL" for name in self.schema.names if name not in self.partition_by)
+        statement = f"INSERT OVERWRITE {view} PARTITION ({spec}) SELECT {nulls} LIMIT 0"
+        stored.createTempView(view)
+        try:
+            with settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
+                for values in found:
+                    self.spark.sql(statement, list(values))
+        finally:
+            self.spark.catalog.dropTempView(view)
+
     def _write(self, rows: DataFrame, overwrite: Overwrite | None, **options: int) -> int:
         written = Observation()
         counted = self.declared_columns(rows).observe(written, F.count("*").alias("rows"))
@@ -182,12 +224,22 @@ class Staged:
     def add(self, rows: DataFrame) -> None:
         rows.write.parquet(f"{self.folder.path}/rows", mode="append")
 
+    def note_emptied(self, named: DataFrame) -> None:
+        """Have publishing also empty these partitions, in which ``self.rows`` has no rows."""
+        named.select(*self.layer.partition_by).write.parquet(self.folder.child(_EMPTIED).path)
+
     def publish(
         self, arranged: DataFrame, overwrite: Overwrite = Overwrite.DYNAMIC, **options: int
     ) -> int:
         """Write ``arranged``, whole partitions of ``self.rows``, over the layer as distributed."""
         with self.folder.marked(overwrite.marker):
-            return self.layer._write(arranged, overwrite, **options)
+            return self.write_over_layer(arranged, overwrite, **options)
+
+    def write_over_layer(self, arranged: DataFrame, overwrite: Overwrite, **options: int) -> int:
+        written = self.layer._write(arranged, overwrite, **options)
+        if (emptied := self.folder.child(_EMPTIED)).exists():
+            self.layer._clear(self.layer.spark.read.parquet(emptied.path))
+        return written
 
 
 def bronze_layer(spark: SparkSession, path: str) -> Layer:

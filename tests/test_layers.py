@@ -62,6 +62,20 @@ def test_a_dynamic_overwrite_leaves_the_files_of_other_places_untouched(spark, l
     assert untouched < parquet_files(layer.path)
 
 
+def test_named_places_are_emptied_whatever_their_names_and_no_other_is_touched(spark, layer):
+    emptied = ["01", "A/B=C: 50% O'Q \\ ${x}", "..", "*", "?", None]
+    others = [listing("a", country="B"), *(listing("a", state=s) for s in ("1", "A", "null"))]
+    layer.write(silver(spark, *others))
+    untouched = parquet_files(layer.path)
+    layer.append(silver(spark, *[listing("a", state=state) for state in ["X", *emptied]]))
+    named = silver(spark, *[listing("b", state=state) for state in ["X", "ABSENT", *emptied]])
+
+    assert layer.replace_partitions(silver(spark, listing("new")), named) == 1
+
+    assert tuples(layer.read()) == tuples(silver(spark, listing("new"), *others))
+    assert untouched < parquet_files(layer.path)
+
+
 def test_a_small_place_gets_one_file_however_its_rows_were_spread(spark, layer):
     rows = [listing(str(number), state="XYZ"[number % 3]) for number in range(90)]
 
