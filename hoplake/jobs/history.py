@@ -1,7 +1,12 @@
-"""The table of listing versions: built once, extended load by load, and read as of any time."""
+"""The table of listing versions: built once, extended row by row, and read as of any time.
+
+A late row can split a version that spans many loads, so a table that is to be extended keeps its
+sightings beside it: the tracked values that each load gave each id.
+"""
 
 import logging
-from datetime import datetime
+from datetime import date, datetime
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,16 +14,21 @@ from pyspark.sql.types import BooleanType, DateType, IntegerType, StringType, Ti
 
 from hoplake import schemas
 from hoplake.functions.columns import utc_date
-from hoplake.jobs.merge import upsert
-from hoplake.plans.history import TRACKED, versions
+from hoplake.plans.history import TRACKED, sightings, versions
+from hoplake.sources.folders import Folder
+from hoplake.sources.keyed_table import KeyedTable
 from hoplake.sources.layers import Layer
+from hoplake.sources.scratch import materialize, materialize_and_count, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
+_TRACKED = schemas.schema(**dict.fromkeys(TRACKED, StringType()))
+_SIGHTINGS = schemas.schema(
+    id=StringType(), ingestion_timestamp=TimestampType(), tracked=_TRACKED, seen_on=DateType()
+)
 _VERSIONS = schemas.schema(
-    id=StringType(),
-    version_no=IntegerType(),
-    **dict.fromkeys(TRACKED, StringType()),
+    schemas.schema(id=StringType(), version_no=IntegerType()),
+    _TRACKED,
     valid_from=TimestampType(),
     valid_to=TimestampType(),
     is_current=BooleanType(),
@@ -26,53 +36,100 @@ _VERSIONS = schemas.schema(
 )
 
 
-def history_layer(spark: SparkSession, path: str) -> Layer:
-    """Versions by the date on which they ended, so that new loads leave the past alone."""
-    return Layer(spark, path, _VERSIONS, ("closed_on",))
-
-
-def rebuild_history(bronze: DataFrame, path: str) -> Layer:
-    """Replace the table by the versions that all loads of ``bronze`` give."""
-    layer = history_layer(bronze.sparkSession, path)
-    stored = layer.write(_with_closing_date(versions(bronze)))
+def store_versions(bronze: DataFrame, path: str) -> Layer:
+    """Store the versions that ``bronze`` gives as a plain layer, which cannot be extended."""
+    layer = Layer(bronze.sparkSession, path, _VERSIONS, ("closed_on",))
+    stored = layer.write(_with_closing_date(versions(sightings(bronze))))
     log.info("Stored %d listing versions in %s", stored, path)
     return layer
 
 
-def extend_history(bronze: DataFrame, path: str) -> Layer:
-    """Add the loads that came after the table's latest change, or start the table if it is new.
+def history_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The versions of each id, in folders by the date on which they ended."""
+    return KeyedTable(spark, path, _VERSIONS, ("id",), ("closed_on",))
 
-    Only those loads and the current versions are read. The job can be repeated, also after it
-    stopped. Rows that arrive late for a load that the table already covers need a rebuild.
-    """
-    layer = history_layer(bronze.sparkSession, path)
-    layer.prepare()
-    current = layer.read().where(F.isnull("closed_on"))
-    (last_change,) = current.agg(F.unix_micros(F.max("valid_from"))).first()
-    if last_change is None:
-        # A first load that stopped halfway must not pass for a whole history.
-        with layer.staged(_with_closing_date(versions(bronze))) as staged:
-            staged.publish(layer.rebalanced(staged.rows))
-        return layer
-
-    covered = F.timestamp_micros(F.lit(last_change))
-    continued = versions(_loaded_after(bronze, covered), current)
-    changed = continued.where(F.coalesce("valid_to", "valid_from") > covered)
-    written = upsert(layer, _with_closing_date(changed), ["id", "version_no"])
-    log.info("Rewrote %d listing versions in %s", written, path)
-    return layer
+
+def rebuild_history(bronze: DataFrame, path: str) -> KeyedTable:
+    """Replace the table by the versions that all loads of ``bronze`` give."""
+    table = history_table(bronze.sparkSession, path)
+    seen = _sightings_layer(table)
+    seen.write(_dated_sightings(bronze))
+    table.replace(_with_closing_date(versions(seen.read())))
+    return table
 
 
-def as_of(history: Layer, moment: datetime) -> DataFrame:
-    """The version of each listing that held at ``moment``. Folders closed before are not opened."""
+def extend_history(bronze: DataFrame, path: str) -> KeyedTable:
+    """Take in raw rows, however late, in whatever slices and however often they come.
+
+    Only the ids with a new sighting are worked out again, from the earliest such sighting on, and
+    only those whose versions differ are written. A job that stops can be run again.
+    """
+    table = history_table(bronze.sparkSession, path)
+    if table.version < 0:
+        return rebuild_history(bronze, path)
+    seen, given = _sightings_layer(table), materialize(_dated_sightings(bronze))
+    new, (earliest,) = materialize_and_measure(
+        given.join(seen.in_partitions(seen.read(), given), _SIGHTINGS.names, "left_anti"),
+        earliest=F.unix_micros(F.min("ingestion_timestamp")),
+    )
+    if earliest is None:
+        return table
+
+    since = F.timestamp_micros(F.lit(earliest))
+    later = _seen_from(seen, since).join(new, "id", "left_semi").unionByName(new)
+    stored = materialize(table.read().join(new, "id", "left_semi"))
+    revised = materialize(_revised(stored, later, since))
+    changed, count = materialize_and_count(revised.join(revised.subtract(stored), "id", "left_semi"))
+    if count:
+        table.upsert(changed)
+    seen.append(new)
+    log.info("Rewrote %d listing versions in %s", count, path)
+    return table
+
+
+def follow_raw_layer(bronze: Layer, path: str) -> KeyedTable:
+    """Extend the table by the load dates whose files have changed. No other date is opened."""
+    root, applied = Folder(bronze.spark, bronze.path), Folder(bronze.spark, f"{path}/applied")
+    markers = {}
+    for name in root.names():
+        column, _, day = name.partition("=")
+        if column in bronze.partition_by:
+            listing = sha256("/".join(root.child(name).names()).encode())
+            markers[f"{day}-{listing.hexdigest()}"] = date.fromisoformat(day)
+    due = markers.keys() - set(applied.names())
+    is_due = F.col("ingestion_date").isin([markers[marker] for marker in due])
+    table = extend_history(bronze.read().where(is_due), path)
+    for marker in due:
+        applied.mark(marker)
+    return table
+
+
+def as_of(history: Layer | KeyedTable, moment: datetime) -> DataFrame:
+    """The version of each listing that held at ``moment``. Folders closed before are skipped."""
     at = F.lit(moment)
     ends_later = (F.col("closed_on") >= utc_date(at)) & (F.col("valid_to") > at)
     return history.read().where((F.col("valid_from") <= at) & (F.isnull("closed_on") | ends_later))
 
 
-def _loaded_after(bronze: DataFrame, moment: Column) -> DataFrame:
-    in_later_folders = bronze.where(F.col("ingestion_date") >= utc_date(moment))
-    return in_later_folders.where(F.col("ingestion_timestamp") > moment)
+def _sightings_layer(table: KeyedTable) -> Layer:
+    return Layer(table.spark, f"{table.path}/sightings", _SIGHTINGS, ("seen_on",))
+
+
+def _dated_sightings(bronze: DataFrame) -> DataFrame:
+    return sightings(bronze).withColumn("seen_on", utc_date("ingestion_timestamp"))
+
+
+def _seen_from(seen: Layer, moment: Column) -> DataFrame:
+    in_later_folders = seen.read().where(F.col("seen_on") >= utc_date(moment))
+    return in_later_folders.where(F.col("ingestion_timestamp") >= moment)
+
+
+def _revised(stored: DataFrame, later: DataFrame, since: Column) -> DataFrame:
+    """The ``stored`` versions up to ``since``, continued by the ``later`` sightings."""
+    has_ended = (F.col("valid_to") < since).eqNullSafe(True)
+    ongoing = stored.where((F.col("valid_from") < since) & ~has_ended)
+    settled = later.groupBy("id", "ingestion_timestamp").agg(F.max("tracked").alias("tracked"))
+    return stored.where(has_ended).unionByName(_with_closing_date(versions(settled, ongoing)))
 
 
 def _with_closing_date(rows: DataFrame) -> DataFrame:

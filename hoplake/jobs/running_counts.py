@@ -5,72 +5,67 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoplake import schemas
-from hoplake.sources.folders import Folder
+from hoplake.operators.joins import join_lookup
+from hoplake.sources.keyed_table import KeyedTable
 from hoplake.sources.layers import Layer
+from hoplake.sources.scratch import materialize, materialize_and_count
 
 GROUP = ("brewery_type", *schemas.PLACE)
 
 # An id counts in the group of its greatest row by these columns, which is its latest.
 _STANDING = StructType([schemas.SILVER[name] for name in ("ingestion_timestamp", *GROUP)])
-_LISTINGS = schemas.schema(StructType([schemas.SILVER["id"]]), before=_STANDING, now=_STANDING)
+_LISTINGS = schemas.schema(StructType([schemas.SILVER["id"]]), now=_STANDING)
 _COUNTS = StructType([schemas.GOLD[name] for name in (*GROUP, "breweries_qty")])
 
 
 class RunningCounts:
     """Stored counts, together with the group in which each id is counted.
 
-    Updates take turns between two sets of folders and count only once their marker exists, so one
-    that stops leaves the last complete state in force.
+    An update stores only the ids whose latest row changed. The counts take turns between two
+    folders, and the version of the ids' table says which is in force, so an update that stops
+    leaves the last complete state.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
-        self._completed = Folder(spark, f"{path}/completed")
+        self._listings = KeyedTable(spark, f"{path}/listings", _LISTINGS, ("id",))
 
     def read(self) -> DataFrame:
         """The current counts. The frame stays readable through the next update."""
-        return self._stored("counts", _COUNTS)
+        if (version := self._listings.version) < 0:
+            return self._spark.range(0).drop("id").to(_COUNTS)
+        return self._counts(version).read()
 
     def apply(self, listings: DataFrame) -> None:
         """Count new ids, and move those whose latest row is in another group.
 
         Rows that were applied before, or are older than what is known, change nothing.
         """
-        update = self._last_update() + 1
-        standings = self._layer(update, "listings", _LISTINGS)
-        standings.write(_standings(self._stored("listings", _LISTINGS), listings), rebalance=False)
+        changed, count = materialize_and_count(_changed_standings(self._listings.read(), listings))
+        if not count:
+            return
         counts = (
             self.read()
-            .unionByName(_count_changes(standings.read()))
+            .unionByName(_count_changes(changed))
             .groupBy(*GROUP)
             .agg(F.sum("breweries_qty").alias("breweries_qty"))
             .where("breweries_qty > 0")
         )
-        self._layer(update, "counts", _COUNTS).write(counts, rebalance=False)
-        self._completed.mark(str(update))
-
-    def _last_update(self) -> int:
-        return max(map(int, self._completed.names()), default=0)
-
-    def _layer(self, update: int, name: str, schema: StructType) -> Layer:
-        return Layer(self._spark, f"{self._path}/{name}-{update % 2}", schema)
-
-    def _stored(self, name: str, schema: StructType) -> DataFrame:
-        if update := self._last_update():
-            return self._layer(update, name, schema).read()
-        return self._spark.range(0).drop("id").to(schema)
-
-
-def _standings(known: DataFrame, listings: DataFrame) -> DataFrame:
-    """Each id's standing ``before`` the new rows, null for a new id, and ``now``."""
-    stored = known.withColumn("before", F.col("now"))
-    incoming = listings.select("id", F.struct(*_STANDING.names).alias("now"))
-    return (
-        stored.unionByName(incoming, allowMissingColumns=True)
-        .groupBy("id")
-        .agg(F.max("before").alias("before"), F.max("now").alias("now"))
-    )
+        self._counts(self._listings.version + 1).write(counts, rebalance=False)
+        self._listings.upsert(changed)
+
+    def _counts(self, version: int) -> Layer:
+        return Layer(self._spark, f"{self._path}/counts-{version % 2}", _COUNTS)
+
+
+def _changed_standings(known: DataFrame, listings: DataFrame) -> DataFrame:
+    """The ids that get a later standing ``now``, with that ``before``, null for a new id."""
+    latest = F.max(F.struct(*_STANDING.names).cast(_STANDING)).alias("now")
+    incoming = materialize(listings.groupBy("id").agg(latest))
+    concerned = join_lookup(known, incoming.select("id"), ["id"], "left_semi")
+    compared = incoming.join(concerned.toDF("id", "before"), "id", "left")
+    return compared.where("before IS NULL OR before < now")
 
 
 def _count_changes(standings: DataFrame) -> DataFrame:

@@ -39,20 +39,21 @@ def _in_time_order() -> WindowSpec:
     return Window.partitionBy("id").orderBy("ingestion_timestamp")
 
 
-def versions(bronze: DataFrame, current: DataFrame | None = None) -> DataFrame:
-    """Every version of each listing, with the span from ``valid_from`` to ``valid_to``.
+def sightings(bronze: DataFrame) -> DataFrame:
+    """Per ``id`` and ``ingestion_timestamp``, the ``tracked`` values of the row that counts."""
+    per_load = clean_listings(bronze).groupBy("id", "ingestion_timestamp")
+    return per_load.agg(F.max(F.struct(*TRACKED)).alias("tracked"))
 
-    Given the ``current`` versions of a history that ends before ``bronze`` begins, the result
+
+def versions(seen: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """From ``sightings``, every version of each listing, from ``valid_from`` to ``valid_to``.
+
+    Given the ``current`` versions of a history that ends before the sightings begin, the result
     holds these and continues them.
     """
-    tracked = F.struct(*TRACKED)
-    per_load = (
-        clean_listings(bronze)
-        .groupBy("id", "ingestion_timestamp")
-        .agg(F.max(tracked).alias("tracked"), F.lit(0).alias("earlier_versions"))
-    )
+    per_load = seen.selectExpr("id", "ingestion_timestamp", "tracked", "0 AS earlier_versions")
     if current is not None:
-        ongoing = current.select("id", "valid_from", tracked, F.col("version_no") - 1)
+        ongoing = current.select("id", "valid_from", F.struct(*TRACKED), F.col("version_no") - 1)
         per_load = per_load.union(ongoing)
     unchanged = F.col("tracked").eqNullSafe(F.lag("tracked").over(_in_time_order()))
     starts = per_load.withColumn("unchanged", unchanged).where("NOT unchanged")
@@ -156,7 +157,7 @@ def change_feed(bronze: DataFrame) -> DataFrame:
         }
     )
     changes = _changes_by_bit(_dates_by_value(bronze, calendar))
-    later_dates = F.broadcast(calendar.where("previous_date IS NOT NULL"))
+    later_dates = F.broadcast(calendar.where("previous_date IS NOT NULL").drop("loads"))
     return changes.join(later_dates, ["mask_no", "bit"]).select(
         "ingestion_date", "previous_date", "id", "change_type", "changed_fields"
     )
@@ -165,20 +166,20 @@ def change_feed(bronze: DataFrame) -> DataFrame:
 def _dates_by_value(bronze: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per id, ``field_no`` and value, the masks of the ``dates`` on which it occurs."""
     # A long history takes several masks. The last date of one is also bit 0 of the next.
-    own = calendar.where("load_no > 0").select("ingestion_date", "mask_no", "bit")
+    own = calendar.where("load_no > 0").select("ingestion_date", "loads", "mask_no", "bit")
     carried = calendar.where(F.col("bit") == _DATES_PER_MASK).select(
-        "ingestion_date", F.col("mask_no") + 1, F.lit(0)
+        "ingestion_date", "loads", F.col("mask_no") + 1, F.lit(0)
     )
     distinct_rows = (
         bronze.where(is_present("id"))
         .join(F.broadcast(own.union(carried)), "ingestion_date")
-        .groupBy("mask_no", *SOURCE_FIELDS)
+        .groupBy("loads", "mask_no", *SOURCE_FIELDS)
         .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("dates"))
     )
     fields = F.posexplode(F.array(*SOURCE_FIELDS)).alias("field_no", "value")
     return (
-        distinct_rows.select("id", "mask_no", "dates", fields)
-        .groupBy("id", "mask_no", "field_no", "value")
+        distinct_rows.select("id", "loads", "mask_no", "dates", fields)
+        .groupBy("id", "loads", "mask_no", "field_no", "value")
         .agg(F.bit_or("dates").alias("dates"))
     )
 
@@ -192,7 +193,7 @@ def _changes_by_bit(values: DataFrame) -> DataFrame:
 
     dates = F.col("dates")
     flips = dates.bitwiseXOR(F.shiftleft(dates, 1))
-    per_id = values.groupBy("id", "mask_no").agg(
+    per_id = values.groupBy("id", "loads", "mask_no").agg(
         F.bit_or(dates).alias("present"),
         F.bit_or(flips).alias("any_flips"),
         *[of_field(no, flips).alias(f"{name}_flips") for no, name in enumerate(SOURCE_FIELDS)],
@@ -201,8 +202,11 @@ def _changes_by_bit(values: DataFrame) -> DataFrame:
         F.when(~is_set("id_flips"), "changed").when(is_set("present"), "added").otherwise("removed")
     )
     changed = F.concat_ws(",", *[F.when(is_set(f"{name}_flips"), name) for name in SOURCE_FIELDS])
+    last_bit = F.expr(f"int(least(loads - 1 - mask_no * {_DATES_PER_MASK}, {_DATES_PER_MASK}))")
     return (
-        per_id.withColumn("bit", F.explode(F.sequence(F.lit(1), F.lit(_DATES_PER_MASK))))
+        per_id.withColumn("last_bit", last_bit)
+        .where("(any_flips >>> 1) & ((1L << last_bit) - 1) != 0")
+        .withColumn("bit", F.explode(F.sequence(F.lit(1), "last_bit")))
         .where(is_set("any_flips"))
         .withColumn("change_type", change_type)
         .withColumn("changed_fields", F.when(F.col("change_type") == "changed", changed))

@@ -6,7 +6,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoplake.jobs.history import as_of, extend_history, rebuild_history
+from hoplake.jobs.history import as_of, extend_history, rebuild_history, store_versions
 from hoplake.plans import history
 from hoplake.sources.scratch import new_path
 from hoplake.sources.tables import BRONZE_LISTINGS
@@ -27,7 +27,7 @@ def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     The cleaned layer knows only the present. A version starts when the name, type, city, phone or
     website changes; absence from a load ends none.
     """
-    layer = rebuild_history(BRONZE_LISTINGS.read(spark, data_dir), new_path(spark, "history"))
+    layer = store_versions(BRONZE_LISTINGS.read(spark, data_dir), new_path(spark, "history"))
     return layer.read().drop("closed_on")
 
 
@@ -36,12 +36,13 @@ def history_incremental(
 ) -> DataFrame:
     """Extend the stored versions by the loads from the run date on, and return them all.
 
-    A daily run then reads only the new loads and the current versions, however long the history is.
-    The result equals that of ``listing_history``.
+    A daily run then reads only the new loads and writes only the listings that changed. The result
+    equals that of ``listing_history``, also where rows come late for a load that is covered.
     """
     bronze, path = BRONZE_LISTINGS.read(spark, data_dir), new_path(spark, "history")
-    rebuild_history(bronze.where(F.col("ingestion_date") < run_date), path)
-    return extend_history(bronze, path).read().drop("closed_on")
+    is_due = F.col("ingestion_date") >= run_date
+    rebuild_history(bronze.where(~is_due), path)
+    return extend_history(bronze.where(is_due), path).read().drop("closed_on")
 
 
 def listings_as_of(
@@ -52,7 +53,7 @@ def listings_as_of(
     An earlier report can be reproduced from it. One row per id that had been seen by ``moment``,
     with the version that held then.
     """
-    layer = rebuild_history(BRONZE_LISTINGS.read(spark, data_dir), new_path(spark, "history"))
+    layer = store_versions(BRONZE_LISTINGS.read(spark, data_dir), new_path(spark, "history"))
     return as_of(layer, moment).drop("closed_on")
 
 

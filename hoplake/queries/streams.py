@@ -56,7 +56,7 @@ def stream_latest_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path, checkpoint = _output_and_checkpoint(spark)
     finish(listings.keep_latest_listings(BRONZE_LISTINGS.stream(spark, data_dir), path, checkpoint))
-    return listings.latest_listings_layer(spark, path).read().drop("id_bucket")
+    return listings.latest_listings_table(spark, path).read()
 
 
 def stream_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,19 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StringType, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
 from hoplake import schemas
 from hoplake.functions.columns import utc_midnight
 from hoplake.plans.history import TRACKED
 from hoplake.plans.listings import clean_listings
+from hoplake.sources.keyed_table import KeyedTable
 from hoplake.sources.layers import Layer
 from hoplake.streaming.sinks import summarize_into, upsert_into
 from hoplake.streaming.state import is_new_key, with_batch_time, with_lateness
 
-# Part of the stored layout: a table that exists must keep its number of buckets.
-ID_BUCKETS = 16
-
 _DAILY_GROUP = ("ingestion_date", "brewery_type", *schemas.PLACE)
 _DAILY_COUNTS = StructType([schemas.GOLD[name] for name in (*_DAILY_GROUP, "breweries_qty")])
 _LATEST = schemas.schema(
@@ -23,7 +21,6 @@ _LATEST = schemas.schema(
     first_seen=TimestampType(),
     last_seen=TimestampType(),
     times_seen=LongType(),
-    id_bucket=IntegerType(),
 )
 
 
@@ -32,9 +29,9 @@ def daily_counts_layer(spark: SparkSession, path: str) -> Layer:
     return Layer(spark, path, _DAILY_COUNTS, ("ingestion_date",))
 
 
-def latest_listings_layer(spark: SparkSession, path: str) -> Layer:
-    """One row per id, in folders by a hash of the id."""
-    return Layer(spark, path, _LATEST, ("id_bucket",))
+def latest_listings_table(spark: SparkSession, path: str) -> KeyedTable:
+    """One row per id."""
+    return KeyedTable(spark, path, _LATEST, ("id",))
 
 
 def keep_daily_counts(
@@ -55,23 +52,20 @@ def keep_daily_counts(
         .groupBy("midnight", *_DAILY_GROUP, "id")
         .agg(is_new_key().alias("is_new"))
     )
+    quantity = "breweries_qty"
 
     def newcomers(changed: DataFrame) -> DataFrame:
-        return changed.where("is_new").groupBy(*_DAILY_GROUP).count()
+        return changed.where("is_new").groupBy(*_DAILY_GROUP).agg(F.count("*").alias(quantity))
 
     def counts(notes: DataFrame) -> DataFrame:
-        return notes.groupBy(*_DAILY_GROUP).agg(F.sum("count").alias("breweries_qty"))
+        return notes.groupBy(*_DAILY_GROUP).agg(F.sum(quantity).alias(quantity))
 
     layer = daily_counts_layer(bronze.sparkSession, path)
     return summarize_into(members, layer, newcomers, counts, checkpoint, interval)
 
 
 def keep_latest_listings(
-    bronze: DataFrame,
-    path: str,
-    checkpoint: str,
-    interval: str | None = None,
-    buckets: int = ID_BUCKETS,
+    bronze: DataFrame, path: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep one row per id: its latest tracked values, and when and how often it was seen.
 
@@ -87,7 +81,6 @@ def keep_latest_listings(
             F.count("*").alias("times_seen"),
         )
     )
-    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int").alias("id_bucket")
-    latest = per_id.select("id", "latest.*", "first_seen", "times_seen", bucket)
-    layer = latest_listings_layer(bronze.sparkSession, path)
-    return upsert_into(latest, layer, ["id"], checkpoint, interval)
+    latest = per_id.select("id", "latest.*", "first_seen", "times_seen")
+    table = latest_listings_table(bronze.sparkSession, path)
+    return upsert_into(latest, table, checkpoint, interval)

@@ -16,7 +16,7 @@ from hoplake.plans.fetches import HTTP_THROTTLED, is_answered
 from hoplake.plans.listings import LISTING_CHECKS
 from hoplake.sources.layers import Layer
 from hoplake.streaming.sinks import summarize_into
-from hoplake.streaming.state import is_new_key, with_batch_time, with_lateness
+from hoplake.streaming.state import is_new_key, is_newly_repeated, with_batch_time, with_lateness
 
 HEALTH_WINDOW = "10 minutes"
 
@@ -53,22 +53,26 @@ def keep_load_metrics(
     counters = LISTING_CHECKS.counters()
     per_key = (
         with_lateness(bronze, "ingestion_timestamp", max_lateness)
+        .transform(with_batch_time)
         .withColumn("day", utc_date("ingestion_timestamp"))
         .withColumn("key", _own_and_null(F.struct(*LISTING_CHECKS.unique_keys)))
         .groupBy(*load, "key")
-        .agg(*named(counters))
+        .agg(*named(counters), is_newly_repeated().alias("is_newly_repeated"))
     )
 
-    def totals_and_repeats(changed: DataFrame) -> DataFrame:
-        return changed.where("key IS NULL OR total_count > 1")
+    def progress(changed: DataFrame) -> DataFrame:
+        duplicates = F.count_if(F.isnotnull("key") & F.col("is_newly_repeated")).alias("duplicates")
+        return changed.groupBy(load).agg(duplicates, *map(_greatest, counters))
+
+    def totals(notes: DataFrame) -> DataFrame:
+        duplicates = F.sum("duplicates").alias("duplicates")
+        return notes.groupBy(load).agg(duplicates, *map(_greatest, counters))
 
-    def metrics(notes: DataFrame) -> DataFrame:
-        duplicates = F.count_distinct("key").alias("duplicates")
-        totals = notes.groupBy(load).agg(duplicates, *map(_greatest, counters))
+    def metrics(totals: DataFrame) -> DataFrame:
         return metric_rows(totals, LISTING_CHECKS, load)
 
     layer = load_metrics_layer(bronze.sparkSession, path)
-    return summarize_into(per_key, layer, totals_and_repeats, metrics, checkpoint, interval)
+    return summarize_into(per_key, layer, progress, totals, checkpoint, interval, metrics)
 
 
 def keep_fetch_health(
@@ -98,12 +102,12 @@ def keep_fetch_health(
         is_page = F.isnotnull("page")
         return changed.groupBy(window).agg(
             *map(_greatest, counters),
-            F.count_if(is_page & F.col("is_new")).alias("new_pages"),
+            F.count_if(is_page & F.col("is_new")).alias("pages"),
             F.max(F.when(is_page, F.col("responses"))).alias("max_attempts"),
         )
 
     def health(notes: DataFrame) -> DataFrame:
-        pages = F.sum("new_pages").alias("pages")
+        pages = F.sum("pages").alias("pages")
         return notes.groupBy(window).agg(pages, *map(_greatest, [*counters, "max_attempts"]))
 
     layer = fetch_health_layer(responses.sparkSession, path)

@@ -4,19 +4,23 @@ Without an ``interval`` a stream works through the input that is there and stops
 again from its checkpoint later. With one, such as ``"1 minute"``, it keeps running.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from itertools import chain
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hoplake.jobs.merge import upsert
 from hoplake.session import settings, unless_set
+from hoplake.sources.folders import Folder
+from hoplake.sources.keyed_table import KeyedTable
 from hoplake.sources.layers import Layer, Overwrite
 from hoplake.streaming.state import state_settings
 
 Transform = Callable[[DataFrame], DataFrame]
 
+NOTES_PER_FOLD = 8
+
 
 def append_to(
     rows: DataFrame, layer: Layer, checkpoint: str, interval: str | None = None
@@ -27,22 +31,24 @@ def append_to(
 
 
 def upsert_into(
-    aggregation: DataFrame,
-    layer: Layer,
-    keys: Sequence[str],
-    checkpoint: str,
-    interval: str | None = None,
+    aggregation: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the layer equal to a streaming aggregation by upserting the rows each batch changes.
+    """Keep the table equal to a streaming aggregation by upserting the rows each batch changes.
 
-    The keys must determine the partition. Only partitions with changes are rewritten, and a batch
-    that is delivered again leaves the same rows.
+    The batch's number is the table's version, so a batch that is delivered again changes nothing.
+    The table therefore belongs to this one checkpoint.
     """
 
-    def store(changed: DataFrame, _batch_no: int) -> None:
-        upsert(layer, changed, keys)
+    def store(changed: DataFrame, batch_no: int) -> None:
+        if batch_no < table.version:
+            raise RuntimeError(f"{table.path} is ahead of the checkpoint {checkpoint}")
+        if batch_no == table.version:
+            # The stream's state only takes in a batch whose rows were all asked for.
+            changed.write.format("noop").mode("append").save()
+        table.upsert(changed, batch_no)
 
-    layer.prepare()
+    if table.version >= 0 and not Folder(table.spark, checkpoint).exists():
+        raise RuntimeError(f"{table.path} was written under another checkpoint than {checkpoint}")
     return _on_changes(aggregation, store, checkpoint, interval)
 
 
@@ -50,29 +56,42 @@ def summarize_into(
     aggregation: DataFrame,
     layer: Layer,
     note: Transform,
-    summarize: Transform,
+    fold: Transform,
     checkpoint: str,
     interval: str | None = None,
+    present: Transform = lambda totals: totals,
 ) -> StreamingQuery:
     """Keep a summary of a streaming aggregation in a layer that is partitioned by one date.
 
     Spark cannot aggregate an aggregation that is still changing. So ``note`` boils the rows that a
-    batch changed down to what the summary needs of them, the notes are kept in the checkpoint by
-    date and batch, and ``summarize`` runs on the notes of the dates that the batch touched. A
-    batch that is delivered again only replaces its own notes.
+    batch changed down to what the summary needs of them, and the notes are kept in the checkpoint
+    by date. ``fold`` combines notes into one of the same form, which ``present`` turns into the
+    layer's rows. Every few batches that fold is kept too and stands for all notes before it, so a
+    batch reads only a few. One that is delivered again only replaces its own notes.
     """
     (day,) = layer.partition_by
     path = f"{checkpoint}/notes"
 
+    def since_last_fold(date: object) -> list[str]:
+        """Batch ``n`` leaves note ``2 * n``, and its fold as note ``2 * n + 1``."""
+        folder = Folder(layer.spark, f"{path}/{day}={date}")
+        numbers = [int(name.removeprefix("note_no=")) for name in folder.names()]
+        last_fold = max((number for number in numbers if number % 2), default=0)
+        return [f"{folder.path}/note_no={number}" for number in numbers if number >= last_fold]
+
     def refresh(changed: DataFrame, batch_no: int) -> None:
         touched = Observation()
-        notes = note(changed).withColumn("batch_no", F.lit(batch_no))
-        store = Layer(layer.spark, path, notes.schema, (day, "batch_no"))
+        notes = note(changed).withColumn("note_no", F.lit(2 * batch_no))
+        store = Layer(layer.spark, path, notes.schema, (day, "note_no"))
         observed = store.rebalanced(notes).observe(touched, F.collect_set(day).alias("days"))
         if store.write(observed, Overwrite.DYNAMIC, rebalance=False):
-            folders = [f"{path}/{day}={value}" for value in touched.get["days"]]
+            folders = list(map(since_last_fold, touched.get["days"]))
             reader = layer.spark.read.schema(store.schema).option("basePath", path)
-            layer.write(summarize(reader.parquet(*folders)), Overwrite.DYNAMIC)
+            totals = fold(reader.parquet(*chain.from_iterable(folders)))
+            layer.write(present(totals), Overwrite.DYNAMIC)
+            if max(map(len, folders)) >= NOTES_PER_FOLD:
+                folded = totals.withColumn("note_no", F.lit(2 * batch_no + 1))
+                store.write(folded.repartition(day), Overwrite.DYNAMIC, rebalance=False)
 
     layer.prepare()
     return _on_changes(aggregation, refresh, checkpoint, interval)

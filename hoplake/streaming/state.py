@@ -7,6 +7,7 @@ shuffle, so a key that is repeated in a third of the input still reaches its tas
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoplake.functions.columns import exact_integer
 from hoplake.session import is_local
 
 _MIN_SHARES_ON_A_CLUSTER = 200
@@ -31,6 +32,16 @@ def is_new_key() -> Column:
     return F.min("batch_time") == F.max("batch_time")
 
 
+def is_newly_repeated() -> Column:
+    """In a streaming aggregation: whether the key's second row came in its latest batch.
+
+    That is so if the times of all its rows but the earliest add up to the latest time for each.
+    """
+    time = exact_integer(F.unix_millis("batch_time"))
+    others = F.count("*") - 1
+    return (others > 0) & (F.sum(time) - F.min(time) == others * F.max(time))
+
+
 def with_lateness(rows: DataFrame, event_time: str, max_lateness: str | None) -> DataFrame:
     """Bound the state by ignoring rows that are later than ``max_lateness``, such as ``"7 days"``.
 

@@ -6,7 +6,7 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from hoplake import schemas
-from hoplake.jobs.history import as_of, extend_history, rebuild_history
+from hoplake.jobs.history import as_of, extend_history, follow_raw_layer, rebuild_history
 from hoplake.queries import catalog, sql
 from hoplake.sources.layers import bronze_layer
 from tests import awkward_tables
@@ -18,6 +18,7 @@ from tests.support import (
     listing,
     parquet_files,
     run_sql,
+    table,
     tuples,
 )
 
@@ -102,18 +103,43 @@ def test_an_extension_that_stops_can_be_run_again(spark, tmp_path, whole_history
     assert tuples(layer.read()) == tuples(whole_history.read())
 
 
-def test_an_extension_opens_neither_old_loads_nor_closed_versions(spark, tmp_path, whole_history):
+def test_shuffled_slices_of_the_rows_give_the_whole_history(spark, tmp_path, awkward_dir):
+    rows = table(awkward_dir, "bronze_listings")
+    random.Random(4).shuffle(rows)
+
+    for part in (rows[0::3], rows[1::3], rows[2::3] + rows[0::6]):
+        history = extend_history(bronze(spark, [part]), str(tmp_path))
+
+    expected = run_sql(awkward_dir, sql.statement("listing_history"))
+    assert_same_table(history.read().drop("closed_on").toArrow(), expected)
+
+
+def test_following_a_layer_takes_in_late_rows_and_opens_no_unchanged_date(
+    spark, tmp_path, whole_history
+):
     raw = bronze_layer(spark, str(tmp_path / "bronze"))
-    raw.write(bronze(spark, LOADS))
-    layer = rebuild_history(bronze(spark, LOADS[:2]), str(tmp_path / "history"))
-    for folder in (f"{raw.path}/ingestion_date=2024-01-01", f"{layer.path}/closed_on=2024-01-02"):
-        (file,) = parquet_files(folder)
-        file.write_text("Made unreadable for the test.")
+    raw.write(bronze(spark, [LOADS[0], LOADS[1][1:], LOADS[2][:2]]))
+    history = follow_raw_layer(raw, str(tmp_path / "history"))
+    for file in parquet_files(tmp_path):
+        if file.parent.name in ("ingestion_date=2024-01-01", "seen_on=2024-01-01"):
+            file.write_text("Made unreadable for the test.")
+    raw.append(bronze(spark, [LOADS[1][:1], LOADS[2][2:], *LOADS[3:]]))
+
+    follow_raw_layer(raw, history.path)
+
+    assert tuples(history.read()) == tuples(whole_history.read())
+
+
+def test_a_load_that_changes_few_listings_writes_only_those(spark, tmp_path):
+    history = rebuild_history(bronze(spark, [[listing(str(n)) for n in range(200)]]), str(tmp_path))
+    before = parquet_files(tmp_path)
+    load = [listing(str(n), 2, name="Elk Ales" if n % 100 else "Renamed") for n in range(200)]
 
-    extend_history(raw.read(), layer.path)
+    extend_history(bronze(spark, [load]), history.path)
 
-    now = datetime(2024, 2, 1, tzinfo=UTC)
-    assert tuples(as_of(layer, now)) == tuples(whole_history.read().where("is_current"))
+    assert before < parquet_files(tmp_path)
+    assert spark.read.parquet(f"{history.path}/part-1").count() == 4
+    assert history.read().count() == 202
 
 
 @pytest.mark.parametrize(

@@ -69,8 +69,11 @@ class TestMerge:
         assert parquet_files(layer.path) == files
 
     def test_a_place_whose_last_listing_moves_is_emptied(self, spark, layer):
+        others = parquet_files(layer.path) - parquet_files(f"{layer.path}/country=A/state=Z")
+
         merge_loads(bronze(spark, listing("alone", 11, state=" ")), layer.path)
 
+        assert others < parquet_files(layer.path)
         assert tuples(layer.read(), "id", "state") == [
             ("alone", None),
             ("apart", "Y"),
@@ -141,6 +144,18 @@ class TestRunningCounts:
             running.apply(load)
             assert tuples(running.read(), "state", "breweries_qty") == [("X", 3), ("Y", 1)]
 
+    def test_a_small_load_leaves_the_stored_ids_alone(self, spark, running, tmp_path):
+        running.apply(silver(spark, *[listing(str(n)) for n in range(500)]))
+        running.apply(silver(spark, listing("a", 6)))
+        base = max(parquet_files(tmp_path), key=lambda file: pq.read_metadata(file).num_rows)
+        before = parquet_files(tmp_path)
+
+        running.apply(silver(spark, *[listing(str(n), 9, state="Y") for n in range(5)]))
+
+        written = parquet_files(tmp_path) - before
+        assert base.exists() and sum(pq.read_metadata(file).num_rows for file in written) < 20
+        assert tuples(running.read(), "state", "breweries_qty") == [(None, 1), ("X", 497), ("Y", 5)]
+
     def test_an_update_that_stops_leaves_the_last_counts(self, spark, running, monkeypatch):
         def stop(*_):
             raise Interrupted
@@ -190,3 +205,24 @@ def test_the_gate_sends_each_date_whole_to_one_of_two_folders(spark, tmp_path):
     assert tuples(verdicts, "published", "published_rows") == [(False, 0), (True, 10)]
     assert tuples(bronze_layer(spark, published).read()) == tuples(bronze(spark, *tolerable))
     assert tuples(bronze_layer(spark, quarantine).read()) == tuples(bronze(spark, *faulty))
+
+
+def test_a_date_of_which_no_row_survives_loses_its_counts(spark, tmp_path):
+    backfill_counts(bronze(spark, listing("a", 1), listing("a", 2)), str(tmp_path))
+
+    layer = backfill_counts(bronze(spark, listing(None, 2)), str(tmp_path))
+
+    assert tuples(layer.read(), "ingestion_date") == [(date(2024, 1, 1),)]
+
+
+def test_a_date_that_gets_the_other_verdict_changes_folders(spark, tmp_path):
+    sound = [listing(str(n)) for n in range(10)]
+    paths = str(tmp_path / "published"), str(tmp_path / "quarantine")
+
+    def gate(rows: list[dict]) -> list[int]:
+        (verdict,) = gate_loads(bronze(spark, *rows), *paths).collect()
+        return [verdict.published_rows, *(bronze_layer(spark, p).read().count() for p in paths)]
+
+    assert gate(sound) == [10, 10, 0]
+    assert gate([*sound, *[listing(None)] * 5]) == [0, 0, 15]
+    assert gate(sound) == [10, 10, 0]

@@ -13,7 +13,7 @@ from hoplake.jobs.compaction import compact
 from hoplake.queries import sql
 from hoplake.sources.layers import OwnedByStream, silver_layer
 from hoplake.sources.tables import BRONZE_LISTINGS, LISTING_PAGES
-from hoplake.streaming import layers, listings, monitors
+from hoplake.streaming import layers, listings, monitors, sinks
 from hoplake.streaming.sinks import finish
 from tests.awkward_tables import SCHEMAS
 from tests.support import (
@@ -43,7 +43,7 @@ STREAMS = {
     "stream_latest_listing": (
         BRONZE_LISTINGS,
         listings.keep_latest_listings,
-        listings.latest_listings_layer,
+        listings.latest_listings_table,
     ),
     "stream_quality_report": (
         BRONZE_LISTINGS,
@@ -123,12 +123,12 @@ def test_unusable_responses_are_set_aside(spark, tmp_path):
 def test_an_upsert_that_stops_halfway_loses_no_listing(spark, tmp_path):
     feed = Feed(spark, tmp_path, "stream_latest_listing")
     feed.arrive([listing("a", 5), listing("b", 5)])
-    feed.run(buckets=1)
+    feed.run()
     feed.arrive([listing("a", 6, name="Renamed"), listing("a", 4, name="Late and older")])
 
     with pytest.raises(StreamingQueryException), interrupted_publishing():
-        feed.run(buckets=1)
-    feed.run(buckets=1)
+        feed.run()
+    feed.run()
 
     assert tuples(feed.layer.read(), "id", "name", "times_seen") == [
         ("a", "Renamed", 3),
@@ -168,16 +168,47 @@ def test_a_batch_job_refuses_to_rewrite_a_layer_that_a_stream_appends_to(spark,
 
 
 @pytest.mark.parametrize(
-    ("name", "options", "folder"),
-    [
-        ("stream_latest_listing", {"buckets": 1}, "output"),
-        ("stream_quality_report", {}, "checkpoint/notes"),
-    ],
+    ("name", "folder"),
+    [("stream_latest_listing", "output"), ("stream_quality_report", "checkpoint/notes")],
 )
-def test_a_small_batch_writes_one_file_per_folder(spark, tmp_path, name, options, folder):
+def test_a_small_batch_writes_one_file_per_folder(spark, tmp_path, name, folder):
     feed = Feed(spark, tmp_path, name)
     feed.arrive([listing(str(number)) for number in range(100)] * 2)
 
-    feed.run(**options)
+    feed.run()
 
     assert len(parquet_files(tmp_path / folder)) == 1
+
+
+def test_a_batch_with_few_ids_adds_a_delta_and_its_replay_changes_nothing(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "stream_latest_listing")
+    feed.arrive([listing(str(number)) for number in range(200)])
+    feed.arrive([listing("7", 2, name="Renamed"), listing("new", 2)])
+    feed.run()
+    files = parquet_files(feed.layer.path)
+
+    feed.forget_last_commit()
+    feed.run()
+
+    assert parquet_files(feed.layer.path) == files
+    assert sorted(pq.read_metadata(file).num_rows for file in files) == [2, 200]
+    assert feed.layer.read().count() == 201
+
+
+def test_load_metrics_note_no_ids_and_never_reread_folded_notes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "NOTES_PER_FOLD", 2)
+    feed = Feed(spark, tmp_path, "stream_quality_report")
+    feed.arrive([listing(key) for key in "aabbcd"])
+    feed.arrive([listing(key) for key in "accef"])
+    feed.run()
+    for file in parquet_files(tmp_path / "checkpoint/notes"):
+        assert pq.read_metadata(file).num_rows == 1
+        if file.parent.name != "note_no=3":
+            file.write_text("Made unreadable for the test.")
+
+    feed.forget_last_commit()
+    feed.arrive([listing(key) for key in "acd"])
+    feed.run()
+
+    duplicates = feed.layer.read().where("metric = 'duplicates'")
+    assert tuples(duplicates, "invalid_count", "total_count") == [(4, 14)]
