@@ -14,11 +14,11 @@ from hoplake.functions.columns import ColumnOrName, as_column
 EARTH_RADIUS_KM = 6371.0
 AXES = ("x", "y", "z")
 
-_LOOSE_DEGREES = r"^\s*([-+]?[0-9]+(?:[.,][0-9]*)?)\s*°?\s*\z"
+_LOOSE_DEGREES = r"^\s*([-+]?(?:[0-9]+(?:[.,][0-9]*)?|[.,][0-9]+)(?:[eE][-+]?[0-9]+)?)\s*°?\s*\z"
 
 
 def loose_degrees(text: ColumnOrName) -> Column:
-    """The number in text such as ``+1.5``, ``1,5``, ``12`` or `` 7.25°``; null if there is none."""
+    """The number in text such as ``+1.5``, ``1,5``, ``-.5``, ``4.15E1`` or `` 7°``, else null."""
     number = F.regexp_extract(text, _LOOSE_DEGREES, 1)
     return F.translate(number, ",", ".").try_cast("double")
 

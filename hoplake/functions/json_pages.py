@@ -1,6 +1,7 @@
 """Strict reading of a page: one JSON array that holds nothing but objects."""
 
 import re
+import secrets
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +11,10 @@ from hoplake.functions.columns import ColumnOrName, as_column
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# An array of objects and nulls in an order that no body can foresee, to mark where a body ends.
+_END_FLAGS = [bool(secrets.randbits(1)) for _ in range(48)]
+_END_MARKER = f"[{','.join('{}' if is_object else 'null' for is_object in _END_FLAGS)}]"
+
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
 
 # The point of a decimal that a double may spell differently: tiny, large or long. Looking for it is
@@ -24,14 +29,16 @@ def _parse_page(body: ColumnOrName, element: DataType) -> Column:
     """The page's objects as an array of ``element``; null unless the whole body is a page.
 
     On its own ``from_json`` takes a lone object for an array and ignores trailing text. Both
-    become errors when the body is parsed as the first of exactly two items of an outer array.
+    become errors when the body is parsed as the first of exactly two items of an outer array,
+    of which the second must be the end marker.
     """
-    enclosed = F.concat(F.lit("["), body, F.lit(",null]"))
+    enclosed = F.concat(F.lit("["), body, F.lit(f",{_END_MARKER}]"))
     parsed = F.from_json(enclosed, ArrayType(ArrayType(element)), _STANDARD_JSON)
 
     def page_if_whole(items: Column) -> Column:
         page = F.get(items, 0)
-        ends_cleanly = (F.size(items) == 2) & F.get(items, 1).isNull()
+        flags = F.transform(F.get(items, 1), lambda item: item.isNotNull())
+        ends_cleanly = (F.size(items) == 2) & (flags == F.expr(f"array{tuple(_END_FLAGS)}"))
         return F.when(ends_cleanly & F.forall(page, lambda item: item.isNotNull()), page)
 
     # Passing the value to a lambda parses the body once however often the check uses it.

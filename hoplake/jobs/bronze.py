@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
@@ -68,19 +68,44 @@ def ingest_within_run_caps(
 def _load(
     responses: DataFrame, runs: DataFrame, layer: Layer, cap: Column | None, overwrite: Overwrite
 ) -> IngestReport:
-    ledger = fetches.page_ledger(responses.join(runs, "run_id", "left_semi"))
-    ledger, audit = materialize_and_measure(ledger, **fetches.outcome_counts())
+    records, audit = records_to_load(responses, runs, cap)
     if audit.failed or audit.malformed:
         log.warning("Unusable responses: %d failed, %d malformed", audit.failed, audit.malformed)
-
-    pages = fetches.pages_to_load(ledger, runs, cap)
-    with_bodies = join_lookup(responses, pages, ["fetch_id"], lookup_rows=audit.used)
-    records = fetches.records_of_pages(with_bodies, schemas.LISTING)
     loaded = layer.write(stamp(records, F.col("started_at")), overwrite, rebalance=False)
     log.info("Loaded %d records into %s", loaded, layer.path)
     return IngestReport(loaded, audit.failed, audit.malformed, audit.superseded)
 
 
+def records_to_load(
+    responses: DataFrame, runs: DataFrame, cap: Column | None = None
+) -> tuple[DataFrame, Row]:
+    """The records of the runs' used responses, and the ``outcome_counts`` of all their responses.
+
+    Bodies are parsed where they are read. What travels is the runs, and either a bitmap of the
+    superseded responses or, under a ``cap``, the list of the pages within it.
+    """
+    runs, of_runs = materialize_and_measure(runs, **_extent("run_id"))
+    in_range = responses.where(F.col("run_id").between(of_runs.least, of_runs.greatest))
+    starts = runs.select("run_id", "started_at")
+    responses = join_lookup(in_range, starts, ["run_id"], lookup_rows=of_runs.size)
+    ledger = fetches.page_ledger(responses)
+    ledger, audit = materialize_and_measure(ledger, **fetches.outcome_counts())
+
+    pages = responses.where(fetches.is_answered())
+    if cap is not None:
+        wanted = fetches.pages_within_cap(ledger, runs, cap)
+        wanted, of_pages = materialize_and_measure(wanted, **_extent("fetch_id"))
+        in_range = pages.where(F.col("fetch_id").between(of_pages.least, of_pages.greatest))
+        pages = join_lookup(in_range, wanted, ["fetch_id"], lookup_rows=of_pages.size)
+    elif audit.superseded:
+        pages = fetches.without_superseded(pages, ledger.where("usable > 1"))
+    return fetches.records_of_pages(pages, schemas.LISTING), audit
+
+
+def _extent(key: str) -> dict[str, Column]:
+    return {"size": F.count("*"), "least": F.min(key), "greatest": F.max(key)}
+
+
 def ingest_table(
     rows: DataFrame,
     bronze_path: str,

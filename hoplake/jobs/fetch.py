@@ -10,7 +10,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoplake.plans.fetches import missing_page_ranges, page_ledger
+from hoplake.functions.columns import named
+from hoplake.plans.fetches import missing_page_ranges, outcome_counts, page_ledger
 from hoplake.sources.directory import PAGE_SIZE, Directory
 from hoplake.sources.folders import Folder
 from hoplake.sources.tables import FETCH_RUNS, LISTING_PAGES, Table
@@ -19,6 +20,12 @@ log = logging.getLogger(__name__)
 
 # A wave may overshoot the end of the listing, so it is kept to this many pages per connection.
 _LONGEST_WAVE = 256
+# Single empty pages occur anywhere, so the listing only counts as ended after so many in a row.
+_EMPTY_PAGES_AT_THE_END = 4
+
+
+class DirectoryUnavailable(RuntimeError):
+    """A whole wave of requests failed, so it is unknown whether the listing goes on."""
 
 
 def fetch_run(
@@ -26,21 +33,26 @@ def fetch_run(
 ) -> int:
     """Start a run, land the pages that hold its first ``max_records`` and return its ``run_id``.
 
-    The listing does not tell its length, so pages are requested in waves of doubling size. The run
-    ends with a wave whose last usable page is not full, or that has no usable page.
+    The listing does not tell its length, so pages are requested in waves of doubling size. Short,
+    empty and failed pages do not end the run; only a whole wave of empty pages does. A wave without
+    any usable page raises ``DirectoryUnavailable``, and what has landed stays.
     """
     run_id = _register_run(spark, data_dir, max_records)
-    page_limit = math.inf if max_records is None else math.ceil(max_records / PAGE_SIZE)
-    done, wave = 0, directory.connections
-    while done < page_limit:
-        last = min(done + wave, page_limit)
+    lacking = math.inf if max_records is None else max_records
+    done, empty_in_a_row, wave = 0, 0, directory.connections
+    while lacking > 0 and empty_in_a_row < _EMPTY_PAGES_AT_THE_END:
+        last = done + math.ceil(min(wave, lacking / PAGE_SIZE))
         _land(directory, spark.range(done + 1, last + 1).toDF("page"), data_dir, run_id)
         ledger = page_ledger(_responses(spark, data_dir, run_id).where(F.col("page") > done))
-        (on_last_page,) = ledger.where("usable > 0").agg(F.max_by("records", "page")).first()
+        landed = ledger.agg(*named(outcome_counts())).first()
+        if not landed.used:
+            raise DirectoryUnavailable(f"Run {run_id} got none of the pages {done + 1} to {last}")
         log.info("Run %d has landed pages %d to %d", run_id, done + 1, last)
-        if on_last_page is None or on_last_page < PAGE_SIZE:
-            break
-        done, wave = last, min(2 * wave, _LONGEST_WAVE * directory.connections)
+        is_empty = landed.empty_pages == last - done
+        empty_in_a_row = empty_in_a_row + landed.empty_pages if is_empty else 0
+        longer = min(2 * wave, _LONGEST_WAVE * directory.connections)
+        wave = max(directory.connections, _EMPTY_PAGES_AT_THE_END) if landed.empty_pages else longer
+        done, lacking = last, lacking - landed.records
     return run_id
 
 

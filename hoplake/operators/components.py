@@ -8,9 +8,8 @@ chain of any length needs a logarithmic number of passes over a shrinking graph.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.operators.groups import with_group_aggregates
 from hoplake.operators.hot_keys import find_hot_keys
-from hoplake.operators.joins import join_salted
+from hoplake.operators.joins import join_lookup, join_salted
 from hoplake.sources.scratch import materialize, materialize_and_count
 
 
@@ -31,8 +30,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         inherited = join_salted(parents, roots.toDF("parent", "root"), ["parent"], "left", hot)
         roots = inherited.select("node", F.coalesce("root", "parent").alias("root"))
 
-    summary = {"component": F.min("node"), "size": F.count("*")}
-    return with_group_aggregates(materialize(roots), ["root"], summary).drop("root")
+    roots = materialize(roots)
+    summary = F.min("node").alias("component"), F.count("*").alias("size")
+    return join_lookup(roots, roots.groupBy("root").agg(*summary), ["root"]).drop("root")
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:

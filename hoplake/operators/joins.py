@@ -12,6 +12,10 @@ from hoplake.sources.scratch import materialize_and_measure
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 
+# A bitmap of so many bits takes 32 MB, in rows of the size that Spark's bitmap aggregate builds.
+BITMAP_BITS = 2**28
+_BITS_PER_ROW = 32_768
+
 _ROW_OVERHEAD_BYTES = 48
 _ROWS_PER_PARCEL = 4_096
 
@@ -58,6 +62,26 @@ def join_lookup(
     return join_salted(rows, never_broadcast(lookup), keys, how)
 
 
+def without_ids(rows: DataFrame, unwanted: DataFrame, key: str, id_span: int) -> DataFrame:
+    """An anti-join on a unique integer ``key`` that leaves wide ``rows`` where they are.
+
+    However many the ``unwanted`` ids are, they are broadcast as a bitmap of fixed size. It is exact
+    if ``id_span``, the greatest id less the least, stays below ``BITMAP_BITS``. Otherwise ids share
+    bits, and the rows whose bit is set, but only those, are read again and shuffled to make sure.
+    """
+    slot = F.pmod(key, F.lit(BITMAP_BITS))
+    row_no, bit = F.floor(slot / _BITS_PER_ROW).alias("_bitmap_row"), slot % _BITS_PER_ROW
+    bitmap = unwanted.groupBy(row_no).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.substr("_bits", (bit / 8).cast("int") + 1, F.lit(1))
+    is_set = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")).eqNullSafe(1)
+    marked = rows.select("*", row_no).join(F.broadcast(bitmap), "_bitmap_row", "left")
+    kept = marked.where(~is_set).select(rows.columns)
+    if id_span < BITMAP_BITS:
+        return kept
+    doubtful = marked.where(is_set).select(rows.columns)
+    return kept.unionByName(doubtful.join(never_broadcast(unwanted), key, "left_anti"))
+
+
 def join_salted(
     many: DataFrame,
     few: DataFrame,

@@ -1,5 +1,6 @@
 """Uniqueness, null and value checks on any table, in a single scan."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -10,6 +11,8 @@ from pyspark.sql.types import ArrayType
 from hoplake import schemas
 from hoplake.functions.columns import named, percent, total
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -64,10 +67,15 @@ def validate(rows: DataFrame, checks: Checks, by: Sequence[str] = ()) -> DataFra
     """One metric row per check, for the whole table or for each group of ``by``.
 
     ``duplicates`` counts the key values that occur more than once, null being a value, and
-    ``NULLs`` the nulls in a column. A check without columns is skipped.
+    ``NULLs`` the nulls in a column. A check without columns is skipped with a warning, unless
+    the checks consist of value rules alone.
 
     Only keys and counters are shuffled, already summed per task, so a hot key costs nothing.
     """
+    if checks.unique_keys or checks.not_null or not checks.values:
+        for metric, columns in {"duplicates": checks.unique_keys, "NULLs": checks.not_null}.items():
+            if not columns:
+                log.warning("The check for %s is skipped: it names no columns", metric)
     keys = {f"key_{place}": F.col(name) for place, name in enumerate(checks.unique_keys)}
     per_key = rows.groupBy(*by, *named(keys)).agg(*named(checks.counters()))
     return metrics_of_keys(per_key, checks, by)

@@ -13,7 +13,8 @@ from hoplake.functions.columns import named, total
 from hoplake.functions.json_pages import json_type, marked_objects, page_records, record_count
 from hoplake.functions.text import is_present
 from hoplake.operators.groups import aggregate_preceding
-from hoplake.operators.joins import join_lookup
+from hoplake.operators.joins import join_salted, without_ids
+from hoplake.sources.scratch import materialize
 
 HTTP_OK = 200
 HTTP_THROTTLED = 429
@@ -61,33 +62,45 @@ def run_audit(ledger: DataFrame, runs: DataFrame) -> DataFrame:
     return runs.select("run_id").join(per_run, "run_id", "left").fillna(0, list(counts))
 
 
-def pages_to_load(ledger: DataFrame, runs: DataFrame, cap: Column | None = None) -> DataFrame:
-    """The used responses of ``runs`` that have records, with the number ``wanted`` from each.
+def without_superseded(answers: DataFrame, contested: DataFrame) -> DataFrame:
+    """The ``answers`` less those that lost their page. No body is shuffled to find out.
 
-    ``cap``, a column over ``runs``, keeps only each run's first records in page order. The pages
-    then also tell how many records of their run come ``before`` them.
+    ``contested`` has the ``run_id``, ``page`` and winning ``fetch_id`` of the pages with rivals.
+    """
+    winners = contested.select("run_id", "page", F.col("fetch_id").alias("winner"))
+    ids = answers.select("run_id", "page", "fetch_id")
+    losers = join_salted(ids, winners, ["run_id", "page"]).where("fetch_id != winner")
+    first, last = ids.agg(F.min("fetch_id"), F.max("fetch_id")).fillna(0).first()
+    return without_ids(answers, materialize(losers.select("fetch_id")), "fetch_id", last - first)
+
+
+def pages_within_cap(ledger: DataFrame, runs: DataFrame, cap: Column) -> DataFrame:
+    """The used responses that hold each run's first ``cap`` records, a column over ``runs``.
+
+    Each tells how many records of its run come ``before`` it, and how many are ``wanted`` from it.
     """
     pages = ledger.where("records > 0").select("run_id", "page", "fetch_id", "records")
-    if cap is None:
-        pages = pages.withColumn("before", F.lit(None).cast("long"))
-        wanted = F.col("records")
-    else:
-        pages = aggregate_preceding(pages, ["run_id"], "page", "records", F.sum, "before")
-        pages = pages.fillna(0, "before")
-        wanted = F.least("records", F.greatest(cap, "before") - F.col("before")).cast("int")
+    pages = aggregate_preceding(pages, ["run_id"], "page", "records", F.sum, "before")
+    wanted = F.least("records", F.greatest(cap, "before") - F.col("before")).cast("int")
     return (
-        pages.join(runs, "run_id")
-        .select("fetch_id", "started_at", "before", wanted.alias("wanted"))
+        pages.fillna(0, "before")
+        .join(runs, "run_id")
+        .select("fetch_id", "before", wanted.alias("wanted"))
         .where("wanted > 0")
     )
 
 
 def records_of_pages(pages: DataFrame, schema: StructType) -> DataFrame:
-    """The wanted records of ``pages_to_load`` that were joined to their responses.
+    """The records of responses that know their run's ``started_at``; none of a malformed one.
 
-    Under a cap, ``record_no`` is the record's rank in its run, from 1.
+    Joined with ``pages_within_cap``, they give only the wanted records, and ``record_no`` is the
+    record's rank in its run, from 1.
     """
-    records = F.slice(page_records("body", schema), 1, F.col("wanted"))
+    records = page_records("body", schema)
+    if "wanted" in pages.columns:
+        records = F.slice(records, 1, F.col("wanted"))
+    else:
+        pages = pages.withColumn("before", F.lit(None).cast("long"))
     rank = (F.col("before") + F.col("position") + 1).alias("record_no")
     exploded = pages.select("*", F.posexplode(records).alias("position", "record"))
     return exploded.select("run_id", rank, "page", "started_at", "record.*")
@@ -111,8 +124,10 @@ def unusable_responses(responses: DataFrame) -> DataFrame:
 def latest_bodies(responses: DataFrame) -> DataFrame:
     """Per run and page the last answer that has a body, whether well formed or not."""
     answers = responses.where(is_answered() & is_present("body"))
-    latest = answers.groupBy("run_id", "page").agg(F.max("fetch_id").alias("fetch_id"))
-    return join_lookup(answers, latest.select("fetch_id"), ["fetch_id"], "left_semi")
+    pages = answers.groupBy("run_id", "page").agg(
+        F.max("fetch_id").alias("fetch_id"), F.count("*").alias("answers")
+    )
+    return without_superseded(answers, pages.where("answers > 1"))
 
 
 def missing_page_ranges(ledger: DataFrame) -> DataFrame:

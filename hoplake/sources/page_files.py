@@ -1,9 +1,10 @@
 """Pages as files: ``FOLDER/run-RUN/page-PAGE.json``, each one JSON array of objects."""
 
 import logging
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -40,13 +41,13 @@ def scan_page_files(
     """Read every page file under ``folder`` into the all-text ``schema``.
 
     Each record keeps its ``run_id``, ``page`` and ``record_no``, its place on the page from 1.
-    A malformed file gives no records and is logged; with ``strict`` it fails the scan. Spark does
-    not list files of zero length.
+    A malformed file gives no records and is logged; with ``strict`` it fails the scan. An empty
+    file, as a broken download leaves, is malformed.
     """
     files = spark.read.load(
         folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="page-*.json"
     )
-    pages = files.select(
+    pages = _with_empty_files(files).select(
         "path",
         F.regexp_extract("path", _PAGE_PATH, 1).try_cast("long").alias("run_id"),
         F.regexp_extract("path", _PAGE_PATH, 2).try_cast("int").alias("page"),
@@ -60,6 +61,14 @@ def scan_page_files(
     return PageScan(records, malformed)
 
 
+def _with_empty_files(files: DataFrame) -> DataFrame:
+    """Add the files of zero length, which Spark lists but leaves out of a scan."""
+    paths = [re.sub("^([^:/]+):///", r"\1:/", unquote(uri)) for uri in files.inputFiles()]
+    listed = files.sparkSession.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    empty = listed.join(files, "path", "left_anti")
+    return files.unionByName(empty, allowMissingColumns=True)
+
+
 def _report(malformed: DataFrame, strict: bool) -> None:
     # A fixed number of groups yields the count and a few example paths in the same pass.
     groups = (

@@ -4,8 +4,10 @@ import json
 from dataclasses import dataclass
 from urllib.parse import parse_qs, urlsplit
 
+import pytest
+
 from hoplake.jobs.bronze import ingest
-from hoplake.jobs.fetch import fetch_run, refetch_missing
+from hoplake.jobs.fetch import DirectoryUnavailable, fetch_run, refetch_missing
 from hoplake.sources.directory import Answer, Directory, http_get
 from hoplake.sources.tables import FETCH_RUNS, LISTING_PAGES
 from tests.support import tuples
@@ -13,10 +15,12 @@ from tests.support import tuples
 
 @dataclass(frozen=True)
 class Listing:
-    """Serves ``size`` records, and status 503 for the ``broken`` pages."""
+    """Serves ``size`` records, but fails for ``broken`` pages and loses those of ``empty`` ones."""
 
     size: int
     broken: tuple[int, ...] = ()
+    empty: tuple[int, ...] = ()
+    short: tuple[int, ...] = ()
 
     def __call__(self, url: str) -> Answer:
         query = parse_qs(urlsplit(url).query)
@@ -24,6 +28,7 @@ class Listing:
         if page in self.broken:
             return 503, None
         ids = range(self.size)[(page - 1) * per_page : page * per_page]
+        ids = ids[: 0 if page in self.empty else 50 if page in self.short else None]
         return 200, json.dumps([{"id": str(number)} for number in ids])
 
 
@@ -44,12 +49,12 @@ def test_a_run_ends_with_the_listing_and_can_be_completed_later(spark, tmp_path)
 
     responses = LISTING_PAGES.read(spark, data_dir)
     assert tuples(responses.where("http_status != 200"), "page") == [(2,), (2,)]
-    assert (responses.count(), loaded(spark, data_dir)) == (7, 650)
+    assert (responses.count(), loaded(spark, data_dir)) == (11, 650)
 
     refetch_missing(spark, directory(Listing(850)), data_dir, run_id)
 
     landed = tuples(LISTING_PAGES.read(spark, data_dir), "fetch_id", "page")
-    assert (len(dict(landed)), landed[-1][1], loaded(spark, data_dir)) == (8, 2, 850)
+    assert (len(dict(landed)), landed[-1][1], loaded(spark, data_dir)) == (12, 2, 850)
 
 
 def test_a_cap_limits_the_pages_and_every_run_gets_its_own_id(spark, tmp_path):
@@ -64,8 +69,16 @@ def test_a_cap_limits_the_pages_and_every_run_gets_its_own_id(spark, tmp_path):
     assert loaded(spark, data_dir, max_records=401) == 401
 
 
-def test_a_directory_that_is_down_ends_the_run(spark, tmp_path):
-    fetch_run(spark, directory(Listing(850, broken=(1, 2))), str(tmp_path))
+@pytest.mark.parametrize(("cap", "expected"), [(None, 1_450), (500, 500)])
+def test_short_and_empty_pages_do_not_end_a_run(spark, tmp_path, cap, expected):
+    fetch_run(spark, directory(Listing(2_000, empty=(5, 6), short=(2,))), str(tmp_path), cap)
+
+    assert loaded(spark, str(tmp_path), cap) == expected
+
+
+def test_a_directory_that_is_down_fails_the_run_but_its_answers_land(spark, tmp_path):
+    with pytest.raises(DirectoryUnavailable, match="pages 1 to 2"):
+        fetch_run(spark, directory(Listing(850, broken=(1, 2))), str(tmp_path))
 
     assert tuples(LISTING_PAGES.read(spark, str(tmp_path)), "http_status") == [(503,)] * 4
 

@@ -116,3 +116,16 @@ def test_decimals_on_a_page_keep_their_spelling(spark):
         return page_records(body, StructType().add("latitude", "string"))[0]["latitude"]
 
     assert results(spark, latitude, list(expected)) == expected
+
+
+def test_a_body_cannot_forge_the_end_of_a_page(spark):
+    # These bodies are made up to close the array that the parser puts around them.
+    forged = ['[{"id":"a"}],null] <html>', '[{"id":"a"}],[]] x', '[{"id":"a"}],[{},null]]']
+
+    assert results(spark, record_count, forged) == dict.fromkeys(forged)
+
+
+def test_degrees_may_lack_the_leading_zero_or_have_an_exponent(spark):
+    expected = {".5": 0.5, "-.5": -0.5, "4.15E1": 41.5, "1.0E-5": 1e-5, ".": None, "E1": None}
+
+    assert results(spark, geo.loose_degrees, list(expected)) == expected

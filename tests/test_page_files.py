@@ -52,3 +52,12 @@ def test_a_strict_scan_fails_on_a_malformed_file_only(spark, folder):
 
     sound = scan_page_files(spark, str(folder / f"run-{2**40}"), SCHEMA, strict=True)
     assert sound.records.count() == 1
+
+
+def test_an_empty_file_is_malformed(spark, folder):
+    run = folder / f"run-{2**40}"
+    (run / "page-2.json").touch()
+
+    assert tuples(scan_page_files(spark, str(run), SCHEMA).malformed, "page") == [(2,)]
+    with pytest.raises(MalformedPages, match="page-2.json"):
+        scan_page_files(spark, str(run), SCHEMA, strict=True)

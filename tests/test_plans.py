@@ -3,10 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from hoplake.jobs.bronze import records_to_load
+from hoplake.operators import joins
 from hoplake.plans.listings import clean_listings
 from hoplake.queries import catalog
-from hoplake.sources.tables import BRONZE_LISTINGS
+from hoplake.session import settings
+from hoplake.sources.tables import BRONZE_LISTINGS, FETCH_RUNS, LISTING_PAGES
 
 
 def plan_of(rows) -> str:
@@ -54,3 +58,21 @@ def test_page_bodies_are_parsed_once_and_never_shuffled(spark, sample_dir):
 
     assert plan.count("from_json") == 1
     assert "body" not in plan[: plan.rindex("Exchange")]
+
+
+@pytest.mark.parametrize("cap", [None, 1], ids=["whole", "capped"])
+def test_an_ingest_of_more_pages_than_are_broadcast_shuffles_no_body(
+    spark, sample_dir, monkeypatch, cap
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    landed = LISTING_PAGES.read(spark, sample_dir), FETCH_RUNS.read(spark, sample_dir)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        records, audit = records_to_load(*landed, cap and F.lit(cap))
+        with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            above, _, scan = plan_of(records).partition("FileScan")
+
+    assert audit.used > joins.MAX_BROADCAST_ROWS and audit.superseded
+    assert "Exchange" not in above and "FileScan" not in scan
+    pushed = scan.partition("PushedFilters")[2]
+    assert "(http_status,200)" in pushed and "GreaterThanOrEqual(run_id" in pushed

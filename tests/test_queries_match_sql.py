@@ -34,13 +34,14 @@ def test_routes_for_hot_keys_give_the_same_result(spark, awkward_dir, hot_keys,
 
 
 @pytest.mark.parametrize(
-    "name", ["bronze_ingest_capped", "duplicate_id_groups", "page_folder_scan"]
+    "name", ["bronze_ingest", "bronze_ingest_capped", "duplicate_id_groups", "page_folder_scan"]
 )
 def test_lookups_too_large_to_broadcast_give_the_same_result(
     spark, awkward_dir, hot_keys, monkeypatch, name
 ):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "BITMAP_BITS", 16)
 
     result = catalog()[name](spark, awkward_dir)
 

@@ -67,3 +67,9 @@ def test_an_empty_table_is_reported_as_faultless(spark):
     metrics = validate(frame(spark, COLUMNS, []), Checks(["team"], ["shirt"]))
 
     assert tuples(metrics) == [("NULLs", "shirt", 0, 0, 0.0), ("duplicates", "team", 0, 0, 0.0)]
+
+
+def test_a_check_without_columns_is_skipped_with_a_warning(spark, caplog):
+    validate(spark.range(1), Checks(not_null=["id"]))
+
+    assert "duplicates is skipped" in caplog.text and "NULLs" not in caplog.text
