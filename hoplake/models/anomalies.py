@@ -9,23 +9,20 @@ is the sum of its surprises, so every score can be explained.
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.functions.text import character_shape, is_filled, web_host
-from hoplake.operators.groups import rank_in_group, repeated_keys, top_per_group
+from hoplake.operators.groups import rank_in_group, repeated_keys, with_group_aggregates
 from hoplake.operators.joins import join_lookup
-from hoplake.plans.listings import LISTING_CHECKS, UNKNOWN
+from hoplake.plans.listings import LISTING_CHECKS, UNKNOWN, VALUE_CHECKS
 from hoplake.plans.maps import COORDINATES, is_located
 from hoplake.sources.scratch import materialize
 
 TILE_DEGREES = 10
 
-# The values of one trait that a country's model lists. Rarer ones are scored as if seen once.
-VALUES_PER_TRAIT = 1_000
-
 _LISTING = ("country", "id", "name")
-_JUDGEMENT = "struct<surprise: double, trait: string, value: string>"
+_TRAIT = ("country", "trait")
 
 
 def _traits() -> dict[str, Column]:
@@ -50,9 +47,10 @@ def _traits() -> dict[str, Column]:
 
 
 def passing_listings(silver: DataFrame) -> DataFrame:
-    """The rows of a known country in which the standard null and duplicate checks find no fault."""
-    complete = reduce(and_, map(F.isnotnull, LISTING_CHECKS.not_null))
-    candidates = silver.where(complete & (F.col("country") != UNKNOWN))
+    """The rows of a known country in which no duplicate, null or value check finds a fault."""
+    rules = [*LISTING_CHECKS.rules.values(), *VALUE_CHECKS.rules.values()]
+    sound = reduce(and_, (~rule.is_broken(F.col(rule.column)).eqNullSafe(True) for rule in rules))
+    candidates = silver.where(sound & (F.col("country") != UNKNOWN))
     return join_lookup(candidates, repeated_keys(silver, ["id"]), ["id"], "left_anti")
 
 
@@ -65,47 +63,28 @@ def describe(listings: DataFrame) -> DataFrame:
     return listings.select(*_LISTING, *traits)
 
 
-def _trait_names(described: DataFrame) -> list[str]:
-    return described.drop(*_LISTING).columns
+def _trait_values(described: DataFrame) -> DataFrame:
+    return described.unpivot(list(_LISTING), None, "trait", "value")
 
 
 def learn_habits(described: DataFrame) -> DataFrame:
-    """The model: per country and trait the ``surprise`` of each value, and of any ``unlisted``."""
-    trait = ["country", "trait"]
-    values = described.unpivot("country", _trait_names(described), "trait", "value")
-    counts = values.groupBy(*trait, "value").count()
-    usual = top_per_group(counts, trait, [F.desc("count"), "value"], VALUES_PER_TRAIT, "rank")
-    commonest = F.max("count").over(Window.partitionBy(trait))
-    return usual.withColumns(
-        {"surprise": F.log2(commonest / F.col("count")), "unlisted": F.log2(commonest)}
-    )
+    """The model: per country and trait the ``surprise`` of every value that occurs."""
+    counts = materialize(_trait_values(described).groupBy(*_TRAIT, "value").count())
+    compared = with_group_aggregates(counts, _TRAIT, {"commonest": F.max("count")})
+    return compared.select(*_TRAIT, "value", F.expr("log2(commonest / count) AS surprise"))
 
 
 def score(described: DataFrame, habits: DataFrame) -> DataFrame:
-    """Each listing's ``anomaly_score``, with the trait and value that add most to it.
+    """The ``anomaly_score`` of each listing that ``habits`` were learned from.
 
-    A country's habits are packed into one row, so that listings are scored without being unpivoted.
+    It comes with the trait and value that add most to it.
     """
-
-    def judged(trait: str) -> Column:
-        habit = F.col("habits")[trait]
-        surprise = F.coalesce(habit["surprises"][F.col(trait)], habit["unlisted"])
-        return F.struct(surprise, F.lit(trait), trait).cast(_JUDGEMENT)
-
-    # Maps are searched from the front, so the common values go first.
-    entry = F.struct("value", "surprise").alias("entry")
-    by_rank = F.sort_array(F.collect_list(F.struct("rank", entry)))
-    surprises = F.map_from_entries(by_rank["entry"]).alias("surprises")
-    per_trait = habits.groupBy("country", "trait", "unlisted").agg(surprises)
-    entries = F.collect_list(F.struct("trait", F.struct("surprises", "unlisted")))
-    per_country = per_trait.groupBy("country").agg(F.map_from_entries(entries).alias("habits"))
-
-    traits = _trait_names(described)
-    with_habits = join_lookup(described, per_country, ["country"])
-    oddest = F.greatest(*traits)
-    return with_habits.withColumns({trait: judged(trait) for trait in traits}).select(
-        *_LISTING,
-        F.round(sum(F.col(trait)["surprise"] for trait in traits), 3).alias("anomaly_score"),
+    judged = join_lookup(_trait_values(described), habits, [*_TRAIT, "value"])
+    oddest = F.max(F.struct("surprise", "trait", "value"))
+    # Decimals add up to the same sum in any order.
+    total = F.sum(F.col("surprise").cast("decimal(12, 9)"))
+    return judged.groupBy(*_LISTING).agg(
+        F.round(total, 3).cast("double").alias("anomaly_score"),
         oddest["trait"].alias("oddest_trait"),
         oddest["value"].alias("oddest_value"),
     )

@@ -1,27 +1,25 @@
 """Proposing a brewery's type from the words of its name and the fields it leaves blank.
 
-The model is naive Bayes. Training is a single aggregation of whole-number counts, so it gives the
-same model however the rows are partitioned, and its size is capped whatever the data holds.
+The model is naive Bayes, kept as a table with a weight for every term and type that occur together,
+and applied by a join. Neither the words nor the types have to fit on one machine, and as it rests
+on whole-number counts it is the same however the rows are partitioned.
 """
 
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoplake.functions.text import empty_to_null, is_filled, words
-from hoplake.sources.scratch import materialize
+from hoplake.operators.joins import join_lookup
+from hoplake.sources.scratch import materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
-MAX_TERMS = 20_000
-MAX_TYPES = 100
-MIN_IDS_PER_TERM = 3
+# Each term is taken to have been seen with so many more ids, whose types are mixed as usual. A rare
+# term therefore tells little, and one that a type never had neither helps nor rules it out.
+PRIOR_IDS = 10
 
 # Ids that end in one of these characters are held out to measure the model.
 TEST_ID_ENDINGS = ("0", "1", "2")
@@ -29,6 +27,8 @@ TEST_ID_ENDINGS = ("0", "1", "2")
 # A brewery that is only planned tends to lack all of these.
 _CONTACT_FIELDS = ("valid_address", "phone", "website_url", "latitude")
 _GAP_TERMS = [f"gaps:{count}" for count in range(len(_CONTACT_FIELDS) + 1)]
+# A term that every id has. Its weights are the types' log priors.
+_ANY = ""
 
 
 @dataclass(frozen=True)
@@ -51,58 +51,52 @@ def examples(silver: DataFrame) -> DataFrame:
         .when(F.right("id", F.lit(1)).isin(*TEST_ID_ENDINGS), "test")
         .otherwise("train")
     )
-    terms = F.array_append(words("latest.name"), F.lit(_GAP_TERMS)[F.col("latest.gaps")])
+    further = F.array(F.lit(_GAP_TERMS)[F.col("latest.gaps")], F.lit(_ANY))
+    terms = F.concat(words("latest.name"), further)
     return per_id.select("id", split.alias("data_split"), "known_type", terms.alias("terms"))
 
 
-def train(labelled: DataFrame) -> PipelineModel | None:
-    """Fit a model to ``examples`` with a known type; None if there are none."""
-    types = _commonest(labelled, F.col("known_type"), MAX_TYPES, min_count=1)
-    if not types:
-        return None
-    terms = _commonest(labelled, F.explode("terms"), MAX_TERMS, MIN_IDS_PER_TERM)
-    vectorizer = CountVectorizerModel.from_vocabulary(
-        sorted({*terms, *_GAP_TERMS}), inputCol="terms", outputCol="features"
-    )
-    label = F.array_position(F.lit(types), F.col("known_type")) - 1
-    numbered = labelled.withColumn("label", label).where("label >= 0")
-    classifier = NaiveBayes().fit(vectorizer.transform(numbered))
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types)
-    return PipelineModel([vectorizer, classifier, namer])
-
-
-def _commonest(rows: DataFrame, value: Column, limit: int, min_count: int) -> list[str]:
-    counts = rows.select(value.alias("value")).groupBy("value").count()
-    top = counts.where(F.col("count") >= min_count).orderBy(F.desc("count"), "value").limit(limit)
-    return [row.value for row in top.collect()]
-
-
-def predict(model: PipelineModel | None, listings: DataFrame) -> DataFrame:
-    """Give ``examples`` a ``predicted_type`` and its ``confidence``; null without a model."""
-    if model is None:
-        scored = listings.withColumn("predicted_type", F.lit(None).cast("string"))
-        confidence = F.lit(None).cast("double")
-    else:
-        scored = model.transform(listings)
-        confidence = F.array_max(vector_to_array(F.col("probability")))
-    return scored.select(
-        "id", "data_split", "known_type", "predicted_type", confidence.alias("confidence")
+def train(labelled: DataFrame) -> DataFrame:
+    """From ``examples`` with a known type, the ``weight`` of each ``term`` for each ``type``."""
+    labelled = labelled.withColumnRenamed("known_type", "type")
+    share = (F.count("*") / labelled.count()).alias("share")
+    together = labelled.select(F.explode("terms").alias("term"), "type").groupBy("term", "type")
+    counts = join_lookup(together.count(), labelled.groupBy("type").agg(share), ["type"])
+    evidence = F.log1p(F.col("count") / (PRIOR_IDS * F.col("share")))
+    weight = F.when(F.col("term") == _ANY, F.log("share")).otherwise(evidence)
+    # Decimals add up to the same sum in any order.
+    return counts.select("term", "type", weight.cast("decimal(8, 5)").alias("weight"))
+
+
+def predict(model: DataFrame, listings: DataFrame) -> DataFrame:
+    """Give ``examples`` a ``predicted_type`` and its ``confidence``; null if the model is empty."""
+    weighed = join_lookup(listings.select("id", F.explode("terms").alias("term")), model, ["term"])
+    scores = weighed.groupBy("id", "type").agg(F.sum("weight").alias("score"))
+    odds = F.exp(F.col("score") - F.max("score").over(Window.partitionBy("id")))
+    best = (
+        scores.withColumn("odds", odds.cast("decimal(8, 7)"))
+        .groupBy("id")
+        .agg(
+            F.min(F.struct(-F.col("score"), "type"))["type"].alias("predicted_type"),
+            (1 / F.sum("odds").cast("double")).alias("confidence"),
+        )
     )
+    return listings.drop("terms").join(best, "id", "left")
 
 
 def learn_types(silver: DataFrame, model_path: str) -> TypeProposals:
     """Train on the train ids, store the model in the new folder ``model_path``, score every id."""
     listings = materialize(examples(silver))
-    model = train(listings.where("data_split = 'train'"))
-    if model is not None:
-        model.save(model_path)
-    predictions = predict(model, listings)
+    train(listings.where("data_split = 'train'")).write.parquet(model_path)
     is_right = (F.col("predicted_type") == F.col("known_type")).cast("int")
-    accuracy = predictions.where("data_split = 'test'").agg(F.avg(is_right)).first()[0]
+    predictions, (accuracy,) = materialize_and_measure(
+        predict(silver.sparkSession.read.parquet(model_path), listings),
+        accuracy=F.avg(F.when(F.col("data_split") == "test", is_right)),
+    )
     log.info("Accuracy of the type model on the test ids: %s", accuracy)
     return TypeProposals(predictions, accuracy)
 
 
 def propose_types(silver: DataFrame, model_path: str) -> DataFrame:
     """Score the ids of a later load with the model that ``learn_types`` stored."""
-    return predict(PipelineModel.load(model_path), examples(silver))
+    return predict(silver.sparkSession.read.parquet(model_path), materialize(examples(silver)))

@@ -18,9 +18,9 @@ from hoplake.functions.text import empty_to_null, phone_digits, plain_form, web_
 from hoplake.operators.addresses import split_address
 from hoplake.operators.groups import first_per_group
 from hoplake.operators.hot_keys import find_hot_keys
-from hoplake.operators.joins import join_salted
+from hoplake.operators.joins import join_lookup, join_salted
 from hoplake.plans.maps import COORDINATES, is_located
-from hoplake.plans.matching import near_duplicates, unreviewed
+from hoplake.plans.matching import name_bearers, near_duplicates, unreviewed
 from hoplake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -67,8 +67,7 @@ class MatchScores:
 def describe_pairs(pairs: DataFrame, silver: DataFrame) -> DataFrame:
     """Add the ``agreement`` of ``left_id`` and ``right_id``; null unless both are listed."""
     wanted = pairs.select(F.explode(F.array("left_id", "right_id")).alias("id")).distinct()
-    latest = first_per_group(silver, ["id"], [F.desc("ingestion_timestamp"), *_EVIDENCE])
-    profiles = materialize(_profiles(latest.join(wanted, "id")))
+    profiles = materialize(_profiles(_latest_evidence(silver.join(wanted, "id", "left_semi"))))
     described = pairs
     for side in ("left", "right"):
         key = f"{side}_id"
@@ -79,13 +78,21 @@ def describe_pairs(pairs: DataFrame, silver: DataFrame) -> DataFrame:
     return described.select(*pairs.columns, agreement.alias("agreement"))
 
 
+def _latest_evidence(silver: DataFrame) -> DataFrame:
+    latest = first_per_group(silver, ["id"], [F.desc("ingestion_timestamp"), *_EVIDENCE])
+    return materialize(latest.select("id", *_EVIDENCE))
+
+
 def _profiles(listings: DataFrame) -> DataFrame:
     """Each id's fields in forms that can be compared; null where a field tells nothing."""
+    plain_city = empty_to_null(plain_form("city")).alias("plain_city")
+    cities = listings.select("city").distinct().select("city", plain_city)
+    listings = join_lookup(listings, cities, ["city"], "left")
     profile = F.struct(
         F.array_remove(words("name"), "the").alias("words"),
         F.lower("street_name").alias("street"),
         "house_number",
-        empty_to_null(plain_form("city")).alias("city"),
+        F.col("plain_city").alias("city"),
         empty_to_null(F.substring_index("postal_code", "-", 1)).alias("postal_area"),
         phone_digits("phone").alias("phone"),
         web_host("website_url").alias("host"),
@@ -166,10 +173,27 @@ def score_pairs(pairs: DataFrame, silver: DataFrame, model_path: str) -> DataFra
 def propose_duplicates(
     model: MatchModel | None, reviews: DataFrame, silver: DataFrame, max_edits: int
 ) -> DataFrame:
-    """Score the pairs with almost the same name in the same town that have no review yet."""
-    candidates = materialize(unreviewed(near_duplicates(silver, max_edits), reviews))
+    """Score the pairs with almost the same name in the same town that have no review yet.
+
+    Ids with the same evidence and the same names would all get the same scores, in quadratically
+    many pairs. So each is paired only with the least of them, which stands for all in other pairs.
+    """
+    twins = _twins(silver)
+    leaders = twins.where("id = leader")
+    links = twins.where("id != leader").select("leader", "id", F.lit(0))
+    pairs = near_duplicates(silver.join(leaders, "id", "left_semi"), max_edits).union(links)
+    candidates = materialize(unreviewed(pairs, reviews))
     return _score(model, candidates, silver)
 
 
+def _twins(silver: DataFrame) -> DataFrame:
+    """Each ``id`` with a name in a town, and the ``leader`` of those that nothing tells from it."""
+    names = F.bit_xor(F.xxhash64("town", "name")).alias("names")
+    known = name_bearers(silver).groupBy("id").agg(names).join(_latest_evidence(silver), "id")
+    likeness = F.sha2(F.to_json(F.struct("names", *_EVIDENCE)), 256).alias("likeness")
+    alike = materialize(known.select("id", likeness))
+    return materialize(with_group_aggregates(alike, ["likeness"], {"leader": F.min("id")}))
+
+
 def _score(model: MatchModel | None, pairs: DataFrame, silver: DataFrame) -> DataFrame:
     return predict(model, describe_pairs(pairs, silver)).drop("agreement")

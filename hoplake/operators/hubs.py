@@ -17,7 +17,7 @@ Position = tuple[float, float]
 
 SETTLED_GAIN = 0.005
 
-_SEED_CANDIDATES = 4_000
+_SEED_PASSES = 4
 _SEED_STEPS = 30
 
 
@@ -39,31 +39,43 @@ def place_hubs(points: DataFrame, count: int, seed: int = 0) -> DataFrame:
 
 
 def _first_hubs(points: DataFrame, count: int, seed: int) -> list[Position]:
-    """Starting positions: k-means++ on a fixed number of distinct positions, drawn by weight."""
-    draw = (F.pmod(F.xxhash64(F.lit(seed), *POSITION), F.lit(2**53)) + 1) / 2**53
-    drawn = (
-        points.groupBy(*POSITION, *AXES)
-        .agg(F.count("*").alias("weight"))
-        .withColumn("priority", F.col("weight") / draw)
-        .orderBy(F.desc("priority"))
-        .limit(max(_SEED_CANDIDATES, count + 1))
-        .collect()
-    )
-    if len(drawn) <= count:
-        return [(row.latitude, row.longitude) for row in drawn]
+    """Starting positions by k-means||, after Bahmani and others, "Scalable k-means++" (2012).
 
-    xyz = np.array([[row[axis] for axis in AXES] for row in drawn])
-    # In priority sampling a drawn position stands for at least the last priority's weight.
-    weights = np.maximum([row.weight for row in drawn], drawn[-1].priority)
+    Each pass over all points draws twice ``count`` more candidates, by weight and squared distance
+    from those so far. Every point then adds its weight to its nearest candidate, and the few
+    weighted candidates are clustered.
+    """
+    positions = materialize(points.groupBy(*POSITION, *AXES).agg(F.count("*").alias("weight")))
+    drawn = []
+    for number in range(_SEED_PASSES):
+        luck = F.pmod(F.xxhash64(F.lit(seed), F.lit(number), *POSITION), F.lit(2**52)) + 0.5
+        distance = F.array_min(_squared_chords(drawn)) if drawn else F.lit(1.0)
+        urged = positions.withColumn("urge", F.col("weight") * distance / -F.log(luck / 2**52))
+        drawn += urged.where("urge > 0").orderBy(F.desc("urge"), *POSITION).take(2 * count)
+        if len(drawn) <= count:
+            return [(row.latitude, row.longitude) for row in drawn]
+
+    measured = positions.withColumn("chords", _squared_chords(drawn))
+    nearest = F.array_position("chords", F.array_min("chords")) - 1
+    served = dict(measured.groupBy(nearest).sum("weight").collect())
+    xyz = np.array([[drawn[place][axis] for axis in AXES] for place in sorted(served)])
+    weights = np.array([served[place] for place in sorted(served)])
     centres = _spread_out(xyz, weights, count, np.random.default_rng(seed))
     for _ in range(_SEED_STEPS):
         nearest = np.linalg.norm(xyz[:, None] - centres, axis=2).argmin(axis=1)
         for hub in np.unique(nearest):
-            served = nearest == hub
-            centres[hub] = np.average(xyz[served], axis=0, weights=weights[served])
+            members = nearest == hub
+            centres[hub] = np.average(xyz[members], axis=0, weights=weights[members])
     return [_direction(*centre) for centre in centres]
 
 
+def _squared_chords(others: list[Row]) -> Column:
+    """A point's squared straight-line distance from each of the ``others``."""
+    listed = ", ".join(f"array({row.x!r}D, {row.y!r}D, {row.z!r}D)" for row in others)
+    squares = " + ".join(f"pow({axis} - other[{place}], 2)" for place, axis in enumerate(AXES))
+    return F.expr(f"transform(array({listed}), other -> {squares})")
+
+
 def _spread_out(
     xyz: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
 ) -> np.ndarray:

@@ -21,17 +21,19 @@ def _names_a_town() -> Column:
     return is_present("country") & is_present("state") & is_filled("city")
 
 
+def name_bearers(silver: DataFrame) -> DataFrame:
+    """Each ``town`` and ``name``, ignoring case, under which an ``id`` is listed."""
+    town = F.struct(*PLACE, folded("city").alias("city")).alias("town")
+    named_in_towns = silver.where(_names_a_town() & is_filled("name"))
+    return named_in_towns.select(town, folded("name").alias("name"), "id").distinct()
+
+
 def near_duplicates(silver: DataFrame, max_edits: int) -> DataFrame:
     """Pairs of ids in the same town whose names are at most ``max_edits`` apart, ignoring case.
 
     The search runs on distinct names; ids come back in only for the names that match.
     """
-    town = F.struct(*PLACE, folded("city").alias("city")).alias("town")
-    bearers = materialize(
-        silver.where(_names_a_town() & is_filled("name"))
-        .select(town, folded("name").alias("name"), "id")
-        .distinct()
-    )
+    bearers = materialize(name_bearers(silver))
     names = materialize(bearers.groupBy("town", "name").agg(F.count("*").alias("ids")))
     with_itself = {"left": F.col("name"), "right": F.col("name"), "distance": F.lit(0)}
     shared = names.where("ids > 1").select("town", *named(with_itself))

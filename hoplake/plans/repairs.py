@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoplake.functions.columns import commonest
+from hoplake.functions.columns import ColumnOrName, commonest
 from hoplake.functions.geo import great_circle_km, in_range, loose_degrees
 from hoplake.functions.text import empty_to_null, is_present, plain_form
 from hoplake.operators.addresses import ADDRESS_PARTS, split_address
@@ -14,6 +14,8 @@ from hoplake.plans.listings import BREWERY_TYPES, is_known
 from hoplake.plans.maps import COORDINATES, TOWN_CENTRE, is_located, points_in_towns
 from hoplake.schemas import PLACE, TOWN
 
+_REPAIRED_FIELDS = ("brewery_type", "city", "state", "valid_longitude", "valid_latitude")
+
 
 def _province() -> Column:
     """The province as cleaning would spell a state; null unless it names one."""
@@ -128,38 +130,49 @@ def proposed_coordinates(silver: DataFrame, max_km: float, min_points: int) -> D
 def repaired(silver: DataFrame, max_edits: int, max_km: float, min_points: int) -> DataFrame:
     """Every row with the proposed type, city, state and position in place of its own.
 
-    ``repaired_fields`` names the columns that changed, and is null if none did. The coordinates'
-    text stays as delivered. Only faulty values are looked up, so the lookups tend to be short.
+    States are filled first, cities are then respelled within their new states, and positions are
+    checked against the towns that result. ``repaired_fields`` names the columns that changed, and
+    is null if none did. The coordinates' text stays as delivered. Only faulty values are looked up,
+    so the lookups tend to be short.
     """
+    rows = silver.withColumn("_stored", F.struct(*_REPAIRED_FIELDS))
+
     by_city = proposed_states(silver).where("filled_from = 'city'")
-    respelled = city_spellings(silver).where("city != canonical_city")
-    moved = proposed_coordinates(silver, max_km, min_points)
-    position = ["proposed_latitude", "proposed_longitude"]
-    rows = _look_up(silver, type_spellings(silver, max_edits), ["brewery_type"], ["proposed_type"])
-    rows = _look_up(rows, respelled, TOWN, ["canonical_city"])
-    rows = _look_up(rows, by_city, ["country", "city"], ["filled_state"])
-    rows = _look_up(rows, moved, ["id", *TOWN, "latitude", "longitude"], position)
-
-    proposals = {
-        "brewery_type": F.col("proposed_type"),
-        "city": F.col("canonical_city"),
-        "state": F.when(~is_known("state"), F.coalesce(_province(), "filled_state")),
-        "valid_longitude": F.col("proposed_longitude"),
-        "valid_latitude": F.col("proposed_latitude"),
-    }
-    values = {name: F.coalesce(proposal, name) for name, proposal in proposals.items()}
-    changed = [F.when(~value.eqNullSafe(F.col(name)), name) for name, value in values.items()]
-    values["repaired_fields"] = empty_to_null(F.concat_ws(",", *changed))
-    return rows.withColumns(values).select(*silver.columns, "repaired_fields")
-
-
-def _look_up(
-    rows: DataFrame, proposals: DataFrame, keys: Sequence[str], columns: Sequence[str]
+    filled = F.when(~is_known("state"), F.coalesce(_province(), "filled_state"))
+    rows = _replaced(rows, by_city, ["country", "city"], ["filled_state"], state=filled)
+
+    types = type_spellings(silver, max_edits)
+    rows = _replaced(rows, types, ["brewery_type"], ["proposed_type"], brewery_type="proposed_type")
+
+    respelled = city_spellings(rows).where("city != canonical_city")
+    rows = _replaced(rows, respelled, TOWN, ["canonical_city"], city="canonical_city")
+
+    moved = proposed_coordinates(rows, max_km, min_points)
+    position = {"valid_latitude": "proposed_latitude", "valid_longitude": "proposed_longitude"}
+    written = ["id", *TOWN, "latitude", "longitude"]
+    rows = _replaced(rows, moved, written, list(position.values()), **position)
+
+    changed = [F.when(~F.equal_null(name, f"_stored.{name}"), name) for name in _REPAIRED_FIELDS]
+    names = empty_to_null(F.concat_ws(",", *changed)).alias("repaired_fields")
+    return rows.select(*silver.columns, names)
+
+
+def _replaced(
+    rows: DataFrame,
+    proposals: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    **new_values: ColumnOrName,
 ) -> DataFrame:
-    """Add the ``columns`` that the ``keys`` determine in ``proposals``. Null matches null."""
+    """Look up the ``columns`` that the ``keys`` determine, and take the new values that result.
+
+    Null matches null, and a field without a new value stays.
+    """
     key = F.struct(*keys).alias("_key")
     lookup = proposals.select(key, *columns).distinct()
-    return join_lookup(rows.select("*", key), lookup, ["_key"], "left").drop("_key")
+    joined = join_lookup(rows.select("*", key), lookup, ["_key"], "left")
+    values = {name: F.coalesce(value, name) for name, value in new_values.items()}
+    return joined.withColumns(values).select(rows.columns)
 
 
 def address_components(silver: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ def duplicate_proposals(spark: SparkSession, data_dir: str, max_edits: int = 2)
     """Score the pairs of similar names that have no review yet with the learned match model.
 
     Similar names alone also pair a chain's branches. A high ``same_probability`` marks a pair to
-    merge, and one near 0.5 the pair most worth a verdict.
+    merge, and one near 0.5 the pair most worth a verdict. Of ids that nothing tells apart, the
+    least stands for all, and each of the others is paired with it alone.
     """
     reviews, silver = MATCH_REVIEWS.read(spark, data_dir), SILVER_LISTINGS.read(spark, data_dir)
     learned = learn_matches(reviews, silver, new_path(spark, "match-model"))

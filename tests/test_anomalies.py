@@ -17,6 +17,7 @@ def test_planted_oddities_rank_first_by_their_countrys_habits(spark):
         made_up("foreign code", "A", postal_code="AB1 2CD"),
         made_up("far away", "B", valid_longitude=-12.5),
         made_up("fails a check", "A", brewery_type=None, phone="1", postal_code="?"),
+        made_up("breaks a value rule", "B", valid_latitude=999.0),
         *[made_up("repeated", "B", phone="1", postal_code="?")] * 2,
     ]
 
@@ -38,3 +39,13 @@ def test_each_country_is_ranked_by_falling_score(spark, data_dir):
         ranks, scores = map(list, zip(*ranked))
         assert ranks == list(range(1, len(ranks) + 1))
         assert scores == sorted(scores, reverse=True)
+
+
+def test_a_trait_with_very_many_values_is_scored_by_its_true_counts(spark):
+    forms = [format(number, "b").replace("0", "A") for number in range(1, 1_200)]
+    codes = forms * 2 + [forms[0]] * 6 + ["once"]
+    rows = [listing(str(number), postal_code=code) for number, code in enumerate(codes)]
+
+    ranked = ranked_listings(frame(spark, schemas.SILVER, rows), review_pct=1)
+
+    assert tuples(ranked.groupBy("anomaly_score").count()) == [(0, 8), (2, 2 * 1_198), (3, 1)]

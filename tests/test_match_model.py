@@ -9,7 +9,7 @@ from hoplake import schemas
 from hoplake.models.same_listing import learn_matches, propose_duplicates, score_pairs
 from hoplake.queries import matching, predictions
 from hoplake.sources.tables import MATCH_REVIEWS, SILVER_LISTINGS
-from tests.support import frame, listing, table, tuples
+from tests.support import components, frame, listing, table, tuples
 
 SCORE = ("review_id", "same_probability", "predicted_same")
 
@@ -87,7 +87,7 @@ def test_verdicts_of_one_kind_or_none(spark, tmp_path, verdict):
     assert tuples(learned.predictions, "predicted_same") == [(verdict,)] * 2
 
 
-def test_proposals_are_the_similar_names_without_a_review(spark, data_dir):
+def test_proposals_and_reviews_together_link_all_similar_names(spark, data_dir):
     reviewed = {
         frozenset((pair["left_id"], pair["right_id"])) for pair in table(data_dir, "match_reviews")
     }
@@ -95,7 +95,11 @@ def test_proposals_are_the_similar_names_without_a_review(spark, data_dir):
 
     proposals = tuples(predictions.duplicate_proposals(spark, data_dir))
 
-    assert [row[:3] for row in proposals] == [p for p in similar if set(p[:2]) not in reviewed]
+    open_pairs = {pair for pair in similar if set(pair[:2]) not in reviewed}
+    assert {row[:3] for row in proposals} <= open_pairs
+    settled = [pair[:2] for pair in set(similar) - open_pairs]
+    linked = components([*settled, *(row[:2] for row in proposals)])
+    assert linked == components(pair[:2] for pair in similar)
     assert all(0 <= probability <= 1 for *_, probability, _ in proposals)
 
 
@@ -117,5 +121,12 @@ def test_proposals_tell_a_second_entry_from_a_branch(spark, reviews, learned):
     assert tuples(proposals, "left_id", "right_id", "predicted_same") == [
         ("a", "again", True),
         ("a", "branch", False),
-        ("again", "branch", False),
     ]
+
+
+def test_ids_with_the_same_evidence_give_one_pair_each(spark, reviews, learned):
+    rows = [listing(f"{number:04}", city="Aby", phone="5550100") for number in range(5_000)]
+
+    proposals = propose_duplicates(learned.model, reviews, frame(spark, schemas.SILVER, rows), 2)
+
+    assert tuples(proposals, "left_id", "right_id") == [("0000", row["id"]) for row in rows[1:]]

@@ -123,38 +123,19 @@ def test_nearly_all_sample_addresses_are_understood(spark, sample_dir):
     assert sum(understood) / len(found) == pytest.approx(1, abs=0.02)
 
 
-def test_repaired_rows_are_the_stored_ones_with_every_proposal_applied(spark, data_dir):
-    def proposals(query, keys: str, values: str) -> dict[tuple, tuple]:
-        rows = tuples(query(spark, data_dir), *keys.split(), *values.split())
-        return {row[: len(keys.split())]: row[len(keys.split()) :] for row in rows}
-
-    position_key = "id country state city latitude longitude"
-    lookups = [
-        (cleaning.type_spellings, "brewery_type", "proposed_type", ["brewery_type"]),
-        (cleaning.city_spellings, "country state city", "canonical_city", ["city"]),
-        (
-            cleaning.coordinate_repairs,
-            position_key,
-            "proposed_latitude proposed_longitude",
-            ["valid_latitude", "valid_longitude"],
-        ),
-    ]
+def test_repairs_fill_the_proposed_states_and_leave_nothing_to_respell(spark, data_dir):
     stored = table(data_dir, "silver_listings")
-    expected = [dict(row) for row in stored]
-    for query, keys, values, fields in lookups:
-        found = proposals(query, keys, values)
-        for old, new in zip(stored, expected, strict=True):
-            proposed = found.get(tuple(old[key] for key in keys.split()), ())
-            new |= {field: value for field, value in zip(fields, proposed) if value is not None}
     known = [(r["id"], r["state"]) for r in stored if r["state"] not in (None, "", "UNKNOWN")]
     filled = cleaning.fill_unknown_state(spark, data_dir).where("filled_from != 'none'")
 
     repaired = materialize(cleaning.silver_repaired(spark, data_dir))
 
-    assert_same_rows(
-        repaired.drop("state", "repaired_fields"),
-        frame(spark, schemas.SILVER, expected).drop("state"),
-    )
+    assert repairs.city_spellings(repaired).where("city != canonical_city").isEmpty()
+    assert repairs.type_spellings(repaired, 1).where("proposed_type IS NOT NULL").isEmpty()
+    before, unmarked = frame(spark, schemas.SILVER, stored), repaired.drop("repaired_fields")
+    repairable = ["brewery_type", "city", "state", "valid_latitude", "valid_longitude"]
+    assert_same_rows(unmarked.drop(*repairable), before.drop(*repairable))
+    assert unmarked.where("repaired_fields IS NULL").exceptAll(before).isEmpty()
     assert tuples(repaired.where(is_known("state")), "id", "state") == sorted(
         known + tuples(filled, "id", "filled_state")
     )
@@ -183,3 +164,13 @@ def test_repaired_rows_name_the_fields_that_changed(spark):
         ("stateless", "state"),
         ("unsigned", "valid_longitude"),
     ]
+
+
+def test_a_city_is_respelled_within_the_state_that_it_is_given(spark):
+    stateless = {"state": None, "state_province": "X"}
+    rows = [listing(key, city="Aby") for key in "abc"] + [listing("d", city="Aby", **stateless)]
+    rows += [listing(key, city="ABY", **stateless) for key in "ef"]
+
+    repaired = repairs.repaired(clean_listings(frame(spark, schemas.BRONZE, rows)), 1, 50, 5)
+
+    assert tuples(repaired, "state", "city") == [("X", "Aby")] * 6

@@ -76,3 +76,16 @@ def test_one_label_or_none(spark, tmp_path, labelled_id, expected):
     learned = learn_types(rows, str(tmp_path / "model"))
 
     assert tuples(learned.predictions, "predicted_type") == [(expected,)] * 2
+
+
+def test_no_type_and_no_word_is_left_out_however_many_there_are(spark, tmp_path):
+    def made_up(key: str, kind: int, numbers) -> dict:
+        name = " ".join(f"word{kind}x{number}" for number in numbers)
+        return listing(f"{kind}-{key}", name=name, brewery_type=f"TYPE {kind}")
+
+    rows = [made_up(key, kind, range(200)) for kind in range(110) for key in "abc"]
+    rows += [made_up(f"{n}0", kind, [n]) for kind in range(110) for n in (0, 99, 199)]
+
+    learned = learn_types(frame(spark, schemas.SILVER, rows), str(tmp_path / "model"))
+
+    assert learned.test_accuracy == 1
