@@ -2,6 +2,7 @@
 
 import inspect
 import logging
+import tempfile
 from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -13,6 +14,7 @@ from hoplake.queries import catalog, parameters
 from hoplake.session import local_settings, start_session
 from hoplake.sources.directory import Directory
 from hoplake.sources.layers import Overwrite
+from hoplake.sources.scratch import allow_local_scratch
 from hoplake.sources.tables import FILES_PER_BATCH
 
 
@@ -24,6 +26,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("hoplake").setLevel(logging.INFO)
+    allow_local_scratch(tempfile.gettempdir())
     settings = local_settings(options.local) if options.local else {}
     options.action(start_session(settings | dict(options.conf)), options)
 
@@ -70,6 +73,9 @@ def _parser() -> ArgumentParser:
         commands.merge: _merge_options,
         commands.backfill: _backfill_options,
         commands.history: _history_options,
+        commands.star: _star_options,
+        commands.expire: _expire_options,
+        commands.erase: _erase_options,
         commands.compact: _compact_options,
         commands.stream: _stream_options,
         commands.query: _query_options,
@@ -150,7 +156,27 @@ def _history_options(command: ArgumentParser) -> None:
     add = command.add_argument
     add("--bronze", **_PATH, help="the raw layer")
     add("--output", **_PATH, help="the table of versions")
-    add("--rebuild", action="store_true", help="start over, to take in rows that came late")
+    add("--rebuild", action="store_true", help="start over, to forget rows that were removed")
+
+
+def _star_options(command: ArgumentParser) -> None:
+    _raw_load_options(command)
+    command.add_argument("--output", **_PATH, help="the folder of the four tables")
+
+
+def _expire_options(command: ArgumentParser) -> None:
+    add = command.add_argument
+    add("--bronze", **_PATH, help="the raw layer")
+    add("--archive", **_PATH, help="where the last rows of vanished listings go")
+    add("--run-date", **_DAY, required=True, help="the date from which days are counted back")
+    add("--keep-days", type=int, required=True, help="how many days before it stay")
+
+
+def _erase_options(command: ArgumentParser) -> None:
+    add = command.add_argument
+    add("--ids", **_PATH, help="a text file, or a folder of them, with one id per line")
+    add("--lake", **_PATH, help="the folder that holds the layers")
+    add("--run-date", **_DAY, required=True, help="the date of the counts to bring in line")
 
 
 def _compact_options(command: ArgumentParser) -> None:

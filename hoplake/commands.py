@@ -12,10 +12,12 @@ from hoplake.jobs import compaction
 from hoplake.jobs.bronze import ingest_table
 from hoplake.jobs.fetch import fetch_run, refetch_missing
 from hoplake.jobs.gold import backfill_counts, summarize_ids
-from hoplake.jobs.history import extend_history, rebuild_history
+from hoplake.jobs.history import follow_raw_layer, rebuild_history
 from hoplake.jobs.lake import LakePaths, run_lake
 from hoplake.jobs.merge import merge_loads
 from hoplake.jobs.quality import backfill_metrics, gate_loads
+from hoplake.jobs.retention import erase_listings, expire_loads
+from hoplake.jobs.star_schema import StarSchema
 from hoplake.queries import Query, catalog, parameters
 from hoplake.sources.directory import Directory
 from hoplake.sources.layers import bronze_layer, gold_layer, quality_layer, silver_layer
@@ -109,8 +111,27 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
 
 def history(spark: SparkSession, options: Namespace) -> None:
     """Bring the table of listing versions up to date with the raw layer."""
-    job = rebuild_history if options.rebuild else extend_history
-    job(bronze_layer(spark, options.bronze).read(), options.output)
+    bronze = bronze_layer(spark, options.bronze)
+    if options.rebuild:
+        rebuild_history(bronze.read(), options.output)
+    else:
+        follow_raw_layer(bronze, options.output)
+
+
+def star(spark: SparkSession, options: Namespace) -> None:
+    """Load raw dates into a fact table and its listing, type and place dimensions."""
+    StarSchema(spark, options.output).load(_raw_loads(spark, options))
+
+
+def expire(spark: SparkSession, options: Namespace) -> None:
+    """Empty the raw layer's old dates, after archiving the last rows of vanished listings."""
+    expire_loads(spark, options.bronze, options.archive, options.run_date, options.keep_days)
+
+
+def erase(spark: SparkSession, options: Namespace) -> None:
+    """Erase listings from the raw, cleaned and count layers."""
+    ids = spark.read.text(options.ids).toDF("id")
+    erase_listings(ids, LakePaths.under(options.lake), options.run_date)
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:

@@ -1,11 +1,13 @@
 """Jobs that fill the quality layer, and the gate that holds back bad loads."""
 
 import logging
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from hoplake.operators.check_suite import TableChecks, run_suite
 from hoplake.operators.validation import Checks, validate
 from hoplake.plans.listings import LISTING_CHECKS
 from hoplake.plans.quality import load_verdicts, metrics_history
@@ -35,6 +37,16 @@ def record_metrics(
     return findings
 
 
+def record_suite(
+    tables: Mapping[str, DataFrame], suite: Mapping[str, TableChecks], path: str
+) -> Layer:
+    """Run a suite of checks and store its report, skipped checks included."""
+    report = run_suite(tables, suite)
+    layer = Layer(report.sparkSession, path, report.schema)
+    layer.write(report)
+    return layer
+
+
 def backfill_metrics(bronze: DataFrame, quality_path: str) -> Layer:
     """Store the metrics of every load date in ``bronze``; other dates in the layer stay."""
     layer = quality_layer(bronze.sparkSession, quality_path)
@@ -48,8 +60,8 @@ def gate_loads(
     """Publish the load dates whose faults stay within ``max_pct`` and quarantine the others.
 
     A date's folder is moved into place whole, so no date is ever published in part. A date that
-    fails leaves what was published for it before. Returns each date's verdict, with the rows that
-    the published folder holds for it afterwards.
+    is judged again and gets the other verdict leaves the folder that it was in. Returns each
+    date's verdict, with the rows that the published folder holds for it afterwards.
     """
     spark = bronze.sparkSession
     published = bronze_layer(spark, published_path)
@@ -58,6 +70,8 @@ def gate_loads(
     has_passed = published.partition_filter(verdicts.where("published"))
     published.write(bronze.where(has_passed), Overwrite.DYNAMIC, rebalance=False)
     held_back = quarantine.write(bronze.where(~has_passed), Overwrite.DYNAMIC, rebalance=False)
+    published.clear_partitions(verdicts.where("NOT published"))
+    quarantine.clear_partitions(verdicts.where("published"))
     if held_back:
         log.warning("Held back %d rows in %s", held_back, quarantine_path)
     found = published.read().groupBy("ingestion_date").agg(F.count("*").alias("published_rows"))

@@ -18,12 +18,24 @@ from hoplake.queries import (
     matching,
     predictions,
     quality,
+    retention,
     streams,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_TOPICS = (ingestion, cleaning, counts, quality, history, maps, matching, predictions, streams)
+_TOPICS = (
+    ingestion,
+    cleaning,
+    counts,
+    quality,
+    history,
+    retention,
+    maps,
+    matching,
+    predictions,
+    streams,
+)
 
 
 def catalog() -> dict[str, Query]:

@@ -3,9 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hoplake.jobs import gold
 from hoplake.jobs.running_counts import GROUP, RunningCounts
+from hoplake.jobs.star_schema import StarSchema
 from hoplake.operators.joins import join_null_safe
 from hoplake.plans import counts, sketches
 from hoplake.plans.listings import clean_listings
@@ -72,6 +74,20 @@ def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.select(*GROUP, "qty_before", "breweries_qty")
 
 
+def gold_star_schema(
+    spark: SparkSession, data_dir: str, run_date: date = date(2024, 1, 15)
+) -> DataFrame:
+    """Load facts and dimensions, first before the run date and then from it, and return the facts.
+
+    Reporting tools join on numeric keys and cache them, so a later load must not renumber anything.
+    One row per load date, listing, type and town.
+    """
+    bronze, star = BRONZE_LISTINGS.read(spark, data_dir), StarSchema(spark, new_path(spark, "star"))
+    star.load(bronze.where(F.col("ingestion_date") < run_date))
+    star.load(bronze.where(F.col("ingestion_date") >= run_date))
+    return star.read()
+
+
 def gold_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count breweries with subtotals for city, state, country and world.
 

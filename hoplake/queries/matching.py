@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoplake.jobs.masters import store_masters
 from hoplake.plans import matching
+from hoplake.sources.scratch import new_path
 from hoplake.sources.tables import MATCH_REVIEWS, SILVER_LISTINGS
 
 
@@ -40,3 +42,13 @@ def verdict_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     contradicted review.
     """
     return matching.conflicting_verdicts(MATCH_REVIEWS.read(spark, data_dir))
+
+
+def master_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the listings that verdicts confirmed as one business into one master record each.
+
+    A business with several ids then counts once. The map from every id to its business is stored
+    beside the records.
+    """
+    reviews, silver = MATCH_REVIEWS.read(spark, data_dir), SILVER_LISTINGS.read(spark, data_dir)
+    return store_masters(reviews, silver, new_path(spark, "masters"), new_path(spark, "businesses"))

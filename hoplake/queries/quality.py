@@ -5,7 +5,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoplake.jobs.quality import backfill_metrics, gate_loads, record_metrics
+from hoplake.jobs.quality import backfill_metrics, gate_loads, record_metrics, record_suite
+from hoplake.operators.check_suite import TableChecks
 from hoplake.operators.profiling import column_profile, frequent_values
 from hoplake.operators.sampling import stratified_sample
 from hoplake.operators.validation import Checks, validate
@@ -14,10 +15,24 @@ from hoplake.plans.listings import VALUE_CHECKS
 from hoplake.schemas import PLACE, SOURCE_FIELDS
 from hoplake.sources.layers import quality_layer
 from hoplake.sources.scratch import new_path
-from hoplake.sources.tables import BRONZE_LISTINGS, SILVER_LISTINGS
+from hoplake.sources.tables import ALL_TABLES, BRONZE_LISTINGS, SILVER_LISTINGS
 
 NEARLY_UNIQUE = ("id", "name", "postal_code", "phone", "website_url")
 
+_LISTED_ID = ("silver_listings", "id")
+LAKE_SUITE = {
+    "listing_pages": TableChecks(
+        ("run_id", "page"), ("http_status", "body"), {"run_id": ("fetch_runs", "run_id")}
+    ),
+    "bronze_listings": TableChecks(
+        ("id", "ingestion_timestamp"), ("id", "name"), {"id": _LISTED_ID}
+    ),
+    "match_reviews": TableChecks(
+        ("left_id", "right_id"), links={"left_id": _LISTED_ID, "right_id": _LISTED_ID}
+    ),
+    "fetch_runs": TableChecks(not_null=("max_records",)),
+}
+
 
 def quality_report(
     spark: SparkSession, data_dir: str, run_date: date = date(2024, 1, 31)
@@ -57,6 +72,16 @@ def quality_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate(SILVER_LISTINGS.read(spark, data_dir), VALUE_CHECKS)
 
 
+def lake_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the declared checks on the input tables and on the links between them, and store them.
+
+    One report then covers the whole lake. It also lists the checks that were skipped, so that one
+    which was left out by mistake does not look like one that passed.
+    """
+    tables = {table.name: table.read(spark, data_dir) for table in ALL_TABLES}
+    return record_suite(tables, LAKE_SUITE, new_path(spark, "check-suite")).read()
+
+
 def quality_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the metrics of every load date, before and after cleaning, and return them.
 

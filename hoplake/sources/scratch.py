@@ -1,6 +1,5 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
-import tempfile
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
@@ -11,15 +10,22 @@ from hoplake.session import is_local
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_local_folders: list[str] = []
+
+
+def allow_local_scratch(folder: str) -> None:
+    """Let a program name a folder for sessions that run on one machine and name none themselves."""
+    _local_folders.append(folder)
+
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder every executor can reach. Only a local session may leave it unset."""
+    """The folder every executor can reach. The library never picks one of its own accord."""
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not is_local(spark):
+    if not (is_local(spark) and _local_folders):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hoplake-"))
+    spark.sparkContext.setCheckpointDir(_local_folders[-1])
     return spark.sparkContext.getCheckpointDir()
 
 

@@ -39,3 +39,5 @@ LISTING_PAGES = Table("listing_pages", schemas.RESPONSES)
 BRONZE_LISTINGS = Table("bronze_listings", schemas.BRONZE)
 SILVER_LISTINGS = Table("silver_listings", schemas.SILVER)
 MATCH_REVIEWS = Table("match_reviews", schemas.MATCH_REVIEWS)
+
+ALL_TABLES = (FETCH_RUNS, LISTING_PAGES, BRONZE_LISTINGS, SILVER_LISTINGS, MATCH_REVIEWS)

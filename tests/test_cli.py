@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from hoplake import cli, schemas
-from hoplake.jobs.history import history_layer
+from hoplake.jobs.history import history_table
+from hoplake.jobs.star_schema import StarSchema
 from hoplake.queries import catalog
 from hoplake.sources.layers import bronze_layer, gold_layer, quality_layer, silver_layer
 from hoplake.sources.page_files import MalformedPages
@@ -56,10 +57,23 @@ def test_loads_that_pass_the_gate_are_counted_and_versioned(spark, hoplake, raw,
     hoplake("history", "--bronze", passed, "--output", history)
 
     assert tuples(gold_layer(spark, gold).read(), "ingestion_date") == [(date(2024, 1, 1),)]
-    versions = history_layer(spark, history).read()
+    versions = history_table(spark, history).read()
     assert tuples(versions, "version_no", "name") == [(1, "Elk Ales"), (2, "Renamed")]
 
 
+def test_loads_become_facts_expire_and_are_erased(spark, hoplake, raw, tmp_path):
+    day = ["--run-date", "2024-01-03"]
+    (tmp_path / "ids.txt").write_text(" A\n")
+
+    hoplake("star", "--bronze", raw, "--output", tmp_path / "star", "--since", "2024-01-03")
+    hoplake("expire", "--bronze", raw, "--archive", tmp_path / "archive", "--keep-days", 1, *day)
+    assert bronze_layer(spark, raw).read().count() == 2
+    hoplake("erase", "--ids", tmp_path / "ids.txt", "--lake", tmp_path, *day)
+
+    assert StarSchema(spark, f"{tmp_path}/star").facts.read().count() == 1
+    assert bronze_layer(spark, raw).read().isEmpty()
+
+
 def test_a_stream_follows_the_raw_layer(spark, hoplake, raw, tmp_path):
     output, checkpoint = f"{tmp_path}/counts", f"{tmp_path}/checkpoint"
 

@@ -35,3 +35,10 @@ def test_materialized_rows_are_not_computed_again(spark):
 
     assert count == 50
     assert rows.collect() == rows.collect()
+
+
+def test_the_library_picks_no_local_folder_of_its_own(monkeypatch):
+    monkeypatch.setattr("hoplake.sources.scratch._local_folders", [])
+
+    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
+        shared_root(session("local[2]"))
