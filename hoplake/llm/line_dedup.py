@@ -60,7 +60,7 @@ def drop_common_lines_of_batch(
     """
     lines = _hashed_lines(docs, min_length)
     firsts = runs.add(batch, lines)
-    return _without_repeats(docs, lines, runs.common(batch, min_documents), firsts)
+    return _without_repeats(docs, lines, runs.common_in_batch(batch, min_documents), firsts)
 
 
 def _split(text: str) -> Column:

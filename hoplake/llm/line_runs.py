@@ -1,6 +1,6 @@
 """The lines that a corpus has seen, as levelled sorted runs of their hashes.
 
-A run is a Parquet table, bucketed and sorted by hash, so Spark merges two of them without a
+A run is a Parquet table, bucketed and sorted by hash, so Spark joins two of them without a
 shuffle. Every batch adds one run on level 0, and a full level is compacted into one run on the
 next. A batch therefore meets a number of runs that grows with the logarithm of the batches so far.
 """
@@ -22,7 +22,11 @@ HASH = ["high", "low"]
 
 _COLUMNS = "high long, low long, documents long, keeper long"
 _BUCKETS = "buckets-"
-_TRUST_SORT_ORDER = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+_SCAN_SETTINGS = {
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    # Spark 4.1 takes a union of bucketed scans to be bucketed too, but does not read it that way.
+    "spark.sql.unionOutputPartitioning": "false",
+}
 
 
 class Run(NamedTuple):
@@ -68,10 +72,9 @@ class LineRuns:
         ``lines`` has a ``HASH`` and the ``id`` of its document; the keeper is the largest such id.
         Batches are numbered upwards from 0. Adding one again changes nothing and returns the same.
         """
-        committed = self._committed()
-        own = next((run for run in committed if run[:3] == (batch, batch, 0)), None)
+        own = self._own_run(batch)
         if own is None:
-            if batch <= max((run.last for run in committed), default=-1):
+            if batch <= self._last_batch():
                 raise ValueError(f"Batch {batch} does not follow the batches that were added")
             self._compact(batch - 1)
             counts = F.count_distinct("id").alias("documents"), F.max("id").alias("keeper")
@@ -84,9 +87,18 @@ class LineRuns:
             return materialize(unseen.select(*HASH, "keeper"))
 
     def common(self, batch: int, min_documents: int) -> DataFrame:
-        """The hashes that at least so many documents held, up to and including ``batch``."""
+        """All hashes that at least so many documents held, up to and including ``batch``."""
         with self._tables(self.live(batch)) as runs:
-            return materialize(_merged(runs).where(f"documents >= {min_documents}").select(HASH))
+            return _held_by(self._merged(runs), min_documents)
+
+    def common_in_batch(self, batch: int, min_documents: int) -> DataFrame:
+        """Those ``common`` hashes that ``batch`` holds, which takes no shuffle."""
+        with self._tables([self._own_run(batch), *self.live(batch - 1)]) as (counted, *earlier):
+            for run in earlier:
+                before = run.select(*HASH, F.col("documents").alias("before")).hint("merge")
+                documents = (F.col("documents") + F.zeroifnull("before")).alias("documents")
+                counted = counted.join(before, HASH, "left").select(*HASH, documents)
+            return _held_by(counted, min_documents)
 
     def live(self, batch: int) -> list[Run]:
         """The fewest runs that cover all batches up to and including ``batch``, oldest first."""
@@ -98,9 +110,8 @@ class LineRuns:
 
     def superseded(self) -> list[str]:
         """The paths of runs that a compaction has copied. Only replays of old batches read them."""
-        committed = self._committed()
-        live = self.live(max((run.last for run in committed), default=-1))
-        return [self._path(run) for run in committed if run not in live]
+        live = self.live(self._last_batch())
+        return [self._path(run) for run in self._committed() if run not in live]
 
     def _compact(self, batch: int) -> None:
         while True:
@@ -109,7 +120,18 @@ class LineRuns:
                 return
             merged = Run(newest[0].first, newest[-1].last, newest[0].level + 1, uuid4().hex)
             with self._tables(newest) as runs:
-                self._write(merged, _merged(runs))
+                self._write(merged, self._merged(runs))
+
+    def _merged(self, runs: list[DataFrame]) -> DataFrame:
+        totals = F.sum("documents").alias("documents"), F.max("keeper").alias("keeper")
+        entries = reduce(DataFrame.unionByName, runs).repartition(self._buckets, *HASH)
+        return entries.groupBy(HASH).agg(*totals)
+
+    def _own_run(self, batch: int) -> Run | None:
+        return next((run for run in self._committed() if run[:3] == (batch, batch, 0)), None)
+
+    def _last_batch(self) -> int:
+        return max((run.last for run in self._committed()), default=-1)
 
     def _committed(self) -> list[Run]:
         return [Run.named(name) for name in self._commits.names()]
@@ -127,7 +149,7 @@ class LineRuns:
     @contextmanager
     def _tables(self, runs: list[Run]) -> Iterator[list[DataFrame]]:
         keys = ", ".join(HASH)
-        with ExitStack() as stack, settings(self._spark, _TRUST_SORT_ORDER):
+        with ExitStack() as stack, settings(self._spark, _SCAN_SETTINGS):
             names = [stack.enter_context(self._table_name()) for _ in runs]
             for name, run in zip(names, runs, strict=True):
                 location = self._path(run).replace("\\", "\\\\").replace("'", "\\'")
@@ -147,6 +169,5 @@ class LineRuns:
             self._spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def _merged(runs: list[DataFrame]) -> DataFrame:
-    totals = F.sum("documents").alias("documents"), F.max("keeper").alias("keeper")
-    return reduce(DataFrame.unionByName, runs).groupBy(HASH).agg(*totals)
+def _held_by(counted: DataFrame, min_documents: int) -> DataFrame:
+    return materialize(counted.where(F.col("documents") >= min_documents).select(HASH))
