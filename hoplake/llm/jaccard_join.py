@@ -17,7 +17,7 @@ from hoplake.llm import arrays
 from hoplake.llm.corpus import LARGEST_ID, row_key, store
 from hoplake.llm.shingle_profiles import COMBINATION_LEVELS, NODE, shingle_profiles
 from hoplake.operators.components import connected_components
-from hoplake.operators.groups import first_per_group, with_group_aggregates
+from hoplake.operators.groups import first_per_group
 from hoplake.operators.joins import join_lookup, join_salted, never_broadcast
 from hoplake.sources.scratch import materialize, materialize_and_measure
 
@@ -94,14 +94,12 @@ def _classes(
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
     share = Fraction(threshold).limit_denominator(10**6)
     profiles = shingle_profiles(docs, width, share, combination_levels)
-    narrow = profiles.drop("shared", "signatures")
-    of_equals = {"original": F.min("node"), "copies": F.count("*")}
-    members = with_group_aggregates(narrow.where("size > 0"), ["digest"], of_equals)
-    loners = narrow.where("size = 0").withColumns({"original": F.col("node"), "copies": F.lit(1)})
-    members = store(members.unionByName(loners).drop("digest"), "equal-sets")
-
-    originals = members.where("node = original").select("node", "copies").distinct()
-    sets = profiles.where("signatures IS NOT NULL").join(originals, "node")
+    equals = profiles.where("size > 0").groupBy("digest")
+    equals = equals.agg(F.min("node").alias("original"), F.count("*").alias("copies"))
+    members = join_lookup(profiles, equals.where("copies > 1"), ["digest"], "left")
+    members = members.withColumn("original", F.coalesce("original", "node")).fillna(1, "copies")
+
+    sets = members.where("signatures IS NOT NULL AND node = original")
     links = store(_links(sets, share, count_links, sets_per_block), "similar-sets")
     components = connected_components(links.select("node", "partner")).drop("size")
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
@@ -116,10 +114,10 @@ def _classes(
 
 def _links(sets: DataFrame, share: Fraction, count_links: bool, sets_per_block: int) -> DataFrame:
     """Rows of ``node`` and ``partner`` that span the classes, and ``links`` to be added up."""
-    postings = store(sets.select("node", F.explode("signatures").alias("signature")), "signatures")
-    of_holders = {"holders": F.count("*"), "anchor": F.min("node")}
-    postings = with_group_aggregates(postings, ["signature"], of_holders).where("holders > 1")
-    postings = store(postings.drop("holders"), "shared-signatures")
+    postings = sets.select("node", F.explode("signatures").alias("signature"))
+    holders = postings.groupBy("signature").agg(F.min("node").alias("anchor"), F.count("*"))
+    shared = holders.toDF("signature", "anchor", "holders").where("holders > 1").drop("holders")
+    postings = store(join_lookup(postings, shared, ["signature"]), "shared-signatures")
     anchors = postings.groupBy("node").agg(F.min("anchor").alias("anchor"))
     sets = sets.select("node", "size", "shared", "copies")
     sets = store(sets.join(anchors, "node"), "candidate-sets")
@@ -153,9 +151,11 @@ def _checked_against_anchors(sets: DataFrame, share: Fraction) -> DataFrame:
 def _blocks(placed: DataFrame, sets_per_block: int) -> DataFrame:
     """Each node's ``block``: a lane of bounded size among the sets of its anchor and standing."""
     weight = F.greatest(F.col("size") / _SHINGLES_PER_SET, F.lit(1))
-    weighed = with_group_aggregates(placed, ["anchor", "settled"], {"weight": F.sum(weight)})
-    lane = F.pmod(F.xxhash64("node"), F.ceil(F.col("weight") / sets_per_block)).alias("lane")
-    return weighed.select("node", F.struct("anchor", "settled", lane).alias("block"))
+    lanes = F.ceil(F.sum(weight) / sets_per_block).alias("lanes")
+    crowded = placed.groupBy("anchor", "settled").agg(lanes).where("lanes > 1")
+    dealt = join_lookup(placed, crowded, ["anchor", "settled"], "left").fillna(1, "lanes")
+    lane = F.pmod(F.xxhash64("node"), "lanes").alias("lane")
+    return dealt.select("node", F.struct("anchor", "settled", lane).alias("block"))
 
 
 def _cells(postings: DataFrame, blocks: DataFrame) -> DataFrame:
