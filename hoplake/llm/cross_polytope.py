@@ -54,8 +54,8 @@ class CrossPolytopeHash:
         Buckets are numbered through all tables. A bucket's merit is the sum of the vector's
         coordinates along its axes, so the best combinations extend the best of the parts before.
         """
-        scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-        units = (scaled.T / np.linalg.norm(scaled, axis=1)).astype(np.float32, order="C")
+        scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True, initial=np.finfo(float).tiny)
+        units = (scaled.T / np.linalg.norm(scaled, axis=1).clip(1)).astype(np.float32, order="C")
         tables = []
         for table, parts in enumerate(self.signs):
             buckets, merits = np.full((len(vectors), 1), table), np.zeros((len(vectors), 1))

@@ -14,11 +14,11 @@ _SLACK = 1e-11
 
 
 def dense(vectors: pa.ListArray, dimension: int) -> np.ndarray:
-    """A matrix of doubles with one vector in each row; shorter ones end in zeros."""
+    """A matrix of doubles with one vector in each row, cut or filled with zeros to fit."""
     lengths = np.diff(arrays.list_offsets(vectors))
-    matrix = np.zeros((len(vectors), dimension))
-    matrix[np.arange(dimension) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix
+    matrix = np.zeros((len(vectors), lengths.max(initial=dimension)))
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
+    return matrix[:, :dimension]
 
 
 @dataclass(frozen=True)

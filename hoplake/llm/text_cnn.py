@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from hoplake.llm import arrays
 
 # Stems are a word's first bytes. They let an inflection that was never seen inherit a meaning.
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (5, 7)
 HASHES_PER_WORD = 1 + len(_STEM_BYTES)
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -24,6 +24,10 @@ _WIDE_SEPARATORS = r"[^\x00-\x7f\pL\pM\pN]"
 _WORDS_AT_ONCE = 8_192
 _GRID_BITS = 8
 
+_BLAME_STEPS = 40
+_PRIOR_NEGATIVES = 2
+_WRONG_LABELS = 0.01
+
 
 @dataclass(frozen=True)
 class Design:
@@ -36,7 +40,7 @@ class Design:
     texts_per_step: int = 32
     learning_rate: float = 0.01
     embedding_rate: float = 0.1
-    word_dropout: float = 0.25
+    word_dropout: float = 0.1
     seed: int = 0
 
 
@@ -189,14 +193,14 @@ def _first_guess(
 def _blame(positives: list[np.ndarray], holders: np.ndarray) -> np.ndarray:
     """The chance that each hash alone makes a text positive: a noisy-or model, fitted by EM.
 
-    Each hash is taken to be in two negative texts more, so the blame for a text drifts from the
-    words that merely came along to those that explain other texts as well.
+    Each hash is taken to be in a few negative texts more, so the blame for a text drifts from the
+    words that merely came along to those that explain other texts as well, or to a wrong label.
     """
     suspects, held = np.unique(np.concatenate([holders[:0], *positives]), return_inverse=True)
     texts = arrays.owners(arrays.offsets_of(np.array([len(row) for row in positives], int)))
     chances = np.full(len(suspects), 1e-3)
-    for _ in range(40):
-        innocence = np.bincount(texts, np.log1p(-chances)[held])
-        surprise = 1 / np.maximum(-np.expm1(innocence), 1e-12)
-        chances *= np.bincount(held, surprise[texts]) / (holders[suspects] + 2)
+    for _ in range(_BLAME_STEPS):
+        innocence = (1 - _WRONG_LABELS) * np.exp(np.bincount(texts, np.log1p(-chances)[held]))
+        surprise = np.bincount(held, 1 / (1 - innocence[texts]))
+        chances *= surprise / (holders[suspects] + _PRIOR_NEGATIVES)
     return np.bincount(suspects, chances, minlength=len(holders))
