@@ -7,6 +7,7 @@ Every stage takes null, empty and very long texts, null and repeated ids and emp
 docstring and that of its operator say. Columns beyond those of ``documents`` are dropped.
 """
 
+import tempfile
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,10 @@ from pyspark.sql import functions as F
 from hoplake.llm import jaccard_join, language, line_dedup, pii
 from hoplake.llm.corpus import DOCUMENT_COLUMNS, read_table, store
 from hoplake.llm.queries import packing_plan
+from hoplake.sources.scratch import allow_local_scratch
+
+# Only a session on one machine that names no shared folder gets this one.
+allow_local_scratch(tempfile.gettempdir())
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
