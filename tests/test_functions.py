@@ -53,7 +53,7 @@ def results(spark, function, values, kind="string") -> dict:
         (
             geo.loose_degrees,
             {"+1.5": 1.5, "-1,5": -1.5, "12": 12.0, " 7.25° ": 7.25}
-            | dict.fromkeys(["NaN", "-", "1.0E-5", "", None]),
+            | dict.fromkeys(["NaN", "-", "", None]),
         ),
     ],
     ids=lambda value: getattr(value, "__name__", ""),

@@ -1,7 +1,6 @@
 """Expiry and erasure: what goes, what keeps its files, and runs that stop."""
 
 from datetime import date
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -66,8 +65,8 @@ def test_an_erasure_that_stops_ends_with_no_trace_and_no_other_change(spark, lak
     erase(spark, lake)
 
     files = parquet_files(tmp_path)
-    tables = [pq.ParquetFile(file).read() for file in files if Path(lake.gold) not in file.parents]
-    assert {key for table in tables for key in table["id"].to_pylist()} == {"stays", " "}
+    tables = [pq.ParquetFile(file).read().to_pydict() for file in files]
+    assert {key for table in tables for key in table.get("id", [])} == {"stays", " "}
     assert len(apart) == 2 and apart < files
     counts = tuples(gold_layer(spark, lake.gold).read(), "state", "breweries_qty")
     assert counts == [("APART", 1), ("X", 1)]
