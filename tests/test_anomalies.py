@@ -14,10 +14,10 @@ def test_planted_oddities_rank_first_by_their_countrys_habits(spark):
 
     rows = [made_up(f"{country}{n}", country) for country in "AB" for n in range(40)]
     rows += [
-        made_up("foreign code", "A", postal_code="AB1 2CD"),
-        made_up("far away", "B", valid_longitude=-12.5),
-        made_up("fails a check", "A", brewery_type=None, phone="1", postal_code="?"),
-        made_up("breaks a value rule", "B", valid_latitude=999.0),
+        made_up("foreign-code", "A", postal_code="AB1 2CD"),
+        made_up("far-away", "B", valid_longitude=-12.5),
+        made_up("fails-a-check", "A", brewery_type=None, phone="1", postal_code="?"),
+        made_up("breaks-a-value-rule", "B", valid_latitude=999.0),
         *[made_up("repeated", "B", phone="1", postal_code="?")] * 2,
     ]
 
@@ -26,8 +26,8 @@ def test_planted_oddities_rank_first_by_their_countrys_habits(spark):
     assert ranked.count() == 82
     assert tuples(ranked.where("anomaly_rank = 1")) == tuples(ranked.where("for_review"))
     assert tuples(ranked.where("for_review"), "country", "id", "oddest_trait", "oddest_value") == [
-        ("A", "foreign code", "postal_code_form", "AA9 9AA"),
-        ("B", "far away", "map_tile", "40,-20"),
+        ("A", "foreign-code", "postal_code_form", "AA9 9AA"),
+        ("B", "far-away", "map_tile", "40,-20"),
     ]
 
 
