@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by inner product, from multiprobe cross-polytope tables.
 
 Every vector lies in one bucket of each table. A query probes its likeliest buckets, and all that
-it finds there is reranked exactly. How many probes it needs depends on the data, so that is measured
-against brute force for a sample of the queries. Neighbouring buckets form a shard; a query travels
-to a shard once, and a crowded shard is cut into blocks that each meet each block of its queries.
+it finds there is reranked exactly. The number of probes depends on the data, so it is tuned against
+brute force for a sample of the queries. Neighbouring buckets form a shard; a query travels to a
+shard once, and a crowded shard is cut into blocks that each meet each block of its queries.
 """
 
 import logging

@@ -17,12 +17,11 @@ import pyarrow.compute as pc
 
 from hoplake.llm import arrays
 from hoplake.llm.corpus import WHITE_SPACE
-from hoplake.llm.tasks import SLICE_SIZE
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct 64-bit hashes of each text's shingles, and their offsets."""
-    sets = [_shingle_sets(part, width) for part in arrays.slices(texts, SLICE_SIZE)]
+    sets = [_shingle_sets(part, width) for part in arrays.slices(texts, arrays.SLICE_SIZE)]
     hashes, sizes = map(np.concatenate, zip(*sets, strict=True))
     return hashes, arrays.offsets_of(sizes)
 

@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 
 import hoplake
 from hoplake.functions.columns import ColumnOrName
-from hoplake.llm.arrays import slices
-
-SLICE_SIZE = 1 << 19
+from hoplake.llm.arrays import SLICE_SIZE, slices
 
 
 def export_library() -> None:

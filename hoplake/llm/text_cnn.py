@@ -5,8 +5,9 @@ filters of several widths slide over the words, each keeps its greatest response
 unit weighs those. A word's vector is the sum of the rows that its hash and its stems' hashes pick.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,7 @@ _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _WIDE_SEPARATORS = r"[^\x00-\x7f\pL\pM\pN]"
 _WORDS_AT_ONCE = 8_192
 _GRID_BITS = 8
+_NO_HASHES = np.zeros(0, np.int64)
 
 _BLAME_STEPS = 40
 _PRIOR_NEGATIVES = 2
@@ -105,26 +107,29 @@ class Network:
         return features, 1 / (1 + np.exp(-np.clip(features @ self.weights + self.bias, -50, 50)))
 
 
-def train(hashed: pa.ListArray, labels: np.ndarray, design: Design) -> Network:
-    """Fit a network to the ``word_hashes`` of texts and their labels, 0 or 1.
+def train(texts: pa.Array, labels: np.ndarray, design: Design) -> Network:
+    """Fit a network to texts and their labels, 0 or 1.
 
     Unless both labels occur, every text gets the smoothed share of label 1.
     """
     random = np.random.default_rng(design.seed)
-    network = _first_guess(hashed, labels, design, random)
+    network = _first_guess(texts, labels, design, random)
     if len(set(labels)) < 2:
         odds = (labels.sum() + 1) / (len(labels) - labels.sum() + 2)
         return replace(network, weights=0 * network.weights, bias=np.log([odds]))
 
-    rows, offsets = network.embedding_rows(hashed)
+    rows = []
+    for hashed in _hashed_slices(texts):
+        flat, offsets = network.embedding_rows(hashed)
+        rows += np.split(flat, offsets[1:-1])
     chances = 0.5 / np.bincount(labels)[labels]
     dense = [*network.filters, network.filter_bias, network.weights, network.bias]
     means, squares = ([np.zeros_like(values) for values in dense] for _ in range(2))
     for step in range(1, design.steps + 1):
         drawn = random.choice(len(labels), design.texts_per_step, p=chances)
-        words = np.concatenate([rows[offsets[text] : offsets[text + 1]] for text in drawn])
+        words = np.concatenate([rows[text] for text in drawn])
         words[random.random(len(words)) < design.word_dropout] = -1
-        bounds = arrays.offsets_of(np.diff(offsets)[drawn])
+        bounds = arrays.offsets_of([len(rows[text]) for text in drawn])
         slopes, word_slopes = gradients(network, words, bounds, labels[drawn])
 
         pace = 1 - (step - 1) / design.steps
@@ -162,18 +167,21 @@ def gradients(
     return [*by_filters, by_peak.sum(axis=0), errors @ features, errors.sum()], by_vectors
 
 
+def _hashed_slices(texts: pa.Array) -> Iterator[pa.ListArray]:
+    return map(word_hashes, arrays.slices(texts, arrays.SLICE_SIZE))
+
+
 def _first_guess(
-    hashed: pa.ListArray, labels: np.ndarray, design: Design, random: np.random.Generator
+    texts: pa.Array, labels: np.ndarray, design: Design, random: np.random.Generator
 ) -> Network:
     """Random filters that all heed the first coordinate, which starts as each hash's blame.
 
     Max pooling passes gradients to the winning words only. From a blind start those are hardly
     ever the few telling words of a long text, and the network learns its sample by heart.
     """
-    codes, hashes = pd.factorize(hashed.flatten().to_numpy())
-    held = [np.unique(codes[a:b]) for a, b in pairwise(arrays.list_offsets(hashed))]
-    holders = np.bincount(np.concatenate([codes[:0], *held]), minlength=len(hashes))
-    blame = _blame([row for row, label in zip(held, labels, strict=True) if label], holders)
+    held = [pd.unique(row.values.to_numpy()) for rows in _hashed_slices(texts) for row in rows]
+    hashes, holders = np.unique(np.concatenate([_NO_HASHES, *held]), return_counts=True)
+    blame = _blame(list(compress(held, labels)), hashes, holders)
 
     known = np.flatnonzero(holders > 1)
     embeddings = np.zeros((len(known) + 1, design.dimension), np.float32)
@@ -190,13 +198,14 @@ def _first_guess(
     )
 
 
-def _blame(positives: list[np.ndarray], holders: np.ndarray) -> np.ndarray:
+def _blame(positives: list[np.ndarray], hashes: np.ndarray, holders: np.ndarray) -> np.ndarray:
     """The chance that each hash alone makes a text positive: a noisy-or model, fitted by EM.
 
     Each hash is taken to be in a few negative texts more, so the blame for a text drifts from the
     words that merely came along to those that explain other texts as well, or to a wrong label.
     """
-    suspects, held = np.unique(np.concatenate([holders[:0], *positives]), return_inverse=True)
+    held, suspects = pd.factorize(np.concatenate([_NO_HASHES, *positives]))
+    suspects = np.searchsorted(hashes, suspects)
     texts = arrays.owners(arrays.offsets_of(np.array([len(row) for row in positives], int)))
     chances = np.full(len(suspects), 1e-3)
     for _ in range(_BLAME_STEPS):

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoplake.functions.columns import ColumnOrName
-from hoplake.llm.tasks import map_texts, share
-from hoplake.llm.text_cnn import Design, Network, train, word_hashes
+from hoplake.llm.tasks import map_texts, readable, share
+from hoplake.llm.text_cnn import Design, Network, train
 from hoplake.llm.training_sample import SampleBound, balanced_sample, text_summary
 from hoplake.operators.joins import join_lookup
 
@@ -29,10 +29,9 @@ def fit(
     its label rows calls toxic is toxic. Without a toxic example, nothing scores 0.5 or more.
     """
     labelled = docs.select("doc_id", *text_summary()).join(_verdicts(labels), "doc_id")
-    hashes = map_texts("text", word_hashes, "array<long>").alias("hashes")
-    sample = balanced_sample(docs, labelled, bound).select("text_hash", "label", hashes)
+    sample = balanced_sample(docs, labelled, bound).withColumn("text", readable("text"))
     sample = sample.toArrow().sort_by("text_hash")
-    return train(sample["hashes"].combine_chunks(), sample["label"].to_numpy(), design)
+    return train(sample["text"].combine_chunks(), sample["label"].to_numpy(), design)
 
 
 def toxicity(text: ColumnOrName, network: Network) -> Column:

@@ -41,7 +41,7 @@ def by_all_pairs(texts: list[str], width: int, threshold: str) -> list[tuple]:
     ]
     least = components(links)
     return [
-        (n, len(held), least.get(n, n), sum(a == n for a, _ in links)) for n, held in enumerate(sets)
+        (n, len(own), least.get(n, n), sum(a == n for a, _ in links)) for n, own in enumerate(sets)
     ]
 
 
@@ -70,11 +70,9 @@ def test_signatures_grow_in_proportion_to_a_set_of_frequent_shingles():
 
 
 def test_link_counts_equal_all_pairs_with_tiny_blocks_and_combinations(spark):
-    texts = families(1)
+    texts, tiny = families(1), {"sets_per_block": 8, "combination_levels": (2, 5)}
 
-    result = similarity_classes(
-        documents(spark, texts), 2, 0.8, count_links=True, sets_per_block=8, combination_levels=(2, 5)
-    )
+    result = similarity_classes(documents(spark, texts), 2, 0.8, count_links=True, **tiny)
 
     assert tuples(result) == by_all_pairs(texts, 2, "0.8")
 

@@ -27,7 +27,8 @@ def corpus(seed: int, counts: dict[str, int]) -> list[tuple[str, str]]:
 @pytest.fixture(scope="module")
 def model(spark) -> language.LanguageModel:
     rows = corpus(0, {"aa": 400, "bb": 60, "cc": 3}) + [(None, "aa"), ("", "dd"), ("tane", None)]
-    return language.fit(frame(spark, LABELLED, rows * 2).withColumn("label", F.lit(1)), landmarks=30)
+    docs = frame(spark, LABELLED, rows * 2).withColumn("label", F.lit("clashes"))
+    return language.fit(docs, landmarks=30)
 
 
 def test_unseen_texts_are_identified_however_rare_their_language(spark, model):

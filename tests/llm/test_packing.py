@@ -65,7 +65,7 @@ def test_the_search_ends_at_the_lower_bound_or_where_no_exchange_helps(seed):
 
 
 def test_sequences_give_odd_documents_back(spark, library):
-    rows = [*enumerate(ODD_TEXTS), (None, "no id"), (3, "a repeated id"), (4, "a"), (20, "a" + " a" * 62)]
+    rows = [*enumerate(ODD_TEXTS), (None, "no id"), (3, "same id"), (4, "a"), (20, " a" * 63)]
     docs = frame(spark, "doc_id long, text string", rows).withColumn("length", F.lit("clashes"))
     tokenizer = Tokenizer.from_json(tokenizer_file(queries.TOKENIZER_FILE))
     pieces = packing.cut_pieces(docs, tokenizer, 0, 32).withColumn("offset", F.lit("clashes"))

@@ -28,8 +28,8 @@ def test_lengths_are_stitched_across_blocks(spark, tmp_path, token_type, block_t
             expected.append((name, number, len(tokens), length, True))
             tokens += [*np.resize([0x5000, 0x00C4], length), SEPARATOR]
         expected += [(name, len(lengths), len(tokens), tail, False)] * bool(tail)
-        stray_byte = b"\1" * bool(tail)
-        (folder / name).write_bytes(np.array(tokens + [9] * tail, token_type).tobytes() + stray_byte)
+        whole_tokens, stray_byte = np.array(tokens + [9] * tail, token_type), b"\1" * bool(tail)
+        (folder / name).write_bytes(whole_tokens.tobytes() + stray_byte)
 
     found = document_lengths(spark, str(folder), SEPARATOR, token_type, block_tokens)
 

@@ -68,13 +68,14 @@ def test_wide_filters_learn_what_only_the_order_of_words_tells():
     texts = [" ".join([*invented_words(draw, "ta ne", 5), phrases[n], "ta"]) for n in labels]
 
     design = text_cnn.Design(steps=800, embedding_rate=1.0)
-    learned = text_cnn.train(text_cnn.word_hashes(pa.array(texts[:400])), labels[:400], design)
+    learned = text_cnn.train(pa.array(texts[:400]), labels[:400], design)
 
     assert ((learned.probabilities(pa.array(texts[400:])) >= 0.5) == labels[400:]).mean() > 0.95
 
 
 def test_gradients_equal_difference_quotients(network):
     random_values = np.random.default_rng(0).normal(0, 0.1, network.embeddings.shape)
+    random_values[-1] = 0
     filters = [taps.astype(float) for taps in network.filters]
     exact = replace(network, embeddings=random_values, filters=filters)
     words, offsets = exact.embedding_rows(text_cnn.word_hashes(pa.array(corpus(4, 4)[0])))
@@ -85,7 +86,7 @@ def test_gradients_equal_difference_quotients(network):
         return -np.log(np.abs(1 - labels - exact.decide(pooled.T)[1])).mean()
 
     slopes, by_word = text_cnn.gradients(exact, words, offsets, labels)
-    row = words[np.abs(by_word).sum(axis=1).argmax(), 1]
+    row = words[(np.abs(by_word).sum(axis=1) * (words[:, 1] >= 0)).argmax(), 1]
     cases = [(taps, (1, 2), slope[1, 2]) for taps, slope in zip(filters, slopes)]
     cases.append((random_values, (row, 0), by_word[(words == row).any(axis=1), 0].sum()))
     for parameters, place, slope in cases:
