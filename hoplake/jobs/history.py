@@ -79,7 +79,8 @@ def extend_history(bronze: DataFrame, path: str) -> KeyedTable:
     later = _seen_from(seen, since).join(new, "id", "left_semi").unionByName(new)
     stored = materialize(table.read().join(new, "id", "left_semi"))
     revised = materialize(_revised(stored, later, since))
-    changed, count = materialize_and_count(revised.join(revised.subtract(stored), "id", "left_semi"))
+    differing = revised.subtract(stored)
+    changed, count = materialize_and_count(revised.join(differing, "id", "left_semi"))
     if count:
         table.upsert(changed)
     seen.append(new)
