@@ -25,8 +25,8 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``read_table``, but a lone small file, which one task would get, is dealt to all cores."""
     rows = read_table(spark, data_dir, name)
     if len(rows.inputFiles()) == 1:
-        file = rows.select("_metadata.file_size").first()
-        if file and file.file_size <= _SMALL_FILE_BYTES:
+        file = rows.select(rows.metadataColumn("_metadata")["file_size"].alias("size")).first()
+        if file and file.size <= _SMALL_FILE_BYTES:
             return rows.repartition(spark.sparkContext.defaultParallelism)
     return rows
 

@@ -1,8 +1,8 @@
 """Cross-polytope hashing, after Andoni, Indyk, Laarhoven, Razenshteyn and Schmidt, "Practical and
 optimal LSH for angular distance" (2015).
 
-A vector is turned by a pseudo-random rotation, three rounds of sign flips and fast Hadamard
-transforms, and assigned to the nearest signed axis. Several such hashes in a row name a bucket.
+A vector is turned by a pseudo-random rotation, three times a sign flip and a fast Hadamard
+transform, and assigned to the nearest signed axis. Several such hashes in a row name a bucket.
 """
 
 from dataclasses import dataclass
@@ -10,7 +10,7 @@ from math import prod
 
 import numpy as np
 
-_ROUNDS = 3
+_FLIPS = 3
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -24,7 +24,7 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CrossPolytopeHash:
-    """``signs[table, part, round]`` defines the rotations; part ``p`` uses ``axes[p]`` axes."""
+    """``signs[table, part, flip]`` defines the rotations; part ``p`` uses ``axes[p]`` axes."""
 
     signs: np.ndarray
     axes: tuple[int, ...]
@@ -35,7 +35,7 @@ class CrossPolytopeHash:
         axes = [1 << (dimension - 1).bit_length()]
         while (missing := -(-min_buckets // prod(2 * count for count in axes))) > 1:
             axes.append(min(axes[0], 1 << (missing - 1).bit_length() - 1))
-        shape = (tables, len(axes), _ROUNDS, axes[0])
+        shape = (tables, len(axes), _FLIPS, axes[0])
         return cls(np.random.default_rng(seed).choice(np.float32([-1, 1]), shape), tuple(axes))
 
     @property
@@ -59,8 +59,8 @@ class CrossPolytopeHash:
         tables = []
         for table, parts in enumerate(self.signs):
             buckets, merits = np.full((len(vectors), 1), table), np.zeros((len(vectors), 1))
-            for rounds, axes in zip(parts, self.axes, strict=True):
-                along = _rotate(units, rounds)[:axes].T
+            for flips, axes in zip(parts, self.axes, strict=True):
+                along = _rotate(units, flips)[:axes].T
                 vertices, gains = _best(np.hstack([along, -along]), count)
                 # A combination is beaten by all those that rank no lower in both of its halves.
                 beaten_by = np.outer(*(np.arange(n.shape[1]) + 1 for n in (buckets, vertices)))
@@ -72,8 +72,8 @@ class CrossPolytopeHash:
         return np.stack(tables, axis=1)
 
 
-def _rotate(columns: np.ndarray, rounds: np.ndarray) -> np.ndarray:
-    for signs in rounds:
+def _rotate(columns: np.ndarray, flips: np.ndarray) -> np.ndarray:
+    for signs in flips:
         columns = hadamard(columns * signs[:, None])
     return columns
 

@@ -7,16 +7,17 @@ matrix by the columns of a few landmark texts, and each language is regressed ag
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hoplake.functions.columns import ColumnOrName
 from hoplake.llm.arrays import lists, on_grid
+from hoplake.llm.model_files import load_arrays, save_arrays
 from hoplake.llm.tasks import map_texts, readable, share
 from hoplake.llm.training_sample import SampleBound, balanced_sample, text_summary
 from hoplake.sources.scratch import materialize
@@ -97,7 +98,8 @@ def fit(
     """Learn ``lang`` from ``text`` on a sample within ``bound`` that all languages share equally.
 
     Rows with a null language or without text are ignored. If none is left, the model knows no
-    language and calls every text undetermined.
+    language and calls every text undetermined. More languages than ``landmarks`` are an error,
+    which also bounds the size of the model.
     """
     labelled = docs.select(*text_summary(), F.col("lang").alias("label"))
     sample = materialize(balanced_sample(docs, labelled, bound))
@@ -112,6 +114,8 @@ def fit(
     rows = rows.toArrow().sort_by("text_hash")
     kernel = pc.list_flatten(rows["kernel"]).to_numpy().reshape(len(rows), len(marks))
     languages, classes = np.unique(rows["label"].to_numpy(), return_inverse=True)
+    if len(languages) > landmarks:
+        raise ValueError(f"{len(languages)} languages need more than {landmarks} landmarks")
     targets = classes[:, None] == np.arange(len(languages))
 
     used = marks.any(axis=0)
@@ -124,6 +128,17 @@ def fit(
     return LanguageModel(spectrum, languages.tolist(), weights)
 
 
+def save(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Store a fitted model in a new folder."""
+    save_arrays(spark, path, vars(model) | {"spectrum": astuple(model.spectrum)})
+
+
+def load(spark: SparkSession, path: str) -> LanguageModel:
+    parts = load_arrays(spark, path)
+    spectrum = Spectrum(*parts["spectrum"].tolist())
+    return LanguageModel(spectrum, parts["languages"].tolist(), parts["weights"])
+
+
 def identify(text: ColumnOrName, model: LanguageModel) -> Column:
     """The ``language`` of each whole text, and a ``score`` from 0 to 1 for how sure that is.
 

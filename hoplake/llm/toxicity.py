@@ -3,11 +3,13 @@
 A score depends on the text alone. The language only decides from which score on a text is flagged.
 """
 
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hoplake.functions.columns import ColumnOrName
+from hoplake.llm.model_files import load_arrays, save_arrays
 from hoplake.llm.tasks import map_texts, readable, share
 from hoplake.llm.text_cnn import Design, Network, train
 from hoplake.llm.training_sample import SampleBound, balanced_sample, text_summary
@@ -34,6 +36,18 @@ def fit(
     return train(sample["text"].combine_chunks(), sample["label"].to_numpy(), design)
 
 
+def save(spark: SparkSession, network: Network, path: str) -> None:
+    """Store a fitted network in a new folder."""
+    parts = vars(network) | {f"lag_{lag}": taps for lag, taps in enumerate(network.filters)}
+    save_arrays(spark, path, parts | {"filters": len(network.filters)})
+
+
+def load(spark: SparkSession, path: str) -> Network:
+    parts = load_arrays(spark, path)
+    filters = [parts.pop(f"lag_{lag}") for lag in range(parts["filters"])]
+    return Network(**parts | {"hashes": pd.Index(parts["hashes"]), "filters": filters})
+
+
 def toxicity(text: ColumnOrName, network: Network) -> Column:
     """How likely each whole text is toxic, from 0 to 1.
 

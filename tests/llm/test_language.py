@@ -72,6 +72,14 @@ def test_odd_texts(spark, model):
     assert documents(spark, []).select(language.identify("text", model)).collect() == []
 
 
+def test_a_stored_model_gives_the_same_results(spark, model, tmp_path):
+    texts = pa.array([text for text, _ in corpus(4, dict.fromkeys(SYLLABLES, 3))])
+
+    language.save(spark, model, f"{tmp_path}/model")
+
+    assert language.load(spark, f"{tmp_path}/model").identify(texts) == model.identify(texts)
+
+
 def test_doubtful_and_letterless_texts_are_rejected(spark, model):
     docs = documents(spark, ["tane rimo suta neri mosu", "漢字 漢字漢 字", "123", None])
 

@@ -61,6 +61,15 @@ def test_a_score_does_not_depend_on_the_batch(network):
     assert network.probabilities(texts).tolist() == alone
 
 
+def test_a_stored_network_gives_the_same_scores(spark, network, tmp_path):
+    texts = pa.array(corpus(5, 20)[0])
+
+    toxicity.save(spark, network, f"{tmp_path}/model")
+
+    loaded = toxicity.load(spark, f"{tmp_path}/model")
+    assert loaded.probabilities(texts).tolist() == network.probabilities(texts).tolist()
+
+
 def test_wide_filters_learn_what_only_the_order_of_words_tells():
     draw = random.Random(3)
     labels = np.arange(600) % 2
