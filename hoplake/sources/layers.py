@@ -96,7 +96,7 @@ class Layer:
     def clear_partitions(self, named: DataFrame) -> None:
         """Empty the partitions in which the rows of ``named`` belong, in ascending order."""
         self.prepare()
-        self._clear(named)
+        self._clear(self.in_partitions(self.read(), named))
 
     def rebalanced(self, rows: DataFrame) -> DataFrame:
         """The rows gathered by partition, with large partitions split over several tasks."""
@@ -161,11 +161,11 @@ class Layer:
 
     def _clear(self, named: DataFrame) -> None:
         """A dynamic overwrite only replaces what it writes, so overwrite each one by name."""
-        if self.is_empty() or named.isEmpty():
+        found = named.select(*self.partition_by).distinct().collect()
+        if not found or self.is_empty():
             return
-        stored = self.spark.read.schema(self.schema).parquet(self.path)
-        found = self.in_partitions(stored, named).select(*self.partition_by).distinct().collect()
         found.sort(key=lambda values: [(value is not None, value) for value in values])
+        stored = self.spark.read.schema(self.schema).parquet(self.path)
         view = f"layer_{uuid4().hex}"
         spec = ", ".join(f"`{name}` = ?" for name in self.partition_by)
         nulls = ", ".join("NULL" for name in self.schema.names if name not in self.partition_by)
