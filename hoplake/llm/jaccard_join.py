@@ -2,8 +2,8 @@
 
 Equal sets are reduced to one. The others become candidates if they share a prefix signature, but
 candidates are never listed in pairs, as a group of near copies has quadratically many. Each set
-takes the least of its candidates as its anchor and is verified against that first. Sets of one
-anchor then form blocks, and two blocks that share a signature are verified by one matrix product.
+takes the most typical of its candidates as its anchor and is verified against that first. Sets of
+one anchor then form blocks, and two blocks that share a signature are verified by a matrix product.
 """
 
 from fractions import Fraction
@@ -114,11 +114,8 @@ def _classes(
 
 def _links(sets: DataFrame, share: Fraction, count_links: bool, sets_per_block: int) -> DataFrame:
     """Rows of ``node`` and ``partner`` that span the classes, and ``links`` to be added up."""
-    postings = sets.select("node", F.explode("signatures").alias("signature"))
-    holders = postings.groupBy("signature").agg(F.min("node").alias("anchor"), F.count("*"))
-    shared = holders.toDF("signature", "anchor", "holders").where("holders > 1").drop("holders")
-    postings = store(join_lookup(postings, shared, ["signature"]), "shared-signatures")
-    anchors = postings.groupBy("node").agg(F.min("anchor").alias("anchor"))
+    postings = store(_promising_postings(sets, share), "shared-signatures")
+    anchors = postings.groupBy("node").agg(F.min("typical")["node"].alias("anchor"))
     sets = sets.select("node", "size", "shared", "copies")
     sets = store(sets.join(anchors, "node"), "candidate-sets")
 
@@ -134,6 +131,24 @@ def _links(sets: DataFrame, share: Fraction, count_links: bool, sets_per_block:
     return verified.unionByName(settled, allowMissingColumns=True)
 
 
+def _promising_postings(sets: DataFrame, share: Fraction) -> DataFrame:
+    """Each ``node`` and ``signature`` that may give a link, with the most ``typical`` holder.
+
+    A signature must have several holders, and reach far enough for the smallest of them. That
+    spares the many texts which fill in one template too differently to be similar.
+    """
+    signed = F.explode("signatures").alias("signature", "reach")
+    postings = sets.select("node", "size", "oddity", signed)
+    holders = postings.groupBy("signature").agg(
+        F.min(F.struct("oddity", "node")).alias("typical"),
+        F.min("size").alias("smallest"),
+        F.count("*").alias("holders"),
+    )
+    shared = join_lookup(postings, holders.where("holders > 1").drop("holders"), ["signature"])
+    may_link = _is_similar(F.col("reach"), F.col("size") + F.col("smallest"), share)
+    return shared.where(may_link).select("node", "signature", "typical")
+
+
 def _is_similar(overlap: Column | np.ndarray, sizes: Column | np.ndarray, share: Fraction):
     """Whether sets with so many shingles in common and so many between them are similar."""
     return overlap * (share.denominator + share.numerator) >= sizes * share.numerator
@@ -142,10 +157,10 @@ def _is_similar(overlap: Column | np.ndarray, sizes: Column | np.ndarray, share:
 def _checked_against_anchors(sets: DataFrame, share: Fraction) -> DataFrame:
     """``settled`` sets link with their anchor, so two of one anchor need not be compared."""
     anchors = sets.select("node", "size", "shared").toDF("anchor", "anchor_size", "anchor_shared")
-    pairs = join_salted(sets, never_broadcast(anchors), ["anchor"])
+    pairs = join_salted(sets, never_broadcast(anchors), ["anchor"], "left")
     overlap = F.size(F.array_intersect("shared", "anchor_shared")).cast("long")
     settled = _is_similar(overlap, F.col("size") + F.col("anchor_size"), share)
-    return pairs.select("node", "size", "anchor", settled.alias("settled"))
+    return pairs.select("node", "size", "anchor", settled.eqNullSafe(True).alias("settled"))
 
 
 def _blocks(placed: DataFrame, sets_per_block: int) -> DataFrame:

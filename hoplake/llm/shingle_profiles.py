@@ -8,7 +8,7 @@ documents hold thus costs one entry per block.
 
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,7 @@ _TALLY = "block long, range long, keys binary, counts binary"
 _ANSWER = "block long, range long, levels binary"
 _PROFILE = (
     f"doc_id long, node {NODE}, size long, digest binary, "
-    "shared array<long>, signatures array<long>"
+    "shared array<long>, signatures map<long, long>, oddity double"
 )
 
 
@@ -48,7 +48,8 @@ def shingle_profiles(
     """One stored row per row of ``docs``: ``doc_id``, ``node``, the set's ``size`` and ``digest``.
 
     A set with enough shingles in common with the rest of the corpus to be similar to another also
-    has those, as ``shared``, and its ``signatures``. Of equal sets, the least node is sure to.
+    has those, as ``shared``, its ``signatures``, and an ``oddity`` that is the lower the more
+    frequent its rarest shingles are. Of equal sets, the least node is sure to have these three.
     """
     spark = docs.sparkSession
     (corpus_bytes,) = docs.select(total(F.octet_length(readable("text")) + _ROW_BYTES)).first()
@@ -119,14 +120,15 @@ def _profile(
     in_common = arrays.row_sums(levels > 0, offsets) * threshold.denominator
     may_link = is_first & (sizes > 0) & (in_common >= sizes * threshold.numerator)
 
-    shared, signed = [None] * len(block), [None] * len(block)
-    for row, (start, end) in enumerate(pairwise(offsets.tolist())):
-        if may_link[row]:
-            rarest_first = start + np.argsort(levels[start:end], kind="stable")
-            rarest_first = rarest_first[levels[rarest_first] > 0]
-            arities = 1 + np.searchsorted(combination_levels, levels[rarest_first], side="right")
-            shared[row] = hashes[rarest_first].view(np.int64)
-            signed[row] = signatures(shared[row].tolist(), arities.tolist(), end - start, threshold)
+    shared, signed, oddity = [None] * len(block), [None] * len(block), np.zeros(len(block))
+    for row in np.flatnonzero(may_link):
+        size, own = int(sizes[row]), slice(offsets[row], offsets[row + 1])
+        rarest_first = own.start + np.argsort(levels[own], kind="stable")
+        oddity[row] = -levels[rarest_first[: size - ceil(threshold * size) + 1]].mean()
+        rarest_first = rarest_first[levels[rarest_first] > 0]
+        arities = 1 + np.searchsorted(combination_levels, levels[rarest_first], side="right")
+        shared[row] = hashes[rarest_first].view(np.int64)
+        signed[row] = signatures(shared[row].tolist(), arities.tolist(), size, threshold)
     return pa.table(
         {
             "doc_id": block["doc_id"],
@@ -134,6 +136,7 @@ def _profile(
             "size": sizes,
             "digest": arrays.binaries(sums.ravel(), 16 * np.arange(len(block) + 1)),
             "shared": pa.array(shared, pa.list_(pa.int64())),
-            "signatures": pa.array(signed, pa.list_(pa.int64())),
+            "signatures": pa.array(signed, pa.map_(pa.int64(), pa.int64())),
+            "oddity": oddity,
         }
     )

@@ -26,27 +26,33 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, arrays.offsets_of(sizes)
 
 
-def signatures(shared: list[int], arities: list[int], size: int, threshold: Fraction) -> list[int]:
+def signatures(
+    shared: list[int], arities: list[int], size: int, threshold: Fraction
+) -> dict[int, int]:
     """Signatures of which two sets share at least one if their similarity reaches ``threshold``.
 
     ``shared`` are those of the set's ``size`` shingles that occur elsewhere too, rarest first, and
     ``arities`` says in combinations of how many each is indexed. Shingles of one arity ``k`` are
     hashed into classes. A set that shares no combination holds at most ``k - 1`` shingles of each
     class in the prefix and misses the others. The prefix ends once that is more than it may miss.
+
+    Each signature comes with its reach: the greatest overlap with a set that shares no earlier one.
     """
     least_overlap = ceil(threshold * size)
-    found = set()
+    found = defaultdict(int)
     for classes in _class_counts(least_overlap, size, threshold):
-        may_miss, members = len(shared) - least_overlap, defaultdict(list)
+        reach, members = len(shared), defaultdict(list)
         for shingle, arity in zip(shared, arities, strict=True):
-            if may_miss < 0:
+            if reach < least_overlap:
                 break
             partners = arity - 1 if classes else 0
             earlier = members[arity, shingle % classes] if partners else []
-            found.update((shingle + sum(rest)) % 2**63 for rest in combinations(earlier, partners))
-            may_miss -= len(earlier) >= partners
+            for others in combinations(earlier, partners):
+                signature = (shingle + sum(others)) % 2**63
+                found[signature] = max(found[signature], reach)
+            reach -= len(earlier) >= partners
             earlier.append(shingle)
-    return sorted(found)
+    return found
 
 
 def _class_counts(smallest: int, size: int, threshold: Fraction) -> list[int]:

@@ -46,7 +46,7 @@ def by_all_pairs(texts: list[str], width: int, threshold: str) -> list[tuple]:
 
 
 @pytest.mark.parametrize("threshold", ["0.3", "0.5", "0.8", "0.9", "1"])
-def test_similar_sets_always_share_a_signature(threshold):
+def test_similar_sets_always_share_a_signature_that_reaches_their_overlap(threshold):
     draw, share = random.Random(5), Fraction(threshold)
     for _ in range(1_500):
         size = draw.randint(1, 90)
@@ -59,8 +59,9 @@ def test_similar_sets_always_share_a_signature(threshold):
         for side in (True, False):
             own = [token for token, owner in zip(tokens, owners) if owner == side]
             arities, shingles = zip(*own, *tokens[differing:], strict=True)
-            found.append(set(signatures(list(shingles), list(arities), len(shingles), share)))
-        assert found[0] & found[1]
+            found.append(signatures(list(shingles), list(arities), len(shingles), share))
+        reaches = [min(side[key] for side in found) for key in found[0].keys() & found[1].keys()]
+        assert max(reaches, default=0) >= size - differing
 
 
 def test_signatures_grow_in_proportion_to_a_set_of_frequent_shingles():
@@ -85,9 +86,12 @@ def test_classes_equal_all_pairs_when_keys_are_hot(spark, hot_keys):
     assert tuples(result) == [row[:3] for row in by_all_pairs(texts, 3, "0.9")]
 
 
-def test_a_crowd_of_near_copies_needs_no_comparison_of_pairs(spark, monkeypatch):
-    base = " ".join(f"w{n}" for n in range(100))
-    docs = spark.range(3_000).select(F.col("id").alias("doc_id"), F.concat(F.lit(base), "id"))
+def test_a_crowd_of_filled_in_templates_needs_no_comparison_of_pairs(spark, monkeypatch):
+    def filled_in(number: int) -> str:
+        own = [f"{number}-{n}" for n in range(8 if number % 2 else 20)]
+        return " ".join([*(f"w{n}" for n in range(100)), *own])
+
+    docs = documents(spark, [filled_in(number) for number in range(3_000)])
     find_cells, cells = jaccard_join._cells, []
 
     def recorded(*arguments):
@@ -96,7 +100,7 @@ def test_a_crowd_of_near_copies_needs_no_comparison_of_pairs(spark, monkeypatch)
 
     monkeypatch.setattr(jaccard_join, "_cells", recorded)
 
-    assert tuples(drop_near_duplicates(docs.toDF("doc_id", "text")), "doc_id") == [(0,)]
+    assert {row.doc_id for row in drop_near_duplicates(docs).collect()} == {1, *range(0, 3_000, 2)}
     assert cells[0].isEmpty()
 
 
