@@ -88,17 +88,21 @@ def records_to_load(
     in_range = responses.where(F.col("run_id").between(of_runs.least, of_runs.greatest))
     starts = runs.select("run_id", "started_at")
     responses = join_lookup(in_range, starts, ["run_id"], lookup_rows=of_runs.size)
-    ledger = fetches.page_ledger(responses)
-    ledger, audit = materialize_and_measure(ledger, **fetches.outcome_counts())
-
     pages = responses.where(fetches.is_answered())
+    failures = responses.where(~fetches.is_answered()).drop("body")
+    ledger, audit = materialize_and_measure(
+        fetches.page_ledger(pages.unionByName(failures, allowMissingColumns=True)),
+        id_span=fetches.fetch_id_span(),
+        **fetches.outcome_counts(),
+    )
+
     if cap is not None:
         wanted = fetches.pages_within_cap(ledger, runs, cap)
         wanted, of_pages = materialize_and_measure(wanted, **_extent("fetch_id"))
         in_range = pages.where(F.col("fetch_id").between(of_pages.least, of_pages.greatest))
         pages = join_lookup(in_range, wanted, ["fetch_id"], lookup_rows=of_pages.size)
     elif audit.superseded:
-        pages = fetches.without_superseded(pages, ledger.where("usable > 1"))
+        pages = fetches.without_superseded(pages, ledger.where("usable > 1"), audit.id_span)
     return fetches.records_of_pages(pages, schemas.LISTING), audit
 
 

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoplake import schemas
-from hoplake.functions.columns import named, total
+from hoplake.functions.columns import exact_integer, named, total
 from hoplake.functions.json_pages import json_type, marked_objects, page_records, record_count
 from hoplake.functions.text import is_present
 from hoplake.operators.groups import aggregate_preceding
+from hoplake.operators.hot_keys import find_hot_keys
 from hoplake.operators.joins import join_salted, without_ids
-from hoplake.sources.scratch import materialize
+from hoplake.sources.scratch import materialize_and_measure
 
 HTTP_OK = 200
 HTTP_THROTTLED = 429
@@ -37,6 +38,7 @@ def page_ledger(responses: DataFrame) -> DataFrame:
         F.count("*").alias("responses"),
         F.count_if(is_answered()).alias("answered"),
         F.count("records").alias("usable"),
+        F.min("fetch_id").alias("first_fetch_id"),
         F.max(usable_fetch).alias("fetch_id"),
         F.max_by("records", usable_fetch).alias("records"),
     )
@@ -62,16 +64,23 @@ def run_audit(ledger: DataFrame, runs: DataFrame) -> DataFrame:
     return runs.select("run_id").join(per_run, "run_id", "left").fillna(0, list(counts))
 
 
-def without_superseded(answers: DataFrame, contested: DataFrame) -> DataFrame:
+def without_superseded(answers: DataFrame, contested: DataFrame, id_span: int) -> DataFrame:
     """The ``answers`` less those that lost their page. No body is shuffled to find out.
 
     ``contested`` has the ``run_id``, ``page`` and winning ``fetch_id`` of the pages with rivals.
+    ``id_span`` is the ``fetch_id_span`` of all pages.
     """
-    winners = contested.select("run_id", "page", F.col("fetch_id").alias("winner"))
-    ids = answers.select("run_id", "page", "fetch_id")
-    losers = join_salted(ids, winners, ["run_id", "page"]).where("fetch_id != winner")
-    first, last = ids.agg(F.min("fetch_id"), F.max("fetch_id")).fillna(0).first()
-    return without_ids(answers, materialize(losers.select("fetch_id")), "fetch_id", last - first)
+    page = ["run_id", "page"]
+    winners = contested.select(*page, F.col("fetch_id").alias("winner"))
+    ids = answers.select(*page, "fetch_id")
+    rivals = join_salted(ids, winners, page, hot=find_hot_keys(ids, page, at_most=id_span + 1))
+    losers = rivals.where("fetch_id < winner").select("fetch_id")
+    return without_ids(answers, losers, "fetch_id", id_span)
+
+
+def fetch_id_span() -> Column:
+    """Aggregate over pages: how far the last used response lies from the first that landed."""
+    return F.zeroifnull(exact_integer(F.max("fetch_id")) - F.min("first_fetch_id"))
 
 
 def pages_within_cap(ledger: DataFrame, runs: DataFrame, cap: Column) -> DataFrame:
@@ -125,9 +134,10 @@ def latest_bodies(responses: DataFrame) -> DataFrame:
     """Per run and page the last answer that has a body, whether well formed or not."""
     answers = responses.where(is_answered() & is_present("body"))
     pages = answers.groupBy("run_id", "page").agg(
-        F.max("fetch_id").alias("fetch_id"), F.count("*").alias("answers")
+        F.min("fetch_id").alias("first_fetch_id"), F.max("fetch_id").alias("fetch_id")
     )
-    return without_superseded(answers, pages.where("answers > 1"))
+    pages, (id_span,) = materialize_and_measure(pages, id_span=fetch_id_span())
+    return without_superseded(answers, pages.where("first_fetch_id < fetch_id"), id_span)
 
 
 def missing_page_ranges(ledger: DataFrame) -> DataFrame:

@@ -73,6 +73,6 @@ def test_an_ingest_of_more_pages_than_are_broadcast_shuffles_no_body(
             above, _, scan = plan_of(records).partition("FileScan")
 
     assert audit.used > joins.MAX_BROADCAST_ROWS and audit.superseded
-    assert "Exchange" not in above and "FileScan" not in scan
-    pushed = scan.partition("PushedFilters")[2]
+    assert "Exchange" not in above and "body" not in scan.partition("\n")[2]
+    pushed = scan.splitlines()[0].partition("PushedFilters")[2]
     assert "(http_status,200)" in pushed and "GreaterThanOrEqual(run_id" in pushed
