@@ -144,7 +144,8 @@ def _promising_postings(sets: DataFrame, share: Fraction) -> DataFrame:
         F.min("size").alias("smallest"),
         F.count("*").alias("holders"),
     )
-    shared = join_lookup(postings, holders.where("holders > 1").drop("holders"), ["signature"])
+    holders = materialize(holders.where("holders > 1").drop("holders"))
+    shared = join_salted(postings, never_broadcast(holders), ["signature"])
     may_link = _is_similar(F.col("reach"), F.col("size") + F.col("smallest"), share)
     return shared.where(may_link).select("node", "signature", "typical")
 
