@@ -7,6 +7,7 @@ one anchor then form blocks, and two blocks that share a signature are verified
 """
 
 from fractions import Fraction
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,9 @@ WIDTH, THRESHOLD = 5, 0.8
 
 SETS_PER_BLOCK = 1_024
 
+_GROUP = ("anchor", "settled", "lanes")
+_SETS_PER_SMALL_BLOCK = 64
+# A set with more shingles than this counts as several towards the size of its block.
 _SHINGLES_PER_SET = 512
 _COLUMNS_AT_ONCE = 4_096
 
@@ -165,22 +169,42 @@ def _checked_against_anchors(sets: DataFrame, share: Fraction) -> DataFrame:
 
 
 def _blocks(placed: DataFrame, sets_per_block: int) -> DataFrame:
-    """Each node's ``block``: a lane of bounded size among the sets of its anchor and standing."""
-    weight = F.greatest(F.col("size") / _SHINGLES_PER_SET, F.lit(1))
-    lanes = F.ceil(F.sum(weight) / sets_per_block).alias("lanes")
-    crowded = placed.groupBy("anchor", "settled").agg(lanes).where("lanes > 1")
+    """Each node's block: a ``lane`` among the ``lanes`` of its group, by anchor and standing.
+
+    A group has enough lanes to bound its blocks. It gets more, down to small blocks, until their
+    pairs can occupy all partitions.
+    """
+    partitions = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    weight = F.sum(F.greatest(F.col("size") / _SHINGLES_PER_SET, F.lit(1)))
+    to_occupy = F.least(F.count("*") / _SETS_PER_SMALL_BLOCK, F.lit(isqrt(2 * partitions)))
+    lanes = F.ceil(F.greatest(F.least(weight / sets_per_block, F.count("*")), to_occupy))
+    crowded = placed.groupBy("anchor", "settled").agg(lanes.alias("lanes")).where("lanes > 1")
     dealt = join_lookup(placed, crowded, ["anchor", "settled"], "left").fillna(1, "lanes")
-    lane = F.pmod(F.xxhash64("node"), "lanes").alias("lane")
-    return dealt.select("node", F.struct("anchor", "settled", lane).alias("block"))
+    return dealt.select("node", *_GROUP, F.pmod(F.xxhash64("node"), "lanes").alias("lane"))
 
 
 def _cells(postings: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The ``cell``, a pair of blocks, for each block in which a node has a candidate."""
+    """The ``cell``, a pair of blocks, for each block of a group in which a node may find a link.
+
+    Those are the groups of its own anchor, and any other that holds one of its signatures.
+    """
     placed = store(postings.select("node", "signature").join(blocks, "node"), "placed-signatures")
-    others = placed.select("signature", F.col("block").alias("other")).distinct()
-    met = join_salted(placed, never_broadcast(others), ["signature"])
-    open_question = "NOT (block.settled AND other.settled AND block.anchor = other.anchor)"
-    met = met.where(open_question).drop("signature").distinct()
+    other_group = [f"other_{name}" for name in _GROUP]
+
+    def meetings(nodes: DataFrame, key: str, condition: str) -> DataFrame:
+        groups = materialize(nodes.select(key, *_GROUP).distinct().toDF(key, *other_group))
+        return join_salted(nodes, groups, [key]).where(condition)
+
+    def block(prefix: str) -> Column:
+        return F.struct(*(F.col(prefix + name).alias(name) for name in (*_GROUP, "lane")))
+
+    at_home = meetings(blocks, "anchor", "NOT (settled AND other_settled)")
+    abroad = meetings(placed, "signature", "anchor != other_anchor").drop("signature").distinct()
+    met = (
+        at_home.unionByName(abroad)
+        .withColumn("other_lane", F.explode(F.sequence(F.lit(0), F.col("other_lanes") - 1)))
+        .withColumns({"block": block(""), "other": block("other_")})
+    )
     return met.selectExpr(
         "node",
         "struct(least(block, other) AS left, greatest(block, other) AS right) AS cell",
