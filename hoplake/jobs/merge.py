@@ -10,7 +10,7 @@ from hoplake.operators.groups import first_per_group
 from hoplake.plans.listings import clean_listings
 from hoplake.schemas import PLACE, TOWN
 from hoplake.sources.layers import silver_layer
-from hoplake.sources.scratch import materialize, materialize_and_measure
+from hoplake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -21,41 +21,44 @@ _PRECEDENCE = ("ingestion_timestamp", "is_stored", "name", "brewery_type", *TOWN
 def merge_loads(bronze: DataFrame, silver_path: str) -> DataFrame:
     """Clean the raw rows and merge them in, leaving each id once, in its latest state.
 
-    Of a place that has nothing to do with the loads only the ids are read, and only places that
-    gain or lose a row are rewritten. A merge that stops can simply be run again. Returns the ``id``
-    and ``merge_action`` of the listings it inserted or updated.
+    Ids and stamps alone tell which listings change. Of a place without any of those nothing else
+    is read, and its files stay. A merge that stops can simply be run again. Returns the ``id`` and
+    ``merge_action`` of the listings it inserted or updated.
     """
     layer = silver_layer(bronze.sparkSession, silver_path)
     layer.prepare()
-    whole_layer, incoming = layer.read(), clean_listings(bronze)
-    contenders = materialize(_contenders(whole_layer, incoming))
-    is_concerned = layer.partition_filter(contenders)
-    stored = whole_layer.where(is_concerned)
-
-    with layer.staged(_winners(stored, incoming)) as staged:
-        actions = materialize(_actions(contenders, staged.rows))
-        is_emptied = F.col("after") == 0
-        places, (emptied,) = materialize_and_measure(
-            _touched_places(stored, staged.rows), emptied=F.count_if(is_emptied)
-        )
-        if emptied:
-            staged.note_emptied(places.where(is_emptied))
-        written = staged.publish(layer.rebalanced(layer.in_partitions(staged.rows, places)))
+    stored, incoming = layer.read(), clean_listings(bronze)
+    changes = materialize(_changes(stored, incoming))
+    actions = changes.where("merge_action IS NOT NULL").select("id", "merge_action")
+
+    concerned = layer.in_partitions(stored, changes)
+    with layer.staged(_winners(concerned, incoming.join(actions, "id", "left_semi"))) as staged:
+        staged.note_emptied(changes.select(*PLACE).subtract(staged.rows.select(*PLACE).distinct()))
+        written = staged.publish(layer.rebalanced(staged.rows))
     log.info("Rewrote %d rows of %s", written, silver_path)
-    return actions
+    return actions.distinct()
 
 
-def _contenders(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The places of each id that arrives or is stored twice, with its ``stored_rows`` there."""
+def _changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The places that may gain or lose a row of an ``id``; a ``merge_action`` if a new one wins."""
+    # Later rows rank higher, and of equally late ones the stored, whose ranks are odd.
+    rank = 2 * F.unix_micros("ingestion_timestamp") + F.col("is_stored").cast("int")
     per_place = (
         _stacked(stored, incoming)
         .groupBy("id", *PLACE)
-        .agg(F.count_if("is_stored").alias("stored_rows"), F.every("is_stored").alias("is_old"))
+        .agg(F.count_if("is_stored").alias("stored_here"), F.max(rank).alias("rank"))
     )
     of_id = Window.partitionBy("id")
-    is_settled = (F.sum("stored_rows").over(of_id) == 1) & F.every("is_old").over(of_id)
-    judged = per_place.withColumn("is_settled", is_settled)
-    return judged.where("NOT is_settled").select("id", *PLACE, "stored_rows")
+    judged = per_place.withColumns(
+        {"stored_rows": F.sum("stored_here").over(of_id), "top_rank": F.max("rank").over(of_id)}
+    )
+    action = F.when(F.col("stored_rows") > 0, "updated").otherwise("inserted")
+    return (
+        judged.withColumn("merge_action", F.when(F.col("top_rank") % 2 == 0, action))
+        .where("merge_action IS NOT NULL OR stored_rows > 1")
+        .where("stored_here > 0 OR rank = top_rank")
+        .select("id", *PLACE, "merge_action")
+    )
 
 
 def _stacked(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -69,22 +72,3 @@ def _winners(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     others = [name for name in schemas.SILVER.names if name not in ("id", *_PRECEDENCE)]
     order = [F.desc(name) for name in (*_PRECEDENCE, *others)]
     return first_per_group(_stacked(stored, incoming), ["id"], order)
-
-
-def _actions(contenders: DataFrame, winners: DataFrame) -> DataFrame:
-    action = F.when(F.sum("stored_rows") > 0, "updated").otherwise("inserted")
-    if_new_row_wins = contenders.groupBy("id").agg(action.alias("merge_action"))
-    return if_new_row_wins.join(winners.where("NOT is_stored"), "id", "left_semi")
-
-
-def _touched_places(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """The places that gain or lose a row, with the number of rows in each ``after`` the merge."""
-    rows = winners.select(*PLACE, "is_stored").unionByName(
-        stored.select(*PLACE), allowMissingColumns=True
-    )
-    counts = rows.groupBy(*PLACE).agg(
-        F.count_if(F.isnull("is_stored")).alias("before"),
-        F.count_if("is_stored").alias("kept"),
-        F.count("is_stored").alias("after"),
-    )
-    return counts.where("kept < before OR kept < after")

@@ -3,6 +3,7 @@
 Every function of the library takes any session; no result depends on these settings.
 """
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
@@ -23,12 +24,16 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_QUICK_LAUNCH = "-Djdk.lang.Process.launchMechanism=VFORK"
+
 
 def local_settings(cores: int) -> dict[str, str]:
     """Settings for a single machine, where opening and listing files is cheap."""
     return {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
+        # Without its native library, Hadoop starts a process for every local file that it writes.
+        **({"spark.driver.defaultJavaOptions": _QUICK_LAUNCH} if sys.platform == "linux" else {}),
         "spark.sql.files.openCostInBytes": "512k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     }

@@ -238,7 +238,7 @@ class Staged:
     def write_over_layer(self, arranged: DataFrame, overwrite: Overwrite, **options: int) -> int:
         written = self.layer._write(arranged, overwrite, **options)
         if (emptied := self.folder.child(_EMPTIED)).exists():
-            self.layer._clear(self.layer.spark.read.parquet(emptied.path))
+            self.layer._clear(self.layer.spark.read.schema(self.schema).parquet(emptied.path))
         return written
 
 
