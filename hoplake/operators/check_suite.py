@@ -1,6 +1,5 @@
 """One declared suite of checks over several tables and the links between them."""
 
-import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -9,9 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.functions.columns import percent, total
-from hoplake.operators.validation import Checks, validate
-
-log = logging.getLogger(__name__)
+from hoplake.operators.validation import Checks, validate, warn_of_skipped_check
 
 _FINDING = ("metric", "column_or_keys", "invalid_count")
 
@@ -46,13 +43,14 @@ def _findings(
     tables: Mapping[str, DataFrame], name: str, checks: TableChecks
 ) -> Iterator[DataFrame]:
     rows = tables[name]
-    yield validate(rows, Checks(checks.unique_keys, checks.not_null)).select(*_FINDING)
+    yield validate(rows, Checks(checks.unique_keys, checks.not_null), table=name).select(*_FINDING)
     for column, (table, target) in checks.links.items():
         values = rows.groupBy(F.col(column).alias("value")).count().where("value IS NOT NULL")
         known = tables[table].select(F.col(target).alias("value")).distinct()
         orphans = values.join(known, "value", "left_anti")
         yield orphans.select(F.lit("orphans"), F.lit(column), total("count"))
+    if not checks.links:
+        warn_of_skipped_check(name, "orphans")
     listed = {"duplicates": checks.unique_keys, "NULLs": checks.not_null, "orphans": checks.links}
     for metric in (metric for metric, columns in listed.items() if not columns):
-        log.warning("%s is not checked for %s: the suite lists nothing", name, metric)
         yield rows.sparkSession.range(1, numPartitions=1).select(*map(F.lit, (metric, None, None)))

@@ -63,7 +63,9 @@ class Checks:
         }
 
 
-def validate(rows: DataFrame, checks: Checks, by: Sequence[str] = ()) -> DataFrame:
+def validate(
+    rows: DataFrame, checks: Checks, by: Sequence[str] = (), table: str = "the table"
+) -> DataFrame:
     """One metric row per check, for the whole table or for each group of ``by``.
 
     ``duplicates`` counts the key values that occur more than once, null being a value, and
@@ -75,12 +77,16 @@ def validate(rows: DataFrame, checks: Checks, by: Sequence[str] = ()) -> DataFra
     if checks.unique_keys or checks.not_null or not checks.values:
         for metric, columns in {"duplicates": checks.unique_keys, "NULLs": checks.not_null}.items():
             if not columns:
-                log.warning("The check for %s is skipped: it names no columns", metric)
+                warn_of_skipped_check(table, metric)
     keys = {f"key_{place}": F.col(name) for place, name in enumerate(checks.unique_keys)}
     per_key = rows.groupBy(*by, *named(keys)).agg(*named(checks.counters()))
     return metrics_of_keys(per_key, checks, by)
 
 
+def warn_of_skipped_check(table: str, metric: str) -> None:
+    log.warning("The check of %s for %s is skipped: it names no columns", table, metric)
+
+
 def metrics_of_keys(per_key: DataFrame, checks: Checks, by: Sequence[str] = ()) -> DataFrame:
     """The metric rows of each group, from the ``Checks.counters`` of each key value in it."""
     totals = per_key.groupBy(*by).agg(

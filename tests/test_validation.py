@@ -1,6 +1,7 @@
 """Uniqueness, null and value checks."""
 
 from hoplake import schemas
+from hoplake.operators.check_suite import TableChecks, run_suite
 from hoplake.operators.validation import Checks, matches, one_of, validate, within
 from tests.support import frame, tuples
 
@@ -73,3 +74,17 @@ def test_a_check_without_columns_is_skipped_with_a_warning(spark, caplog):
     validate(spark.range(1), Checks(not_null=["id"]))
 
     assert "duplicates is skipped" in caplog.text and "NULLs" not in caplog.text
+
+
+def test_a_suite_counts_orphans_and_warns_once_of_each_skipped_check(spark, caplog):
+    kids = frame(spark, "of long", [(1,), (5,), (5,), (None,)])
+    tables = {"parents": spark.range(2), "kids": kids}
+
+    report = run_suite(tables, {"kids": TableChecks(links={"of": ("parents", "id")})})
+
+    assert tuples(report) == [
+        ("kids", "NULLs", None, None, 4, None, "skipped"),
+        ("kids", "duplicates", None, None, 4, None, "skipped"),
+        ("kids", "orphans", "of", 2, 4, 50.0, "failed"),
+    ]
+    assert caplog.text.count("check of kids") == 2
