@@ -115,9 +115,11 @@ def _parcels(rows: DataFrame, lanes: int) -> DataFrame:
     """Each distinct row, as often as its ``_repeats`` need parcels, each with its ``_lane``."""
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_repeats"))
     left = F.explode(F.sequence("_repeats", F.lit(1), F.lit(-_ROWS_PER_PARCEL)))
+    # Spark does not hash maps, but it writes any row as text.
+    content = F.struct(*rows.columns).cast("string")
     return counted.withColumn("_repeats", left).withColumns(
         {
-            "_lane": F.pmod(F.xxhash64(*rows.columns, "_repeats"), lanes).cast("int"),
+            "_lane": F.pmod(F.xxhash64(content, "_repeats"), lanes).cast("int"),
             "_repeats": F.least("_repeats", F.lit(_ROWS_PER_PARCEL)).cast("int"),
         }
     )
