@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hoplake.llm import jaccard_join, queries, sql
 from hoplake.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from hoplake.llm.shingles import signatures
+from hoplake.operators import joins
 from tests.llm.support import documents
 from tests.support import assert_same_table, components, frame, run_sql, tuples
 
@@ -78,7 +79,8 @@ def test_link_counts_equal_all_pairs_with_tiny_blocks_and_combinations(spark):
     assert tuples(result) == by_all_pairs(texts, 2, "0.8")
 
 
-def test_classes_equal_all_pairs_when_keys_are_hot(spark, hot_keys):
+def test_classes_equal_all_pairs_with_hot_keys_and_no_broadcast(spark, hot_keys, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     texts = families(2)
 
     result = similarity_classes(documents(spark, texts), 3, 0.9, sets_per_block=4)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from hoplake.llm import line_runs, queries, sql
 from hoplake.llm.line_dedup import drop_common_lines, drop_common_lines_of_batch
 from hoplake.llm.line_runs import LineRuns
+from hoplake.operators import joins
 from hoplake.sources.folders import Folder
 from tests.llm.support import documents
 from tests.support import Interrupted, assert_same_table, executed_plan, frame, run_sql, tuples
@@ -25,7 +26,9 @@ def test_the_query_equals_its_sql(spark, sample_dir):
     assert sum(result["n_dropped"].to_pylist()) > 0
 
 
-def test_odd_rows_get_their_defined_results(spark):
+@pytest.mark.parametrize("limit", [joins.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_odd_rows_get_their_defined_results(spark, hot_keys, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
     rows = [
         (1, "own line\n\t MENU é \r\nab\n", "a", 7),
         (2, "menu é\nmenu é", "b", 7),
