@@ -18,6 +18,9 @@ from hoplake.llm.arrays import lists, offsets_of
 
 # The pre-tokens of GPT-2: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same matches. tiktoken's matcher keeps a way back for each repetition and gives up at a
+# million, so long white space is taken in strides.
+_STRIDING_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?:\s{4096})*\s+(?!\S)")
 
 # Bytes that such a file writes as themselves. The others, in order, are written from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -58,7 +61,7 @@ class Tokenizer:
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
         return tiktoken.Encoding(
-            "file", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens=self.added
+            "file", pat_str=_STRIDING_PATTERN, mergeable_ranks=self.ranks, special_tokens=self.added
         )
 
 
