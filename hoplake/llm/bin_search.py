@@ -6,12 +6,13 @@ fuller and light ones lighter, until some are empty.
 """
 
 from bisect import bisect_left, insort
-from itertools import combinations, permutations
+from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 
-# A bundle is what leaves a bin in one exchange: two items, of which either may be _NOTHING.
-_NOTHING = -1
+# What leaves a bin in one exchange: no item, one or two.
+Bundle = tuple[int, ...]
 
 
 def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
@@ -28,52 +29,92 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
 
 
 def exchange(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
-    """Sweep until no exchange helps, or too little room is left in all to save another bin."""
-    bins, fewest = [list(items) for items in bins], -(-sum(lengths) // capacity)
-    sizes = np.array([*lengths, 0])
-    while len(bins) > fewest:
-        underfull = [items for items in bins if sum(map(lengths.__getitem__, items)) < capacity]
-        if not _sweep(underfull, sizes, capacity):
-            break
-        bins = [items for items in bins if items]
-    return bins
+    """Let the bins take turns, lightest first, until no exchange helps or no bin can be saved."""
+    fewest = -(-sum(lengths) // capacity)
+    if len(bins) == fewest:
+        return bins
+    search, changed = _Search(bins, lengths, capacity), True
+    while changed:
+        changed = False
+        for taker in sorted(range(len(bins)), key=search.fills.__getitem__):
+            if len(bins) - search.emptied > fewest:
+                changed |= search.top_up(taker)
+    return [items for items in search.bins if items]
+
+
+class _Search:
+    """Bins, and the bundles that the underfull ones offer, indexed by their total length.
+
+    Of all bundles of one length, the best to take is that of the lightest bin. Finding a bin's best
+    exchange therefore takes a time that does not grow with the number of bins.
+    """
+
+    def __init__(self, bins: list[list[int]], lengths: list[int], capacity: int):
+        self.bins, self.emptied = [list(items) for items in bins], 0
+        self.fills = [sum(lengths[item] for item in items) for items in bins]
+        self._lengths, self._capacity = lengths, capacity
+        self._bundles = [_bundles(items, lengths) for items in bins]
+        self._offers: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        # Nothing is gained from a full bin, so the capacity stands for a length that none offers.
+        self._lightest = np.full(capacity + 1, capacity)
+        for number in range(len(bins)):
+            self._offer(number)
+
+    def top_up(self, taker: int) -> bool:
+        """Make the bin's most gainful exchange for as long as it has one. Tells if it had any."""
+        before = self.fills[taker]
+        if not 0 < before < self._capacity:
+            return False
+        self._withdraw(taker)
+        while trade := self._best_trade(taker):
+            given, taken = trade
+            _, donor = self._offers[taken][0]
+            self._withdraw(donor)
+            self._move(self._bundles[taker][given], taker, donor)
+            self._move(self._bundles[donor][taken], donor, taker)
+            for number in (taker, donor):
+                self._bundles[number] = _bundles(self.bins[number], self._lengths)
+            self.emptied += not self.bins[donor]
+            self._offer(donor)
+        self._offer(taker)
+        return self.fills[taker] > before
+
+    def _best_trade(self, taker: int) -> tuple[int, int] | None:
+        """The lengths to give and to take that raise the squared fills most, if any do."""
+        fill = self.fills[taker]
+        gained = np.arange(1, self._capacity - fill + 1)
+        given = np.fromiter(self._bundles[taker], int)
+        gains = gained * (fill + gained - self._lightest[given[:, None] + gained])
+        if gains.max(initial=0) == 0:
+            return None
+        row, column = divmod(gains.argmax(), len(gained))
+        return int(given[row]), int(given[row] + gained[column])
+
+    def _move(self, bundle: Bundle, source: int, target: int) -> None:
+        for item in bundle:
+            self.bins[source].remove(item)
+            self.bins[target].append(item)
+            self.fills[source] -= self._lengths[item]
+            self.fills[target] += self._lengths[item]
+
+    def _offer(self, number: int) -> None:
+        if 0 < self.fills[number] < self._capacity:
+            for length in self._bundles[number]:
+                insort(self._offers[length], (self.fills[number], number))
+                self._lightest[length] = self._offers[length][0][0]
+
+    def _withdraw(self, number: int) -> None:
+        for length in self._bundles[number]:
+            offers = self._offers[length]
+            del offers[bisect_left(offers, (self.fills[number], number))]
+            self._lightest[length] = offers[0][0] if offers else self._capacity
 
 
-def _sweep(bins: list[list[int]], sizes: np.ndarray, capacity: int) -> bool:
-    """Let each bin take part in at most one exchange, the most gainful first. Edits in place."""
-    fills = np.array([sum(sizes[items].tolist()) for items in bins])
-    offers = [(n, *bundle) for n, items in enumerate(bins) for bundle in _bundles(items, sizes)]
-    holders, *members = np.array(offers).T
-    totals = sizes[members[0]] + sizes[members[1]]
-
-    # Of all bundles of one size, the best to give away is in the lightest bin.
-    lightest_first = np.argsort(fills[holders], kind="stable")
-    donors = lightest_first[np.unique(totals[lightest_first], return_index=True)[1]]
-    trades = []
-    for donor in donors:
-        gained = totals[donor] - totals
-        takers = np.flatnonzero((gained > 0) & (fills[holders] + gained <= capacity))
-        takers = takers[holders[takers] != holders[donor]]
-        gains = gained[takers] * (fills[holders[takers]] + gained[takers] - fills[holders[donor]])
-        if len(takers) and gains.max() > 0:
-            trades.append((gains.max(), donor, takers[gains.argmax()]))
-
-    changed = set()
-    for _, donor, taker in sorted(trades, reverse=True):
-        if changed.isdisjoint(holders[[donor, taker]]):
-            changed.update(holders[[donor, taker]])
-            for (source, *bundle), (target, *_) in permutations([offers[donor], offers[taker]]):
-                for item in set(bundle) - {_NOTHING}:
-                    bins[source].remove(item)
-                    bins[target].append(item)
-    return bool(changed)
-
-
-def _bundles(items: list[int], sizes: np.ndarray) -> list[tuple[int, int]]:
-    """Nothing, single items and pairs, one for each total size."""
-    by_size = {}
-    for item, size in zip(items, sizes[items].tolist(), strict=True):
-        by_size.setdefault(size, []).append((size, item))
-    distinct = [entry for equals in by_size.values() for entry in equals[:2]]
-    pairs = combinations([(0, _NOTHING), (0, _NOTHING), *distinct], 2)
-    return list({a + b: (first, second) for (a, first), (b, second) in pairs}.values())
+def _bundles(items: list[int], lengths: list[int]) -> dict[int, Bundle]:
+    """A bundle of ``items`` for each total length that one can have."""
+    by_length = defaultdict(list)
+    for item in items:
+        by_length[lengths[item]].append(item)
+    distinct = [item for equals in by_length.values() for item in equals[:2]]
+    pairs = {lengths[a] + lengths[b]: (a, b) for a, b in combinations(distinct, 2)}
+    return pairs | {lengths[item]: (item,) for item in distinct} | {0: ()}

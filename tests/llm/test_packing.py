@@ -64,6 +64,17 @@ def test_the_search_ends_at_the_lower_bound_or_where_no_exchange_helps(seed):
             assert sum(taker) + moved <= sum(giver)
 
 
+def test_a_whole_group_of_middling_pieces_gets_four_to_a_bin():
+    lengths = random.Random(0).choices(range(450, 561), k=packing.PIECES_PER_GROUP)
+
+    greedy = best_fit(lengths, 2048)
+    bins = exchange(greedy, lengths, 2048)
+
+    assert sorted(item for items in bins for item in items) == list(range(len(lengths)))
+    assert max(sum(lengths[item] for item in items) for items in bins) <= 2048
+    assert len(bins) == len(lengths) // 4 < 0.95 * len(greedy)
+
+
 def test_sequences_give_odd_documents_back(spark, library):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (3, "same id"), (4, "a"), (20, " a" * 63)]
     docs = frame(spark, "doc_id long, text string", rows).withColumn("length", F.lit("clashes"))
