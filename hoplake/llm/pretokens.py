@@ -1,10 +1,13 @@
 """Cutting texts for byte-level BPE, so that each distinct word of a batch is encoded only once."""
 
+import sys
 from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 
 from hoplake.llm.arrays import binaries, bytes_and_offsets, list_offsets, lists
 from hoplake.llm.tokenizer import SPLIT_PATTERN
@@ -30,9 +33,14 @@ def split_words(texts: pa.Array) -> pa.ListArray:
 
 def split_pretokens(words: pa.Array) -> pa.ListArray:
     """The bytes of each match of ``SPLIT_PATTERN`` in each word."""
-    split, pretokens, offsets = regex.compile(SPLIT_PATTERN).findall, [], [0]
+    pattern, too_new = regex.compile(SPLIT_PATTERN), _too_new()
+    pretokens, offsets = [], [0]
     for word in words.to_pylist():
-        pretokens += split(word)
+        if word.isascii() or too_new.isdisjoint(word):
+            pretokens += pattern.findall(word)
+        else:
+            as_signs = "".join("\ufffd" if sign in too_new else sign for sign in word)
+            pretokens += [word[slice(*match.span())] for match in pattern.finditer(as_signs)]
         offsets.append(len(pretokens))
     return lists(pa.array(pretokens, pa.binary()), offsets)
 
@@ -42,3 +50,14 @@ def encode_parts(parts: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]
     distinct = parts.flatten().dictionary_encode()
     ids = encode(distinct.dictionary).take(distinct.indices)
     return lists(ids.flatten(), list_offsets(ids)[list_offsets(parts)])
+
+
+@cache
+def _too_new() -> frozenset[str]:
+    """The letters and digits that tiktoken takes for other signs, as its Unicode is older."""
+    alphanumeric = r"[\p{L}\p{N}]"
+    points = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    ours = "".join(regex.findall(f"{alphanumeric}+", points))
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    sieve = tiktoken.Encoding("", pat_str=alphanumeric, mergeable_ranks=ranks, special_tokens={})
+    return frozenset(ours).difference(sieve.decode(sieve.encode_ordinary(ours)))

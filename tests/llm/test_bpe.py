@@ -2,6 +2,7 @@
 
 import base64
 import random
+import unicodedata
 from hashlib import sha256
 from pathlib import Path
 
@@ -90,6 +91,15 @@ def test_a_tokenizer_file_gives_the_ids_of_its_own_library(from_file, rows):
     assert ours.encode(pa.array(rows)).to_pylist() == expected
 
 
+def test_signs_that_unicode_added_lately_split_as_in_tiktoken(vocabulary, library):
+    recent = [chr(point) for point in range(0x34000) if unicodedata.category(chr(point)) == "Cn"]
+    rows = [f"a{sign}'s\n\n{sign}1" for sign in recent]
+
+    ids = vocabulary.encode(pa.array(rows))
+
+    assert ids.to_pylist() == [library.encode_ordinary(row) for row in rows]
+
+
 def test_odd_and_very_long_texts(spark, vocabulary, library):
     rows = [*ODD_TEXTS, "".join(random.Random(0).choices("etaoin", k=20_000))]
     encoded = bpe.encode("text", vocabulary)
