@@ -4,6 +4,7 @@ A transducer reads a text and yields edits from left to right. They run as a cas
 the final text is traced back through the edits of each to the characters that it was written with.
 """
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
@@ -11,6 +12,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 from typing import NamedTuple
+from urllib.parse import unquote
 
 # Cyrillic and Greek letters and ideographic full stops, above the ASCII signs they pass for.
 _LOOKALIKES = dict(
@@ -33,18 +35,31 @@ _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumera
 _ANY_DIGIT = f"(?:{'|'.join(_DIGITS)})"
 _AT_NAMES = "at|arobase|arroba"
 _DOT_NAMES = "dot|punkt|point|punto"
-
-_OPENING, _CLOSING = r" ?[\[({<] ?", r" ?[\])}>] ?"
-_DOT = rf"{_OPENING}(?:{_DOT_NAMES}|\.){_CLOSING}|[ _](?:{_DOT_NAMES})[ _]"
-_DISGUISED_DOT = re.compile(rf"(?<=\w)(?:{_DOT})(?=\w)", re.IGNORECASE)
-# A bare "at" is ordinary prose unless the host behind it has a disguised dot as well.
-_DISGUISED_AT = re.compile(
-    rf"(?<=\w)(?:{_OPENING}(?:{_AT_NAMES}|@){_CLOSING}| @ |_at_"
-    rf"| (?:{_AT_NAMES}) (?!(?:a|any|one|some|that|the|this|which) )(?=[\w.-]{{1,253}}(?:{_DOT})))"
-    r"(?=\w)",
-    re.IGNORECASE,
+_REPEATS = {"double": 2, "triple": 3}
+# Words that show an "at" behind or before them to be prose.
+_BEFORE_PROSE = ("available", "found", "her", "him", "it", "online", "them", "us")
+_AFTER_PROSE = "a|any|one|some|that|the|this|which"
+
+_ESCAPE = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|commat|period);|%40|%2[BbEe]")
+_SPACED_OUT = re.compile(r"(?<![\w'])\w(?: [\w@.+-](?!\w)){6,}+")
+_OPENING, _CLOSING = r"(?: {0,3}[\[({<] ?| [*-])", r"(?: ?[\])}>] {0,3}|[*-] )"
+_DOT = rf"(?:{_OPENING}(?:{_DOT_NAMES}|\.){_CLOSING}|[ _](?:{_DOT_NAMES})[ _])"
+_LOOSE_DOT = r" \. (?=(?-i:com|edu|gov|net|org)\b)"
+_DISGUISED_DOT = re.compile(rf"(?<=\w)(?:{_DOT}|{_LOOSE_DOT})(?=\w)", re.IGNORECASE)
+_MARKED_AT = rf"{_OPENING}(?:{_AT_NAMES}|@){_CLOSING}| @ |_at_"
+_ADDRESS = (
+    rf"[\w.+-]{{1,64}}+(?:{_DOT}[\w.+-]{{1,64}}+){{0,8}}"
+    rf"(?:@|{_MARKED_AT}| (?:{_AT_NAMES}) )[\w-]{{1,63}}(?:\.|{_DOT})\w"
+)
+# A bare "at" is prose unless the host behind it has a disguised dot and starts no address itself.
+_BARE_AT = (
+    rf"(?= (?:{_AT_NAMES}) )"
+    + "".join(rf"(?<!(?<![\w.+-]){word})" for word in _BEFORE_PROSE)
+    + rf" \w+ (?!(?:{_AFTER_PROSE}) |{_ADDRESS})(?=[\w.-]{{1,253}}{_DOT})"
 )
+_DISGUISED_AT = re.compile(rf"(?<=\w)(?:{_MARKED_AT}|{_BARE_AT})(?=\w)", re.IGNORECASE)
 _DIGIT_NAME = rf"(?<![^\W\d]){_ANY_DIGIT}(?![^\W\d])"
+_REPEATED_DIGIT = re.compile(rf"\b((?a:{'|'.join(_REPEATS)})) ({_DIGIT_NAME})", re.IGNORECASE)
 _NUMBER = re.compile(
     rf"(?:\bplus |\+ )?(?:[0-9]|{_DIGIT_NAME})(?:[ ().-]{{0,3}}(?:[0-9]|{_DIGIT_NAME}))++",
     re.IGNORECASE,
@@ -54,10 +69,11 @@ _MISSPELLED_NUMBER = re.compile(r"\b(?=[OoIl]*+[0-9])[0-9OoIl]{3,}+\b")
 # Anything but ASCII and the accented letters of Latin alphabets.
 _UNUSUAL = re.compile("[^\x00-\x7f\xc0-\u024f]")
 
-# No transducer changes a text without a digit, an at sign or a match of this RE2 pattern.
+# Nothing can be uncovered in a text without a digit, an at sign or a match of this RE2 pattern.
 HINT_OF_DISGUISE = (
-    r"[^\x00-\x7f\xc0-\x{24f}]|[\[({<_]"
-    rf"|(?i: (?:{_DOT_NAMES}) |{_ANY_DIGIT}[ ().-]+{_ANY_DIGIT})"
+    r"[^\x00-\x7f\xc0-\x{24f}]|[\[({<_]|&(?:commat|period);"
+    rf"|(?i: (?:{_DOT_NAMES}) | [*-](?:{_AT_NAMES}|{_DOT_NAMES}|\.)"
+    rf"|(?:{'|'.join(_REPEATS)}|{_ANY_DIGIT})[ ().-]+{_ANY_DIGIT})"
 )
 
 
@@ -67,6 +83,12 @@ class Edit(NamedTuple):
     replacement: str
 
 
+def escapes(text: str) -> Iterator[Edit]:
+    """Character references such as ``&#64;``, and ``%40`` from a URL, become their signs."""
+    for match in _ESCAPE.finditer(text):
+        yield Edit(*match.span(), html.unescape(unquote(match[0])))
+
+
 def homoglyphs(text: str) -> Iterator[Edit]:
     """Look-alikes, wide and styled forms and foreign digits become ASCII; invisible signs go."""
     for match in _UNUSUAL.finditer(text):
@@ -74,6 +96,13 @@ def homoglyphs(text: str) -> Iterator[Edit]:
             yield Edit(*match.span(), plain)
 
 
+def spaced_letters(text: str) -> Iterator[Edit]:
+    """An address with a space behind each of its characters loses the spaces."""
+    for match in _SPACED_OUT.finditer(text) if " @ " in text else ():
+        if "@" in match[0]:
+            yield from (Edit(gap, gap + 1, "") for gap in range(match.start() + 1, match.end(), 2))
+
+
 def at_signs(text: str) -> Iterator[Edit]:
     """``[at]``, ``(at)``, `` at `` and the like become ``@``."""
     return (Edit(*match.span(), "@") for match in _DISGUISED_AT.finditer(text))
@@ -92,6 +121,12 @@ def letters_as_digits(text: str) -> Iterator[Edit]:
                 yield Edit(position, position + 1, _LETTERS_AS_DIGITS[sign])
 
 
+def repeated_digits(text: str) -> Iterator[Edit]:
+    """``double five`` becomes ``five five``, and likewise ``triple``."""
+    for match in _REPEATED_DIGIT.finditer(text):
+        yield Edit(*match.span(), " ".join([match[2]] * _REPEATS[match[1].lower()]))
+
+
 def spelled_digits(text: str) -> Iterator[Edit]:
     """The names of digits become digits, and a "plus" before them a sign.
 
@@ -107,7 +142,16 @@ def spelled_digits(text: str) -> Iterator[Edit]:
                 yield Edit(*word.span(), "+" if name == "plus" else _DIGITS.get(name, word[1]))
 
 
-TRANSDUCERS = (homoglyphs, at_signs, dots, letters_as_digits, spelled_digits)
+TRANSDUCERS = (
+    escapes,
+    homoglyphs,
+    spaced_letters,
+    at_signs,
+    dots,
+    letters_as_digits,
+    repeated_digits,
+    spelled_digits,
+)
 
 
 @dataclass(frozen=True)

@@ -27,6 +27,14 @@ DISGUISES = [
     ("email", "ana arroba example punto org"),
     ("email", "ann@example[.]org"),
     ("email", "jоhn＠ex​ample。org"),
+    ("email", "ann  [at]  example  [dot]  org"),
+    ("email", "ann -at- example -dot- org"),
+    ("email", "ann *at* example.org"),
+    ("email", "ann @ example . org"),
+    ("email", "a n n @ e x a m p l e . o r g"),
+    ("email", "&#97;nn&#x40;example&period;or&#103;"),
+    ("email", "ann&commat;example.org"),
+    ("email", "ann%40example.org"),
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "one nine two dot zero dot two dot one"),
     ("ip", "١٩٢.٠.٢.١"),
@@ -34,11 +42,13 @@ DISGUISES = [
     ("card", "\U0001d7d2111–1111–1111–111l"),
     ("phone", "plus one two zero two five five five zero one four three"),
     ("phone", "+49 drei null 5550 1234"),
+    ("phone", "plus one two zero two triple five zero one double four"),
     ("phone", "＋１ 202 555 O143"),
 ]
 fragments = st.sampled_from(
     [*"0129.@+-( )aé🙂\n", "255.", "256", ".0.1", "4111 1111 1111 1111", "x.org", "5550143", "１"]
     + ["​", " at ", " dot ", "[at]", "one ", "two", "ﬁ", "plus "]
+    + ["&#64;", "&commat;", "&#1;", "%40", " -at- ", " . org", "double ", "a b c ", " @ "]
 )
 made_up_texts = st.lists(fragments, max_size=25).map("".join)
 repeatable = settings(deadline=None, derandomize=True, database=None, max_examples=1_500)
@@ -102,6 +112,8 @@ def test_a_disguise_is_found_at_its_source_characters(kind, written):
     [
         "Read it at example.org or look at the dot product.",
         "We met at some point later, at one or two.",
+        "Visit us at example dot org, it is available at example dot com.",
+        "A stay-at-home.org double two-seater, graded a b c d e f g.",
         "dos " * 17,
         "1234567890123456 un",
         "Привет, это обычный текст.",
@@ -112,6 +124,11 @@ def test_prose_is_left_alone(prose):
     assert pii.find_spans(prose) == []
 
 
+@pytest.mark.parametrize("written", ["ann dot lee at example dot org", "ann[dot]lee@example.org"])
+def test_an_at_that_leads_up_to_an_address_is_prose(written):
+    assert pii.redact(f"Reach Ann at {written} at noon") == "Reach Ann at [EMAIL] at noon"
+
+
 def test_redaction_merges_overlaps_and_finds_what_a_neighbour_hid():
     assert pii.redact("to 192.0.2.1@example.org.") == "to [EMAIL]."
     assert pii.redact("4111111111111111 192.0.2.1") == "[CARD] [IP]"
