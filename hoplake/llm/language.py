@@ -3,11 +3,15 @@
 The kernel is the blended-spectrum presence kernel of Ionescu, Popescu and Cahill, "Can characters
 reveal your native language?" (2014): the number of character n-grams of all lengths up to a limit
 that two texts both hold, normalised to 1 for equal texts. Nyström's method replaces the kernel
-matrix by the columns of a few landmark texts, and each language is regressed against the rest.
+matrix by the columns of a few landmarks, and each language is regressed against the rest.
+
+A book holds nearly every hashed n-gram, whatever its language. Long texts are therefore cut into
+passages, and their kernel is the mean of that of all their passages, weighted by their letters.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import astuple, dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hoplake.functions.columns import ColumnOrName
-from hoplake.llm.arrays import lists, on_grid
+from hoplake.llm.arrays import lists, offsets_of, on_grid
 from hoplake.llm.model_files import load_arrays, save_arrays
 from hoplake.llm.tasks import map_texts, readable, share
 from hoplake.llm.training_sample import SampleBound, balanced_sample, text_summary
@@ -26,46 +30,61 @@ UNDETERMINED = "und"
 
 SAMPLE = SampleBound(texts=6_000, bytes=32 * 2**20)
 
-_TEXTS_AT_ONCE = 32
-_POINTS_AT_ONCE = 1 << 18
+_PASSAGES_AT_ONCE = 32
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _GRID_BITS = 13
+_WEIGHT_WITHOUT_LETTERS = 2.0**-20
 # Turns regression outputs, near 1 for a text's language and near 0 for the others, into odds.
 _SHARPNESS = 8
 
 
 @dataclass(frozen=True)
 class Spectrum:
-    """The lower-cased n-grams of 1 to ``longest`` code points, hashed to ``2 ** bits`` columns."""
+    """The lower-cased n-grams of 1 to ``longest`` code points, hashed to ``2 ** bits`` columns.
+
+    A ``passage`` has at most so many code points, few enough to leave most columns empty.
+    """
 
     longest: int = 4
     bits: int = 16
-
-    def presence(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """Matrices of a few texts each, with 1 where a text (row) holds an n-gram (column)."""
-        for first in range(0, len(texts), _TEXTS_AT_ONCE):
-            batch = pc.utf8_lower(texts[first : first + _TEXTS_AT_ONCE]).to_pylist()
+    passage: int = 4_096
+
+    def passages(self, texts: pa.Array) -> Iterator[list[str]]:
+        """All of each non-empty text, in lower case and in parts of about equal length."""
+        for text in pc.utf8_lower(texts).to_pylist():
+            size, parts = len(text), -(-len(text) // self.passage)
+            yield [text[n * size // parts : (n + 1) * size // parts] for n in range(parts)]
+
+    def presence(self, passages: list[str]) -> Iterator[np.ndarray]:
+        """Matrices of a few passages each, with 1 where one (row) holds an n-gram (column)."""
+        for first in range(0, len(passages), _PASSAGES_AT_ONCE):
+            batch = passages[first : first + _PASSAGES_AT_ONCE]
             matrix = np.zeros((len(batch), 1 << self.bits), np.float32)
-            for row, text in zip(matrix, batch, strict=True):
-                self._mark(row, f" {text} ")
+            for row, passage in zip(matrix, batch, strict=True):
+                self._mark(row, _code_points(f" {passage} "))
             yield matrix
 
-    def _mark(self, row: np.ndarray, text: str) -> None:
-        for first in range(0, len(text), _POINTS_AT_ONCE):
-            stretch = text[first : first + _POINTS_AT_ONCE + self.longest - 1]
-            points = np.frombuffer(stretch.encode("utf-32-le"), np.uint32)
-            grams = np.ones(len(points) + 1, np.uint32)
-            for skipped in range(self.longest):
-                grams = (grams[:-1] ^ points[skipped:]) * _MULTIPLIER
-                row[(grams >> (32 - self.bits)).astype(np.intp)] = 1
+    def mean(self, texts: pa.Array, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """For each text, the weighted mean of the rows that ``measure`` makes of its presence."""
+        cut = list(self.passages(texts))
+        passages, starts = [*chain(*cut)], offsets_of([len(parts) for parts in cut])[:-1]
+        values = np.concatenate([measure(matrix) for matrix in self.presence(passages)])
+        weights = np.array([[_letters(passage) or _WEIGHT_WITHOUT_LETTERS] for passage in passages])
+        return np.add.reduceat(values * weights, starts) / np.add.reduceat(weights, starts)
+
+    def _mark(self, row: np.ndarray, points: np.ndarray) -> None:
+        grams = np.ones(len(points) + 1, np.uint32)
+        for skipped in range(self.longest):
+            grams = (grams[:-1] ^ points[skipped:]) * _MULTIPLIER
+            row[(grams >> (32 - self.bits)).astype(np.intp)] = 1
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """``weights`` is the landmarks' presence matrix times their coefficients, per language.
 
-    Multiplying those two in advance leaves one product per batch of texts, however many landmarks
-    there are. A last column of ones counts each text's n-grams for the kernel's normalisation.
+    Multiplying those two in advance leaves one product per batch, however many landmarks there
+    are. A last column of ones counts each passage's n-grams for the kernel's normalisation.
     """
 
     spectrum: Spectrum
@@ -84,7 +103,10 @@ class LanguageModel:
 
     def outputs(self, texts: pa.Array) -> np.ndarray:
         """The value of each language's regression (columns) for each text (rows)."""
-        sums = np.concatenate([matrix @ self.weights for matrix in self.spectrum.presence(texts)])
+        return self.spectrum.mean(texts, self._regress)
+
+    def _regress(self, presence: np.ndarray) -> np.ndarray:
+        sums = presence @ self.weights
         return sums[:, :-1] / np.sqrt(sums[:, -1:], dtype=np.float64)
 
 
@@ -109,7 +131,8 @@ def fit(
     if not len(chosen):
         return LanguageModel(spectrum, [], np.ones((1 << spectrum.bits, 1), np.float32))
 
-    marks = np.concatenate([matrix > 0 for matrix in spectrum.presence(chosen)])
+    richest = [max(passages, key=_letters) for passages in spectrum.passages(chosen)]
+    marks = np.concatenate([matrix > 0 for matrix in spectrum.presence(richest)])
     rows = sample.select("text_hash", "label", _kernel("text", spectrum, marks).alias("kernel"))
     rows = rows.toArrow().sort_by("text_hash")
     kernel = pc.list_flatten(rows["kernel"]).to_numpy().reshape(len(rows), len(marks))
@@ -143,7 +166,7 @@ def identify(text: ColumnOrName, model: LanguageModel) -> Column:
     """The ``language`` of each whole text, and a ``score`` from 0 to 1 for how sure that is.
 
     A null text, or one without a letter, is ``und`` with score 0. A tie goes to the language that
-    sorts first. Long texts are read stretch by stretch. Each row is judged on its own, so repeated
+    sorts first. Every passage of a long text counts. Each row is judged on its own, so repeated
     rows, other columns and empty tables need no care.
     """
     shared = share(model)
@@ -170,10 +193,18 @@ def _kernel(text: str, spectrum: Spectrum, marks: np.ndarray) -> Column:
         used, landmarks = shared.value
         landmarks = landmarks.astype(np.float32)
         sizes = landmarks.sum(axis=0, dtype=np.float64)
-        values = [
-            matrix[:, used] @ landmarks / np.sqrt(np.outer(matrix.sum(axis=1), sizes))
-            for matrix in spectrum.presence(texts)
-        ]
-        return lists(np.concatenate(values).ravel(), len(sizes) * np.arange(len(texts) + 1))
+
+        def kernel(presence: np.ndarray) -> np.ndarray:
+            return presence[:, used] @ landmarks / np.sqrt(np.outer(presence.sum(axis=1), sizes))
+
+        return lists(spectrum.mean(texts, kernel).ravel(), len(sizes) * np.arange(len(texts) + 1))
 
     return map_texts(text, compute, "array<double>")
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def _letters(text: str) -> int:
+    return np.count_nonzero(np.char.isalpha(_code_points(text).view("<U1")))

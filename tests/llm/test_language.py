@@ -72,6 +72,22 @@ def test_odd_texts(spark, model):
     assert documents(spark, []).select(language.identify("text", model)).collect() == []
 
 
+def test_books_in_large_scripts_are_told_apart(spark):
+    draw, scripts = random.Random(0), {"hangul": 0xAC00, "hanzi": 0x4E00, "yi": 0xA000}
+
+    def text(script: str, length: int) -> str:
+        return "".join(chr(scripts[script] + draw.randrange(1_000)) for _ in range(length))
+
+    known = [(text(script, length), script) for script in scripts for length in [900, 60_000] * 4]
+    books = [text(script, 200_000) for script in scripts]
+    books.append(text("hanzi", 20_000) + text("yi", 200_000))
+
+    found = language.fit(frame(spark, LABELLED, known)).identify(pa.array(books)).to_pylist()
+
+    assert [row["language"] for row in found] == [*scripts, "yi"]
+    assert all(row["score"] > 0.9 for row in found)
+
+
 def test_a_stored_model_gives_the_same_results(spark, model, tmp_path):
     texts = pa.array([text for text, _ in corpus(4, dict.fromkeys(SYLLABLES, 3))])
 
