@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.operators.joins import join_lookup, never_broadcast
+from hoplake.operators.joins import join_lookup, join_salted, never_broadcast
 from hoplake.sources.scratch import materialize, materialize_and_count
 
 ANCHORS_PER_BLOCK = 64
@@ -153,7 +153,8 @@ def _compare(members: DataFrame, keys: Sequence[str], max_edits: int) -> DataFra
         F.col("text") != F.col("anchor")
     )
     distance = F.when(may_match & is_new, F.levenshtein("text", "anchor", max_edits))
-    measured = members.join(never_broadcast(anchors), ["block", *keys]).select(
+    # Few anchors bound the work per member, but not the number of shorter members in their block.
+    measured = join_salted(members, never_broadcast(anchors), ["block", *keys]).select(
         *keys,
         F.least("text", "anchor").alias("left"),
         F.greatest("text", "anchor").alias("right"),

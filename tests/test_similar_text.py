@@ -44,6 +44,21 @@ def test_similar_pairs_equal_all_pairs_compared(spark, max_edits, anchors_per_bl
     assert tuples(result) == expected
 
 
+def test_a_block_of_one_anchor_and_many_shorter_texts_is_dealt_into_lanes(spark, hot_keys, capsys):
+    shorter = [f"{number:02}" for number in range(60)]
+    rows = frame(spark, "key string, text string", [("x", text) for text in [*shorter, "123"]])
+
+    result = similar_pairs(rows, ["key"], "text", max_edits=1)
+
+    result.explain()
+    assert "_lane" in capsys.readouterr().out
+    assert tuples(result) == [
+        ("x", a, b, 1)
+        for a, b in combinations(sorted([*shorter, "123"]), 2)
+        if close_distance(a, b, 1)
+    ]
+
+
 def test_near_duplicates_equal_all_pairs_compared(spark, data_dir):
     towns = defaultdict(set)
     for row in table(data_dir, "silver_listings"):
