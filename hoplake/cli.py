@@ -177,6 +177,13 @@ def _erase_options(command: ArgumentParser) -> None:
     add("--ids", **_PATH, help="a text file, or a folder of them, with one id per line")
     add("--lake", **_PATH, help="the folder that holds the layers")
     add("--run-date", **_DAY, required=True, help="the date of the counts to bring in line")
+    add(
+        "--raw-copy",
+        action="append",
+        default=[],
+        metavar="PATH",
+        help="another layer of raw rows, such as an archive; may be repeated",
+    )
 
 
 def _compact_options(command: ArgumentParser) -> None:

@@ -131,7 +131,7 @@ def expire(spark: SparkSession, options: Namespace) -> None:
 def erase(spark: SparkSession, options: Namespace) -> None:
     """Erase listings from the raw, cleaned and count layers."""
     ids = spark.read.text(options.ids).toDF("id")
-    erase_listings(ids, LakePaths.under(options.lake), options.run_date)
+    erase_listings(ids, LakePaths.under(options.lake), options.run_date, options.raw_copy)
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:

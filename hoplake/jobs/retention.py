@@ -1,6 +1,7 @@
 """Jobs that take rows out of the lake: old loads as they expire, and listings on request."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from hoplake.functions.text import folded, is_present
 from hoplake.jobs.lake import LakePaths
 from hoplake.operators.joins import join_lookup
 from hoplake.plans.counts import group_counts
+from hoplake.sources.folders import Folder
 from hoplake.sources.layers import Layer, bronze_layer, gold_layer, silver_layer
 from hoplake.sources.scratch import materialize, materialize_and_count
 
@@ -45,21 +47,28 @@ def expire_loads(
     return archived
 
 
-def erase_listings(ids: DataFrame, paths: LakePaths, run_date: date) -> None:
+def erase_listings(
+    ids: DataFrame, paths: LakePaths, run_date: date, raw_copies: Sequence[str] = ()
+) -> None:
     """Erase the listings in column ``id``, ignoring case and outer spaces, from all three layers.
 
     Only the raw and cleaned partitions with a match are rewritten, and the counts of ``run_date``
     only if they differ from the cleaned layer. A run that stops can be run again. Working copies
     of earlier jobs are not this job's to delete, so it raises if one of them holds a match.
+
+    ``raw_copies`` are further layers of raw rows to erase from, such as an archive or a quarantine.
     """
     spark = ids.sparkSession
+    if missing := [path for path in raw_copies if not Folder(spark, path).exists()]:
+        raise FileNotFoundError(f"Nothing was erased, as these layers do not exist: {missing}")
     erased = materialize(ids.select(folded("id").alias("match")).where("match != ''").distinct())
-    bronze, silver = bronze_layer(spark, paths.bronze), silver_layer(spark, paths.silver)
-    for layer in (bronze, silver):
+    silver = silver_layer(spark, paths.silver)
+    layers = [*(bronze_layer(spark, path) for path in (paths.bronze, *raw_copies)), silver]
+    for layer in layers:
         _erase_from(layer, erased)
     _recount(silver, gold_layer(spark, paths.gold), run_date)
 
-    copies = bronze.working_copies() + silver.working_copies()
+    copies = [copy for layer in layers for copy in layer.working_copies()]
     stale = [copy.folder.path for copy in copies if _marked(copy.rows, erased).where("goes").head()]
     if stale:
         raise ErasureIncomplete(f"Delete these leftover copies to complete the erasure: {stale}")

@@ -74,6 +74,17 @@ def test_an_erasure_that_stops_ends_with_no_trace_and_no_other_change(spark, lak
     assert parquet_files(tmp_path) == files
 
 
+def test_an_erasure_reaches_the_rows_that_an_expiry_archived(spark, lake, tmp_path):
+    archive, ids = str(tmp_path / "archive"), frame(spark, "id string", [("goes",)])
+    assert expire_loads(spark, lake.bronze, archive, RUN_DATE, 7) == 3
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        erase_listings(ids, lake, RUN_DATE, [str(tmp_path / "mistyped")])
+
+    erase_listings(ids, lake, RUN_DATE, [archive])
+
+    assert tuples(bronze_layer(spark, archive).read(), "id") == [("stays",)]
+
+
 def test_a_copy_that_another_job_left_is_reported(spark, lake):
     silver = silver_layer(spark, lake.silver)
     with pytest.raises(Interrupted), silver.staged(silver.read()):
