@@ -5,17 +5,23 @@ folder in ``spark.checkpoint.dir`` and read again, so a lost executor never undo
 
 Every stage takes null, empty and very long texts, null and repeated ids and empty tables, as its
 docstring and that of its operator say. Columns beyond those of ``documents`` are dropped.
+
+``spark-submit corpus_pipeline.py DATA OUTPUT`` writes the cleaned documents and their sequences.
 """
 
 import tempfile
-from collections.abc import Callable
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoplake.llm import jaccard_join, language, line_dedup, pii
+from hoplake.llm import jaccard_join, language, line_dedup, packing, pii
 from hoplake.llm.corpus import DOCUMENT_COLUMNS, read_table, store
-from hoplake.llm.queries import packing_plan
+from hoplake.llm.queries import TOKENIZER_FILE, packing_plan
+from hoplake.llm.tokenizer import Tokenizer, tokenizer_file
+from hoplake.session import start_session
+from hoplake.sources.folders import Folder
 from hoplake.sources.scratch import allow_local_scratch
 
 # Only a session on one machine that names no shared folder gets this one.
@@ -80,6 +86,48 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def export(
+    spark: SparkSession, data_dir: str, output: str, tokenizer: Tokenizer, end_id: int
+) -> dict[str, int]:
+    """Clean the documents and write what a training run needs to ``output``, a new or empty folder.
+
+    Its tables are the cleaned ``documents``, the token ``sequences``, and the ``pieces`` that tell
+    where each document went. Returns the rows after each cleaning stage and in ``sequences``.
+    """
+    if Folder(spark, output).names():
+        raise FileExistsError(f"{output} is not empty")
+    docs = read_table(spark, data_dir, "documents")
+    counts = {"input": docs.count()}
+    for name, stage in STAGES[:-1]:
+        docs = store(stage(spark, docs, data_dir), name)
+        counts[name] = docs.count()
+    pieces = store(packing.pack(packing.cut_pieces(docs, tokenizer, end_id)), "pieces")
+
+    docs.write.parquet(f"{output}/documents.parquet")
+    pieces.drop("ids").write.parquet(f"{output}/pieces.parquet")
+    packing.sequences(pieces).write.parquet(f"{output}/sequences.parquet")
+    return counts | {"sequences": read_table(spark, output, "sequences").count()}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the results")
+    parser.add_argument("--tokenizer", help=f"by default {TOKENIZER_FILE} in TOKENIZER_DIR")
+    parser.add_argument("--end-token", default="<|endoftext|>", help="follows every document")
+    options = parser.parse_args(arguments)
+    tokenizer = Tokenizer.from_json(options.tokenizer or tokenizer_file(TOKENIZER_FILE))
+    if (end_id := tokenizer.added.get(options.end_token)) is None:
+        parser.error(f"--end-token must be one of {sorted(tokenizer.added)}")
+    counts = export(start_session(), options.data, options.output, tokenizer, end_id)
+    for name, rows in counts.items():
+        print(f"{name:14}{rows:>15,}")
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     n_chars = F.coalesce(F.length("text").cast("long"), "n_chars")
     return docs.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
+
+
+if __name__ == "__main__":
+    main()
