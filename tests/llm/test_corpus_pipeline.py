@@ -4,12 +4,16 @@ import random
 import re
 from pathlib import Path
 
+import numpy as np
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 import hoplake
-from hoplake.llm.corpus import DOCUMENT_COLUMNS, store
+from hoplake.llm.corpus import DOCUMENT_COLUMNS, read_table, store
+from hoplake.llm.queries import TOKENIZER_FILE
+from hoplake.llm.tokenizer import Tokenizer, tokenizer_file
 from tests.llm.support import ODD_TEXTS, invented_words
 from tests.support import frame
 
@@ -72,6 +76,31 @@ def test_an_empty_table_runs_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
 
 
+def test_exported_sequences_spell_the_cleaned_documents(spark, tmp_path):
+    clean = {0: prose(0), 2: " ".join(map(prose, range(10, 40, 2))), 4: f"{prose(4)} [EMAIL]"}
+    raw = clean | {4: f"{prose(4)} ann@example.org", 6: clean[0]}
+    rows = [(n, text, "aa", "web", len(text)) for n, text in raw.items()]
+    frame(spark, DOCUMENTS, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    path, output, end_id = tokenizer_file(TOKENIZER_FILE), str(tmp_path / "output"), 50_256
+    arguments = spark, str(tmp_path), output, Tokenizer.from_json(path), end_id
+
+    counts = corpus_pipeline.export(*arguments)
+
+    docs, pieces, sequences = (
+        read_table(spark, output, name).collect() for name in ("documents", "pieces", "sequences")
+    )
+    assert list(counts.values()) == [4, 4, 4, 3, 3, len(sequences)]
+    assert {row.doc_id: row.text for row in docs} == clean
+    tokens = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in sequences}
+    found = {n: [] for n in clean}
+    for piece in sorted(pieces):
+        found[piece.doc_id] += tokens[piece.sequence_id][piece.offset :][: piece.length]
+    library = tokenizers.Tokenizer.from_file(path)
+    assert found == {n: [*library.encode(text).ids, end_id] for n, text in clean.items()}
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.export(*arguments)
+
+
 def test_the_rest_of_the_library_does_not_import_these_operators():
     library = Path(hoplake.__file__).parent
     others = [path for path in library.rglob("*.py") if library / "llm" not in path.parents]
