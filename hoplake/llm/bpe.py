@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from hoplake.functions.columns import ColumnOrName
 from hoplake.llm.arrays import binaries, bytes_and_offsets, list_offsets, lists
 from hoplake.llm.perfect_hash import PerfectHash
-from hoplake.llm.pretokens import encode_parts, split_pretokens, split_words
+from hoplake.llm.pretokens import encode_parts, split_pretokens, split_words, too_new_letters
 from hoplake.llm.tasks import map_texts, map_values, share
 
 # A larger slice of text repeats more of its words.
@@ -43,6 +43,7 @@ class Vocabulary:
         self._hash = PerfectHash.of(self._tokens)
         self._id_in_slot = np.argsort(self._hash.slots(self._tokens)).astype(np.int32)
         self._byte_ids = self.ids_of(pa.array(bytes([byte]) for byte in range(256))).tolist()
+        self._too_new = too_new_letters()
         self._remembered: dict[bytes, bytes] = {}
 
     @classmethod
@@ -62,7 +63,7 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         def encode_words(words: pa.Array) -> pa.ListArray:
-            return encode_parts(split_pretokens(words), self._encode_pretokens)
+            return encode_parts(split_pretokens(words, self._too_new), self._encode_pretokens)
 
         return encode_parts(split_words(texts), encode_words)
 

@@ -31,10 +31,9 @@ def split_words(texts: pa.Array) -> pa.ListArray:
     return lists(binaries(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets))
 
 
-def split_pretokens(words: pa.Array) -> pa.ListArray:
-    """The bytes of each match of ``SPLIT_PATTERN`` in each word."""
-    pattern, too_new = regex.compile(SPLIT_PATTERN), _too_new()
-    pretokens, offsets = [], [0]
+def split_pretokens(words: pa.Array, too_new: frozenset[str]) -> pa.ListArray:
+    """The bytes of each match of ``SPLIT_PATTERN`` in each word, with ``too_new`` as signs."""
+    pattern, pretokens, offsets = regex.compile(SPLIT_PATTERN), [], [0]
     for word in words.to_pylist():
         if word.isascii() or too_new.isdisjoint(word):
             pretokens += pattern.findall(word)
@@ -53,7 +52,7 @@ def encode_parts(parts: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]
 
 
 @cache
-def _too_new() -> frozenset[str]:
+def too_new_letters() -> frozenset[str]:
     """The letters and digits that tiktoken takes for other signs, as its Unicode is older."""
     alphanumeric = r"[\p{L}\p{N}]"
     points = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
