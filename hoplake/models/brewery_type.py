@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoplake.functions.text import empty_to_null, is_filled, words
-from hoplake.operators.joins import join_lookup
-from hoplake.sources.scratch import materialize, materialize_and_measure
+from hoplake.operators.groups import rank_in_group
+from hoplake.operators.joins import join_lookup, join_salted, never_broadcast
+from hoplake.sources.scratch import materialize, materialize_and_count, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +31,14 @@ _GAP_TERMS = [f"gaps:{count}" for count in range(len(_CONTACT_FIELDS) + 1)]
 # A term that every id has. Its weights are the types' log priors.
 _ANY = ""
 
+# While ids are scored, a row holds the weights of a block of so many types side by side.
+_TYPES_PER_BLOCK = 32
+# A term seen with more types than this is common. Such terms are few, but ids have them often.
+_FEW_TYPES = 4
+# Weights and odds are added as whole numbers of these fractions, so their order does not matter.
+_WEIGHT_UNITS = 10**5
+_ODDS_UNITS = 10**7
+
 
 @dataclass(frozen=True)
 class TypeProposals:
@@ -69,19 +78,67 @@ def train(labelled: DataFrame) -> DataFrame:
 
 
 def predict(model: DataFrame, listings: DataFrame) -> DataFrame:
-    """Give ``examples`` a ``predicted_type`` and its ``confidence``; null if the model is empty."""
-    weighed = join_lookup(listings.select("id", F.explode("terms").alias("term")), model, ["term"])
-    scores = weighed.groupBy("id", "type").agg(F.sum("weight").alias("score"))
-    odds = F.exp(F.col("score") - F.max("score").over(Window.partitionBy("id")))
-    best = (
-        scores.withColumn("odds", odds.cast("decimal(8, 7)"))
+    """Give ``examples`` a ``predicted_type`` and its ``confidence``; null if the model is empty.
+
+    Every type is scored for every id. Both tables are read more than once.
+    """
+    ranked = rank_in_group(model.select("type").distinct(), [], ["type"], "rank")
+    types, type_count = materialize_and_count(ranked.selectExpr("type", "rank - 1 AS type_no"))
+    numbered = join_lookup(model, types, ["type"]).select(
+        "term",
+        F.floor(F.col("type_no") / _TYPES_PER_BLOCK).alias("block"),
+        (F.col("type_no") % _TYPES_PER_BLOCK).alias("slot"),
+        (F.col("weight") * _WEIGHT_UNITS).cast("int").alias("weight"),
+    )
+    best = join_lookup(_best_types(_scores(numbered, listings, type_count)), types, ["type_no"])
+    proposals = best.select("id", F.col("type").alias("predicted_type"), "confidence")
+    return listings.drop("terms").join(proposals, "id", "left")
+
+
+def _scores(model: DataFrame, listings: DataFrame, type_count: int) -> DataFrame:
+    """Per ``id`` and ``block`` of types the ``scores``: its terms' weights, summed slot by slot.
+
+    The weights of common terms are packed into rows of blocks and looked up, so that they are
+    summed before a shuffle. Only the other terms, which have few weights each, travel to the model.
+    """
+    slots = [f"slot_{slot}" for slot in range(min(max(type_count, 1), _TYPES_PER_BLOCK))]
+    in_slots = {name: F.when(F.col("slot") == n, F.col("weight")) for n, name in enumerate(slots)}
+    sums = [F.sum(name).alias(name) for name in slots]
+
+    common_terms = model.groupBy("term").count().where(F.col("count") > _FEW_TYPES).select("term")
+    common = join_lookup(model, common_terms, ["term"])
+    packed = common.withColumns(in_slots).groupBy("term", "block").agg(*sums)
+
+    terms = listings.select("id", F.explode("terms").alias("term"))
+    looked_up = join_lookup(terms, packed, ["term"], "left")
+    rare_terms = looked_up.where(F.isnull("block")).select("id", "term")
+    rare = join_salted(rare_terms, never_broadcast(model), ["term"]).withColumns(in_slots)
+    weighed = looked_up.where(F.isnotnull("block")).unionByName(rare.drop("slot", "weight"))
+
+    # With a single block the scores come out grouped by id, which spares the next step a shuffle.
+    block = F.col("block") if type_count > _TYPES_PER_BLOCK else F.lit(0).alias("block")
+    summed = weighed.groupBy("id", block).agg(*sums)
+    return summed.select("id", "block", F.array(*slots).alias("scores"))
+
+
+def _best_types(scores: DataFrame) -> DataFrame:
+    """Per ``id`` the least ``type_no`` of the highest score, and its share of all types' odds."""
+    top = F.max(F.array_max("scores")).over(Window.partitionBy("id"))
+    slot = F.nullif(F.array_position("scores", F.col("top")), F.lit(0)) - 1
+    odds = F.transform("scores", lambda score: F.exp((score - F.col("top")) / _WEIGHT_UNITS))
+    block_odds = F.aggregate(
+        F.array_compact(odds),
+        F.lit(0).cast("long"),
+        lambda so_far, further: so_far + F.floor(further * _ODDS_UNITS + 0.5),
+    )
+    return (
+        scores.withColumn("top", top)
         .groupBy("id")
         .agg(
-            F.min(F.struct(-F.col("score"), "type"))["type"].alias("predicted_type"),
-            (1 / F.sum("odds").cast("double")).alias("confidence"),
+            F.min(F.col("block") * _TYPES_PER_BLOCK + slot).alias("type_no"),
+            (1 / (F.sum(block_odds) / _ODDS_UNITS)).alias("confidence"),
         )
     )
-    return listings.drop("terms").join(best, "id", "left")
 
 
 def learn_types(silver: DataFrame, model_path: str) -> TypeProposals:

@@ -1,12 +1,15 @@
 """The model of brewery types: held-out accuracy, no leak, and reuse from storage."""
 
-from collections import Counter
+import math
+import re
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from hoplake import schemas
-from hoplake.models.brewery_type import learn_types, propose_types
+from hoplake.models.brewery_type import examples, learn_types, propose_types, train
+from hoplake.operators import joins
 from hoplake.queries import predictions
 from hoplake.sources.tables import SILVER_LISTINGS
 from tests.support import frame, listing, table, tuples
@@ -89,3 +92,52 @@ def test_no_type_and_no_word_is_left_out_however_many_there_are(spark, tmp_path)
     learned = learn_types(frame(spark, schemas.SILVER, rows), str(tmp_path / "model"))
 
     assert learned.test_accuracy == 1
+
+
+def mixed_listings(spark, ids: int, types: int):
+    """Made-up listings with a word that all share, one that many share and one that few share."""
+    rows = [
+        listing(f"{n}-a", name=f"Brewing oak{n % 7} elk{n // 3}", brewery_type=f"TYPE {n % types}")
+        for n in range(ids)
+    ]
+    # Nothing speaks for any type here, so all types of equal frequency tie.
+    rows.append(listing("tie", name="Unheard", brewery_type=None))
+    rows += [listing(f"{n}-b", name="elk0", brewery_type=None) for n in range(20)]
+    return frame(spark, schemas.SILVER, rows)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**26, 2**16], ids=["small model", "large model"])
+def test_scoring_shuffles_no_row_per_id_and_type(
+    spark, tmp_path, monkeypatch, capsys, broadcast_bytes
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    rows, path = mixed_listings(spark, ids=3_000, types=30), str(tmp_path / "model")
+    train(examples(rows).where("data_split = 'train'")).write.parquet(path)
+
+    proposals = propose_types(rows, path)
+    ids = len(proposals.collect())
+
+    proposals.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", capsys.readouterr().out)
+    assert ids <= sum(map(float, shuffled)) < 10 * ids
+
+
+@pytest.mark.parametrize(("types", "broadcast_bytes"), [(32, 2**26), (70, 2**26), (33, 0)])
+def test_proposals_follow_from_all_stored_weights(
+    spark, tmp_path, monkeypatch, hot_keys, types, broadcast_bytes
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    rows = mixed_listings(spark, ids=3 * types, types=types)
+
+    learned = learn_types(rows, str(tmp_path / "model.parquet"))
+
+    weights = defaultdict(dict)
+    for row in table(str(tmp_path), "model"):
+        weights[row["type"]][row["term"]] = row["weight"]
+    expected = []
+    for row in examples(rows).collect():
+        scores = {kind: sum(of.get(term, 0) for term in row.terms) for kind, of in weights.items()}
+        best = max(sorted(scores), key=scores.get)
+        odds = sum(round(math.exp(score - scores[best]), 7) for score in scores.values())
+        expected.append((row.id, best, pytest.approx(1 / odds, rel=1e-12)))
+    assert tuples(learned.predictions, *PROPOSAL) == sorted(expected)
