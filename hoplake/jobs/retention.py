@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from hoplake.operators.joins import join_lookup
 from hoplake.plans.counts import group_counts
 from hoplake.sources.folders import Folder
 from hoplake.sources.layers import Layer, bronze_layer, gold_layer, silver_layer
-from hoplake.sources.scratch import materialize, materialize_and_count
+from hoplake.sources.scratch import materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +23,21 @@ class ErasureIncomplete(RuntimeError):
     """A copy that another job left when it stopped still holds erased rows."""
 
 
+@dataclass(frozen=True)
+class ErasureReport:
+    """What an erasure counted while it read the layers. Using it reads no layer again.
+
+    ``bronze_before`` and ``silver_before`` have the ``rows`` of every partition, and
+    ``gold_before`` the run date's stored counts. ``silver_after`` has the counts per type and town
+    of the cleaned layer as it was read back.
+    """
+
+    bronze_before: DataFrame
+    silver_before: DataFrame
+    gold_before: DataFrame
+    silver_after: DataFrame
+
+
 def expire_loads(
     spark: SparkSession, bronze_path: str, archive_path: str, run_date: date, retention_days: int
 ) -> int:
@@ -49,7 +65,7 @@ def expire_loads(
 
 def erase_listings(
     ids: DataFrame, paths: LakePaths, run_date: date, raw_copies: Sequence[str] = ()
-) -> None:
+) -> ErasureReport:
     """Erase the listings in column ``id``, ignoring case and outer spaces, from all three layers.
 
     Only the raw and cleaned partitions with a match are rewritten, and the counts of ``run_date``
@@ -64,14 +80,14 @@ def erase_listings(
     erased = materialize(ids.select(folded("id").alias("match")).where("match != ''").distinct())
     silver = silver_layer(spark, paths.silver)
     layers = [*(bronze_layer(spark, path) for path in (paths.bronze, *raw_copies)), silver]
-    for layer in layers:
-        _erase_from(layer, erased)
-    _recount(silver, gold_layer(spark, paths.gold), run_date)
+    bronze_before, *_, silver_before = [_erase_from(layer, erased) for layer in layers]
+    gold_before, silver_after = _recount(silver, gold_layer(spark, paths.gold), run_date)
 
     copies = [copy for layer in layers for copy in layer.working_copies()]
     stale = [copy.folder.path for copy in copies if _marked(copy.rows, erased).where("goes").head()]
     if stale:
         raise ErasureIncomplete(f"Delete these leftover copies to complete the erasure: {stale}")
+    return ErasureReport(bronze_before, silver_before, gold_before, silver_after)
 
 
 def _marked(rows: DataFrame, erased: DataFrame) -> DataFrame:
@@ -80,25 +96,39 @@ def _marked(rows: DataFrame, erased: DataFrame) -> DataFrame:
     return marked.fillna(False, "goes")
 
 
-def _erase_from(layer: Layer, erased: DataFrame) -> None:
+def _erase_from(layer: Layer, erased: DataFrame) -> DataFrame:
+    """Rewrite the partitions with a match, and return the ``rows`` that every partition had."""
     layer.prepare()
     marked = _marked(layer.read(), erased)
     verdict = F.some("goes").alias("touched"), F.every("goes").alias("emptied")
-    partitions, count = materialize_and_count(
-        marked.groupBy(*layer.partition_by).agg(*verdict).where("touched")
+    partitions, found = materialize_and_measure(
+        marked.groupBy(*layer.partition_by).agg(F.count("*").alias("rows"), *verdict),
+        touched=F.count_if("touched"),
+        emptied=F.count_if("emptied"),
     )
-    if count:
-        kept = layer.in_partitions(marked, partitions).where("NOT goes")
+    if found.touched:
+        kept = layer.in_partitions(marked, partitions.where("touched")).where("NOT goes")
         with layer.staged(layer.declared_columns(kept)) as staged:
-            staged.note_emptied(partitions.where("emptied"))
+            if found.emptied:
+                staged.note_emptied(partitions.where("emptied"))
             staged.publish(layer.rebalanced(staged.rows))
-    log.info("Erased listings from %d partitions of %s", count, layer.path)
+    log.info("Erased listings from %d partitions of %s", found.touched, layer.path)
+    return partitions.select(*layer.partition_by, "rows")
 
 
-def _recount(silver: Layer, gold: Layer, run_date: date) -> None:
+def _recount(silver: Layer, gold: Layer, run_date: date) -> tuple[DataFrame, DataFrame]:
+    """Bring the counts of ``run_date`` in line, and return the old and the new ones."""
     gold.prepare()
     stored = materialize(gold.read().where(F.col("ingestion_date") == run_date))
     counts = group_counts(silver.read()).withColumn("ingestion_date", F.lit(run_date))
     counts = materialize(gold.declared_columns(counts))
-    if counts.subtract(stored).union(stored.subtract(counts)).head():
+    if _differ(counts, stored):
         gold.replace_partitions(counts, stored)
+    return stored, counts
+
+
+def _differ(left: DataFrame, right: DataFrame) -> bool:
+    """Whether some row is in only one of the two."""
+    both = left.withColumn("side", F.lit(0)).unionByName(right.withColumn("side", F.lit(1)))
+    is_lone = (F.min("side") == F.max("side")).alias("is_lone")
+    return not both.groupBy(*left.columns).agg(is_lone).where("is_lone").isEmpty()

@@ -13,7 +13,7 @@ from hoplake.jobs.retention import erase_listings, expire_loads
 from hoplake.operators.joins import join_null_safe
 from hoplake.schemas import PLACE
 from hoplake.sources.layers import bronze_layer, gold_layer, silver_layer
-from hoplake.sources.scratch import materialize, new_path
+from hoplake.sources.scratch import new_path
 from hoplake.sources.tables import BRONZE_LISTINGS, SILVER_LISTINGS
 
 RUN_DATE = date(2024, 1, 31)
@@ -52,12 +52,23 @@ def lake_erase_listings(
     bronze_layer(spark, paths.bronze).write(bronze, rebalance=False)
     silver.write(SILVER_LISTINGS.read(spark, data_dir))
     count_listings(silver.read(), paths.gold, run_date)
-    before = materialize(_inventory(spark, paths, "rows_before"))
 
     is_named = (F.col("ingestion_date") == run_date) & (F.col("brewery_type") == brewery_type)
-    erase_listings(bronze.where(is_named), paths, run_date)
-
-    after, group = _inventory(spark, paths, "rows_after"), ["layer", "ingestion_date", *PLACE]
+    report = erase_listings(bronze.where(is_named), paths, run_date)
+
+    before = _inventory(
+        "rows_before",
+        bronze=report.bronze_before,
+        silver=report.silver_before,
+        gold=_place_totals(report.gold_before),
+    )
+    after = _inventory(
+        "rows_after",
+        bronze=_row_counts(bronze_layer(spark, paths.bronze).read(), ["ingestion_date"], "rows"),
+        silver=_place_totals(report.silver_after),
+        gold=_place_totals(gold_layer(spark, paths.gold).read()),
+    )
+    group = ["layer", "ingestion_date", *PLACE]
     compared = join_null_safe(before, after, group, "left").fillna(0, "rows_after")
     return compared.select(*group, "rows_before", "rows_after")
 
@@ -66,12 +77,12 @@ def _row_counts(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
-def _inventory(spark: SparkSession, paths: LakePaths, name: str) -> DataFrame:
-    counts = gold_layer(spark, paths.gold).read()
-    layers = {
-        "bronze": _row_counts(bronze_layer(spark, paths.bronze).read(), ["ingestion_date"], name),
-        "silver": _row_counts(silver_layer(spark, paths.silver).read(), PLACE, name),
-        "gold": counts.groupBy(*PLACE).agg(F.sum("breweries_qty").alias(name)),
-    }
+def _place_totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*PLACE).agg(F.sum("breweries_qty").alias("rows"))
+
+
+def _inventory(name: str, **layers: DataFrame) -> DataFrame:
+    """The groups of all ``layers`` in one table, with their ``rows`` in column ``name``."""
     labelled = [rows.withColumn("layer", F.lit(layer)) for layer, rows in layers.items()]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)
+    groups = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)
+    return groups.withColumnRenamed("rows", name)

@@ -1,6 +1,8 @@
 """Expiry and erasure: what goes, what keeps its files, and runs that stop."""
 
+from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +11,8 @@ from hoplake import schemas
 from hoplake.jobs.gold import count_listings
 from hoplake.jobs.lake import LakePaths
 from hoplake.jobs.retention import ErasureIncomplete, erase_listings, expire_loads
+from hoplake.operators import joins
+from hoplake.queries.retention import lake_erase_listings
 from hoplake.sources.layers import Layer, bronze_layer, gold_layer, silver_layer
 from tests.support import (
     Interrupted,
@@ -94,3 +98,53 @@ def test_a_copy_that_another_job_left_is_reported(spark, lake):
         erase(spark, lake)
 
     assert tuples(silver.read(), "id") == [(" ",), ("stays",)]
+
+
+def test_counting_before_and_after_shares_the_scans_of_the_erasure(spark, sample_dir, monkeypatch):
+    reads, read = Counter(), Layer.read
+
+    def counted_read(layer: Layer):
+        reads[Path(layer.path).name] += 1
+        return read(layer)
+
+    monkeypatch.setattr(Layer, "read", counted_read)
+
+    result = lake_erase_listings(spark, sample_dir)
+
+    assert result.where("rows_after < rows_before").count()
+    # Both are searched and read back, and the first counts are made from the cleaned layer.
+    assert (reads["bronze"], reads["silver"]) == (2, 3)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0], ids=["broadcast", "shuffled"])
+def test_the_report_counts_repeats_nulls_and_partitions_without_a_match(
+    spark, tmp_path, hot_keys, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    paths = LakePaths.under(str(tmp_path))
+    rows = [listing("goes", 1, state="ALONE")] * 6 + [listing(None, 2, state=None)] * 6
+    rows += [listing(" GOES", 2, state=""), listing("", 3), listing("stays", 3)]
+    bronze_layer(spark, paths.bronze).write(frame(spark, schemas.BRONZE, rows))
+    silver_layer(spark, paths.silver).write(frame(spark, schemas.SILVER, rows))
+    count_listings(silver_layer(spark, paths.silver).read(), paths.gold, RUN_DATE)
+    ids = frame(spark, "id string", [("goes",), ("Goes ",), ("",), (None,)])
+
+    report = erase_listings(ids, paths, RUN_DATE)
+
+    assert [(day.day, n) for day, n in tuples(report.bronze_before)] == [(1, 6), (2, 7), (3, 2)]
+    before, after = [(None, 7), ("ALONE", 6), ("X", 2)], [(None, 6), ("X", 2)]
+    assert tuples(report.silver_before, "state", "rows") == before
+    assert tuples(report.gold_before, "state", "breweries_qty") == before
+    assert tuples(report.silver_after, "state", "breweries_qty") == after
+    assert tuples(gold_layer(spark, paths.gold).read(), "state", "breweries_qty") == after
+
+
+@pytest.mark.parametrize("states", [["ALONE", "APART"], ["ALONE", "APART", "X", "X", None]])
+def test_counts_with_a_group_too_few_or_too_many_are_brought_in_line(spark, lake, states):
+    rows = [listing("any", state=state) for state in states]
+    count_listings(frame(spark, schemas.SILVER, rows), lake.gold, RUN_DATE)
+
+    erase_listings(frame(spark, "id string", []), lake, RUN_DATE)
+
+    counts = tuples(gold_layer(spark, lake.gold).read(), "state", "breweries_qty")
+    assert counts == [("ALONE", 1), ("APART", 1), ("X", 2)]
