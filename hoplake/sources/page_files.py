@@ -9,13 +9,14 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoplake import schemas
 from hoplake.functions.json_pages import page_records, record_count
 from hoplake.sources.folders import Folder
+from hoplake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -43,39 +44,53 @@ def scan_page_files(
     Each record keeps its ``run_id``, ``page`` and ``record_no``, its place on the page from 1.
     A malformed file gives no records and is logged; with ``strict`` it fails the scan. An empty
     file, as a broken download leaves, is malformed.
+
+    Each file is read once. Its records and verdict are kept in the shared scratch folder.
     """
     files = spark.read.load(
         folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="page-*.json"
     )
-    pages = _with_empty_files(files).select(
-        "path",
+    bodies = files.withColumn("body", F.try_validate_utf8(F.col("content").cast("string")))
+    is_malformed = record_count("body").isNull().alias("is_malformed")
+    parsed = page_records("body", schema).alias("records")
+    pages = materialize(bodies.select("path", is_malformed, parsed))
+    verdicts, tally = _with_empty_files(pages.drop("records"), files.inputFiles())
+    _report(tally, strict)
+
+    run_and_page = [
         F.regexp_extract("path", _PAGE_PATH, 1).try_cast("long").alias("run_id"),
         F.regexp_extract("path", _PAGE_PATH, 2).try_cast("int").alias("page"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
+    ]
+    records = (
+        pages.select(*run_and_page, "records")
+        .select("run_id", "page", F.posexplode("records").alias("position", "record"))
+        .select("run_id", "page", (F.col("position") + 1).alias("record_no"), "record.*")
     )
-    malformed = pages.where(record_count("body").isNull()).drop("body")
-    _report(malformed, strict)
-    records = pages.select(
-        "run_id", "page", F.posexplode(page_records("body", schema)).alias("position", "record")
-    ).select("run_id", "page", (F.col("position") + 1).alias("record_no"), "record.*")
-    return PageScan(records, malformed)
+    return PageScan(records, verdicts.where("is_malformed").select("path", *run_and_page))
 
 
-def _with_empty_files(files: DataFrame) -> DataFrame:
-    """Add the files of zero length, which Spark lists but leaves out of a scan."""
-    paths = [re.sub("^([^:/]+):///", r"\1:/", unquote(uri)) for uri in files.inputFiles()]
-    listed = files.sparkSession.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    empty = listed.join(files, "path", "left_anti")
-    return files.unionByName(empty, allowMissingColumns=True)
+def _with_empty_files(verdicts: DataFrame, uris: list[str]) -> tuple[DataFrame, list[Row]]:
+    """Add the files of zero length, which Spark lists but leaves out of a scan, and tally all."""
+    tally = _tally(verdicts)
+    if sum(group.files for group in tally) == len(uris):
+        return verdicts, tally
+    paths = [re.sub("^([^:/]+):///", r"\1:/", unquote(uri)) for uri in uris]
+    listed = verdicts.sparkSession.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    verdicts = listed.join(verdicts, "path", "full").fillna(True, "is_malformed")
+    return verdicts, _tally(verdicts)
 
 
-def _report(malformed: DataFrame, strict: bool) -> None:
+def _tally(verdicts: DataFrame) -> list[Row]:
     # A fixed number of groups yields the count and a few example paths in the same pass.
-    groups = (
-        malformed.groupBy(F.pmod(F.hash("path"), F.lit(_PATHS_IN_REPORT)))
+    return (
+        verdicts.groupBy("is_malformed", F.pmod(F.hash("path"), F.lit(_PATHS_IN_REPORT)))
         .agg(F.count("*").alias("files"), F.min("path").alias("example"))
         .collect()
     )
+
+
+def _report(tally: list[Row], strict: bool) -> None:
+    groups = [group for group in tally if group.is_malformed]
     if not groups:
         return
     examples = ", ".join(sorted(group.example for group in groups))

@@ -5,7 +5,7 @@ from pyspark.sql.types import StringType
 
 from hoplake.schemas import schema
 from hoplake.sources.page_files import MalformedPages, scan_page_files, write_page_files
-from tests.support import frame, tuples
+from tests.support import executed_plan, frame, tuples
 
 SCHEMA = schema(id=StringType(), city=StringType())
 PAGES = [
@@ -61,3 +61,36 @@ def test_an_empty_file_is_malformed(spark, folder):
     assert tuples(scan_page_files(spark, str(run), SCHEMA).malformed, "page") == [(2,)]
     with pytest.raises(MalformedPages, match="page-2.json"):
         scan_page_files(spark, str(run), SCHEMA, strict=True)
+
+
+def test_the_results_of_a_scan_do_not_read_the_files_again(spark, folder):
+    scan = scan_page_files(spark, str(folder), SCHEMA)
+
+    for plan in map(executed_plan, (scan.records, scan.malformed)):
+        assert "binaryFile" not in plan and "Exchange" not in plan
+
+
+def test_odd_files_are_reported_together_and_cost_no_record(spark, tmp_path, caplog):
+    (tmp_path / "run-1").mkdir()
+    for page, body in enumerate(['[{"id": null}, {}, {"id": ""}]', "", " ", "[null]", "{}"], 1):
+        (tmp_path / "run-1" / f"page-{page}.json").write_text(body)
+    (tmp_path / "page-stray.json").write_text('[{"id": "a"}, {"id": "a"}]')
+
+    scan = scan_page_files(spark, str(tmp_path), SCHEMA)
+
+    assert "4 malformed page files, such as file:" in caplog.text
+    assert tuples(scan.malformed, "run_id", "page") == [(1, 2), (1, 3), (1, 4), (1, 5)]
+    assert tuples(scan.records, "run_id", "page", "record_no", "id") == [
+        (None, None, 1, "a"),
+        (None, None, 2, "a"),
+        (1, 1, 1, None),
+        (1, 1, 2, None),
+        (1, 1, 3, ""),
+    ]
+
+
+def test_a_strict_scan_fails_on_a_string_that_a_line_break_cuts_off(spark, tmp_path):
+    (tmp_path / "page-1.json").write_text('[{"id": "cut\n}]')
+
+    with pytest.raises(MalformedPages, match="1 malformed"):
+        scan_page_files(spark, str(tmp_path), SCHEMA, strict=True)
