near_duplicate_listings: shuffle fewer and narrower copies of each name

Symptom: On 0.02 GB of input the query wrote 98 MB of shuffle and read 115 MB.
Evidence: Every name travelled with its whole town seven times: four copies for the comparison (50 MB), one to list the names (10 MB), and two with its id, to drop repeats and to join the ids back (33 MB).
Fix: The search carries a hash of the town, and a town with few names is compared as one block from one copy. Ids and towns are shuffled in full once and cut down to the matching names, where towns are compared exactly. Repeats are dropped beforehand only if there are many.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 512 -> 472 s, shuffle 1.27 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 227 -> 109 MB; at 6 GB of input CPU 1162 -> 996 s, shuffle 8.73 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 219 -> 252 MB; with hot keys, at 1 GB of input CPU 486 -> 438 s, shuffle 1.27 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 227 -> 109 MB.

@@ -8,6 +8,9 @@ place (Li, Deng, Wang and Feng, "Pass-Join", 2011), so texts that share no segme
 Names share much ("... Brewing Company"), so some of the new blocks are still crowded. Taking the
 shared segment out of two similar texts leaves similar rests, hence those blocks are cut again on
 the rests, until they are small or their members differ in no more characters than may be edited.
+
+Every block that a text joins costs a copy of it in the shuffle. So a key with few texts is not
+divided at all: it is one block, in which every text is an anchor.
 """
 
 from collections.abc import Sequence
@@ -16,6 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoplake.operators.hot_keys import find_hot_keys
 from hoplake.operators.joins import join_lookup, join_salted, never_broadcast
 from hoplake.sources.scratch import materialize, materialize_and_count
 
@@ -35,21 +39,43 @@ def similar_pairs(
     The result has the keys, ``left`` before ``right`` in code point order, and their ``distance``.
     ``anchors_per_block`` decides when a block is cut; it changes the cost, never the result.
     """
-    members = _first_blocks(rows, keys, text, max_edits)
+    texts = rows.select(*keys, F.col(text).alias("text"), _alphabet(text).alias("alphabet"))
+    # As many anchors as a text may meet in its first blocks.
+    few = (max_edits + 1) * anchors_per_block
+    small, large = _split_by_size(materialize(texts), keys, few)
+    whole = small.withColumns({"block": F.lit(0), "is_anchor": F.lit(True)})
+    divided = _refined(_first_blocks(large, keys, max_edits), max_edits, anchors_per_block)
+    # Two texts of a divided key may meet in several blocks. Other pairs repeat only if rows do.
+    pairs = _compare(divided, keys, max_edits).distinct()
+    return pairs.unionByName(_compare(whole, keys, max_edits, largest_block=few)).distinct()
+
+
+def _split_by_size(texts: DataFrame, keys: Sequence[str], few: int) -> tuple[DataFrame, DataFrame]:
+    """The texts of the keys that have at most ``few``, and those of all other keys."""
+    keyed = texts.withColumn("block", F.xxhash64(F.struct(*keys)))
+    sizes = keyed.groupBy("block").count()
+    large, count = materialize_and_count(sizes.where(F.col("count") > few).drop("count"))
+    return (
+        join_lookup(keyed, large, ["block"], "left_anti", lookup_rows=count).drop("block"),
+        join_lookup(keyed, large, ["block"], "left_semi", lookup_rows=count).drop("block"),
+    )
+
+
+def _refined(members: DataFrame, max_edits: int, anchors_per_block: int) -> DataFrame:
+    """Cut the crowded blocks until none is left."""
     settled = []
     while True:
         crowded, count = materialize_and_count(_crowded(members, max_edits, anchors_per_block))
         if not count:
-            return _compare(reduce(DataFrame.unionByName, settled, members), keys, max_edits)
+            return reduce(DataFrame.unionByName, settled, members)
         settled.append(join_lookup(members, crowded, ["block"], "left_anti", lookup_rows=count))
         members = join_lookup(members, crowded, ["block"], "left_semi", lookup_rows=count)
         members = _cut(materialize(_drop_shared_ends(members, count)), max_edits)
 
 
-def _first_blocks(rows: DataFrame, keys: Sequence[str], text: str, max_edits: int) -> DataFrame:
+def _first_blocks(texts: DataFrame, keys: Sequence[str], max_edits: int) -> DataFrame:
     """Put each text in the blocks for anchors of its own length and up to ``max_edits`` more."""
     shortfalls = F.explode(F.sequence(F.lit(0), F.lit(max_edits))).alias("shortfall")
-    texts = rows.select(*keys, F.col(text).alias("text"), _alphabet(text).alias("alphabet"))
     return materialize(texts).select("*", shortfalls).withColumns(
         {
             "block": F.xxhash64(*keys, F.length("text") + F.col("shortfall")),
@@ -136,28 +162,38 @@ def _drop_shared_ends(members: DataFrame, blocks: int) -> DataFrame:
     return with_ends.withColumn("rest", middle).select(members.columns)
 
 
-def _compare(members: DataFrame, keys: Sequence[str], max_edits: int) -> DataFrame:
-    """Measure the members of each block against its anchors, if their alphabets leave a chance."""
-
-    def few_extra(alphabet: str, other: str) -> Column:
-        return F.bit_count(F.col(alphabet).bitwiseAND(F.bitwise_not(other))) <= max_edits
-
-    anchors = (
-        members.where("is_anchor")
-        .select("block", *keys, "text", "alphabet")
-        .withColumnsRenamed({"text": "anchor", "alphabet": "anchor_alphabet"})
+def _compare(
+    members: DataFrame, keys: Sequence[str], max_edits: int, largest_block: int | None = None
+) -> DataFrame:
+    """Measure each block's members against its anchors, if length and alphabet leave a chance."""
+
+    def side(rows: DataFrame, name: str, *more: str) -> DataFrame:
+        text, alphabet = F.col("text").alias(name), F.col("alphabet").alias(f"{name}_alphabet")
+        return rows.select("block", *keys, text, alphabet, *more)
+
+    def few_extra(name: str, other: str) -> Column:
+        extra = F.col(f"{name}_alphabet").bitwiseAND(F.bitwise_not(f"{other}_alphabet"))
+        return F.bit_count(extra) <= max_edits
+
+    # Where all members are anchors, the two sides are equal and share one shuffle.
+    anchors = side(members.where("is_anchor"), "anchor")
+    members = side(members, "member", "is_anchor")
+    may_match = (
+        few_extra("member", "anchor")
+        & few_extra("anchor", "member")
+        & (F.abs(F.length("member") - F.length("anchor")) <= max_edits)
     )
-    may_match = few_extra("alphabet", "anchor_alphabet") & few_extra("anchor_alphabet", "alphabet")
     # Two anchors meet from both sides; one of the two comparisons is enough.
-    is_new = F.when(F.col("is_anchor"), F.col("text") < F.col("anchor")).otherwise(
-        F.col("text") != F.col("anchor")
+    is_new = F.when(F.col("is_anchor"), F.col("member") < F.col("anchor")).otherwise(
+        F.col("member") != F.col("anchor")
     )
-    distance = F.when(may_match & is_new, F.levenshtein("text", "anchor", max_edits))
+    distance = F.when(may_match & is_new, F.levenshtein("member", "anchor", max_edits))
     # Few anchors bound the work per member, but not the number of shorter members in their block.
-    measured = join_salted(members, never_broadcast(anchors), ["block", *keys]).select(
+    hot = find_hot_keys(members, ["block", *keys], at_most=largest_block)
+    measured = join_salted(members, never_broadcast(anchors), ["block", *keys], hot=hot).select(
         *keys,
-        F.least("text", "anchor").alias("left"),
-        F.greatest("text", "anchor").alias("right"),
+        F.least("member", "anchor").alias("left"),
+        F.greatest("member", "anchor").alias("right"),
         distance.alias("distance"),
     )
-    return measured.where(F.col("distance") >= 0).distinct()
+    return measured.where(F.col("distance") >= 0)

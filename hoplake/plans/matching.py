@@ -8,46 +8,78 @@ from hoplake.functions.text import folded, is_filled, is_present, phone_digits,
 from hoplake.operators.components import connected_components
 from hoplake.operators.groups import with_group_aggregates
 from hoplake.operators.hot_keys import find_hot_keys
-from hoplake.operators.joins import join_salted
+from hoplake.operators.joins import join_salted, never_broadcast
 from hoplake.operators.similar_text import similar_pairs
 from hoplake.schemas import PLACE
-from hoplake.sources.scratch import materialize
+from hoplake.sources.scratch import materialize, materialize_and_measure
 
 # The ids of one name are paired with each other, so a name counts as hot much sooner than a key.
 _HOT_NAME_IDS = 500
 
+# A repeated row looks like a shared name, and goes through about so many shuffles to give no pair.
+_SHUFFLES_PER_REPEAT = 5
+
 
 def _names_a_town() -> Column:
     return is_present("country") & is_present("state") & is_filled("city")
 
 
-def name_bearers(silver: DataFrame) -> DataFrame:
-    """Each ``town`` and ``name``, ignoring case, under which an ``id`` is listed."""
+def name_bearers(silver: DataFrame, *, distinct: bool = True) -> DataFrame:
+    """Each ``town`` and ``name``, ignoring case, under which an ``id`` is listed.
+
+    Without ``distinct``, repeats stay and nothing is shuffled.
+    """
     town = F.struct(*PLACE, folded("city").alias("city")).alias("town")
     named_in_towns = silver.where(_names_a_town() & is_filled("name"))
-    return named_in_towns.select(town, folded("name").alias("name"), "id").distinct()
+    bearers = named_in_towns.select(town, folded("name").alias("name"), "id")
+    return bearers.distinct() if distinct else bearers
+
+
+def _stored_bearers(silver: DataFrame) -> DataFrame:
+    """The ``name_bearers``. Repeats stay if they cost less than a shuffle of all rows would."""
+    bearers, seen = materialize_and_measure(
+        name_bearers(silver, distinct=False),
+        total=F.count("*"),
+        distinct=F.approx_count_distinct(F.struct("town", "name", "id")),
+    )
+    if (seen.total - seen.distinct) * _SHUFFLES_PER_REPEAT > seen.total:
+        return materialize(bearers.distinct())
+    return bearers
+
+
+def _with_town_hash(bearers: DataFrame) -> DataFrame:
+    return bearers.withColumn("town_hash", F.hash("town"))
 
 
 def near_duplicates(silver: DataFrame, max_edits: int) -> DataFrame:
     """Pairs of ids in the same town whose names are at most ``max_edits`` apart, ignoring case.
 
-    The search runs on distinct names; ids come back in only for the names that match.
+    The search runs on distinct names and a hash of their town. Ids and towns come back in only for
+    the names that match, and towns that merely share a hash are told apart then.
     """
-    bearers = materialize(name_bearers(silver))
-    names = materialize(bearers.groupBy("town", "name").agg(F.count("*").alias("ids")))
+    key = ["town_hash", "name"]
+    bearers = _with_town_hash(_stored_bearers(silver))
+    names = materialize(bearers.groupBy(*key).agg(F.count("*").alias("rows")))
     with_itself = {"left": F.col("name"), "right": F.col("name"), "distance": F.lit(0)}
-    shared = names.where("ids > 1").select("town", *named(with_itself))
-    pairs = similar_pairs(names, ["town"], "name", max_edits).unionByName(shared)
-    common_names = find_hot_keys(bearers, ["town", "name"], _HOT_NAME_IDS)
+    shared = names.where("rows > 1").select("town_hash", *named(with_itself))
+    pairs = materialize(similar_pairs(names, ["town_hash"], "name", max_edits).unionByName(shared))
+
+    common_names = find_hot_keys(bearers, key, _HOT_NAME_IDS)
+    either_name = F.explode(F.array_distinct(F.array("left", "right")))
+    paired = pairs.select("town_hash", either_name.alias("name"))
+    matched = join_salted(bearers, never_broadcast(paired), key, "left_semi", hot=common_names)
+    matched = _with_town_hash(materialize(matched.drop("town_hash").distinct()))
     for side in ("left", "right"):
-        ids = bearers.withColumnRenamed("id", f"{side}_bearer")
+        ids = matched.withColumnsRenamed({"id": f"{side}_bearer", "town": f"{side}_town"})
         by_name = pairs.withColumnRenamed(side, "name")
-        pairs = join_salted(ids, by_name, ["town", "name"], hot=common_names).drop("name")
+        pairs = join_salted(ids, by_name, key, hot=common_names).drop("name")
     both = ("left_bearer", "right_bearer")
+    within_town = F.when(F.col("left_town") == F.col("right_town"), F.col("distance"))
     return (
         pairs.where("left_bearer < right_bearer OR (left_bearer > right_bearer AND distance > 0)")
         .groupBy(F.least(*both).alias("left_id"), F.greatest(*both).alias("right_id"))
-        .agg(F.min("distance").alias("name_distance"))
+        .agg(F.min(within_town).alias("name_distance"))
+        .where("name_distance IS NOT NULL")
     )
 
 

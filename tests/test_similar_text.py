@@ -5,12 +5,15 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from hoplake import schemas
+from hoplake.operators import joins
 from hoplake.operators.similar_text import similar_pairs
+from hoplake.plans import matching
 from hoplake.plans.matching import near_duplicates
 from hoplake.queries.matching import near_duplicate_listings
-from tests.support import edit_distance, frame, listing, table, tuples
+from tests.support import edit_distance, executed_plan, frame, listing, table, tuples
 
 
 def mutated(draw: random.Random, text: str) -> str:
@@ -44,11 +47,14 @@ def test_similar_pairs_equal_all_pairs_compared(spark, max_edits, anchors_per_bl
     assert tuples(result) == expected
 
 
-def test_a_block_of_one_anchor_and_many_shorter_texts_is_dealt_into_lanes(spark, hot_keys, capsys):
+@pytest.mark.parametrize("anchors_per_block", [64, 30], ids=["whole", "divided"])
+def test_a_block_of_one_anchor_and_many_shorter_texts_is_dealt_into_lanes(
+    spark, hot_keys, capsys, anchors_per_block
+):
     shorter = [f"{number:02}" for number in range(60)]
     rows = frame(spark, "key string, text string", [("x", text) for text in [*shorter, "123"]])
 
-    result = similar_pairs(rows, ["key"], "text", max_edits=1)
+    result = similar_pairs(rows, ["key"], "text", max_edits=1, anchors_per_block=anchors_per_block)
 
     result.explain()
     assert "_lane" in capsys.readouterr().out
@@ -59,6 +65,36 @@ def test_a_block_of_one_anchor_and_many_shorter_texts_is_dealt_into_lanes(spark,
     ]
 
 
+def test_the_texts_of_a_small_key_are_shuffled_once(spark):
+    rows = frame(spark, "key string, text string", [("x", "elk"), ("x", "elks"), ("y", "elm")])
+
+    result = similar_pairs(rows, ["key"], "text", max_edits=2)
+
+    plan = executed_plan(result).partition("Initial Plan")[0]
+    assert plan.count("- Exchange") == 1 and "Generate" not in plan
+    assert tuples(result) == [("x", "elk", "elks", 1)]
+
+
+@pytest.mark.parametrize("broadcast_rows", [10, 0], ids=["broadcast", "shuffled"])
+def test_keys_of_any_size_give_each_pair_once(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    texts = [(size, "a" * length) for size in range(1, 8) for length in range(size)]
+
+    result = similar_pairs(frame(spark, "key int, text string", texts), ["key"], "text", 1, 2)
+
+    assert tuples(result) == [(size, text[:-1], text, 1) for size, text in texts if text]
+
+
+@pytest.mark.parametrize("anchors_per_block", [64, 2], ids=["whole", "divided"])
+def test_repeated_texts_and_nulls_add_no_pairs(spark, anchors_per_block):
+    texts = [(key, text) for key in ("x", None) for text in ("elk", "elks", "", None)] * 2
+
+    rows = frame(spark, "key string, text string", texts)
+    result = similar_pairs(rows, ["key"], "text", 1, anchors_per_block)
+
+    assert tuples(result) == [("x", "elk", "elks", 1)]
+
+
 def test_near_duplicates_equal_all_pairs_compared(spark, data_dir):
     towns = defaultdict(set)
     for row in table(data_dir, "silver_listings"):
@@ -92,3 +128,25 @@ def test_a_name_that_many_ids_share_pairs_them_all(spark):
     pairs = near_duplicates(frame(spark, schemas.SILVER, silver), 2)
 
     assert tuples(pairs.groupBy("name_distance").count()) == [(0, ids * (ids - 1) // 2), (1, ids)]
+
+
+def test_towns_that_share_a_hash_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(
+        matching, "_with_town_hash", lambda bearers: bearers.withColumn("town_hash", F.lit(0))
+    )
+    silver = [listing("a", city="Aby"), listing("b", city="Aby", state="Y")]
+    silver += [listing("c", city="Bro"), listing("d", city="Bro", name="Elk Ale")]
+
+    assert tuples(near_duplicates(frame(spark, schemas.SILVER, silver), 2)) == [("c", "d", 1)]
+
+
+@pytest.mark.parametrize("others", [0, 20_000], ids=["mostly repeats", "few repeats"])
+def test_repeats_and_nulls_make_no_pairs(spark, others):
+    silver = [listing(f"{number}", city=f"Town {number}") for number in range(others)]
+    silver += [listing("a", city="Aby")] * 1_200 + [listing("a", city="Aby", name="Elk Ale")]
+    silver += [listing("b", city=" ABY", name="elk al")] * 2 + [listing(None, city="Aby")]
+    for field in ("name", "city", "country", "state"):
+        for value in (None, ""):
+            silver += [listing(key, **{"city": "Aby", field: value}) for key in "cd"]
+
+    assert tuples(near_duplicates(frame(spark, schemas.SILVER, silver), 2)) == [("a", "b", 1)]
