@@ -9,14 +9,15 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoplake import schemas
+from hoplake.functions.columns import named
 from hoplake.functions.json_pages import page_records, record_count
 from hoplake.sources.folders import Folder
-from hoplake.sources.scratch import materialize
+from hoplake.sources.scratch import materialize_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -53,8 +54,8 @@ def scan_page_files(
     bodies = files.withColumn("body", F.try_validate_utf8(F.col("content").cast("string")))
     is_malformed = record_count("body").isNull().alias("is_malformed")
     parsed = page_records("body", schema).alias("records")
-    pages = materialize(bodies.select("path", is_malformed, parsed))
-    verdicts, tally = _with_empty_files(pages.drop("records"), files.inputFiles())
+    pages, tally = materialize_and_measure(bodies.select("path", is_malformed, parsed), **_tally())
+    verdicts, tally = _with_empty_files(pages.drop("records"), tally, files.inputFiles())
     _report(tally, strict)
 
     run_and_page = [
@@ -69,32 +70,31 @@ def scan_page_files(
     return PageScan(records, verdicts.where("is_malformed").select("path", *run_and_page))
 
 
-def _with_empty_files(verdicts: DataFrame, uris: list[str]) -> tuple[DataFrame, list[Row]]:
-    """Add the files of zero length, which Spark lists but leaves out of a scan, and tally all."""
-    tally = _tally(verdicts)
-    if sum(group.files for group in tally) == len(uris):
+def _with_empty_files(verdicts: DataFrame, tally: Row, uris: list[str]) -> tuple[DataFrame, Row]:
+    """Add the files of zero length, which Spark lists but leaves out of a scan, to both."""
+    if tally.files == len(uris):
         return verdicts, tally
     paths = [re.sub("^([^:/]+):///", r"\1:/", unquote(uri)) for uri in uris]
     listed = verdicts.sparkSession.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
     verdicts = listed.join(verdicts, "path", "full").fillna(True, "is_malformed")
-    return verdicts, _tally(verdicts)
+    return verdicts, verdicts.agg(*named(_tally())).first()
 
 
-def _tally(verdicts: DataFrame) -> list[Row]:
-    # A fixed number of groups yields the count and a few example paths in the same pass.
-    return (
-        verdicts.groupBy("is_malformed", F.pmod(F.hash("path"), F.lit(_PATHS_IN_REPORT)))
-        .agg(F.count("*").alias("files"), F.min("path").alias("example"))
-        .collect()
-    )
+def _tally() -> dict[str, Column]:
+    """Aggregates that count all files and the malformed ones, and name a few of the latter."""
+    slot = F.when(F.col("is_malformed"), F.pmod(F.hash("path"), F.lit(_PATHS_IN_REPORT)))
+    examples = [F.min(F.when(slot == number, F.col("path"))) for number in range(_PATHS_IN_REPORT)]
+    return {
+        "files": F.count("*"),
+        "malformed": F.count_if("is_malformed"),
+        "examples": F.concat_ws(", ", F.sort_array(F.array(*examples))),
+    }
 
 
-def _report(tally: list[Row], strict: bool) -> None:
-    groups = [group for group in tally if group.is_malformed]
-    if not groups:
+def _report(tally: Row, strict: bool) -> None:
+    if not tally.malformed:
         return
-    examples = ", ".join(sorted(group.example for group in groups))
-    message = f"{sum(group.files for group in groups)} malformed page files, such as {examples}"
+    message = f"{tally.malformed} malformed page files, such as {tally.examples}"
     if strict:
         raise MalformedPages(message)
     log.warning(message)

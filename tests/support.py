@@ -72,6 +72,11 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def jobs_started(spark: SparkSession) -> int:
+    """How many Spark jobs the session has started so far."""
+    return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):

@@ -5,7 +5,7 @@ from pyspark.sql.types import StringType
 
 from hoplake.schemas import schema
 from hoplake.sources.page_files import MalformedPages, scan_page_files, write_page_files
-from tests.support import executed_plan, frame, tuples
+from tests.support import executed_plan, frame, jobs_started, tuples
 
 SCHEMA = schema(id=StringType(), city=StringType())
 PAGES = [
@@ -70,6 +70,34 @@ def test_the_results_of_a_scan_do_not_read_the_files_again(spark, folder):
         assert "binaryFile" not in plan and "Exchange" not in plan
 
 
+def test_the_pass_that_reads_the_files_also_counts_the_malformed_ones(spark, folder, caplog):
+    before = jobs_started(spark)
+
+    scan_page_files(spark, str(folder), SCHEMA)
+
+    assert jobs_started(spark) - before == 1
+    assert "1 malformed page files" in caplog.text
+
+
+@pytest.mark.parametrize("body", ["", "{}"])
+def test_a_report_counts_every_malformed_file_and_names_a_few(spark, tmp_path, body):
+    for page in range(25):
+        (tmp_path / f"page-{page}.json").write_text(body)
+
+    with pytest.raises(MalformedPages, match="^25 malformed") as failure:
+        scan_page_files(spark, str(tmp_path), SCHEMA, strict=True)
+
+    examples = str(failure.value).partition("such as ")[2].split(", ")
+    assert 1 < len(examples) <= 10 and examples == sorted(set(examples))
+    assert set(examples) < {f"file:{file}" for file in tmp_path.iterdir()}
+
+
+def test_a_folder_without_pages_passes_a_strict_scan(spark, tmp_path):
+    scan = scan_page_files(spark, str(tmp_path), SCHEMA, strict=True)
+
+    assert scan.records.isEmpty() and scan.malformed.isEmpty()
+
+
 def test_odd_files_are_reported_together_and_cost_no_record(spark, tmp_path, caplog):
     (tmp_path / "run-1").mkdir()
     for page, body in enumerate(['[{"id": null}, {}, {"id": ""}]', "", " ", "[null]", "{}"], 1):
