@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from hoplake import schemas
 from hoplake.functions.columns import named
 from hoplake.functions.json_pages import page_records, record_count
+from hoplake.session import unless_set
 from hoplake.sources.folders import Folder
 from hoplake.sources.scratch import materialize_and_measure
 
@@ -24,6 +25,9 @@ log = logging.getLogger(__name__)
 _PAGE_PATH = r"/run-(-?[0-9]+)/page-(-?[0-9]+)\.json$"
 _PATHS_IN_REPORT = 10
 
+# Spark charges every file 4 MB for opening it, which leaves a task only a handful of small pages.
+_SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "512k"}
+
 
 class MalformedPages(ValueError):
     """A strict scan met files that are not pages."""
@@ -54,7 +58,9 @@ def scan_page_files(
     bodies = files.withColumn("body", F.try_validate_utf8(F.col("content").cast("string")))
     is_malformed = record_count("body").isNull().alias("is_malformed")
     parsed = page_records("body", schema).alias("records")
-    pages, tally = materialize_and_measure(bodies.select("path", is_malformed, parsed), **_tally())
+    pages = bodies.select("path", is_malformed, parsed)
+    with unless_set(spark, _SCAN_SETTINGS):
+        pages, tally = materialize_and_measure(pages, **_tally())
     verdicts, tally = _with_empty_files(pages.drop("records"), tally, files.inputFiles())
     _report(tally, strict)
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql.types import StringType
 
 from hoplake.schemas import schema
+from hoplake.session import settings
 from hoplake.sources.page_files import MalformedPages, scan_page_files, write_page_files
 from tests.support import executed_plan, frame, jobs_started, tuples
 
@@ -98,6 +99,23 @@ def test_a_folder_without_pages_passes_a_strict_scan(spark, tmp_path):
     assert scan.records.isEmpty() and scan.malformed.isEmpty()
 
 
+def test_small_files_share_tasks_unless_the_session_says_what_opening_one_costs(spark, tmp_path):
+    def tasks() -> int:
+        records = scan_page_files(spark, str(tmp_path), SCHEMA).records
+        assert records.count() == 64
+        return records.rdd.getNumPartitions()
+
+    for page in range(64):
+        (tmp_path / f"page-{page}.json").write_text('[{"id": "a"}]')
+    open_cost = "spark.sql.files.openCostInBytes"
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m", open_cost: "4m"}):
+        assert tasks() == 64
+        spark.conf.unset(open_cost)
+        assert tasks() == 8
+        assert spark.conf.get(open_cost, None) is None
+
+
 def test_odd_files_are_reported_together_and_cost_no_record(spark, tmp_path, caplog):
     (tmp_path / "run-1").mkdir()
     for page, body in enumerate(['[{"id": null}, {}, {"id": ""}]', "", " ", "[null]", "{}"], 1):
